@@ -28,7 +28,7 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     split = Split.of(read_table(spark, data_dir, "panel_profiles"))
     test = split.assign(split.samples).where("subset = 'test'")
     scored = base.MajorityModel(np.array(list(split.n_train.values()))).score(test)
-    return base.held_out_predictions(scored, split.class_names)
+    return base.held_out_predictions(scored, split.class_names).drop("probability")
 
 
 def logistic_l2_predictions(
