@@ -23,6 +23,11 @@ def resize(values: Column | str, length: Column | int, filler: Column) -> Column
     return F.slice(padded, 1, length)
 
 
+def content_key(values: str) -> Column:
+    """A 96-bit digest that stands in for a long array as a grouping key."""
+    return F.expr(f"concat(xxhash64({values}), '/', hash({values}))")
+
+
 def map_vectors(vectors: Column | str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a matrix-to-matrix function to a column of equally long vectors, a batch at a time."""
 

@@ -28,9 +28,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def has_gaps(values: Column | str) -> Column:
-    """Whether an array is null or has an element that is null, NaN or infinite."""
-    return ~F.coalesce(F.forall(values, is_finite), F.lit(False))
+def all_finite(values: str) -> Column:
+    """Whether an array has elements, all of them finite. Unlike ``forall`` this is compiled."""
+    extremes = is_finite(F.array_min(values)) & is_finite(F.array_max(values))
+    # The search for an absent value gives null, not false, if the array holds a null.
+    return extremes & F.array_contains(values, F.lit(math.nan).cast("float")).isNotNull()
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

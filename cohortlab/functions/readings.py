@@ -19,13 +19,16 @@ DECLARED_GAP = r"[nN][aA][nN]?"
 
 _WHOLE_READING = rf"\A(?:{READING})\z"
 _PADDING = f"[{WHITE_SPACE.replace(TAB, '')}]*+"
-_UNREADABLE_FIELD = rf"\t(?!{_PADDING}(?:{READING}|{DECLARED_GAP})?{_PADDING}(?:\t|\z))"
+# Nearly all fields are plain decimals, which this shortcut passes several times faster.
+_PLAIN = r"[0-9]++\.?+[0-9]*+"
+_UNREADABLE_FIELD = rf"\t(?!{_PLAIN}\t|{_PADDING}(?:{READING}|{DECLARED_GAP})?{_PADDING}(?:\t|\z))"
 
 
 def reading(field: Column) -> Column:
-    """The field's reading as a 32-bit float, or null. Only fields that need it are trimmed."""
-    attempts = (field, trim_white_space(field))
-    return F.coalesce(*(F.when(t.rlike(_WHOLE_READING), t.cast("float")) for t in attempts))
+    """The field's reading as a 32-bit float, or null."""
+    trimmed = trim_white_space(field)
+    number = F.when(field.rlike(rf"\A{_PLAIN}\z"), field).when(trimmed.rlike(_WHOLE_READING), trimmed)
+    return number.cast("float")
 
 
 def parse_readings(fields: pa.Array) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.functions.arrays import to_matrix
-from cohortlab.functions.numbers import is_finite
+from cohortlab.functions.numbers import all_finite
 from cohortlab.runtime.joins import attach, row_bytes
 from cohortlab.runtime.session import task_slots
 from cohortlab.runtime.workspace import checkpoint, checkpoint_observed
@@ -21,7 +22,8 @@ from cohortlab.runtime.workspace import checkpoint, checkpoint_observed
 QUERY_TILE = 2048
 TARGET_TILE = 16384
 ROWS_PER_TASK = 1 << 18
-DISTANCES_AT_ONCE = 1 << 20
+DISTANCES_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1024
 
 Comparison = Callable[[pa.Table, pa.Table], tuple[np.ndarray, dict]]
 
@@ -38,9 +40,27 @@ class Points:
         return self.rows.withColumn("space", F.lit(name))
 
 
+class Squares(NamedTuple):
+    """Squared distances from some ``rows`` of the queries to all targets, with error bounds.
+
+    A matrix product loses digits where points nearly coincide, so close calls are to be settled
+    with :func:`exact_squares`.
+    """
+
+    rows: slice
+    values: np.ndarray
+    relative_error: float
+    margin: np.ndarray
+
+    def within(self, limit: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in ``values`` of all pairs that may truly lie within the limit."""
+        bound = (np.maximum(limit, 0) * (1 + self.relative_error) + self.margin).astype(self.values.dtype)
+        return np.divmod(np.flatnonzero(self.values <= bound), self.values.shape[1])
+
+
 def stored_spaces(space_points: DataFrame) -> DataFrame:
     """The archived points that have only finite coordinates; a space is a run and a space name."""
-    return space_points.where((F.size("coords") > 0) & F.forall("coords", is_finite)).select(
+    return space_points.where(all_finite("coords")).select(
         F.struct("run_id", "space_name").alias("space"),
         "sample_col",
         "cancer_type",
@@ -132,24 +152,31 @@ def coordinates(queries: pa.Table, targets: pa.Table) -> tuple[np.ndarray, np.nd
 
 
 def squared_distances(
-    queries: np.ndarray, targets: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Squared distances by matrix product, for a slice of the queries at a time.
-
-    The product loses digits where points nearly coincide. The third item is a margin for each
-    query, far wider than that loss, within which a caller should use :func:`exact_squares`.
-    """
+    queries: np.ndarray, targets: np.ndarray, dtype: type = np.float64
+) -> Iterator[Squares]:
+    """Squared distances by matrix product, for a slice of the queries at a time."""
     centre = targets.mean(axis=0)
     queries, targets = queries - centre, targets - centre
     query_norms, target_norms = (np.einsum("ij,ij->i", x, x)[:, None] for x in (queries, targets))
-    left = np.hstack([queries, query_norms, np.ones_like(query_norms)])
-    right = np.hstack([-2 * targets, np.ones_like(target_norms), target_norms])
+    if max(query_norms.max(), target_norms.max()) > 1e30:
+        dtype = np.float64
+    left = np.hstack([queries, query_norms, np.ones_like(query_norms)], dtype=dtype)
+    right = np.hstack([-2 * targets, np.ones_like(target_norms), target_norms], dtype=dtype)
+    precision = np.finfo(dtype)
+    relative_error = max(8 * left.shape[1] * float(precision.eps), 1e-9)
     step = max(1, DISTANCES_AT_ONCE // len(targets))
     for start in range(0, len(queries), step):
         rows = slice(start, start + step)
-        yield rows, left[rows] @ right.T, 1e-9 * query_norms[rows]
-
-
-def exact_squares(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Squared distances between corresponding rows, from their differences."""
-    return np.square(first - second).sum(axis=1)
+        margin = relative_error * query_norms[rows] + float(precision.tiny)
+        yield Squares(rows, left[rows] @ right.T, relative_error, margin)
+
+
+def exact_squares(
+    first: np.ndarray, first_rows: np.ndarray, second: np.ndarray, second_rows: np.ndarray
+) -> np.ndarray:
+    """Squared distances between the given pairs of rows, from their differences."""
+    squares = np.empty(len(first_rows))
+    for start in range(0, len(squares), PAIRS_AT_ONCE):
+        pairs = slice(start, start + PAIRS_AT_ONCE)
+        squares[pairs] = np.square(first[first_rows[pairs]] - second[second_rows[pairs]]).sum(axis=1)
+    return squares

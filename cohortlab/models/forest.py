@@ -31,12 +31,15 @@ from cohortlab.runtime.session import task_slots
 from cohortlab.runtime.workspace import checkpoint
 from cohortlab.settings import DEFAULT_SEED, ForestSettings
 
-GROVE_MEMBERS = 1 << 19
+GROVE_ROWS = 1 << 20
+GROVE_MEMBERS = 1 << 22
 GROVE_CELLS = 1 << 26
+MIN_ROWS_PER_COPY = 1 << 15
 HISTOGRAM_CELLS_PER_PASS = 1 << 21
 TREES_PER_PASS = 32
 MAX_CROWN_NODES = 1 << 24
 GROVE_SCHEMA = "grove int, subtrees binary, gains array<struct<tree int, feature int, gain double>>"
+VOTE_SHARES = "aggregate(votes, 0L, (a, b) -> a + b, total -> transform(votes, v -> v / total))"
 ROUTE_SCHEMA = "grove int, codes binary, buds array<int>"
 
 
@@ -56,7 +59,7 @@ class Crown:
     def route(self, codes: np.ndarray, members: Members) -> tuple[pa.RecordBatch, np.ndarray, pa.Array]:
         """One record per row and grove that it reaches; also each record's row and member counts."""
         tip = trees.descend(self.nodes, codes, members.row, members.node)
-        order = np.argsort(self.grove[tip], kind="stable")
+        order = np.sort(self.grove[tip] << 32 | np.arange(len(tip))) & 0xFFFFFFFF
         tip, row = tip[order], members.row[order]
         starts = run_starts(self.grove[tip] * len(codes) + row)
         lengths = np.diff(starts, append=len(row))
@@ -89,12 +92,12 @@ class Forest:
                 yield records.append_column("sample_col", batch["sample_col"].take(source))
 
         # Many more rows than the forest was grown on are dealt out to several copies of each grove.
-        n_copies = max(1, math.ceil(rows.count() / max(self.n_train, GROVE_MEMBERS // 16)))
+        n_copies = max(1, math.ceil(rows.count() / max(self.n_train, MIN_ROWS_PER_COPY)))
         n_tasks = n_copies * (int(self.crown.grove.max()) + 1)
         routed = rows.select("sample_col", "features").mapInArrow(
             route, f"{ROUTE_SCHEMA}, sample_col string"
         )
-        totals = F.array(*(F.sum(F.col("votes")[index]) for index in range(n_classes)))
+        totals = F.expr(f"array({', '.join(f'sum(votes[{at}])' for at in range(n_classes))})")
         votes = (
             self.groves.selectExpr("grove", "subtrees", f"explode(sequence(0, {n_copies - 1})) copy")
             .unionByName(
@@ -105,8 +108,8 @@ class Forest:
             .sortWithinPartitions(F.col("subtrees").isNull())
             .mapInArrow(lambda b: _vote(b, n_classes), "sample_col string, votes array<bigint>")
             .groupBy("sample_col")
-            .agg(totals.alias("votes"), F.expr("sum(aggregate(votes, 0L, (a, b) -> a + b)) AS cast"))
-            .selectExpr("sample_col", "transform(votes, votes -> votes / cast) AS y_proba")
+            .agg(totals.alias("votes"))
+            .selectExpr("sample_col", f"{VOTE_SHARES} AS y_proba")
         )
         return rows.drop("features").join(votes, "sample_col")
 
@@ -136,7 +139,7 @@ def fit_forest(
     quantiles, totals = blocks.total(_describe, tree_seeds, n_classes, settings.n_bins)
     edges = (quantiles / blocks.n_rows).astype(np.float32)
     class_weights = totals.sum(axis=1, keepdims=True) / np.maximum(totals, 1)
-    max_rows = min(GROVE_MEMBERS, max(GROVE_CELLS // blocks.width, 1))
+    max_rows = min(GROVE_ROWS, max(GROVE_CELLS // blocks.width, 1))
     growth = _Growth.from_roots(tree_seeds, totals)
     _split_large_nodes(growth, blocks, edges, class_weights, max_rows, settings)
     # A grove may have more members than max_rows if they cannot be more than that many rows.
@@ -160,7 +163,7 @@ def fit_forest(
         members = members._replace(count=pc.list_flatten(rows["counts"]).to_numpy())
         labels = rows["class_idx"].to_numpy()
         grown = trees.grow(
-            buds, codes, labels, members, class_weights, settings.n_bins, settings.max_depth
+            buds, codes.T.copy(), labels, members, class_weights, settings.n_bins, settings.max_depth
         )
         return _grove_table(plan["grove"][0].as_py(), *grown)
 
@@ -201,14 +204,15 @@ class _Growth:
     def split(
         self, wave: np.ndarray, features: np.ndarray, counts: np.ndarray, class_weights: np.ndarray
     ) -> None:
-        """Split the nodes of a wave, given their counts by draw, bin, node and class."""
-        node, class_idx = np.nonzero(self.totals[wave])
-        weight = class_weights[self.buds["tree"][wave][node], class_idx]
-        splits, gains = trees.best_splits(counts[:, :, node, class_idx], features, node, weight)
+        """Split the nodes of a wave, given their counts by bin, draw, node and class."""
+        lines = trees.Lines.of(self.totals[wave])
+        weight = class_weights[self.buds["tree"][wave[lines.node]], lines.class_idx]
+        by_line = counts[:, :, lines.node, lines.class_idx].astype(np.float32, order="C")
+        splits, gains = trees.best_splits(by_line, features, lines, weight)
         children, gains = trees.branch(self.buds[wave], splits, gains, len(self.nodes))
         at = np.flatnonzero(splits["feature"] != LEAF)
         draw = (features == splits["feature"]).argmax(axis=0)
-        left = counts.cumsum(axis=1)[draw[at], splits["cut"][at], at]
+        left = counts.cumsum(axis=0)[splits["cut"][at], draw[at], at]
         halves = np.hstack([left, self.totals[wave[at]] - left]).reshape(-1, left.shape[1])
         self.nodes[wave] = splits
         self.nodes = np.concatenate([self.nodes, trees.leaves(len(children))])
@@ -265,10 +269,13 @@ def _split_large_nodes(
         tip = trees.descend(nodes, block["features"], members.row, members.node)
         members = members._replace(node=np.searchsorted(wave, tip)).only(np.isin(tip, wave))
         line = members.node * n_classes + block["class_idx"][members.row]
-        counts = list(trees.histograms(block["features"], members, line, shape, features))
-        return (np.reshape(counts, (len(features), settings.n_bins, len(wave), n_classes)),)
+        counts = np.stack(list(trees.histograms(block["features"].T, members, line, shape, features)), 1)
+        return (counts.reshape(settings.n_bins, len(features), len(wave), n_classes),)
 
-    with blocks.map(lambda block: block | {"features": _bin(block["features"], edges)}) as binned:
+    def encode(block: Block) -> Block:
+        return block | {"features": np.asfortranarray(_bin(block["features"], edges))}
+
+    with blocks.map(encode) as binned:
         pending = growth.to_split(0, max_rows, settings.max_depth)
         while len(pending):
             wave, n_nodes = pending[:per_pass], len(growth.nodes)

@@ -113,7 +113,7 @@ class _Point:
     @classmethod
     def of(cls, weights, penalty, basis, loss, gradient, within, beyond) -> _Point:
         shrinkage = penalty * np.vstack([weights[:-1], np.zeros_like(weights[-1])])
-        objective = loss + np.vdot(weights, shrinkage) / 2
+        objective = loss + _dot(weights, shrinkage) / 2
         return cls(weights, objective, gradient + shrinkage, penalty, basis, within, beyond)
 
     def divide_by_curvature(self, slope: np.ndarray) -> np.ndarray:
@@ -152,7 +152,7 @@ def _minimise(evaluate, point: _Point, memory: int, max_passes: int, tolerance:
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=memory)
     step = _propose(point, history)
     for _ in range(max_passes):
-        promise = -np.vdot(step, point.gradient)
+        promise = -_dot(step, point.gradient)
         if promise <= tolerance + 1e-12 * point.objective:
             return point.weights + step
         trial = evaluate(point.weights + step)
@@ -168,12 +168,17 @@ def _minimise(evaluate, point: _Point, memory: int, max_passes: int, tolerance:
 def _propose(point: _Point, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     slope, shares = point.gradient, []
     for step, change in reversed(history):
-        shares.append(np.vdot(step, slope) / np.vdot(step, change))
+        shares.append(_dot(step, slope) / _dot(step, change))
         slope = slope - shares[-1] * change
     proposal = point.divide_by_curvature(slope)
     if history:
         step, change = history[-1]
-        proposal *= np.vdot(step, change) / np.vdot(change, point.divide_by_curvature(change))
+        proposal *= _dot(step, change) / _dot(change, point.divide_by_curvature(change))
     for (step, change), share in zip(history, reversed(shares)):
-        proposal += step * (share - np.vdot(change, proposal) / np.vdot(step, change))
+        proposal += step * (share - _dot(change, proposal) / _dot(step, change))
     return -proposal
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    """An inner product without BLAS, whose threads take longer to wake than the sum takes."""
+    return float(np.einsum("ij,ij->", first, second))

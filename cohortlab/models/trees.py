@@ -7,11 +7,14 @@ and all sums over rows are whole numbers, so a tree does not depend on how its r
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from cohortlab.functions.arrays import run_starts
+
 # A node sends a row to ``child`` if its bin of ``feature`` is at most ``cut``, else to the next one.
 NODE = np.dtype([("feature", "i4"), ("cut", "u1"), ("child", "i4")])
 # A node that has yet to be split or closed.
@@ -21,6 +24,7 @@ VOTE = np.dtype([("node", "i4"), ("class_idx", "i4"), ("votes", "i4")])
 GAIN = np.dtype([("tree", "i4"), ("feature", "i4"), ("gain", "f8")])
 
 LEAF = -1
+GROUP_CELLS = 1 << 18
 VOTES_PER_TREE = 1 << 30
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
@@ -35,6 +39,11 @@ class Members(NamedTuple):
     def only(self, keep: np.ndarray) -> Members:
         return Members(*(values[keep] for values in self))
 
+    def by_node(self) -> Members:
+        """Sorted by node and row, as one packed number each; that is far faster than an argsort."""
+        packed = np.sort(self.node << 36 | self.row << 4 | self.count)
+        return Members(packed >> 4 & 0xFFFFFFFF, packed >> 36, (packed & 15).astype(np.int8))
+
 
 def leaves(count: int) -> np.ndarray:
     """That many nodes without a split."""
@@ -80,47 +89,74 @@ def candidates(buds: np.ndarray, n_features: int) -> np.ndarray:
     return (mix(buds["seed"], draws[:, None]) % n_features).astype(np.int64)
 
 
+class Lines(NamedTuple):
+    """The classes that occur in some nodes; a line is one class of one node.
+
+    Lines come in layers: the first class of every node, then the second of every node that has
+    one, and so on. Nodes with more classes come first, so that a sum over a node's classes is a
+    sum of array slices.
+    """
+
+    node: np.ndarray
+    class_idx: np.ndarray
+    layers: list[slice]
+
+    @classmethod
+    def of(cls, totals: np.ndarray) -> Lines:
+        n_classes = np.count_nonzero(totals, axis=1)
+        order = np.argsort(-n_classes, kind="stable")
+        layer, place = np.nonzero(np.arange(n_classes.max())[:, None] < n_classes[order])
+        present = np.argsort(totals == 0, axis=1, kind="stable")
+        bounds = pairwise([0, *np.bincount(layer).cumsum()])
+        return cls(order[place], present[order[place], layer], [slice(*pair) for pair in bounds])
+
+
 def histograms(
     codes: np.ndarray, members: Members, line: np.ndarray, shape: tuple, features: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """Per draw the members' counts by bin and ``line``, a line being one class of one node."""
-    flat, row_start = codes.ravel(), members.row * codes.shape[1]
-    counts, bin_start = members.count.astype(np.float64), np.arange(shape[0]) * shape[1]
-    for feature in features:
-        cell = bin_start.take(flat.take(row_start + feature.take(members.node))) + line
+    """Per draw the members' counts by bin and ``line``. ``codes`` has one row per feature."""
+    flat, counts = codes.ravel(), members.count.astype(np.float64)
+    for column_start in features * codes.shape[1]:
+        cell = column_start.take(members.node)
+        cell += members.row
+        np.multiply(flat.take(cell), shape[1], out=cell, dtype=np.int64)
+        cell += line
         yield np.bincount(cell, counts, math.prod(shape)).reshape(shape)
 
 
 def best_splits(
-    counts: Iterable[np.ndarray], features: np.ndarray, line_node: np.ndarray, weight: np.ndarray
+    counts: np.ndarray, features: np.ndarray, lines: Lines, weight: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's split with the largest decrease in weighted Gini impurity, and that decrease.
 
-    ``weight`` is the class weight of each line. A node that no candidate can split stays a leaf.
+    ``counts``, by bin, draw and line, is used up. ``weight`` is the class weight of each line. A
+    node that no candidate can split stays a leaf.
     """
-    n_nodes = features.shape[1]
-    splits, gains = leaves(n_nodes), np.full(n_nodes, -1.0)
-    every, cell = np.arange(n_nodes), None
-    for histogram, feature in zip(counts, features):
-        if cell is None:
-            cell = (np.arange(len(histogram))[:, None] * n_nodes + line_node).ravel()
-
-        def by_node(values: np.ndarray) -> np.ndarray:
-            return np.bincount(cell, values.ravel()).reshape(-1, n_nodes)
-
-        left = np.cumsum(histogram, axis=0, out=histogram) * weight
-        mass = by_node(left)
-        left -= mass[:, line_node] * (left[-1] / mass[-1, line_node])
-        balance = mass * (1 - mass / mass[-1])
-        gain = np.full_like(mass, -1)
-        np.divide(by_node(np.square(left, out=left)), balance, out=gain, where=balance > 0)
-
-        first = gain.argmax(axis=0)
-        better = np.flatnonzero(gain[first, every] > gains)
-        # Bins that hold none of the node's rows give the same split; cut in the middle of them.
-        last = (mass[:, better] <= mass[first[better], better]).sum(axis=0) - 1
-        splits["cut"][better] = (first[better] + last) // 2
-        splits["feature"][better], gains[better] = feature[better], gain[first[better], better]
+    n_draws, n_nodes = features.shape
+    left = counts
+    for earlier, later in pairwise(left):
+        later += earlier
+    left *= weight.astype(left.dtype)
+    layers = [(left[:, :, layer], np.s_[:, :, : layer.stop - layer.start]) for layer in lines.layers]
+    mass, gain = np.zeros((2, len(left), n_draws, n_nodes), left.dtype)
+    for classes, nodes in layers:
+        mass[nodes] += classes
+    left_share = mass / mass[-1]
+    for classes, nodes in layers:
+        surplus = left_share[nodes] * classes[-1]
+        surplus -= classes
+        gain[nodes] += np.square(surplus, out=surplus)
+    balance = mass * (1 - left_share)
+    is_one_sided = balance == 0
+    gain = (gain / (balance + is_one_sided) - is_one_sided).reshape(-1, n_nodes)
+
+    best, place, node = gain.argmax(axis=0), np.arange(n_nodes), lines.node[:n_nodes]
+    first, draw = np.divmod(best, n_draws)
+    # Bins that hold none of the node's rows give the same split; cut in the middle of them.
+    last = (mass[:, draw, place] <= mass[first, draw, place]).sum(axis=0) - 1
+    splits, gains = leaves(n_nodes), np.zeros(n_nodes)
+    gains[node], splits["cut"][node] = gain[best, place], (first + last) // 2
+    splits["feature"][node] = np.where(gains[node] >= 0, features[draw, node], LEAF)
     return splits, gains
 
 
@@ -146,35 +182,57 @@ def grow(
     n_bins: int,
     max_depth: int,
 ) -> tuple[np.ndarray, ...]:
-    """Grow the buds into whole subtrees, level by level. Gives their nodes, votes and gains."""
-    n_classes, levels, n_nodes = class_weights.shape[1], [], 0
+    """Grow the buds into whole subtrees, level by level. Gives their nodes, votes and gains.
+
+    ``codes`` has one row per feature.
+    """
+    n_classes, levels, n_nodes, members = class_weights.shape[1], [], 0, members.by_node()
     while len(buds):
-        cell = members.node * n_classes + labels[members.row]
+        cell = members.node * n_classes + labels.take(members.row)
         totals = np.bincount(cell, members.count, len(buds) * n_classes).reshape(-1, n_classes)
         splits, gains = leaves(len(buds)), np.zeros(len(buds))
-        if (to_split := is_open(buds, totals, max_depth)).any():
-            has_line = (totals > 0) & to_split[:, None]
-            line_node, line_class = np.nonzero(has_line[to_split])
-            inside = to_split[members.node]
-            renumbered = members._replace(node=(np.cumsum(to_split) - 1)[members.node]).only(inside)
-            line = (np.cumsum(has_line) - 1)[cell[inside]]
-            features = candidates(buds[to_split], codes.shape[1])
-            counts = histograms(codes, renumbered, line, (n_bins, len(line_node)), features)
-            weight = class_weights[buds["tree"][to_split][line_node], line_class]
-            splits[to_split], gains[to_split] = best_splits(counts, features, line_node, weight)
+        to_split = np.flatnonzero(is_open(buds, totals, max_depth))
+        for group, inside in _in_groups(to_split, members, totals, len(codes), n_bins):
+            lines, features = Lines.of(totals[group]), candidates(buds[group], len(codes))
+            line_of_cell = np.zeros(len(group) * n_classes, np.int64)
+            line_of_cell[lines.node * n_classes + lines.class_idx] = np.arange(len(lines.node))
+            line = line_of_cell.take(inside.node * n_classes + labels.take(inside.row))
+            draws = histograms(codes, inside, line, (n_bins, len(lines.node)), features)
+            counts = np.stack(list(draws), axis=1, dtype=np.float32)
+            weight = class_weights[buds["tree"][group[lines.node]], lines.class_idx]
+            splits[group], gains[group] = best_splits(counts, features, lines, weight)
 
         is_leaf = splits["feature"] == LEAF
         votes = leaf_votes(totals * class_weights[buds["tree"]] * is_leaf[:, None], n_nodes)
         n_nodes += len(buds)
         buds, gains = branch(buds, splits, gains, n_nodes)
         levels.append((splits, votes, gains))
-        members = members.only(~is_leaf[members.node])
-        feature, cut, child = (splits[name].take(members.node) for name in NODE.names)
-        node = child - n_nodes + (codes[members.row, feature] > cut)
-        members = members._replace(node=node.astype(np.int64))
+        members = _to_children(members.only(~is_leaf.take(members.node)), splits, codes, n_nodes)
     return tuple(np.concatenate(parts) for parts in zip(*levels))
 
 
+def _in_groups(
+    nodes: np.ndarray, members: Members, totals: np.ndarray, n_features: int, n_bins: int
+) -> Iterator[tuple[np.ndarray, Members]]:
+    """The nodes in groups whose work fits the processor's cache, each with its members."""
+    first = np.searchsorted(members.node, np.arange(len(totals) + 1))
+    cells = np.count_nonzero(totals[nodes], axis=1) * n_bins * math.isqrt(n_features)
+    load = np.cumsum(cells + 8 * np.diff(first)[nodes]) // GROUP_CELLS
+    for group in np.split(nodes, run_starts(load))[1:]:
+        sizes = first[group + 1] - first[group]
+        node = np.repeat(np.arange(len(group)), sizes)
+        index = np.arange(len(node)) + (first[group + 1] - sizes.cumsum()).take(node)
+        yield group, Members(members.row.take(index), node, members.count.take(index))
+
+
+def _to_children(members: Members, splits: np.ndarray, codes: np.ndarray, n_nodes: int) -> Members:
+    column_start = splits["feature"].astype(np.int64) * codes.shape[1]
+    goes_right = codes.take(column_start.take(members.node) + members.row)
+    goes_right = goes_right > splits["cut"].take(members.node)
+    node = (splits["child"].astype(np.int64) - n_nodes).take(members.node) + goes_right
+    return members._replace(node=node).by_node()
+
+
 def count_votes(votes: np.ndarray, row: np.ndarray, leaf: np.ndarray, shape: tuple) -> np.ndarray:
     """The votes of the leaves that the rows have reached, by row and class."""
     first, stop = (np.searchsorted(votes["node"], leaf, side) for side in ("left", "right"))

@@ -11,6 +11,7 @@ from cohortlab.errors import InputError
 from cohortlab.functions.identifiers import cancer_type_code, patient_barcode
 from cohortlab.functions.text import WHITE_SPACE, trim_white_space
 from cohortlab.runtime.joins import attach
+from cohortlab.runtime.session import spread
 from cohortlab.runtime.workspace import checkpoint
 from cohortlab.settings import PROJECT_PREFIX
 from cohortlab.sources.tables import require_columns
@@ -25,12 +26,13 @@ PROBED_VALUES = 20
 
 def patient_labels(register: DataFrame, project_prefix: str = PROJECT_PREFIX) -> DataFrame:
     """``patient_barcode, cancer_type, row_no`` of each patient's earliest register row."""
-    return earliest_rows(normalise_register(register, project_prefix), ["patient_barcode"], "row_no")
+    require_columns(register, ["row_no"], "clinical register")
+    rows = normalise_register(spread(register, "row_no"), project_prefix)
+    return earliest_rows(rows, ["patient_barcode"], "row_no")
 
 
 def normalise_register(register: DataFrame, project_prefix: str = PROJECT_PREFIX) -> DataFrame:
     """Every register row that names a patient, with barcode and type normalised."""
-    require_columns(register, ["row_no"], "clinical register")
     names = [name.strip(WHITE_SPACE) for name in register.columns]
     type_at = _position_of(names, TYPE_COLUMNS)
     patient_at = _position_of(names, PATIENT_COLUMNS)

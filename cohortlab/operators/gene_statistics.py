@@ -1,8 +1,8 @@
 """Per-gene moments and medians of the finite values, over any number of samples.
 
-Spark's own exact median gathers all values of a group in one task. Here each gene has a bracket
-that is known to hold its middle values. Histogram passes narrow a bracket until few enough values
-are inside, and only those are gathered and sorted.
+Spark's own exact median gathers all values of a group in one task, however many they are. Here
+that happens only up to a limit. Beyond it, each gene has a bracket that is known to hold its middle
+values, and histogram passes narrow the bracket until few enough values are inside to gather them.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import ragged_lists, to_matrix
+from cohortlab.functions.arrays import to_matrix
 from cohortlab.functions.numbers import finite_or_null, significant_digits
 from cohortlab.operators.matrix import ExpressionMatrix
 from cohortlab.runtime.bounded import MAX_GENES, collect_bounded, pin
 
-GATHER_LIMIT = 1 << 18
+GATHER_LIMIT = 1 << 22
 NARROWING_BINS = 256
+DESCRIPTION_SCHEMA = "n_present bigint, mean double, variance double, median double"
 
 
 def gene_moments(matrix: ExpressionMatrix) -> DataFrame:
@@ -60,8 +61,19 @@ def approximate_medians(matrix: ExpressionMatrix, rank_error: float) -> DataFram
     return by_gene.agg(F.count("*").alias("n_present"), median.alias("median"))
 
 
-def exact_medians(matrix: ExpressionMatrix, moments: DataFrame) -> DataFrame:
-    """``gene_pos, median`` for those rows of :func:`gene_moments` that have values."""
+def describe_genes(matrix: ExpressionMatrix, n_samples: int) -> DataFrame:
+    """``gene_pos, n_present, mean, variance`` and the exact ``median`` of genes that have values."""
+    if n_samples <= GATHER_LIMIT:
+        everything = np.full((matrix.n_genes, 1), np.finfo(np.float32).max)
+        described = F.arrow_udf(_describe, DESCRIPTION_SCHEMA)("parts").alias("described")
+        gathered = _gather(matrix, -everything, everything)
+        return gathered.select("gene_pos", described).select("gene_pos", "described.*")
+    moments = pin(gene_moments(matrix), MAX_GENES, "genes")
+    described = _narrowed_medians(matrix, moments).join(F.broadcast(moments), "gene_pos")
+    return described.select("gene_pos", "n_present", "mean", "variance", "median")
+
+
+def _narrowed_medians(matrix: ExpressionMatrix, moments: DataFrame) -> DataFrame:
     brackets = moments.where("n_present > 0").selectExpr(
         "gene_pos",
         "low",
@@ -76,7 +88,12 @@ def exact_medians(matrix: ExpressionMatrix, moments: DataFrame) -> DataFrame:
         narrowed = _narrow(matrix, brackets.where(is_wide))
         brackets = pin(brackets.where(~is_wide).unionByName(narrowed), MAX_GENES, "genes")
     settled = brackets.where(~is_open).selectExpr("gene_pos", "low AS median")
-    return settled.unionByName(_gather(matrix, brackets.where(is_open)))
+    low, high = np.full((2, matrix.n_genes, 1), np.nan)
+    for row in collect_bounded(brackets.where(is_open), MAX_GENES, "genes"):
+        low[row.gene_pos], high[row.gene_pos] = row.low, row.high
+    median = F.arrow_udf(_midpoint_of_ranks, "double")("parts", "first_rank", "second_rank")
+    gathered = _gather(matrix, low, high).join(F.broadcast(brackets), "gene_pos")
+    return settled.unionByName(gathered.select("gene_pos", median.alias("median")))
 
 
 def _narrow(matrix: ExpressionMatrix, brackets: DataFrame) -> DataFrame:
@@ -118,29 +135,36 @@ def _narrow(matrix: ExpressionMatrix, brackets: DataFrame) -> DataFrame:
     )
 
 
-def _gather(matrix: ExpressionMatrix, brackets: DataFrame) -> DataFrame:
-    """Sort the values inside each bracket. They are shuffled as one list per gene and batch."""
-    low, high = np.full((2, matrix.n_genes, 1), np.nan)
-    for row in collect_bounded(brackets, MAX_GENES, "genes"):
-        low[row.gene_pos], high[row.gene_pos] = row.low, row.high
+def _gather(matrix: ExpressionMatrix, low: np.ndarray, high: np.ndarray) -> DataFrame:
+    """Each gene's values between its bounds, as ``parts``: one packed run of floats per batch."""
 
     def transpose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_gene = to_matrix(batch["expr_values"], len(low), np.float32).T
+            by_gene = to_matrix(batch["expr_values"], len(low), np.float32).T.copy()
             inside = (by_gene >= low) & (by_gene <= high)
-            counts = inside.sum(axis=1)
-            genes = np.flatnonzero(counts).astype(np.int32)
-            values = ragged_lists(by_gene[inside], counts[genes])
-            yield pa.record_batch({"gene_pos": genes, "part": values})
+            genes = np.flatnonzero(inside.any(axis=1)).astype(np.int32)
+            parts = pa.array([by_gene[gene][inside[gene]].tobytes() for gene in genes], pa.binary())
+            yield pa.record_batch({"gene_pos": genes, "part": parts})
 
-    return (
-        matrix.profiles.select("expr_values")
-        .mapInArrow(transpose, "gene_pos int, part array<float>")
-        .groupBy("gene_pos")
-        .agg(F.sort_array(F.flatten(F.collect_list("part"))).alias("inside"))
-        .join(F.broadcast(brackets), "gene_pos")
-        .selectExpr(
-            "gene_pos",
-            "(double(inside[first_rank - 1]) + double(inside[second_rank - 1])) / 2 AS median",
-        )
-    )
+    parts = matrix.profiles.select("expr_values").mapInArrow(transpose, "gene_pos int, part binary")
+    return parts.groupBy("gene_pos").agg(F.expr("collect_list(part) AS parts"))
+
+
+def _sorted_values(parts: pa.Array) -> Iterator[np.ndarray]:
+    return (np.sort(np.frombuffer(b"".join(gene.as_py()), np.float32)).astype(float) for gene in parts)
+
+
+def _describe(parts: pa.Array) -> pa.Array:
+    rows = []
+    for values in _sorted_values(parts):
+        n = len(values)
+        median = (values[(n - 1) // 2] + values[n // 2]) / 2
+        offsets = values - median
+        rows.append((n, median + offsets.mean(), offsets.var(ddof=1) if n > 1 else None, median))
+    figures = dict.fromkeys(("mean", "variance", "median"), pa.float64())
+    return pa.array(rows, pa.struct({"n_present": pa.int64()} | figures))
+
+
+def _midpoint_of_ranks(parts: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
+    genes = zip(_sorted_values(parts), first.to_pylist(), second.to_pylist())
+    return pa.array([(values[a - 1] + values[b - 1]) / 2 for values, a, b in genes], pa.float64())

@@ -6,19 +6,21 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortlab.errors import IntegrityError
-from cohortlab.functions.arrays import array_literal
-from cohortlab.functions.numbers import finite_or_null, has_gaps
-from cohortlab.operators.gene_statistics import exact_medians, gene_moments, rank_by_variance
+from cohortlab.functions.arrays import map_vectors, to_matrix
+from cohortlab.functions.numbers import finite_or_null
+from cohortlab.operators.gene_statistics import describe_genes, rank_by_variance
 from cohortlab.operators.matrix import ExpressionMatrix
 from cohortlab.operators.splitting import Split
 from cohortlab.runtime.bounded import MAX_GENES, collect_bounded, pin
-from cohortlab.runtime.workspace import checkpoint_observed
+from cohortlab.runtime.workspace import checkpoint
 from cohortlab.settings import PreparationSettings, SplitSettings
 
+FITTED_VALUES = ("median", "variance", "mean", "scale")
 PARAMETER_SCHEMA = (
     "gene_pos int, gene string, status string, n_missing bigint, missing_fraction double,"
     " median double, variance double, mean double, scale double, rank int"
@@ -37,28 +39,28 @@ class Preparation:
     top_n_genes: int | None = None
 
     @classmethod
-    def fit(cls, matrix: ExpressionMatrix, settings: PreparationSettings) -> Preparation:
-        """Fit on all samples of the matrix. Infinite cells count as missing."""
-        moments = pin(gene_moments(matrix), MAX_GENES, "genes").selectExpr(
-            "*", "n_present + n_missing AS n", "n_missing / (n_present + n_missing) AS gap_share"
-        )
-        complete_enough = F.col("gap_share") <= settings.max_missing_fraction
-        medians = exact_medians(matrix, moments.where(complete_enough))
-        filled = _filled_moments(medians.join(F.broadcast(moments), "gene_pos"))
-        if settings.min_variance is not None:
-            filled = filled.where(F.col("variance") > settings.min_variance)
-        status = F.when(F.col("rank").isNotNull(), "usable")
-        status = status.when(complete_enough & (F.col("gap_share") < 1), "constant")
-        parameters = (
-            matrix.gene_table()
-            .join(moments.select("gene_pos", "n_missing", "gap_share"), "gene_pos", "left")
-            .join(F.broadcast(rank_by_variance(filled, matrix.n_genes)), "gene_pos", "left")
-            .select(
-                *("gene_pos", "gene", status.otherwise("too_missing").alias("status")),
-                *("n_missing", F.col("gap_share").alias("missing_fraction")),
-                *("median", "variance", "mean", "scale", "rank"),
-            )
+    def fit(
+        cls, matrix: ExpressionMatrix, settings: PreparationSettings, n_samples: int | None = None
+    ) -> Preparation:
+        """Fit on all samples of the matrix, which are counted unless their number is given.
+
+        Infinite cells count as missing.
+        """
+        n = matrix.profiles.count() if n_samples is None else n_samples
+        described = pin(describe_genes(matrix, n), MAX_GENES, "genes")
+        floor = "NULL" if settings.min_variance is None else f"{settings.min_variance}D"
+        genes = _with_filled_moments(matrix.gene_table().join(described, "gene_pos", "left"), n)
+        genes = genes.selectExpr(
+            "*",
+            f"""CASE WHEN median IS NULL OR missing_fraction > {settings.max_missing_fraction}D
+                     THEN 'too_missing' WHEN variance <= {floor} THEN 'constant' ELSE 'usable'
+                END AS status""",
+        ).selectExpr(
+            *("gene_pos", "gene", "status", "n_missing", "missing_fraction"),
+            *(f"if(status = 'usable', {name}, NULL) AS {name}" for name in FITTED_VALUES),
         )
+        ranked = rank_by_variance(genes, matrix.n_genes)
+        parameters = ranked.withColumn("rank", F.expr("if(status = 'usable', rank, NULL)"))
         return cls(pin(parameters, MAX_GENES, "genes"), settings.top_n_genes)
 
     def top(self, top_n_genes: int | None) -> Preparation:
@@ -83,32 +85,34 @@ class Preparation:
         return sum(row.status == "usable" for row in self._rows)
 
     def features(self, values: str = "expr_values") -> Column:
-        """The filled and scaled feature genes of a profile, in rank order."""
-        median, mean, scale = (self._literal(name, "double") for name in ("median", "mean", "scale"))
+        """The filled and scaled feature genes of a profile, in rank order.
 
-        def scaled(gene_pos: Column, at: Column) -> Column:
-            value = finite_or_null(F.get(values, gene_pos).cast("double"))
-            return (F.coalesce(value, median[at]) - mean[at]) / scale[at]
+        The job that reads them fails rather than deliver a value that is still missing.
+        """
+        position, median, mean, scale = map(self._column, ("gene_pos", "median", "mean", "scale"))
 
-        return F.transform(self._literal("gene_pos", "int"), scaled)
+        def prepare(profiles: np.ndarray) -> np.ndarray:
+            picked = profiles[:, position.astype(int)]
+            scaled = (np.where(np.isfinite(picked), picked, median) - mean) / scale
+            if not np.isfinite(scaled).all():
+                raise IntegrityError("Values are still missing after filling and scaling.")
+            return scaled
+
+        return map_vectors(values, prepare)
 
     def count_filled(self, values: str = "expr_values") -> Column:
         """The number of feature genes for which a profile has no finite value."""
-        gaps = F.filter(
-            self._literal("gene_pos", "int"),
-            lambda gene_pos: finite_or_null(F.get(values, gene_pos)).isNull(),
-        )
-        return F.size(gaps).cast("bigint")
+        position = self._column("gene_pos").astype(int)
+
+        @F.arrow_udf("bigint")
+        def count(profiles: pa.Array) -> pa.Array:
+            return pa.array((~np.isfinite(to_matrix(profiles)[:, position])).sum(axis=1))
+
+        return count(values)
 
     def apply(self, matrix: ExpressionMatrix, *columns: str) -> DataFrame:
-        """The given sample columns and ``features``, checkpointed, and checked to have no gaps."""
-        rows, found = checkpoint_observed(
-            matrix.profiles.select(*columns, self.features().alias("features")),
-            n_incomplete=F.count_if(has_gaps("features")),
-        )
-        if found["n_incomplete"]:
-            raise IntegrityError(f"{found['n_incomplete']} samples still have gaps after filling.")
-        return rows
+        """The given sample columns and ``features``, checkpointed for the many passes to come."""
+        return checkpoint(matrix.profiles.select(*columns, self.features().alias("features")))
 
     def cells(self, matrix: ExpressionMatrix, *columns: str) -> DataFrame:
         """The feature genes in long form: ``filled``, the filled ``expr_value``, ``scaled_value``.
@@ -140,8 +144,8 @@ class Preparation:
         usable = (row for row in self._rows if row.rank is not None)
         return sorted(usable, key=lambda row: row.rank)[: self.top_n_genes]
 
-    def _literal(self, name: str, element_type: str) -> Column:
-        return array_literal((row[name] for row in self._features), element_type)
+    def _column(self, name: str) -> np.ndarray:
+        return np.array([row[name] for row in self._features])
 
 
 @dataclass(frozen=True)
@@ -162,7 +166,8 @@ class ModelData:
         """Split first and fit afterwards, so that no test value can leak into a parameter."""
         subsets = Split.of(matrix.profiles, split)
         assigned = matrix.with_profiles(subsets.assign(matrix.profiles))
-        return cls(assigned, subsets, Preparation.fit(assigned.where("subset = 'train'"), preparation))
+        train, n_train = assigned.where("subset = 'train'"), sum(subsets.n_train.values())
+        return cls(assigned, subsets, Preparation.fit(train, preparation, n_train))
 
     def top(self, top_n_genes: int | None) -> ModelData:
         """The same split and fit with another number of features."""
@@ -218,19 +223,20 @@ def summarise_features(rows: DataFrame, preparation: Preparation, aggregate: Col
     return preparation.selected().join(per_gene, "rank", "left")
 
 
-def _filled_moments(genes: DataFrame) -> DataFrame:
+def _with_filled_moments(genes: DataFrame, n: int) -> DataFrame:
     """Moments after filling, by pooling the present values with ``n_missing`` copies of the median.
 
     This spares a pass over the matrix.
     """
     return genes.selectExpr(
         "*",
-        """coalesce(variance, 0) * (n_present - 1)
-           + n_present * gap_share * pow(mean - median, 2) AS squares""",
+        f"{n} - zeroifnull(n_present) AS n_missing",
+        f"try_divide(n_missing, {n}) AS missing_fraction",
+        """zeroifnull(variance) * (n_present - 1)
+           + n_present * missing_fraction * pow(mean - median, 2) AS squares""",
     ).selectExpr(
-        "gene_pos",
-        "median",
-        "squares / greatest(n - 1, 1) AS variance",
-        "mean + gap_share * (median - mean) AS mean",
-        "if(squares > 0, sqrt(squares / n), 1) AS scale",
+        "* EXCEPT (mean, variance)",
+        f"squares / {max(n - 1, 1)} AS variance",
+        "mean + missing_fraction * (median - mean) AS mean",
+        f"if(squares > 0, sqrt(squares / {max(n, 1)}), 1) AS scale",
     )

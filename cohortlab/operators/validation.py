@@ -35,7 +35,8 @@ def rejected_files(status: DataFrame) -> DataFrame:
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The data lines of usable files that are unnamed, ragged or hold unreadable cells."""
-    rows = attach(data_lines(spread(lines)), matrix_files(lines), ["file_no"], salt_by="line_no")
+    rows = data_lines(spread(lines, "line_no"))
+    rows = attach(rows, matrix_files(lines), ["file_no"], salt_by="line_no")
     under_header = F.call_function(
         "substring_index", F.col("line_text"), F.lit(TAB), F.col("n_columns") + 1
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators import agreement, evaluation, roc
 from cohortlab.operators.evaluation import METRICS, MODEL
+from cohortlab.runtime.session import spread
 from cohortlab.runtime.workspace import checkpoint
 from cohortlab.sources.reports import Reports
 from cohortlab.sources.tables import read_table
@@ -19,7 +20,8 @@ def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well every model's probabilities order the samples."""
-    return roc.roc_auc(*_read_log(spark, data_dir))
+    predictions, runs = _read_log(spark, data_dir)
+    return roc.roc_auc(spread(predictions, *MODEL, "sample_col"), runs)
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +64,9 @@ def evaluation_report_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export five CSV reports on all runs, and return the exported metrics one per row."""
-    predictions, runs = _read_log(spark, data_dir)
-    counts = checkpoint(evaluation.confusion_counts(predictions, runs))
-    metrics = evaluation.model_metrics(counts).join(roc.roc_auc(predictions, runs), MODEL)
+    counts, runs = read_counts(spark, data_dir)
+    counts = checkpoint(counts)
+    metrics = evaluation.model_metrics(counts).join(roc_auc_scores(spark, data_dir), MODEL)
     reports = Reports.at(spark, output_dir)
     reports.write_all(
         {

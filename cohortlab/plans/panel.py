@@ -35,7 +35,7 @@ def clean_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop gappy and constant genes and fill the other gaps. All samples set the medians, so the
     result suits description but not the training of models.
     """
-    panel = read_panel(spark, data_dir)
+    panel = read_panel(spark, data_dir, many_passes=True)
     cells = Preparation.fit(panel, PANEL_PREPARATION).cells(panel, "sample_col")
     return cells.select("sample_col", "gene", "expr_value", "filled")
 
@@ -56,12 +56,13 @@ def scaled_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("sample_col", "gene", "subset", "scaled_value")
 
 
-def read_panel(spark: SparkSession, data_dir: str) -> ExpressionMatrix:
+def read_panel(spark: SparkSession, data_dir: str, many_passes: bool = False) -> ExpressionMatrix:
     """The panel's profiles, aligned to its genes."""
-    profiles = spread(read_table(spark, data_dir, "panel_profiles"))
+    profiles = read_table(spark, data_dir, "panel_profiles").drop("assayed_at")
+    profiles = spread(profiles, "sample_col", many_passes=many_passes)
     return ExpressionMatrix.from_panel(profiles, read_table(spark, data_dir, "panel_genes"))
 
 
 def prepare_panel(spark: SparkSession, data_dir: str) -> ModelData:
     """The panel, split and ready for models."""
-    return ModelData.prepare(read_panel(spark, data_dir), PANEL_PREPARATION)
+    return ModelData.prepare(read_panel(spark, data_dir, many_passes=True), PANEL_PREPARATION)

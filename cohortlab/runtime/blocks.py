@@ -2,7 +2,7 @@
 
 A pass sends the current parameters out, lets every task sum a statistic over its blocks, and adds
 the sums up in a tree. DataFrames have no tree reduction and plan each pass anew, which is why the
-blocks are an RDD. A lost block is rebuilt from its lineage with the same rows in the same order.
+blocks are an RDD. A block that is lost with its executor is read again from a checkpoint.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from cohortlab.functions.arrays import to_matrix
 from cohortlab.runtime.session import task_slots
+from cohortlab.runtime.workspace import checkpoint
 
 Block = dict[str, np.ndarray]
 
@@ -48,8 +49,8 @@ def packed(content: Any) -> pa.Table:
 
 
 def unpacked(rows: DataFrame) -> RDD:
-    """The contents of :func:`packed` rows."""
-    return rows.rdd.map(lambda row: pickle.loads(row.content))
+    """The contents of :func:`packed` rows, backed by a checkpoint."""
+    return checkpoint(rows).rdd.map(lambda row: pickle.loads(row.content))
 
 
 @dataclass(frozen=True)

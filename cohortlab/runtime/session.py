@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.runtime.workspace import checkpoint
+
 RECOMMENDED_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,16 +38,20 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that would leave most of them idle.
+def spread(scan: DataFrame, *keys: str, many_passes: bool = False) -> DataFrame:
+    """Give every core a share, by ``keys``, of a scan that would leave most of them idle.
 
     That happens with a few small, gzipped or single-row-group files. A large scan is left alone.
+    For ``many_passes`` the shares are checkpointed, so that the slow scan happens only once.
     """
     slots = task_slots(scan.sparkSession)
     busy = scan.rdd.getNumPartitions()
     if slots / 2 < busy <= 2 * slots:
         busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(slots) if busy <= slots / 2 else scan
+    if busy > slots / 2:
+        return scan
+    shares = scan.repartition(slots, *keys)
+    return checkpoint(shares) if many_passes else shares
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -35,7 +35,7 @@ class IngestStream(StreamJob):
         earlier = self.batches.all()
         rows.where("line_no = 0").write.parquet(version.path("headers"))
         headers = self.stored("headers", LINE_SCHEMA, [*earlier, version])
-        lines = spread(rows).where("line_no > 0")
+        lines = spread(rows, "line_no").where("line_no > 0")
         waiting = _by_file(rows.where("line_no > 0"), headers, "left_anti")
         waiting.write.parquet(version.path("waiting"))
         if earlier:
@@ -51,12 +51,7 @@ class IngestStream(StreamJob):
     def result(self) -> DataFrame:
         """Per header column the number of its readings and genes, and the sum of the finite ones."""
         batches = self.batches.all()
-        totals = self.stored("readings", READING_SCHEMA, batches).groupBy(COLUMN)
-        totals = totals.agg(
-            F.count("*").alias("n_readings"),
-            F.count_distinct("gene").alias("n_genes"),
-            F.sum(finite_or_null(F.col("reading"))).alias("finite_sum"),
-        )
+        totals = _column_totals(self.stored("readings", READING_SCHEMA, batches))
         columns = catalogs.header_columns(self.stored("headers", LINE_SCHEMA, batches))
         return columns.select(*COLUMN, "sample_col").join(totals, COLUMN, "left").fillna(0)
 
@@ -69,5 +64,27 @@ def _parse(lines: DataFrame, columns: DataFrame) -> DataFrame:
     fields = catalogs.named_lines(lines).select(
         "file_no", "line_no", "gene", F.posexplode(F.split("line_text", TAB)).alias("column_no", "field")
     )
-    cells = fields.select("*", reading(F.col("field")).alias("reading")).drop("field").dropna()
-    return attach(cells, columns.select(*COLUMN, "sample_col"), COLUMN, salt_by="file_no")
+    # As a generator the reading is computed once; as a column, once more for the filter.
+    cells = fields.select("*", F.explode(F.array(reading(F.col("field")))).alias("reading"))
+    cells = cells.drop("field").where("reading IS NOT NULL")
+    return attach(cells, columns.select(*COLUMN, "sample_col"), COLUMN, salt_by="line_no")
+
+
+def _column_totals(readings: DataFrame) -> DataFrame:
+    """A gene on just one line of its file has at most one reading per column. So only the few
+    repeated genes need to be told apart, and all else is summed up before the shuffle.
+    """
+    repeated = (
+        readings.groupBy("file_no", "gene")
+        .agg(F.expr("if(min(line_no) < max(line_no), gene, NULL) AS repeated_gene"))
+        .dropna()
+    )
+    return (
+        attach(readings, repeated, ["file_no", "gene"], salt_by="column_no", how="left")
+        .groupBy(COLUMN)
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.expr("count_if(repeated_gene IS NULL) + count(DISTINCT repeated_gene) AS n_genes"),
+            F.sum(finite_or_null(F.col("reading"))).alias("finite_sum"),
+        )
+    )
