@@ -32,8 +32,9 @@ def gene_medians_approx(spark: SparkSession, data_dir: str, rank_error: float =
 
 
 def clean_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop gappy and constant genes and fill the other gaps. All samples set the medians, so the
-    result suits description but not the training of models.
+    """Drop gappy and constant genes, and fill the other gaps with medians.
+
+    All samples set the medians, so the result suits description but not the training of models.
     """
     panel = read_panel(spark, data_dir, many_passes=True)
     cells = Preparation.fit(panel, PANEL_PREPARATION).cells(panel, "sample_col")

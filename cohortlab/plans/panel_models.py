@@ -54,6 +54,12 @@ def logistic_l1_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficients.withColumn("nonzero", F.abs("coef") > markers.NONZERO_THRESHOLD)
 
 
+def logistic_l1_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the test samples with the sparse models, to see what their few genes can do."""
+    data = prepare_panel(spark, data_dir)
+    return base.held_out_predictions(fit_model(data, L1_MODEL).score(data.test), data.class_names)
+
+
 def binary_logistic_markers(
     spark: SparkSession, data_dir: str, top_n: int = markers.GENES_PER_CLASS
 ) -> DataFrame:

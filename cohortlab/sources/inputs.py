@@ -53,10 +53,12 @@ class StudyInputs:
         return clinical.patient_labels(register, project_prefix)
 
     def type_catalog(self, spark: SparkSession) -> DataFrame:
-        """The known cancer types; empty if the study has no such table."""
-        if self.cancer_types is None:
-            return local_table(spark, [], CANCER_TYPES_SCHEMA)
-        return spark.read.parquet(self.cancer_types)
+        return read_type_catalog(spark, self.cancer_types)
+
+
+def read_type_catalog(spark: SparkSession, path: str | None) -> DataFrame:
+    """The known cancer types; empty if the study has no such table."""
+    return spark.read.parquet(path) if path else local_table(spark, [], CANCER_TYPES_SCHEMA)
 
 
 def _has_suffix(path: str, suffix: str) -> bool:

@@ -73,7 +73,8 @@ class Reports:
 
     def read(self, name: str, schema: str | StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**CSV_OPTIONS)
-        return reader.csv(self.path(name), multiLine=True)
+        # An unquoted empty field is null under any marker; the default one would also claim "".
+        return reader.csv(self.path(name), multiLine=True, nullValue="\0")
 
     def path(self, name: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name):

@@ -113,7 +113,7 @@ def _clinical_sheets(dice):
         for sheet_row in range(1, 40):
             barcode = _disguise(dice, f"OMXA-01-{dice.randrange(20):04d}")
             late = barcode if sheet_row > 20 else "note"
-            cells = [late, late if sheet_no == 5 else barcode, dice.choice(["t1", "OMXA-T2", None]), "z"]
+            cells = [late, late if sheet_no == 5 else barcode, dice.choice(["t1", "omxa-T2", None]), "z"]
             yield sheet_no, sheet_row, cells[: dice.choice([4, 4, 4, 2])]
 
 

@@ -32,3 +32,23 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def tiny_limits(monkeypatch):
+    """Make a few rows count as large data, so that salting, bucketing and tiling set in."""
+    limits = {
+        "runtime.joins.BROADCAST_BYTES": -1,
+        "operators.assembly.MAX_STRIP_COLUMNS": 7,
+        "operators.assembly.PARSE_CELLS": 200,
+        "operators.catalogs.LINES_PER_STRETCH": 10,
+        "operators.gene_statistics.GATHER_LIMIT": 3,
+        "operators.gene_statistics.NARROWING_BINS": 4,
+        "operators.sampling.BUCKET_ROWS": 2,
+        "geometry.spaces.QUERY_TILE": 16,
+        "geometry.spaces.TARGET_TILE": 12,
+        "geometry.neighbours.SINGLE_CELL_POINTS": 10,
+        "geometry.neighbours.CELL_POINTS": 12,
+    }
+    for name, value in limits.items():
+        monkeypatch.setattr(f"cohortlab.{name}", value)
