@@ -1,5 +1,9 @@
 """The errors that the library raises on purpose."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
 
 class SettingsError(ValueError):
     """A setting or argument has a value that no job can work with."""
@@ -15,3 +19,9 @@ class SizeLimitError(RuntimeError):
 
 class IntegrityError(RuntimeError):
     """A result failed the check that guards it, and was not delivered."""
+
+
+def require_columns(table: DataFrame, columns: Iterable[str], what: str) -> None:
+    """Fail early, by name, if a table lacks columns."""
+    if absent := ", ".join(column for column in columns if column not in table.columns):
+        raise InputError(f"The {what} lacks the column {absent}; it has {table.columns}.")

@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlab.functions.text import TAB, WHITE_SPACE, trim_white_space
+from cohortlab.functions.arrays import ragged_lists
+from cohortlab.functions.text import TAB, WHITE_SPACE
 
 READING = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?[iI][nN][fF]"
 DECLARED_GAP = r"[nN][aA][nN]?"
@@ -24,15 +25,22 @@ _PLAIN = r"[0-9]++\.?+[0-9]*+"
 _UNREADABLE_FIELD = rf"\t(?!{_PLAIN}\t|{_PADDING}(?:{READING}|{DECLARED_GAP})?{_PADDING}(?:\t|\z))"
 
 
-def reading(field: Column) -> Column:
-    """The field's reading as a 32-bit float, or null."""
-    trimmed = trim_white_space(field)
-    number = F.when(field.rlike(rf"\A{_PLAIN}\z"), field).when(trimmed.rlike(_WHOLE_READING), trimmed)
-    return number.cast("float")
+def line_readings(line: Column | str) -> Column:
+    """One element per field of a line: its reading, or null."""
+
+    @F.arrow_udf("array<float>")
+    def parse(lines: pa.Array) -> pa.Array:
+        fields = pc.split_pattern(lines, TAB)
+        return ragged_lists(parse_readings(fields.values), fields.value_lengths().to_numpy())
+
+    return parse(line)
 
 
 def parse_readings(fields: pa.Array) -> np.ndarray:
-    """:func:`reading` for a batch of fields inside a task, with NaN in place of null."""
+    """The readings of a batch of fields as 32-bit floats, with NaN where there is none.
+
+    Spark's own cast is both slower and too lenient: it accepts ``1f``, ``0x1p3`` and ``Infinity``.
+    """
     trimmed = pc.utf8_trim(fields, WHITE_SPACE)
     readable = pc.if_else(pc.match_substring_regex(trimmed, _WHOLE_READING), trimmed, None)
     return readable.cast(pa.float32()).to_numpy(zero_copy_only=False)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from cohortlab.functions.arrays import to_matrix
 from cohortlab.functions.numbers import all_finite
 from cohortlab.runtime.joins import attach, row_bytes
-from cohortlab.runtime.session import task_slots
+from cohortlab.runtime.session import count_tasks
 from cohortlab.runtime.workspace import checkpoint, checkpoint_observed
 
 QUERY_TILE = 2048
@@ -109,8 +109,8 @@ def compare_tiles(
         rows=F.expr("sum(n_queries * target_tiles + n_targets * query_tiles)"),
         pairs=F.expr("sum(query_tiles * target_tiles)"),
     )
-    n_busy = min(size["pairs"] or 1, task_slots(queries.sparkSession))
-    n_tasks = n_busy * math.ceil((size["rows"] or 1) / ROWS_PER_TASK / n_busy)
+    necessary = math.ceil((size["rows"] or 0) / ROWS_PER_TASK)
+    n_tasks = count_tasks(queries.sparkSession, size["pairs"] or 0, necessary)
     task = F.pmod(
         F.hash(*group) + F.expr("query_tile * target_tiles + target_tile"), F.lit(n_tasks)
     ).cast("int")
@@ -119,7 +119,7 @@ def compare_tiles(
         # Aliases tell the two sides' columns apart when both come from the same table.
         own_columns = [F.col(name).alias(name) for name in rows.columns]
         return (
-            attach(rows, grid, group, salt_by="sample_col", lookup_bytes=size["bytes"] or 0)
+            attach(rows, grid, group, salt_by=["sample_col"], lookup_bytes=size["bytes"] or 0)
             .selectExpr(
                 "*",
                 f"pmod(xxhash64(sample_col), {own}_tiles) AS {own}_tile",

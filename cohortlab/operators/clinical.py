@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.errors import InputError
+from cohortlab.errors import InputError, require_columns
 from cohortlab.functions.identifiers import cancer_type_code, patient_barcode
 from cohortlab.functions.text import WHITE_SPACE, trim_white_space
 from cohortlab.runtime.joins import attach
 from cohortlab.runtime.session import spread
 from cohortlab.runtime.workspace import checkpoint
 from cohortlab.settings import PROJECT_PREFIX
-from cohortlab.sources.tables import require_columns
 
 # The names under which sites deliver the two columns, most trusted first.
 PATIENT_COLUMNS = ("bcr_patient_barcode", "patient", "submitter_id", "case_submitter_id")
@@ -77,7 +76,7 @@ def sheet_layouts(sheets: DataFrame, project_prefix: str = PROJECT_PREFIX) -> Da
         _first_position("names", TYPE_COLUMNS).alias("type_column"),
     )
     unnamed = named.where("named_column IS NULL").select("sheet_no")
-    to_probe = attach(sheets.where("sheet_row > 0"), unnamed, ["sheet_no"], salt_by="sheet_row")
+    to_probe = attach(sheets.where("sheet_row > 0"), unnamed, ["sheet_no"], salt_by=["sheet_row"])
     return checkpoint(
         sheets.select("sheet_no")
         .distinct()
@@ -102,7 +101,7 @@ def harmonize_sheets(
     """The earliest row of each patient in each accepted sheet, in one schema."""
     layout = ["sheet_no", "patient_column", "type_column"]
     accepted = layouts.where("lacks IS NULL").select(layout)
-    rows = attach(sheets.where("sheet_row > 0"), accepted, ["sheet_no"], salt_by="sheet_row")
+    rows = attach(sheets.where("sheet_row > 0"), accepted, ["sheet_no"], salt_by=["sheet_row"])
     patient, label = F.get("cells", "patient_column"), F.get("cells", "type_column")
     normalised = _normalise(rows, patient, label, project_prefix, "sheet_row", *layout)
     return earliest_rows(normalised, [*layout, "patient_barcode"], "sheet_row").select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import InputError, SettingsError
 from cohortlab.functions.identifiers import PRIMARY_TUMOUR
+from cohortlab.operators.catalogs import COLUMN_KEY
 from cohortlab.operators.sampling import take_draw_ranks
 from cohortlab.runtime.bounded import MAX_CLASSES, collect_bounded, local_table
 from cohortlab.runtime.joins import attach
@@ -107,13 +108,13 @@ def availability(samples: DataFrame, n_available: dict[str, int]) -> DataFrame:
 def audit_exclusions(columns: DataFrame, labels: DataFrame, settings: CohortSettings) -> DataFrame:
     """Every header column with the first rule that excludes it, or with the outcome ``kept``."""
     chosen = select_cohort(columns, labels, settings)
-    position = F.struct("file_no", "column_no")
-    patients = checkpoint(
+    position = F.struct(*COLUMN_KEY)
+    kept = chosen.samples.selectExpr("patient_barcode", "true AS kept")
+    patients = (
         columns.groupBy("patient_barcode")
         .agg(F.min(F.when(_is_eligible(settings), position)).alias("first"))
-        .join(labels.select("patient_barcode", "cancer_type"), "patient_barcode")
-        .join(chosen.samples.selectExpr("patient_barcode", "true AS kept"), "patient_barcode", "left")
-        .withColumn("listed", F.lit(True))
+        .join(labels.selectExpr("patient_barcode", "cancer_type", "true listed"), "patient_barcode")
+        .join(kept, "patient_barcode", "left")
     )
     outcome = (
         F.when(F.col("listed").isNull(), "no_clinical_record")
@@ -124,9 +125,8 @@ def audit_exclusions(columns: DataFrame, labels: DataFrame, settings: CohortSett
         .when(F.col("cancer_type").isin(chosen.cancer_types), "over_cap")
         .otherwise("rare_type")
     )
-    return attach(columns, patients, ["patient_barcode"], salt_by="column_no", how="left").select(
-        "file_no", "column_no", "sample_col", "cancer_type", outcome.alias("outcome")
-    )
+    informed = attach(columns, patients, ["patient_barcode"], salt_by=COLUMN_KEY, how="left")
+    return informed.select(*COLUMN_KEY, "sample_col", "cancer_type", outcome.alias("outcome"))
 
 
 def preset_sizes(columns: DataFrame, labels: DataFrame, type_catalog: DataFrame) -> DataFrame:

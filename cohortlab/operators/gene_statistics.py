@@ -20,7 +20,7 @@ from cohortlab.functions.numbers import finite_or_null, significant_digits
 from cohortlab.operators.matrix import ExpressionMatrix
 from cohortlab.runtime.bounded import MAX_GENES, collect_bounded, pin
 
-GATHER_LIMIT = 1 << 22
+GATHER_LIMIT = 1 << 21
 NARROWING_BINS = 256
 DESCRIPTION_SCHEMA = "n_present bigint, mean double, variance double, median double"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import IntegrityError
 from cohortlab.functions.arrays import map_vectors, to_matrix
-from cohortlab.functions.numbers import finite_or_null
+from cohortlab.functions.numbers import all_finite, finite_or_null
 from cohortlab.operators.gene_statistics import describe_genes, rank_by_variance
 from cohortlab.operators.matrix import ExpressionMatrix
 from cohortlab.operators.splitting import Split
@@ -216,6 +216,12 @@ class ModelData:
         return sum(self.split.sizes.values()) - self.n_train
 
 
+def count_remaining_gaps(rows: DataFrame) -> int:
+    """The number of ``features`` values that are not finite."""
+    incomplete = rows.where(~all_finite("features")).select(F.explode("features").alias("value"))
+    return incomplete.where(finite_or_null(F.col("value")).isNull()).count()
+
+
 def summarise_features(rows: DataFrame, preparation: Preparation, aggregate: Column) -> DataFrame:
     """The feature genes' parameters with an aggregate over the ``scaled_value`` of the rows."""
     cells = rows.select(F.posexplode("features").alias("position", "scaled_value"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arrays import array_literal
 from cohortlab.functions.numbers import is_finite, is_infinite, is_missing, percent, uniform_hash
 from cohortlab.operators.matrix import ExpressionMatrix
-from cohortlab.runtime.bounded import local_table
+from cohortlab.runtime.bounded import MAX_GENES, collect_bounded, local_table
 from cohortlab.runtime.session import concurrently
 from cohortlab.settings import DEFAULT_SEED, require_positive
 
@@ -47,30 +47,25 @@ def profile_items(matrix: ExpressionMatrix) -> dict[str, float | None]:
     """The figures of both profile reports. Fractions are ``None`` if the matrix has no cells."""
     per_sample = matrix.profiles.select("cancer_type", count_missing("expr_values").alias("n"))
     per_gene = matrix.cells().where(is_missing(F.col("expr_value"))).groupBy("gene_pos").count()
-    samples, genes_by_gaps = concurrently(
+    figures = ("count(*) AS n_rows", "count_if(n > 0) AS n_affected", "zeroifnull(max(n)) AS worst")
+    samples, gene_rows = concurrently(
         matrix.spark,
-        per_sample.selectExpr(
-            "count(*) AS n_samples",
-            "count(DISTINCT cancer_type) AS n_classes",
-            "count_if(n > 0) AS n_affected",
-            "max(n) AS worst",
-        ).first,
-        per_gene.groupBy(F.col("count").alias("n_missing")).count().collect,
+        per_sample.selectExpr(*figures, "count(DISTINCT cancer_type) AS n_classes").first,
+        lambda: collect_bounded(per_gene, MAX_GENES, "genes"),
     )
-    n_values = samples.n_samples * matrix.n_genes
-    n_missing = sum(gaps * n for gaps, n in genes_by_gaps)
-    worst_gene = max((gaps for gaps, _ in genes_by_gaps), default=0)
+    gaps = [n_missing for _, n_missing in gene_rows]
+    n_values = samples.n_rows * matrix.n_genes
     return {
-        "n_samples": samples.n_samples,
+        "n_samples": samples.n_rows,
         "n_genes": matrix.n_genes,
         "n_classes": samples.n_classes,
         "n_values": n_values,
-        "missing_values": n_missing,
-        "missing_fraction": n_missing / n_values if n_values else None,
-        "genes_with_any_missing": sum(n for _, n in genes_by_gaps),
-        "genes_with_>20pct_missing": sum(n for g, n in genes_by_gaps if 5 * g > samples.n_samples),
+        "missing_values": sum(gaps),
+        "missing_fraction": sum(gaps) / n_values if n_values else None,
+        "genes_with_any_missing": len(gaps),
+        "genes_with_>20pct_missing": sum(5 * n_missing > samples.n_rows for n_missing in gaps),
         "samples_with_any_missing": samples.n_affected,
-        "max_gene_missing_fraction": worst_gene / samples.n_samples if n_values else None,
+        "max_gene_missing_fraction": max(gaps, default=0) / samples.n_rows if n_values else None,
         "max_sample_missing_fraction": samples.worst / matrix.n_genes if n_values else None,
     }
 
@@ -88,11 +83,10 @@ def sample_summary(matrix: ExpressionMatrix) -> DataFrame:
     """The samples with their counts of gaps, sum of finite cells and most expressed gene."""
     finite = F.filter("expr_values", is_finite)
     top_position = F.array_position("expr_values", F.array_max(finite)).cast("int")
-    n_missing = count_missing("expr_values")
     return matrix.profiles.withColumns(
         {
             "n_genes": F.lit(matrix.n_genes).cast("bigint"),
-            "n_missing": n_missing,
+            "n_missing": count_missing("expr_values"),
             "n_infinite": F.size(F.filter("expr_values", is_infinite)).cast("bigint"),
             "finite_sum": F.aggregate(finite, F.lit(0.0), lambda total, value: total + value),
             "top_gene": F.get(array_literal(matrix.genes, "string"), top_position - 1),

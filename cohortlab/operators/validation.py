@@ -35,8 +35,8 @@ def rejected_files(status: DataFrame) -> DataFrame:
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The data lines of usable files that are unnamed, ragged or hold unreadable cells."""
-    rows = data_lines(spread(lines, "line_no"))
-    rows = attach(rows, matrix_files(lines), ["file_no"], salt_by="line_no")
+    rows = data_lines(spread(lines, "file_no", "line_no"))
+    rows = attach(rows, matrix_files(lines), ["file_no"], salt_by=["line_no"])
     under_header = F.call_function(
         "substring_index", F.col("line_text"), F.lit(TAB), F.col("n_columns") + 1
     )
@@ -92,7 +92,7 @@ def resolve_requests(requests: DataFrame, columns: DataFrame) -> DataFrame:
         .select("sample_col", "first.*")
     )
     names = requests.select("request_id", "sample_col").distinct()
-    return attach(names, first_columns, ["sample_col"], salt_by="request_id", how="left")
+    return attach(names, first_columns, ["sample_col"], salt_by=["request_id"], how="left")
 
 
 def check_requests(resolved: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import profiling
+from cohortlab.operators.catalogs import COLUMN_KEY
 from cohortlab.runtime.workspace import checkpoint, new_folder
 from cohortlab.settings import CohortSettings
 from cohortlab.sources.inputs import StudyInputs
 from cohortlab.sources.matrix_cache import Dataset, MatrixCache
-from cohortlab.sources.matrix_store import COLUMN_KEY, MatrixStore
+from cohortlab.sources.matrix_store import MatrixStore
 
 
 class _PlannedStop(Exception):

@@ -86,13 +86,13 @@ def expression_subset_load(
         resolved.dropna(),
         refused.select("request_id"),
         ["request_id"],
-        salt_by="sample_col",
+        salt_by=["sample_col"],
         how="left_anti",
         lookup_bytes=32 * n_refused,
     )
     matrix = assemble_unlabelled(lines, served.drop("request_id").distinct(), genes)
-    profiles = checkpoint(matrix.profiles.select("sample_col", "expr_values"))
-    by_request = attach(served, profiles, ["sample_col"], salt_by="request_id")
+    profiles = matrix.profiles.select("sample_col", "expr_values")
+    by_request = attach(served, profiles, ["sample_col"], salt_by=["request_id"])
     cells = matrix.with_profiles(by_request).cells("request_id", "sample_col")
     return matrix.name_genes(cells).select("request_id", "sample_col", "gene", "expr_value")
 

@@ -20,12 +20,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from cohortlab.functions.arrays import to_matrix
-from cohortlab.runtime.session import task_slots
+from cohortlab.runtime.session import count_tasks
 from cohortlab.runtime.workspace import checkpoint
 
 Block = dict[str, np.ndarray]
 
-MIN_BLOCK_CELLS = 1 << 17
+# A block is worth a task of its own from either of these sizes on.
+MIN_BLOCK_ROWS = 1 << 10
+MIN_BLOCK_CELLS = 1 << 19
 MAX_BLOCK_CELLS = 1 << 23
 REDUCE_FAN_IN = 32
 
@@ -68,11 +70,8 @@ class Blocks:
     def of(cls, rows: DataFrame, n_rows: int, width: int, dtype: type = np.float32) -> Blocks:
         """Deal rows of ``sample_col``, ``features`` and numeric columns out to blocks at random."""
         cells = n_rows * width
-        n_blocks = max(
-            min(task_slots(rows.sparkSession), math.ceil(cells / MIN_BLOCK_CELLS)),
-            math.ceil(cells / MAX_BLOCK_CELLS),
-            2,
-        )
+        worthwhile = math.ceil(max(n_rows / MIN_BLOCK_ROWS, cells / MIN_BLOCK_CELLS))
+        n_blocks = count_tasks(rows.sparkSession, worthwhile, math.ceil(cells / MAX_BLOCK_CELLS))
         scalars = [name for name in rows.columns if name not in ("sample_col", "features")]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

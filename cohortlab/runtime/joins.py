@@ -18,21 +18,21 @@ def attach(
     lookup: DataFrame,
     on: Sequence[str],
     *,
-    salt_by: str,
+    salt_by: Sequence[str],
     how: str = "inner",
     lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, without ever gathering a key in one task.
 
-    The lookup is broadcast if its size allows; the size is measured unless the caller knows a
-    bound. A larger lookup is joined by shuffle, with each key's rows dealt out by ``salt_by``.
+    The lookup is broadcast if its size allows; it is checkpointed and measured unless the caller
+    knows a bound. A larger lookup is joined by shuffle, each key's rows dealt out by ``salt_by``.
     """
     if lookup_bytes is None:
         lookup, size = checkpoint_observed(lookup, bytes=F.sum(row_bytes(*lookup.columns)))
         lookup_bytes = size["bytes"] or 0
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
     copies = salted.select(*on, "salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 

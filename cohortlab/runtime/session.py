@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -38,6 +39,12 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def count_tasks(spark: SparkSession, worthwhile: int, necessary: int) -> int:
+    """A task per core as far as that is ``worthwhile``, in as many waves as memory makes ``necessary``."""
+    per_wave = max(2, min(worthwhile, task_slots(spark)))
+    return per_wave * max(1, math.ceil(necessary / per_wave))
+
+
 def spread(scan: DataFrame, *keys: str, many_passes: bool = False) -> DataFrame:
     """Give every core a share, by ``keys``, of a scan that would leave most of them idle.
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.errors import SettingsError
 
@@ -42,6 +44,13 @@ def checkpoint_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataF
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
+def count_while(write: Callable[[DataFrame], None], rows: DataFrame) -> int:
+    """Write the rows and tell how many they were, without a second pass."""
+    observation = Observation()
+    write(rows.observe(observation, F.count("*").alias("n_rows")))
+    return observation.get["n_rows"]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

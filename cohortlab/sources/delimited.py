@@ -52,7 +52,7 @@ def _number_rows(scan: DataFrame) -> DataFrame:
     in_order = Window.orderBy(*split)
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     next_id = F.col("last_id") + 1
-    splits = checkpoint(
+    splits = (
         rows.groupBy(split)
         .agg(F.max("scan_id").alias("last_id"), F.count("*").alias("n_rows"))
         .select(
@@ -62,7 +62,7 @@ def _number_rows(scan: DataFrame) -> DataFrame:
             (F.sum("n_rows").over(in_order) - next_id).alias("shift_in_all"),
         )
     )
-    return attach(rows, splits, split, salt_by="scan_id").withColumns(
+    return attach(rows, splits, split, salt_by=["scan_id"]).withColumns(
         {
             "row_in_file": F.expr("scan_id + shift_in_file"),
             "row_in_all": F.expr("scan_id + shift_in_all"),

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.errors import require_columns
 from cohortlab.operators import clinical
 from cohortlab.runtime.bounded import local_table
 from cohortlab.sources.delimited import read_clinical_files, read_expression_files
-from cohortlab.sources.tables import require_columns, table_path
+from cohortlab.sources.tables import table_path
 from cohortlab.sources.workbooks import read_workbooks
 
 CANCER_TYPES_SCHEMA = "code string, full_name string, presets array<string>"

@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.errors import InputError, SizeLimitError
 from cohortlab.operators import catalogs
 from cohortlab.operators.assembly import PROFILE_SCHEMA, assemble_unlabelled
+from cohortlab.operators.catalogs import COLUMN_KEY
 from cohortlab.operators.cohort import SAMPLE_SCHEMA, Cohort, select_cohort
 from cohortlab.operators.matrix import ExpressionMatrix
 from cohortlab.runtime.bounded import MAX_GENES, local_table
-from cohortlab.runtime.joins import attach
+from cohortlab.runtime.joins import attach, broadcast_if_small
 from cohortlab.runtime.session import concurrently
 from cohortlab.settings import CohortSettings
 from cohortlab.sources.matrix_cache import PROFILE_OPTIONS, Dataset
 from cohortlab.sources.versions import Version, VersionedFolder
 
 HEADER_SCHEMA = "file_no bigint, line_no bigint, line_text string"
-COLUMN_KEY = ["file_no", "column_no"]
+BYTES_PER_MEMBER = 128
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class MatrixStore:
         earlier = self._versions.all()
         known_headers = self._union(earlier, "headers", HEADER_SCHEMA)
         loaded = known_headers.select("file_no")
-        new_lines = attach(lines, loaded, ["file_no"], salt_by="line_no", how="left_anti")
+        new_lines = attach(lines, loaded, ["file_no"], salt_by=["line_no"], how="left_anti")
         new_headers = new_lines.where("line_no = 0").select(known_headers.columns)
         genes = earlier[-1].facts["genes"] if earlier else {}
 
@@ -71,7 +72,8 @@ class MatrixStore:
         cohort = self.cohort(history[-1].number)
         stored = self._union(history, "profiles", PROFILE_SCHEMA).drop("cancer_type")
         members = cohort.samples.select(*COLUMN_KEY, "cancer_type")
-        profiles = attach(stored, members, COLUMN_KEY, salt_by="column_no")
+        members = broadcast_if_small(members, cohort.n_samples * BYTES_PER_MEMBER)
+        profiles = stored.join(members, COLUMN_KEY)
         first_seen = history[-1].facts["genes"]
         slots = {gene: slot for slot, gene in enumerate(first_seen)}
         genes = sorted(first_seen, key=first_seen.get)

@@ -9,13 +9,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlab.errors import SettingsError
 from cohortlab.runtime.session import concurrently
-from cohortlab.runtime.workspace import new_folder
+from cohortlab.runtime.workspace import count_while, new_folder
+from cohortlab.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +48,16 @@ class Reports:
         return cls(spark, output_dir or new_folder(spark, "reports"))
 
     def write(self, name: str, report: DataFrame) -> None:
-        report.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
+        report.write.mode("overwrite").options(**CSV_OPTIONS).csv(self._replaceable(name))
         log.info("Wrote %s", self.path(name))
 
     def write_counted(self, name: str, report: DataFrame) -> int:
-        """Write a report and tell how many rows it has, without a second pass."""
-        written = Observation()
-        self.write(name, report.observe(written, F.count("*").alias("n_rows")))
-        return written.get["n_rows"]
+        """Write a report and tell how many rows it has."""
+        return count_while(partial(self.write, name), report)
 
     def write_table(self, name: str, table: DataFrame) -> None:
         """Write as Parquet what is too large or too nested for CSV, such as a scaled matrix."""
-        table.write.mode("overwrite").parquet(self.path(name))
+        table.write.mode("overwrite").parquet(self._replaceable(name))
         log.info("Wrote %s", self.path(name))
 
     def write_all(
@@ -80,3 +78,10 @@ class Reports:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name):
             raise SettingsError(f"{name!r} cannot name a report; use letters, digits, _ and -.")
         return posixpath.join(self.folder, name)
+
+    def _replaceable(self, name: str) -> str:
+        """The report's folder, provided that it holds nothing but an earlier output."""
+        for entry in files.list_names(self.spark, self.path(name)):
+            if not entry.startswith(("part-", "_", ".")):
+                raise SettingsError(f"{self.path(name)} holds {entry}, so it will not be replaced.")
+        return self.path(name)

@@ -1,15 +1,12 @@
-"""The Parquet tables of a data folder, and the columns that the jobs need from them."""
+"""The Parquet tables of a data folder."""
 
 from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.errors import InputError
-
 # Streams cannot infer a schema, so the tables that arrive as streams state theirs.
 STREAM_SCHEMAS = {
     "expression_lines": "file_no bigint, line_no bigint, centre string, line_text string",
@@ -42,10 +39,3 @@ def stream_table(
     pattern = table_path(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", data_dir), f"{{{name}}}")
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-
-
-def require_columns(table: DataFrame, columns: Iterable[str], what: str) -> None:
-    """Fail early, by name, if a table lacks columns."""
-    absent = [column for column in columns if column not in table.columns]
-    if absent:
-        raise InputError(f"The {what} lacks the column {', '.join(absent)}; it has {table.columns}.")

@@ -26,7 +26,7 @@ def read_workbooks(spark: SparkSession, pattern: str) -> DataFrame:
     """
     workbooks = spark.read.format("binaryFile").load(pattern)
     numbers = workbooks.select("path", F.row_number().over(Window.orderBy("path")).alias("number"))
-    numbered = attach(workbooks, numbers, ["path"], salt_by="path").select("number", "content")
+    numbered = attach(workbooks, numbers, ["path"], salt_by=["path"]).select("number", "content")
     return numbered.mapInArrow(_decode, "sheet_no bigint, sheet_row bigint, cells array<string>")
 
 

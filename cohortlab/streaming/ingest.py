@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.numbers import finite_or_null
-from cohortlab.functions.readings import reading
-from cohortlab.functions.text import TAB
+from cohortlab.functions.readings import line_readings
+from cohortlab.functions.text import TAB, unquote
 from cohortlab.operators import catalogs
+from cohortlab.operators.catalogs import COLUMN_KEY
 from cohortlab.runtime.joins import attach
 from cohortlab.runtime.session import spread
+from cohortlab.runtime.workspace import count_while
 from cohortlab.sources.versions import Version
 from cohortlab.streaming.base import StreamJob
 
-COLUMN = ["file_no", "column_no"]
 LINE_SCHEMA = "file_no bigint, line_no bigint, line_text string"
 READING_SCHEMA = (
     "file_no bigint, line_no bigint, column_no int, sample_col string, gene string, reading float"
@@ -33,16 +36,16 @@ class IngestStream(StreamJob):
 
     def store(self, rows: DataFrame, version: Version) -> None:
         earlier = self.batches.all()
-        rows.where("line_no = 0").write.parquet(version.path("headers"))
-        headers = self.stored("headers", LINE_SCHEMA, [*earlier, version])
-        lines = spread(rows, "line_no").where("line_no > 0")
-        waiting = _by_file(rows.where("line_no > 0"), headers, "left_anti")
-        waiting.write.parquet(version.path("waiting"))
-        if earlier:
-            new_headers = self.stored("headers", LINE_SCHEMA, [version])
-            released = _by_file(self.stored("waiting", LINE_SCHEMA, earlier), new_headers, "left_semi")
-            lines = lines.unionByName(released)
-        _parse(lines, catalogs.header_columns(headers)).write.parquet(version.path("readings"))
+        _write(version, "headers", rows.where("line_no = 0"))
+        headers = self._lines("headers", [*earlier, version])
+        _write(version, "waiting", _by_file(rows.where("line_no > 0"), headers, "left_anti"))
+
+        lines = spread(rows, "file_no", "line_no")
+        if version.facts["headers"] and any(batch.facts["waiting"] for batch in earlier):
+            waiting, new_headers = self._lines("waiting", earlier), self._lines("headers", [version])
+            lines = lines.unionByName(_by_file(waiting, new_headers, "left_semi"))
+        needed = headers.join(rows.select("file_no").distinct(), "file_no", "left_semi")
+        _write(version, "readings", _parse(lines, needed))
 
     def readings(self) -> DataFrame:
         """Every reading stored so far."""
@@ -51,40 +54,55 @@ class IngestStream(StreamJob):
     def result(self) -> DataFrame:
         """Per header column the number of its readings and genes, and the sum of the finite ones."""
         batches = self.batches.all()
-        totals = _column_totals(self.stored("readings", READING_SCHEMA, batches))
-        columns = catalogs.header_columns(self.stored("headers", LINE_SCHEMA, batches))
-        return columns.select(*COLUMN, "sample_col").join(totals, COLUMN, "left").fillna(0)
+        readings = self.stored("readings", READING_SCHEMA, batches)
+        totals = readings.groupBy(COLUMN_KEY).agg(
+            F.count("*").alias("n_readings"),
+            F.sum(finite_or_null(F.col("reading"))).alias("finite_sum"),
+        )
+        return (
+            catalogs.header_columns(self._lines("headers", batches))
+            .join(totals, COLUMN_KEY, "left")
+            .join(_count_genes(readings), COLUMN_KEY, "left")
+            .select(*COLUMN_KEY, "sample_col", "n_readings", "n_genes", "finite_sum")
+            .fillna(0)
+        )
+
+    def _lines(self, table: str, batches: Sequence[Version]) -> DataFrame:
+        return self.stored(table, LINE_SCHEMA, [batch for batch in batches if batch.facts[table]])
+
+
+def _write(version: Version, table: str, rows: DataFrame) -> None:
+    """Write a table of the batch and note its size, so that later batches can skip empty ones."""
+    version.facts[table] = count_while(lambda out: out.write.parquet(version.path(table)), rows)
 
 
 def _by_file(lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
-    return attach(lines, headers.select("file_no"), ["file_no"], salt_by="line_no", how=how)
+    return attach(lines, headers.select("file_no"), ["file_no"], salt_by=["line_no"], how=how)
 
 
-def _parse(lines: DataFrame, columns: DataFrame) -> DataFrame:
-    fields = catalogs.named_lines(lines).select(
-        "file_no", "line_no", "gene", F.posexplode(F.split("line_text", TAB)).alias("column_no", "field")
+def _parse(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    names = F.transform(F.split("line_text", TAB), lambda field: unquote(field)).alias("names")
+    by_file = headers.select("file_no", names)
+    reading = F.posexplode(line_readings("line_text")).alias("column_no", "reading")
+    return (
+        attach(catalogs.named_lines(lines), by_file, ["file_no"], salt_by=["line_no"])
+        .select("file_no", "line_no", "gene", "names", reading)
+        .where("column_no > 0 AND column_no < size(names) AND reading IS NOT NULL")
+        .selectExpr("* EXCEPT (names)", "names[column_no] AS sample_col")
     )
-    # As a generator the reading is computed once; as a column, once more for the filter.
-    cells = fields.select("*", F.explode(F.array(reading(F.col("field")))).alias("reading"))
-    cells = cells.drop("field").where("reading IS NOT NULL")
-    return attach(cells, columns.select(*COLUMN, "sample_col"), COLUMN, salt_by="line_no")
 
 
-def _column_totals(readings: DataFrame) -> DataFrame:
-    """A gene on just one line of its file has at most one reading per column. So only the few
-    repeated genes need to be told apart, and all else is summed up before the shuffle.
+def _count_genes(readings: DataFrame) -> DataFrame:
+    """The distinct genes of each column.
+
+    A plain distinct count would shuffle every reading. Here the columns in which a gene occurs are
+    the bits of 64-bit words, and only the words are shuffled.
     """
-    repeated = (
-        readings.groupBy("file_no", "gene")
-        .agg(F.expr("if(min(line_no) < max(line_no), gene, NULL) AS repeated_gene"))
-        .dropna()
-    )
     return (
-        attach(readings, repeated, ["file_no", "gene"], salt_by="column_no", how="left")
-        .groupBy(COLUMN)
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.expr("count_if(repeated_gene IS NULL) + count(DISTINCT repeated_gene) AS n_genes"),
-            F.sum(finite_or_null(F.col("reading"))).alias("finite_sum"),
-        )
+        readings.groupBy("file_no", "gene", F.expr("column_no - column_no % 64 AS first_column"))
+        .agg(F.expr("bit_or(shiftleft(1L, column_no % 64)) AS word"))
+        .selectExpr("file_no", "first_column", "word", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(word, bit) = 1")
+        .groupBy("file_no", F.expr("first_column + bit AS column_no"))
+        .agg(F.count("*").alias("n_genes"))
     )

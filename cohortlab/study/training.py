@@ -16,7 +16,7 @@ from cohortlab.models.sparse_logistic import fit_sparse_logistic
 from cohortlab.operators import markers
 from cohortlab.operators.evaluation import NETWORK_MODEL
 from cohortlab.operators.markers import FOREST_MODEL, L1_MODEL, L2_MODEL
-from cohortlab.operators.preparation import ModelData
+from cohortlab.operators.preparation import ModelData, count_remaining_gaps
 from cohortlab.operators.profiling import item_table
 from cohortlab.runtime.bounded import local_table
 from cohortlab.runtime.session import concurrently
@@ -42,7 +42,7 @@ def count_gaps(dataset: Dataset) -> tuple[int, float | None]:
 
 
 def preparation_report(dataset: Dataset, data: ModelData) -> DataFrame:
-    """What preparation started from and what it left. It fails unless no value remains missing."""
+    """What preparation started from and what it left."""
     n_gaps, gap_share = count_gaps(dataset)
     items = {
         "original_genes": dataset.matrix.n_genes,
@@ -50,8 +50,8 @@ def preparation_report(dataset: Dataset, data: ModelData) -> DataFrame:
         "original_missing_fraction": gap_share,
         "genes_after_missing_variance_filter": data.preparation.n_usable,
         "selected_top_variable_genes": len(data.feature_names),
-        "train_remaining_missing_values": 0,
-        "test_remaining_missing_values": 0,
+        "train_remaining_missing_values": count_remaining_gaps(data.train),
+        "test_remaining_missing_values": count_remaining_gaps(data.test),
     }
     return item_table(data.rows.sparkSession, items)
 

@@ -51,9 +51,9 @@ def test_cancer_types_lose_the_project_prefix_but_not_their_padding(spark):
     assert codes == ["VELM", "VELM ", None, None, None]
 
 
-def test_all_three_forms_of_the_reading_rule_agree(spark):
+def test_parsing_and_validation_agree_on_what_a_reading_is(spark):
     fields, values, unreadable = map(list, zip(*FIELDS))
-    assert evaluate(spark, fields, "string", readings.reading(F.col("x"))) == values
+    assert evaluate(spark, fields, "string", readings.line_readings("x")[0]) == values
     np.testing.assert_array_equal(readings.parse_readings(pa.array(fields)), np.array(values, float))
     lines = [f"gene\t{field}\t1\t{field}" for field in fields]
     counts = evaluate(spark, lines, "string", readings.count_unreadable(F.col("x")))

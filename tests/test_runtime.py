@@ -24,7 +24,7 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_large(spark):
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lookup = session.range(0, 9000, 2).selectExpr("id AS key", "id + 1 AS found")
-    joined = joins.attach(rows, lookup, ["key"], salt_by="id", how="left", lookup_bytes=1 << 40)
+    joined = joins.attach(rows, lookup, ["key"], salt_by=["id"], how="left", lookup_bytes=1 << 40)
     assert sorted(joined.collect(), key=str) == sorted(rows.join(lookup, "key", "left").collect(), key=str)
     largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < 9000 / 5

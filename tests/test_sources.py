@@ -108,6 +108,9 @@ def test_a_report_reads_back_as_written_and_replaces_only_itself(spark, tmp_path
         assert reports.write_counted("example", report) == len(rows)
     assert sorted(reports.read("example", report.schema).collect()) == rows
     assert (tmp_path / "notes.txt").exists()
+    (tmp_path / "example" / "thesis.txt").write_text("kept")
+    with pytest.raises(SettingsError, match="thesis.txt"):
+        reports.write("example", report)
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "/absolute", "a/b"])
