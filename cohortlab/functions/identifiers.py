@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlab.functions.text import trim_white_space, unquote
+from cohortlab.functions.text import trim_white_space, unquote, upper_case
 from cohortlab.settings import PROJECT_PREFIX
 
 PATIENT_LENGTH = 12
@@ -20,12 +20,12 @@ UNNAMED_GENES = ("", "?")
 
 def patient_barcode(barcode: Column | str) -> Column:
     """The normalised patient part of a barcode."""
-    return F.upper(F.substring(_tidy(barcode), 1, PATIENT_LENGTH))
+    return upper_case(F.substring(_tidy(barcode), 1, PATIENT_LENGTH))
 
 
 def sample_barcode(barcode: Column | str) -> Column:
     """The normalised sample part of a barcode."""
-    return F.upper(F.substring(_tidy(barcode), 1, SAMPLE_LENGTH))
+    return upper_case(F.substring(_tidy(barcode), 1, SAMPLE_LENGTH))
 
 
 def sample_type_code(barcode: Column | str) -> Column:
@@ -38,7 +38,7 @@ def sample_type_code(barcode: Column | str) -> Column:
 
 def cancer_type_code(label: Column | str, project_prefix: str = PROJECT_PREFIX) -> Column:
     """The label in upper case and without the project prefix; null if nothing is left."""
-    return F.nullif(F.replace(F.upper(label), F.lit(project_prefix.upper())), F.lit(""))
+    return F.nullif(F.replace(upper_case(label), F.lit(project_prefix.upper())), F.lit(""))
 
 
 def gene_symbol(gene_id: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def trim_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def upper_case(text: Column | str) -> Column:
+    """The text in upper case. ASCII text bypasses ``upper``, whose tables take seconds to load."""
+    in_ascii = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.octet_length(text) == F.length(text), in_ascii).otherwise(F.upper(text))
+
+
 def unquote(field: Column | str) -> Column:
     """The field without the pair of double quotes that encloses it, if there is one."""
     return F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")

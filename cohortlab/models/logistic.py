@@ -16,13 +16,13 @@ from functools import cached_property
 import numpy as np
 
 from cohortlab.models.base import LinearModel, balanced_weights, log_softmax, with_intercept
-from cohortlab.runtime.blocks import Block, Blocks
+from cohortlab.runtime.blocks import Block, Blocks, fold, unfold
 
 log = logging.getLogger(__name__)
 
 MAX_HESSIAN_SIDE = 2500
 REMEMBERED_STEPS = 20
-NEGLIGIBLE_CURVATURE = 1e-6
+NEGLIGIBLE_CURVATURE = 1e-4
 SUFFICIENT_DECREASE = 1e-4
 
 # Adding a constant to all intercepts changes nothing; this keeps the Hessian invertible.
@@ -79,23 +79,23 @@ def _measure(
     """A block's loss, gradient, and curvature per pair of classes inside and outside the basis."""
     design, labels = with_intercept(block["features"]), block["class_idx"]
     sample_weights = class_weights[labels]
-    log_p = log_softmax(design @ weights)
+    margins, inside = np.hsplit(design @ np.hstack([weights, basis]), [len(class_weights)])
+    log_p = log_softmax(margins)
     p = np.exp(log_p)
     loss = -sample_weights @ log_p[np.arange(len(labels)), labels]
-    gradient = design.T @ ((p - np.eye(len(class_weights))[labels]) * sample_weights[:, None])
+    gradient = (((p - np.eye(len(class_weights))[labels]).T * sample_weights) @ design).T
 
-    inside = design @ basis
     outside = np.einsum("ij,ij->i", design, design) - np.einsum("ij,ij->i", inside, inside)
     inside, p = inside.astype(np.float32), np.ascontiguousarray(p.T)
     within, beyond = [], []
     for first, second in zip(*np.triu_indices(len(class_weights), 1)):
         doubt = sample_weights * p[first] * p[second]
         rows = np.flatnonzero(doubt > NEGLIGIBLE_CURVATURE)
-        scaled = inside[rows] * np.sqrt(doubt[rows, None], dtype=np.float32)
+        scaled = inside.take(rows, axis=0)
+        scaled *= np.sqrt(doubt[rows, None], dtype=np.float32)
         within.append(scaled.T @ scaled)
         beyond.append(doubt @ outside)
-    upper = np.triu_indices(basis.shape[1])
-    return loss, gradient, np.array(within)[:, *upper], np.array(beyond)
+    return loss, gradient, fold(np.array(within)), np.array(beyond)
 
 
 @dataclass(frozen=True)
@@ -127,10 +127,7 @@ class _Point:
     @cached_property
     def _hessian(self) -> np.ndarray:
         size, n_classes = self.basis.shape[1], self.weights.shape[1]
-        rows, columns = np.triu_indices(size)
-        pairs = np.empty((len(self.within), size, size))
-        pairs[:, rows, columns] = pairs[:, columns, rows] = self.within
-        hessian = self._couple(pairs).transpose(0, 2, 1, 3).reshape(size * n_classes, -1)
+        hessian = self._couple(unfold(self.within)).transpose(0, 2, 1, 3).reshape(size * n_classes, -1)
         ridge = [self.penalty] * (size - 1) + [INTERCEPT_RIDGE]
         # The sums are single precision; a matching damping keeps the matrix positive definite.
         damping = np.tile(ridge, n_classes) + 1e-6 * hessian.diagonal()

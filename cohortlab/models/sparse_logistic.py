@@ -12,13 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 
 from cohortlab.models.base import LinearModel, with_intercept
-from cohortlab.runtime.blocks import Block, Blocks
+from cohortlab.runtime.blocks import Block, Blocks, fold, unfold
 
 log = logging.getLogger(__name__)
 
 MAX_WORKING_GENES = 384
 ENTERING_GENES = 96
-NEGLIGIBLE_CURVATURE = 1e-6
+LEAST_CURVATURE = 1e-12
 COORDINATE_SWEEPS = 25
 
 
@@ -70,15 +70,12 @@ def _advance(problems: _Problems, blocks: Blocks, side_weights: np.ndarray) -> _
     """Try each class's step in one pass: go on from there if it helped, else halve it."""
     trial = problems.weights + problems.step
     working = _working_lists(trial, problems.urgency)
-    loss, gradient, upper = blocks.total(_measure, problems.classes, trial, working, side_weights)
+    loss, gradient, hessians = blocks.total(_measure, problems.classes, trial, working, side_weights)
     objective = loss + np.abs(trial[:, :-1]).sum(axis=1)
 
-    rows, columns = np.triu_indices(working.shape[1])
-    hessian = np.empty((*working.shape, working.shape[1]))
-    hessian[:, rows, columns] = hessian[:, columns, rows] = upper
     listed = (np.take_along_axis(values, working, axis=1) for values in (trial, gradient))
     step = np.zeros_like(trial)
-    np.put_along_axis(step, working, _newton_step(*listed, hessian), axis=1)
+    np.put_along_axis(step, working, _newton_step(*listed, unfold(hessians)), axis=1)
 
     helped = objective <= problems.objective * (1 + 1e-12)
     return _Problems(
@@ -106,12 +103,12 @@ def _measure(
     loss = (sample_weights * (softplus - is_member * margins)).sum(axis=1)
     gradient = (sample_weights * (p - is_member)) @ design
 
-    upper, hessians = np.triu_indices(working.shape[1]), []
+    by_gene, hessians = np.ascontiguousarray(design.T, np.float32), []
     for genes, doubt in zip(working, sample_weights * p * (1 - p)):
-        rows = np.flatnonzero(doubt > NEGLIGIBLE_CURVATURE * doubt.max())
-        scaled = design[np.ix_(rows, genes)] * np.sqrt(doubt[rows, None])
-        hessians.append((scaled.T @ scaled)[upper])
-    return loss, gradient, np.array(hessians, np.float32)
+        scaled = by_gene[genes]
+        scaled *= np.sqrt(np.maximum(doubt, LEAST_CURVATURE), dtype=np.float32)
+        hessians.append(scaled @ scaled.T)
+    return loss, gradient, fold(np.array(hessians))
 
 
 def _violations(weights: np.ndarray, gradient: np.ndarray) -> np.ndarray:
@@ -145,12 +142,16 @@ def _newton_step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray)
     slope = (gradient[:, :-1] - centre * gradient[:, -1:]).T.copy()
     reach = 1 / (curvature.diagonal(0, 1, 2) + 1e-5 * hessian.diagonal(0, 1, 2)[:, :-1] + 1e-9).T
     curvature, solution = curvature.transpose(1, 2, 0).copy(), weights[:, :-1].T.copy()
+    moves = []
     for _ in range(COORDINATE_SWEEPS):
-        for gene, threshold in enumerate(reach):
-            free = solution[gene] - slope[gene] * threshold
-            shrunk = free - np.minimum(np.maximum(free, -threshold), threshold)
-            slope += curvature[gene] * (shrunk - solution[gene])
-            solution[gene] = shrunk
+        before = solution.copy()
+        for gene, (value, threshold) in enumerate(zip(solution, reach)):
+            free = value - slope[gene] * threshold
+            value[:] = free - np.minimum(np.maximum(free, -threshold), threshold)
+            slope += curvature[gene] * (value - before[gene])
+        moves.append(np.abs((solution - before) / reach).max(axis=0))
+        if np.all(moves[-1] <= 0.01 * moves[0]):
+            break
     step = solution.T - weights[:, :-1]
     intercept_step = -gradient[:, -1:] / pivot - (centre * step).sum(axis=1, keepdims=True)
     return np.hstack([step, intercept_step])

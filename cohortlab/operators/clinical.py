@@ -122,11 +122,12 @@ def sheet_labels(sheets: DataFrame, project_prefix: str = PROJECT_PREFIX) -> Dat
 def _normalise(
     rows: DataFrame, patient: Column, label: Column, project_prefix: str, *kept: str
 ) -> DataFrame:
-    return rows.select(
-        patient_barcode(patient.cast("string")).alias("patient_barcode"),
+    barcode = patient.cast("string")
+    return rows.where(trim_white_space(barcode) != "").select(
+        patient_barcode(barcode).alias("patient_barcode"),
         cancer_type_code(label.cast("string"), project_prefix).alias("cancer_type"),
         *kept,
-    ).where("patient_barcode <> ''")
+    )
 
 
 def _probe_sheets(rows: DataFrame, project_prefix: str) -> DataFrame:

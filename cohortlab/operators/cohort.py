@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import InputError, SettingsError
 from cohortlab.functions.identifiers import PRIMARY_TUMOUR
+from cohortlab.functions.text import upper_case
 from cohortlab.operators.catalogs import COLUMN_KEY
 from cohortlab.operators.sampling import take_draw_ranks
 from cohortlab.runtime.bounded import MAX_CLASSES, collect_bounded, local_table
@@ -64,7 +65,7 @@ def resolve_cancer_types(
 
 def preset_members(type_catalog: DataFrame) -> DataFrame:
     """The distinct pairs of ``preset`` and ``cancer_type``."""
-    members = type_catalog.selectExpr("explode(presets) AS preset", "upper(code) AS cancer_type")
+    members = type_catalog.select(F.explode("presets"), upper_case("code")).toDF("preset", "cancer_type")
     return members.where("preset IS NOT NULL").distinct()
 
 

@@ -45,6 +45,18 @@ def reduce_partials(partials: RDD, combine: Callable) -> Any:
     return partials.treeReduce(combine, math.ceil(math.log(n_partials, REDUCE_FAN_IN)))
 
 
+def fold(symmetric: np.ndarray) -> np.ndarray:
+    """The lower triangles of symmetric matrices, which halves what a task has to send."""
+    side = symmetric.shape[-1]
+    return symmetric.reshape(*symmetric.shape[:-2], -1).take(np.flatnonzero(np.tri(side)), axis=-1)
+
+
+def unfold(triangles: np.ndarray) -> np.ndarray:
+    """The matrices that were folded, in double precision."""
+    row, column = np.sort(np.indices([math.isqrt(2 * triangles.shape[-1])] * 2), axis=0)[::-1]
+    return triangles.astype(np.float64).take(row * (row + 1) // 2 + column, axis=-1)
+
+
 def packed(content: Any) -> pa.Table:
     """Arrays that a task has built from Arrow batches, as one row of ``content binary``."""
     return pa.table({"content": [pickle.dumps(content, pickle.HIGHEST_PROTOCOL)]})

@@ -7,6 +7,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.errors import InputError
+from cohortlab.sources import files
+
 # Streams cannot infer a schema, so the tables that arrive as streams state theirs.
 STREAM_SCHEMAS = {
     "expression_lines": "file_no bigint, line_no bigint, centre string, line_text string",
@@ -35,6 +38,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read one table as a stream of the files that arrive in it."""
+    if f"{name}.parquet" not in files.list_names(spark, data_dir):
+        raise InputError(f"There is no input at {table_path(data_dir, name)}.")
     # A stream takes folders only, unless its path is a pattern; "{name}" matches just the name.
     pattern = table_path(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", data_dir), f"{{{name}}}")
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])

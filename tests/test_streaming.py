@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortlab.errors import InputError
 from cohortlab.plans import panel, streams, streams_sql
 from cohortlab.sources.model_store import ModelStore
 from cohortlab.streaming import base
@@ -68,3 +69,8 @@ def test_arriving_samples_are_scored_once_by_one_model(spark, small_dir, tmp_pat
     at_once = ModelStore.at(spark, arguments[2]).load_scorer().predict(panel.read_panel(spark, small_dir))
     at_once = at_once.selectExpr("*", "predicted_type <> cancer_type AS disagrees")
     assert_same_rows(streamed.toArrow(), at_once.toArrow())
+
+
+def test_a_stream_on_an_absent_table_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="no input at"):
+        streams.stream_clinical_label_merge(spark, str(tmp_path))
