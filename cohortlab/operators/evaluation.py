@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.numbers import share
+from cohortlab.runtime.session import task_slots
 
 MODEL = ["run_id", "model_name"]
 CELL = [*MODEL, "y_true", "y_pred"]
@@ -76,14 +77,28 @@ def model_metrics(counts: DataFrame) -> DataFrame:
 
 
 def confusion_matrices(counts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every model's full grid with class names, ``n_samples``, ``support`` and ``rate``."""
-    grid = (
-        _models(counts, runs)
+    """Every model's full grid with class names, ``n_samples``, ``support`` and ``rate``.
+
+    A model's counts become one row of maps, from which the grid unfolds without another shuffle.
+    """
+    by_model = (
+        counts.groupBy(*MODEL, "y_true")
+        .agg(F.expr("sum(n_samples) AS support"), _as_map("y_pred", "n_samples").alias("cells"))
+        .groupBy(MODEL)
+        .agg(_as_map("y_true", "struct(support, cells)").alias("lines"))
+    )
+    return (
+        _with_class_names(by_model, runs)
         .selectExpr("*", "posexplode(class_names) AS (y_true, true_class)")
+        .selectExpr("* EXCEPT (lines)", "lines[y_true] AS line")
         .selectExpr("*", "posexplode(class_names) AS (y_pred, predicted_class)")
-        .drop("class_names")
+        .selectExpr(
+            *(*CELL, "true_class", "predicted_class"),
+            "zeroifnull(line.cells[y_pred]) AS n_samples",
+            "zeroifnull(line.support) AS support",
+        )
+        .withColumn("rate", share("n_samples", "support"))
     )
-    return with_rates(grid.join(counts, CELL, "left").fillna(0, "n_samples"))
 
 
 def classification_reports(counts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -176,15 +191,26 @@ def _class_totals(counts: DataFrame) -> DataFrame:
 
 
 def _all_classes(counts: DataFrame, runs: DataFrame) -> DataFrame:
-    classes = _models(counts, runs).selectExpr(
-        *MODEL, "posexplode(class_names) AS (class_idx, class_name)"
+    """The totals of all classes of the run, with zeros for those that a model never saw."""
+    totals = _as_map("class_idx", "struct(support, correct, predicted)").alias("totals")
+    return (
+        _with_class_names(_class_totals(counts).groupBy(MODEL).agg(totals), runs)
+        .selectExpr("*", "posexplode(class_names) AS (class_idx, class_name)")
+        .selectExpr(
+            *(*MODEL, "class_idx", "class_name"),
+            *(f"zeroifnull(totals[class_idx].{n}) AS {n}" for n in ("support", "correct", "predicted")),
+        )
     )
-    totals = classes.join(_class_totals(counts), [*MODEL, "class_idx"], "left")
-    return totals.fillna(0, ["support", "correct", "predicted"])
 
 
-def _models(counts: DataFrame, runs: DataFrame) -> DataFrame:
-    return counts.select(MODEL).distinct().join(runs.select("run_id", "class_names"), "run_id")
+def _as_map(key: str, value: str) -> Column:
+    return F.expr(f"map_from_entries(collect_list(struct({key}, {value})))")
+
+
+def _with_class_names(models: DataFrame, runs: DataFrame) -> DataFrame:
+    """These few rows are about to multiply, which Spark cannot foresee when it sizes their tasks."""
+    named = models.join(runs.select("run_id", "class_names"), "run_id")
+    return named.repartition(task_slots(models.sparkSession), *MODEL)
 
 
 def _with_scores(totals: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from cohortlab.runtime.bounded import MAX_CLASSES, collect_bounded, local_table
 from cohortlab.runtime.joins import broadcast_if_small
 from cohortlab.settings import DEFAULT_SEED, require_positive
 
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 8192
 BUCKET_ROW_BYTES = 128
 
 RankRange = tuple[str, int, int]

@@ -48,8 +48,9 @@ def best_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the confusion tables of each run's best model and of its best classical model."""
     counts, runs = read_counts(spark, data_dir)
     counts = checkpoint(counts)
-    winners = evaluation.best_models(evaluation.model_metrics(counts))
-    return winners.join(evaluation.confusion_matrices(counts, runs), MODEL).select(
+    winners = checkpoint(evaluation.best_models(evaluation.model_metrics(counts)))
+    grids = evaluation.confusion_matrices(counts.join(winners, MODEL, "left_semi"), runs)
+    return winners.join(grids, MODEL).select(
         "run_id", "contest", "y_true", "y_pred", "model_name", "macro_f1", "n_samples", "rate"
     )
 

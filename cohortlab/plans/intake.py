@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.operators import catalogs, clinical, validation
 from cohortlab.operators.assembly import assemble_unlabelled
 from cohortlab.runtime.joins import attach
-from cohortlab.runtime.session import concurrently
+from cohortlab.runtime.session import concurrently, task_slots
 from cohortlab.runtime.workspace import checkpoint
 from cohortlab.settings import PROJECT_PREFIX
 from cohortlab.sources.reports import Reports
@@ -92,6 +92,7 @@ def expression_subset_load(
     )
     matrix = assemble_unlabelled(lines, served.drop("request_id").distinct(), genes)
     profiles = matrix.profiles.select("sample_col", "expr_values")
+    served = served.repartition(task_slots(spark), "request_id", "sample_col")
     by_request = attach(served, profiles, ["sample_col"], salt_by=["request_id"])
     cells = matrix.with_profiles(by_request).cells("request_id", "sample_col")
     return matrix.name_genes(cells).select("request_id", "sample_col", "gene", "expr_value")

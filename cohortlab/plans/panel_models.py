@@ -39,10 +39,8 @@ def logistic_l2_predictions(
     model = fit_model(data, L2_MODEL)
     scored = checkpoint(model.score(data.test))
     Reports.at(spark, output_dir).write_all(
-        {
-            "class_probabilities": base.class_probabilities(scored, data.class_names),
-            "coefficients": one_file(coefficient_table(data, model), "cancer_type", "gene"),
-        }
+        {"coefficients": one_file(coefficient_table(data, model), "cancer_type", "gene")},
+        {"class_probabilities": base.class_probabilities(scored, data.class_names)},
     )
     return base.held_out_predictions(scored, data.class_names)
 
@@ -88,7 +86,7 @@ def random_forest_predictions(
     data = prepare_panel(spark, data_dir)
     scored = checkpoint(fit_model(data, FOREST_MODEL).score(data.test))
     probabilities = base.class_probabilities(scored, data.class_names)
-    Reports.at(spark, output_dir).write("class_probabilities", probabilities)
+    Reports.at(spark, output_dir).write_table("class_probabilities", probabilities)
     return base.held_out_predictions(scored, data.class_names)
 
 

@@ -63,6 +63,7 @@ class Reports:
     def write_all(
         self, reports: Mapping[str, DataFrame], tables: Mapping[str, DataFrame] | None = None
     ) -> None:
+        """Write CSV ``reports`` and Parquet ``tables`` side by side."""
         concurrently(
             self.spark,
             *(partial(self.write_table, *item) for item in (tables or {}).items()),

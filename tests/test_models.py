@@ -1,6 +1,7 @@
 """Each model against the conditions that define it, and against held-out samples."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cohortlab.errors import InputError
@@ -161,8 +162,8 @@ def test_panel_models_type_most_held_out_samples(spark, medium_dir, tmp_path, jo
     assert is_right.mean() >= 0.8
     assert (predictions.true_probability <= predictions.probability).all()
     assert (predictions.true_probability == predictions.probability)[is_right].all()
-    written = read_report(tmp_path / "class_probabilities")
-    assert sum(float(row["probability"]) for row in written) == pytest.approx(len(predictions))
+    written = pd.read_parquet(tmp_path / "class_probabilities").groupby("sample_col").probability
+    np.testing.assert_allclose(written.sum()[predictions.sample_col], 1)
 
 
 def test_the_sparse_panel_models_use_some_genes_of_each_class_to_good_effect(spark, small_dir):
