@@ -49,14 +49,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs of ``cohortlab.plans`` by name: its functions from a data folder to a table."""
-    found = {}
-    for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-            annotations = function.__annotations__
-            if "data_dir" in annotations and annotations["return"] == "DataFrame":
-                if function.__module__ == listed.name and not name.startswith("_"):
-                    found[name] = function
-    return dict(sorted(found.items()))
+    listed = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(entry.name) for entry in listed)
+    return dict(member for module in modules for member in inspect.getmembers(module, _is_job))
+
+
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and member.__module__.startswith(plans.__name__)
+        and not member.__name__.startswith("_")
+        and "data_dir" in member.__annotations__
+        and member.__annotations__["return"] == "DataFrame"
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,7 +138,8 @@ def _run_demo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = _settings(options, CohortSettings())
     sizes = (options.classes, options.samples_per_class, options.genes)
     dataset = demo_dataset(spark, *sizes, seed=options.seed)
-    return analyse(dataset, read_type_catalog(spark, None), Reports(spark, options.output), settings)
+    reports = Reports(spark, options.output)
+    return analyse(dataset, read_type_catalog(spark, None), reports, settings)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

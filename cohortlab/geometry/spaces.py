@@ -54,8 +54,9 @@ class Squares(NamedTuple):
 
     def within(self, limit: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
         """The positions in ``values`` of all pairs that may truly lie within the limit."""
-        bound = (np.maximum(limit, 0) * (1 + self.relative_error) + self.margin).astype(self.values.dtype)
-        return np.divmod(np.flatnonzero(self.values <= bound), self.values.shape[1])
+        bound = np.maximum(limit, 0) * (1 + self.relative_error) + self.margin
+        may_be_within = self.values <= bound.astype(self.values.dtype)
+        return np.divmod(np.flatnonzero(may_be_within), self.values.shape[1])
 
 
 def stored_spaces(space_points: DataFrame) -> DataFrame:
@@ -178,5 +179,6 @@ def exact_squares(
     squares = np.empty(len(first_rows))
     for start in range(0, len(squares), PAIRS_AT_ONCE):
         pairs = slice(start, start + PAIRS_AT_ONCE)
-        squares[pairs] = np.square(first[first_rows[pairs]] - second[second_rows[pairs]]).sum(axis=1)
+        differences = first[first_rows[pairs]] - second[second_rows[pairs]]
+        squares[pairs] = np.square(differences).sum(axis=1)
     return squares

@@ -54,7 +54,8 @@ class LinearModel:
         return np.exp(log_softmax(margins))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("y_proba", map_vectors("features", self.probabilities)).drop("features")
+        y_proba = map_vectors("features", self.probabilities)
+        return rows.withColumn("y_proba", y_proba).drop("features")
 
 
 def training_blocks(data: ModelData) -> Blocks:
@@ -96,7 +97,9 @@ def predicted_class() -> Column:
 def name_predictions(scored: DataFrame, class_names: Sequence[str]) -> DataFrame:
     """Add the ``predicted_type`` and its ``probability`` to scored rows."""
     predicted_type = F.get(array_literal(class_names, "string"), predicted_class())
-    return scored.withColumns({"predicted_type": predicted_type, "probability": F.array_max("y_proba")})
+    return scored.withColumns(
+        {"predicted_type": predicted_type, "probability": F.array_max("y_proba")}
+    )
 
 
 def held_out_predictions(scored: DataFrame, class_names: Sequence[str]) -> DataFrame:

@@ -1,0 +1,143 @@
+"""The crown of a forest: the upper nodes, which hold too many rows for one task.
+
+They are split in waves. One pass sums a wave's histograms over all blocks, so no rows move. A
+forest on few rows has a crown of bare roots and needs no such pass.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from cohortlab.errors import SizeLimitError
+from cohortlab.functions.arrays import run_starts
+from cohortlab.models import trees
+from cohortlab.runtime.blocks import Block, Blocks
+from cohortlab.settings import ForestSettings
+
+HISTOGRAM_CELLS_PER_PASS = 1 << 21
+TREES_PER_PASS = 32
+MAX_CROWN_NODES = 1 << 24
+
+
+@dataclass
+class Crown:
+    """Per node its split, its bud and its members by class; the roots come first.
+
+    ``edges`` are the bin borders of each feature, and ``class_weights`` give the classes equal
+    totals in each tree's bootstrap sample.
+    """
+
+    edges: np.ndarray
+    class_weights: np.ndarray
+    nodes: np.ndarray
+    buds: np.ndarray
+    totals: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of_roots(cls, blocks: Blocks, n_classes: int, settings: ForestSettings, seed: int) -> Crown:
+        buds = np.zeros(settings.n_trees, trees.BUD)
+        buds["tree"] = np.arange(len(buds))
+        buds["seed"] = trees.mix(np.array([seed], np.uint64), buds["tree"])
+        quantiles, totals = blocks.total(_describe, buds["seed"], n_classes, settings.n_bins)
+        edges = (quantiles / blocks.n_rows).astype(np.float32)
+        weights = totals.sum(axis=1, keepdims=True) / np.maximum(totals, 1)
+        return cls(edges, weights, trees.leaves(len(buds)), buds, totals, np.zeros(0, trees.GAIN))
+
+    @property
+    def tree_seeds(self) -> np.ndarray:
+        return self.buds["seed"][: len(self.class_weights)].copy()
+
+    def split_until(self, max_rows: int, blocks: Blocks, settings: ForestSettings) -> None:
+        """Split every node with more than ``max_rows`` members, as far as it can be split."""
+        edges, shape = self.edges, (settings.n_bins, self.totals.shape[1])
+        per_pass = max(1, HISTOGRAM_CELLS_PER_PASS // (math.isqrt(blocks.width) * math.prod(shape)))
+
+        def encode(block: Block) -> Block:
+            return block | {"features": np.asfortranarray(trees.to_bins(block["features"], edges))}
+
+        with blocks.map(encode) as binned:
+            pending = self._large_open_nodes(0, max_rows, settings.max_depth)
+            while len(pending):
+                later_trees = run_starts(self.buds["tree"][pending[:per_pass]])[TREES_PER_PASS:]
+                wave, pending = np.split(pending, [min(later_trees, default=per_pass)])
+                features = trees.candidates(self.buds[wave], blocks.width)
+                wave_trees, n_nodes = np.unique(self.buds["tree"][wave]), len(self.nodes)
+                (counts,) = binned.total(
+                    _count, self.tree_seeds, self.nodes, wave, wave_trees, features, *shape
+                )
+                self._split(wave, features, counts)
+                children = self._large_open_nodes(n_nodes, max_rows, settings.max_depth)
+                pending = np.concatenate([pending, children])
+
+    def tips_by_grove(self, max_rows: int, budget: int) -> list[np.ndarray]:
+        """First the tips that stay leaves, then the others in groups of ``budget`` members."""
+        sizes = self.totals.sum(axis=1)
+        is_tip, fits = self.nodes["feature"] == trees.LEAF, (sizes > 0) & (sizes <= max_rows)
+        to_grow = np.flatnonzero(is_tip & fits)
+        n_before = np.cumsum(sizes[to_grow]) - sizes[to_grow]
+        groves = np.split(to_grow, run_starts(n_before // max(budget, 1)))[1:]
+        return [np.flatnonzero(is_tip & ~fits), *groves]
+
+    def votes(self, tips: np.ndarray) -> np.ndarray:
+        return trees.leaf_votes(self.totals[tips] * self.class_weights[self.buds["tree"][tips]], 0)
+
+    def _large_open_nodes(self, start: int, max_rows: int, max_depth: int) -> np.ndarray:
+        totals = self.totals[start:]
+        is_open = trees.is_open(self.buds[start:], totals, max_depth)
+        return start + np.flatnonzero(is_open & (totals.sum(axis=1) > max_rows))
+
+    def _split(self, wave: np.ndarray, features: np.ndarray, counts: np.ndarray) -> None:
+        lines = trees.Lines.of(self.totals[wave])
+        weight = self.class_weights[self.buds["tree"][wave[lines.node]], lines.class_idx]
+        by_line = counts[:, :, lines.node, lines.class_idx].astype(np.float32, order="C")
+        splits, gains = trees.best_splits(by_line, features, lines, weight)
+        children, gains = trees.branch(self.buds[wave], splits, gains, len(self.nodes))
+        at = np.flatnonzero(splits["feature"] != trees.LEAF)
+        draw = (features == splits["feature"]).argmax(axis=0)
+        left = counts.cumsum(axis=0)[splits["cut"][at], draw[at], at]
+        halves = np.hstack([left, self.totals[wave[at]] - left]).reshape(-1, left.shape[1])
+
+        self.nodes[wave] = splits
+        self.nodes = np.concatenate([self.nodes, trees.leaves(len(children))])
+        self.buds = np.concatenate([self.buds, children])
+        self.totals = np.concatenate([self.totals, halves])
+        self.gains = np.concatenate([self.gains, gains])
+        if len(self.nodes) > MAX_CROWN_NODES:
+            raise SizeLimitError(f"The forest's crown has more than {MAX_CROWN_NODES:,} nodes.")
+
+
+def _describe(block: Block, tree_seeds: np.ndarray, n_classes: int, n_bins: int) -> tuple:
+    """A block's quantiles times its size, and its part of each bootstrap sample by class.
+
+    Blocks are random shares of the rows, so the mean of their quantiles makes even bins.
+    """
+    features, totals = block["features"], []
+    for tree in np.arange(len(tree_seeds))[:, None]:
+        members = trees.bootstrap(block["key"], tree_seeds, tree)
+        totals.append(np.bincount(block["class_idx"][members.row], members.count, n_classes))
+    ranks = np.arange(1, n_bins) * len(features) // n_bins
+    return np.sort(features.T, axis=1)[:, ranks] * np.float64(len(features)), np.array(totals)
+
+
+def _count(
+    block: Block,
+    tree_seeds: np.ndarray,
+    nodes: np.ndarray,
+    wave: np.ndarray,
+    wave_trees: np.ndarray,
+    features: np.ndarray,
+    n_bins: int,
+    n_classes: int,
+) -> tuple:
+    """A block's members of the wave's nodes, by bin, draw, node and class."""
+    codes = block["features"]
+    members = trees.bootstrap(block["key"], tree_seeds, wave_trees)
+    tip = trees.descend(nodes, codes, members.row, members.node)
+    members = members._replace(node=np.searchsorted(wave, tip)).only(np.isin(tip, wave))
+    line = members.node * n_classes + block["class_idx"][members.row]
+    draws = trees.histograms(codes.T, members, line, (n_bins, len(wave) * n_classes), features)
+    return (np.stack(list(draws), axis=1).reshape(n_bins, len(features), len(wave), n_classes),)

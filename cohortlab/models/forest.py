@@ -1,128 +1,88 @@
 """A random forest of fully grown trees, with classes balanced in every bootstrap sample.
 
-Nodes with too many rows for one task form the crown: they are split from histograms summed over
-all blocks. Below the crown, nodes are packed into groves, each grove's rows are shuffled to one
-task, and that task finishes its subtrees. The groves grow with the data and stay a DataFrame;
-scoring shuffles rows to them in the same way. (After Panda et al., PLANET, VLDB 2009.)
+Below the crown, nodes are packed into groves. Each grove's rows are shuffled to one task, which
+finishes its subtrees. The groves grow with the data and so stay a DataFrame; scoring shuffles rows
+to them in the same way. The scheme follows Panda et al., "PLANET", VLDB 2009.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cohortlab.errors import SizeLimitError
 from cohortlab.functions.arrays import ragged_lists, run_starts, to_lists, to_matrix
 from cohortlab.models import trees
 from cohortlab.models.base import row_key
-from cohortlab.models.trees import BUD, GAIN, LEAF, NODE, Members
-from cohortlab.runtime.blocks import Block, Blocks
+from cohortlab.models.crown import Crown
+from cohortlab.models.trees import GAIN, Members
+from cohortlab.runtime.blocks import Blocks
 from cohortlab.runtime.bounded import MAX_GENES, collect_bounded, local_table
 from cohortlab.runtime.session import task_slots
 from cohortlab.runtime.workspace import checkpoint
 from cohortlab.settings import DEFAULT_SEED, ForestSettings
 
+# What one task may hold: rows, their binned cells, and their memberships in the grove's nodes.
 GROVE_ROWS = 1 << 20
-GROVE_MEMBERS = 1 << 22
 GROVE_CELLS = 1 << 26
+GROVE_MEMBERS = 1 << 22
+
 MIN_ROWS_PER_COPY = 1 << 15
-HISTOGRAM_CELLS_PER_PASS = 1 << 21
-TREES_PER_PASS = 32
-MAX_CROWN_NODES = 1 << 24
 GROVE_SCHEMA = "grove int, subtrees binary, gains array<struct<tree int, feature int, gain double>>"
-VOTE_SHARES = "aggregate(votes, 0L, (a, b) -> a + b, total -> transform(votes, v -> v / total))"
-ROUTE_SCHEMA = "grove int, codes binary, buds array<int>"
-
-
-@dataclass(frozen=True)
-class Crown:
-    """The upper nodes of all trees; each of its tips continues at a ``slot`` of a ``grove``.
-
-    Grove 0 holds the tips that are leaves already.
-    """
-
-    edges: np.ndarray
-    tree_seeds: np.ndarray
-    nodes: np.ndarray
-    grove: np.ndarray
-    slot: np.ndarray
-
-    def route(self, codes: np.ndarray, members: Members) -> tuple[pa.RecordBatch, np.ndarray, pa.Array]:
-        """One record per row and grove that it reaches; also each record's row and member counts."""
-        tip = trees.descend(self.nodes, codes, members.row, members.node)
-        order = np.sort(self.grove[tip] << 32 | np.arange(len(tip))) & 0xFFFFFFFF
-        tip, row = tip[order], members.row[order]
-        starts = run_starts(self.grove[tip] * len(codes) + row)
-        lengths = np.diff(starts, append=len(row))
-        records = {
-            "grove": self.grove[tip[starts]].astype(np.int32),
-            "codes": pa.array(map(bytes, codes), pa.binary()).take(row[starts]),
-            "buds": ragged_lists(self.slot[tip], lengths),
-        }
-        counts = ragged_lists(members.count[order].astype(np.int8), lengths)
-        return pa.record_batch(records), row[starts], counts
+ROUTE_SCHEMA = "grove int, codes binary, buds array<int>, counts array<tinyint>"
 
 
 @dataclass(frozen=True)
 class Forest:
+    """A crown whose ``tips`` continue in ``groves``. Grove 0 holds the tips that are leaves."""
+
     crown: Crown
+    tips: list[np.ndarray]
     groves: DataFrame
-    n_classes: int
     n_train: int
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Average the leaves' class shares. Votes are whole numbers, so their order is immaterial."""
-        shared, n_classes = rows.sparkSession.sparkContext.broadcast(vars(self.crown)), self.n_classes
+        """Average the leaves' class shares. Votes are whole numbers, so they add up exactly."""
+        n_trees, n_classes = self.crown.class_weights.shape
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            crown = Crown(**shared.value)
-            for batch in batches:
-                row, root = np.indices((len(batch), len(crown.tree_seeds))).reshape(2, -1)
-                codes = _bin(to_matrix(batch["features"], dtype=np.float32), crown.edges)
-                records, source, _ = crown.route(codes, Members(row, root, np.ones_like(row)))
-                yield records.append_column("sample_col", batch["sample_col"].take(source))
+        def in_every_tree(batch: pa.RecordBatch) -> Members:
+            row, root = np.indices((len(batch), n_trees)).reshape(2, -1)
+            return Members(row, root, np.ones_like(row))
 
         # Many more rows than the forest was grown on are dealt out to several copies of each grove.
         n_copies = max(1, math.ceil(rows.count() / max(self.n_train, MIN_ROWS_PER_COPY)))
-        n_tasks = n_copies * (int(self.crown.grove.max()) + 1)
-        routed = rows.select("sample_col", "features").mapInArrow(
-            route, f"{ROUTE_SCHEMA}, sample_col string"
-        )
-        totals = F.expr(f"array({', '.join(f'sum(votes[{at}])' for at in range(n_classes))})")
-        votes = (
-            self.groves.selectExpr("grove", "subtrees", f"explode(sequence(0, {n_copies - 1})) copy")
-            .unionByName(
-                routed.withColumn("copy", F.pmod(F.hash("sample_col"), F.lit(n_copies))),
-                allowMissingColumns=True,
-            )
-            .repartitionById(n_tasks, F.col("grove") * n_copies + F.col("copy"))
+        copy_numbers = f"explode(sequence(0, {n_copies - 1})) AS copy"
+        routed = _route(rows, "sample_col string", self.crown, self.tips, in_every_tree)
+        routed = routed.withColumn("copy", F.pmod(F.hash("sample_col"), F.lit(n_copies)))
+        sums = ", ".join(f"sum(votes[{class_idx}])" for class_idx in range(n_classes))
+        shares = "aggregate(votes, 0L, (a, b) -> a + b, total -> transform(votes, v -> v / total))"
+        probabilities = (
+            self.groves.selectExpr("grove", "subtrees", copy_numbers)
+            .unionByName(routed, allowMissingColumns=True)
+            .repartitionById(n_copies * len(self.tips), F.col("grove") * n_copies + F.col("copy"))
             .sortWithinPartitions(F.col("subtrees").isNull())
             .mapInArrow(lambda b: _vote(b, n_classes), "sample_col string, votes array<bigint>")
             .groupBy("sample_col")
-            .agg(totals.alias("votes"))
-            .selectExpr("sample_col", f"{VOTE_SHARES} AS y_proba")
+            .agg(F.expr(f"array({sums}) AS votes"))
+            .selectExpr("sample_col", f"{shares} AS y_proba")
         )
-        return rows.drop("features").join(votes, "sample_col")
+        return rows.drop("features").join(probabilities, "sample_col")
 
     def importances(self) -> np.ndarray:
-        """Per feature its share of a tree's impurity decrease, averaged over the trees that split."""
+        """Per feature its share of a tree's impurity decrease, averaged over trees that split."""
         gains = self.groves.selectExpr("inline(gains)").where("gain > 0")
         per_tree = gains.groupBy("tree").agg(F.sum("gain").alias("tree_gain"))
-        shares = gains.join(F.broadcast(per_tree), "tree").groupBy("feature")
+        by_feature = gains.join(F.broadcast(per_tree), "tree").groupBy("feature")
+        shares = by_feature.agg(F.expr("sum(gain / tree_gain)"))
         importances = np.zeros(len(self.crown.edges))
-        for feature, total in collect_bounded(
-            shares.agg(F.expr("sum(gain / tree_gain)")), MAX_GENES, "genes"
-        ):
-            importances[feature] = total
+        for feature, share in collect_bounded(shares, MAX_GENES, "genes"):
+            importances[feature] = share
         return importances / (importances.sum() or 1)
 
 
@@ -134,183 +94,85 @@ def fit_forest(
     seed: int = DEFAULT_SEED,
 ) -> Forest:
     """Grow a forest on rows of ``sample_col, class_idx, features``, given also as blocks."""
-    spark = train.sparkSession
-    tree_seeds = trees.mix(np.array([seed], np.uint64), np.arange(settings.n_trees))
-    quantiles, totals = blocks.total(_describe, tree_seeds, n_classes, settings.n_bins)
-    edges = (quantiles / blocks.n_rows).astype(np.float32)
-    class_weights = totals.sum(axis=1, keepdims=True) / np.maximum(totals, 1)
     max_rows = min(GROVE_ROWS, max(GROVE_CELLS // blocks.width, 1))
-    growth = _Growth.from_roots(tree_seeds, totals)
-    _split_large_nodes(growth, blocks, edges, class_weights, max_rows, settings)
-    # A grove may have more members than max_rows if they cannot be more than that many rows.
-    budget = GROVE_MEMBERS if blocks.n_rows <= max_rows else max_rows
-    tips = growth.pack(max_rows, min(budget, math.ceil(totals.sum() / task_slots(spark))))
-    crown = Crown(edges, tree_seeds, growth.nodes, *_addresses(tips, len(growth.nodes)))
-    shared = spark.sparkContext.broadcast(vars(crown))
+    crown = Crown.of_roots(blocks, n_classes, settings, seed)
+    crown.split_until(max_rows, blocks, settings)
+    # Many trees can share a grove if there are no more than a task's worth of rows to share.
+    affordable = GROVE_MEMBERS if blocks.n_rows <= max_rows else max_rows
+    per_core = math.ceil(crown.totals[: settings.n_trees].sum() / task_slots(train.sparkSession))
+    tips = crown.tips_by_grove(max_rows, min(affordable, per_core))
+    groves = checkpoint(_grow_groves(train, crown, tips, settings))
+    return Forest(crown, tips, groves, blocks.n_rows)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crown = Crown(**shared.value)
-        for batch in batches:
-            members = trees.bootstrap(batch["key"].to_numpy(), tree_seeds, np.arange(len(tree_seeds)))
-            codes = _bin(to_matrix(batch["features"], dtype=np.float32), crown.edges)
-            records, source, counts = crown.route(codes, members)
-            records = records.append_column("counts", counts)
-            yield records.append_column("class_idx", batch["class_idx"].take(source))
+
+def _grow_groves(
+    train: DataFrame, crown: Crown, tips: list[np.ndarray], settings: ForestSettings
+) -> DataFrame:
+    spark, tree_seeds, class_weights = train.sparkSession, crown.tree_seeds, crown.class_weights
+
+    def drawn(batch: pa.RecordBatch) -> Members:
+        return trees.bootstrap(batch["key"].to_numpy(), tree_seeds, np.arange(len(tree_seeds)))
 
     def grow(rows: pa.Table, plan: pa.Table) -> pa.Table:
-        buds = np.frombuffer(plan["buds"][0].as_py(), BUD)
+        buds = np.frombuffer(plan["buds"][0].as_py(), trees.BUD)
         codes, members = _unpack(pa.concat_batches(rows.to_batches()))
-        members = members._replace(count=pc.list_flatten(rows["counts"]).to_numpy())
-        labels = rows["class_idx"].to_numpy()
-        grown = trees.grow(
-            buds, codes.T.copy(), labels, members, class_weights, settings.n_bins, settings.max_depth
-        )
-        return _grove_table(plan["grove"][0].as_py(), *grown)
+        labels, limits = rows["class_idx"].to_numpy(), (settings.n_bins, settings.max_depth)
+        grown = trees.grow(buds, codes.T.copy(), labels, members, class_weights, *limits)
+        return _grove_row(plan["grove"][0].as_py(), *grown)
 
     def by_grove(side: DataFrame) -> GroupedData:
         return side.where("grove > 0").repartitionById(len(tips), "grove").groupBy("grove")
 
-    routed = train.select("features", "class_idx", row_key()).mapInArrow(
-        route, f"{ROUTE_SCHEMA}, counts array<tinyint>, class_idx int"
-    )
-    plans = local_table(
-        spark, enumerate(growth.buds[nodes].tobytes() for nodes in tips), "grove int, buds binary"
-    )
+    routed = _route(train, "class_idx int", crown, tips, drawn)
+    buds = (crown.buds[nodes].tobytes() for nodes in tips)
+    plans = local_table(spark, enumerate(buds), "grove int, buds binary")
     grown = by_grove(routed).cogroup(by_grove(plans)).applyInArrow(grow, GROVE_SCHEMA)
-    closed = spark.createDataFrame(growth.leaves(tips[0], class_weights), GROVE_SCHEMA)
-    return Forest(crown, checkpoint(grown.unionByName(closed)), n_classes, blocks.n_rows)
-
-
-@dataclass
-class _Growth:
-    """The crown while it grows: per node its split, its bud and its members by class."""
-
-    nodes: np.ndarray
-    buds: np.ndarray
-    totals: np.ndarray
-    gains: np.ndarray
-
-    @classmethod
-    def from_roots(cls, tree_seeds: np.ndarray, totals: np.ndarray) -> _Growth:
-        buds = np.zeros(len(tree_seeds), BUD)
-        buds["tree"], buds["seed"] = np.arange(len(buds)), tree_seeds
-        return cls(trees.leaves(len(buds)), buds, totals, np.zeros(0, GAIN))
-
-    def to_split(self, start: int, max_rows: int, max_depth: int) -> np.ndarray:
-        totals = self.totals[start:]
-        is_open = trees.is_open(self.buds[start:], totals, max_depth)
-        return start + np.flatnonzero(is_open & (totals.sum(axis=1) > max_rows))
-
-    def split(
-        self, wave: np.ndarray, features: np.ndarray, counts: np.ndarray, class_weights: np.ndarray
-    ) -> None:
-        """Split the nodes of a wave, given their counts by bin, draw, node and class."""
-        lines = trees.Lines.of(self.totals[wave])
-        weight = class_weights[self.buds["tree"][wave[lines.node]], lines.class_idx]
-        by_line = counts[:, :, lines.node, lines.class_idx].astype(np.float32, order="C")
-        splits, gains = trees.best_splits(by_line, features, lines, weight)
-        children, gains = trees.branch(self.buds[wave], splits, gains, len(self.nodes))
-        at = np.flatnonzero(splits["feature"] != LEAF)
-        draw = (features == splits["feature"]).argmax(axis=0)
-        left = counts.cumsum(axis=0)[splits["cut"][at], draw[at], at]
-        halves = np.hstack([left, self.totals[wave[at]] - left]).reshape(-1, left.shape[1])
-        self.nodes[wave] = splits
-        self.nodes = np.concatenate([self.nodes, trees.leaves(len(children))])
-        self.buds = np.concatenate([self.buds, children])
-        self.totals = np.concatenate([self.totals, halves])
-        self.gains = np.concatenate([self.gains, gains])
-        if len(self.nodes) > MAX_CROWN_NODES:
-            raise SizeLimitError(f"The forest's crown has more than {MAX_CROWN_NODES:,} nodes.")
-
-    def pack(self, max_rows: int, budget: int) -> list[np.ndarray]:
-        """The tips of each grove: first those that are leaves, then about ``budget`` members each."""
-        sizes = self.totals.sum(axis=1)
-        is_tip, fits = self.nodes["feature"] == LEAF, (sizes > 0) & (sizes <= max_rows)
-        to_grow = np.flatnonzero(is_tip & fits)
-        n_before = np.cumsum(sizes[to_grow]) - sizes[to_grow]
-        groves = np.split(to_grow, run_starts(n_before // max(budget, 1)))[1:]
-        return [np.flatnonzero(is_tip & ~fits), *groves]
-
-    def leaves(self, tips: np.ndarray, class_weights: np.ndarray) -> pa.Table:
-        """Grove 0, which also carries the gains of the crown's own splits."""
-        votes = trees.leaf_votes(self.totals[tips] * class_weights[self.buds["tree"][tips]], 0)
-        return _grove_table(0, trees.leaves(len(tips)), votes, self.gains)
-
-
-def _describe(block: Block, tree_seeds: np.ndarray, n_classes: int, n_bins: int) -> tuple:
-    """A block's quantiles times its size, and its part of each bootstrap sample by class.
-
-    Blocks are random shares of the rows, so the mean of their quantiles makes even bins.
-    """
-    features, totals = block["features"], []
-    for tree in np.arange(len(tree_seeds))[:, None]:
-        members = trees.bootstrap(block["key"], tree_seeds, tree)
-        totals.append(np.bincount(block["class_idx"][members.row], members.count, n_classes))
-    ranks = np.arange(1, n_bins) * len(features) // n_bins
-    return np.sort(features.T, axis=1)[:, ranks] * np.float64(len(features)), np.array(totals)
-
-
-def _split_large_nodes(
-    growth: _Growth,
-    blocks: Blocks,
-    edges: np.ndarray,
-    class_weights: np.ndarray,
-    max_rows: int,
-    settings: ForestSettings,
-) -> None:
-    """Split nodes in waves of one pass each, until those that are left fit into a task."""
-    tree_seeds, n_classes = growth.buds["seed"].copy(), class_weights.shape[1]
-    cells_per_node = math.isqrt(blocks.width) * settings.n_bins * n_classes
-    per_pass = max(1, HISTOGRAM_CELLS_PER_PASS // cells_per_node)
-
-    def count(block: Block, nodes, wave, wave_trees, features) -> tuple:
-        shape = (settings.n_bins, len(wave) * n_classes)
-        members = trees.bootstrap(block["key"], tree_seeds, wave_trees)
-        tip = trees.descend(nodes, block["features"], members.row, members.node)
-        members = members._replace(node=np.searchsorted(wave, tip)).only(np.isin(tip, wave))
-        line = members.node * n_classes + block["class_idx"][members.row]
-        counts = np.stack(list(trees.histograms(block["features"].T, members, line, shape, features)), 1)
-        return (counts.reshape(settings.n_bins, len(features), len(wave), n_classes),)
-
-    def encode(block: Block) -> Block:
-        return block | {"features": np.asfortranarray(_bin(block["features"], edges))}
-
-    with blocks.map(encode) as binned:
-        pending = growth.to_split(0, max_rows, settings.max_depth)
-        while len(pending):
-            wave, n_nodes = pending[:per_pass], len(growth.nodes)
-            later_trees = run_starts(growth.buds["tree"][wave])[TREES_PER_PASS:]
-            wave = wave[: min(later_trees, default=len(wave))]
-            buds = growth.buds[wave]
-            features = trees.candidates(buds, blocks.width)
-            (counts,) = binned.total(count, growth.nodes, wave, np.unique(buds["tree"]), features)
-            growth.split(wave, features, counts, class_weights)
-            children = growth.to_split(n_nodes, max_rows, settings.max_depth)
-            pending = np.concatenate([pending[len(wave) :], children])
-
-
-def _addresses(tips: list[np.ndarray], n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    grove, slot = np.zeros(n_nodes, np.int64), np.zeros(n_nodes, np.int32)
+    leaves = _grove_row(0, trees.leaves(len(tips[0])), crown.votes(tips[0]), crown.gains)
+    return grown.unionByName(spark.createDataFrame(leaves, GROVE_SCHEMA))
+
+
+def _route(
+    rows: DataFrame,
+    carried: str,
+    crown: Crown,
+    tips: list[np.ndarray],
+    at_roots: Callable[[pa.RecordBatch], Members],
+) -> DataFrame:
+    """Send rows down the crown: one record per row and grove, listing the buds that it reaches."""
+    grove, slot = np.zeros(len(crown.nodes), np.int64), np.zeros(len(crown.nodes), np.int32)
     for number, nodes in enumerate(tips):
         grove[nodes], slot[nodes] = number, np.arange(len(nodes))
-    return grove, slot
-
+    shared = rows.sparkSession.sparkContext.broadcast((crown.edges, crown.nodes, grove, slot))
+    name = carried.split()[0]
 
-def _bin(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    codes = np.zeros(features.shape, np.uint8)
-    for edge in edges.T:
-        codes += features > edge
-    return codes
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges, nodes, grove, slot = shared.value
+        for batch in batches:
+            codes = trees.to_bins(to_matrix(batch["features"], dtype=np.float32), edges)
+            members = at_roots(batch)
+            members = members._replace(node=trees.descend(nodes, codes, members.row, members.node))
+            row, tip, count = members.only(np.argsort(grove[members.node], kind="stable"))
+            first = run_starts(grove[tip] * len(batch) + row)
+            lengths = np.diff(first, append=len(row))
+            records = {
+                "grove": grove[tip[first]].astype(np.int32),
+                "codes": pa.array(map(bytes, codes), pa.binary()).take(row[first]),
+                "buds": ragged_lists(slot[tip], lengths),
+                "counts": ragged_lists(count.astype(np.int8), lengths),
+            }
+            yield pa.record_batch(records | {name: batch[name].take(row[first])})
+
+    return rows.select("features", name, row_key()).mapInArrow(route, f"{ROUTE_SCHEMA}, {carried}")
 
 
 def _unpack(records: pa.RecordBatch) -> tuple[np.ndarray, Members]:
     codes = np.frombuffer(b"".join(records["codes"].to_numpy(zero_copy_only=False)), np.uint8)
     row = np.repeat(np.arange(len(records)), records["buds"].value_lengths().to_numpy())
-    node = records["buds"].flatten().to_numpy().astype(np.int64)
-    return codes.reshape(len(records), -1), Members(row, node, np.ones(len(row), np.int8))
+    node, count = (records[name].flatten().to_numpy() for name in ("buds", "counts"))
+    return codes.reshape(len(records), -1), Members(row, node.astype(np.int64), count)
 
 
-def _grove_table(number: int, nodes: np.ndarray, votes: np.ndarray, gains: np.ndarray) -> pa.Table:
+def _grove_row(number: int, nodes: np.ndarray, votes: np.ndarray, gains: np.ndarray) -> pa.Table:
     per_split = pa.table({name: np.ascontiguousarray(gains[name]) for name in GAIN.names})
     summed = per_split.group_by(["tree", "feature"], use_threads=False).aggregate([("gain", "sum")])
     entries = pa.StructArray.from_arrays([c.combine_chunks() for c in summed.columns], GAIN.names)

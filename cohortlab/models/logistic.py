@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -49,8 +50,10 @@ def fit_logistic(
     basis = _curvature_basis(blocks, n_classes)
 
     def evaluate(weights: np.ndarray) -> _Point:
-        sums = blocks.total(_measure, weights, class_weights, basis)
-        return _Point.of(weights, penalty, basis, *sums)
+        loss, gradient, *curvature = blocks.total(_measure, weights, class_weights, basis)
+        shrinkage = penalty * np.vstack([weights[:-1], np.zeros(n_classes)])
+        objective = loss + _dot(weights, shrinkage) / 2
+        return _Point(weights, objective, gradient + shrinkage, penalty, basis, *curvature)
 
     start = evaluate(np.zeros((blocks.width + 1, n_classes)))
     memory = 0 if basis.shape[1] > blocks.width else REMEMBERED_STEPS
@@ -110,12 +113,6 @@ class _Point:
     within: np.ndarray
     beyond: np.ndarray
 
-    @classmethod
-    def of(cls, weights, penalty, basis, loss, gradient, within, beyond) -> _Point:
-        shrinkage = penalty * np.vstack([weights[:-1], np.zeros_like(weights[-1])])
-        objective = loss + _dot(weights, shrinkage) / 2
-        return cls(weights, objective, gradient + shrinkage, penalty, basis, within, beyond)
-
     def divide_by_curvature(self, slope: np.ndarray) -> np.ndarray:
         """Solve with the Hessian inside the basis, and with its mean over genes outside."""
         inside = self.basis.T @ slope
@@ -127,7 +124,7 @@ class _Point:
     @cached_property
     def _hessian(self) -> np.ndarray:
         size, n_classes = self.basis.shape[1], self.weights.shape[1]
-        hessian = self._couple(unfold(self.within)).transpose(0, 2, 1, 3).reshape(size * n_classes, -1)
+        hessian = self._couple(unfold(self.within)).swapaxes(1, 2).reshape(size * n_classes, -1)
         ridge = [self.penalty] * (size - 1) + [INTERCEPT_RIDGE]
         # The sums are single precision; a matching damping keeps the matrix positive definite.
         damping = np.tile(ridge, n_classes) + 1e-6 * hessian.diagonal()
@@ -144,7 +141,13 @@ class _Point:
         return coupled
 
 
-def _minimise(evaluate, point: _Point, memory: int, max_passes: int, tolerance: float) -> np.ndarray:
+def _minimise(
+    evaluate: Callable[[np.ndarray], _Point],
+    point: _Point,
+    memory: int,
+    max_passes: int,
+    tolerance: float,
+) -> np.ndarray:
     """Backtracking L-BFGS on top of the measured curvature; without memory, Newton's method."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=memory)
     step = _propose(point, history)

@@ -52,7 +52,8 @@ class Network:
         return np.exp(_forward(_layers(self.weights, self.sizes), features)[-1])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("y_proba", map_vectors("features", self.probabilities)).drop("features")
+        y_proba = map_vectors("features", self.probabilities)
+        return rows.withColumn("y_proba", y_proba).drop("features")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """The rows with the outputs of the last hidden layer as their ``features``."""
@@ -108,7 +109,9 @@ def fit_network(
 
 def _initial_weights(sizes: tuple[int, ...], seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
-    layers = [random.uniform(-1, 1, (n_in + 1) * n_out) / n_in**0.5 for n_in, n_out in pairwise(sizes)]
+    layers = [
+        random.uniform(-1, 1, (n_in + 1) * n_out) / n_in**0.5 for n_in, n_out in pairwise(sizes)
+    ]
     return np.concatenate(layers).astype(np.float32)
 
 
@@ -157,7 +160,8 @@ def _train(
     for count in range(1, n_batches + 1):
         batch = order[count - 1 :: n_batches]
         labels = block["class_idx"][batch]
-        sample_weights, is_true = class_weights[labels, None], labels[:, None] == np.arange(sizes[-1])
+        sample_weights = class_weights[labels, None]
+        is_true = labels[:, None] == np.arange(sizes[-1])
         kept_units = (random.random((len(batch), sizes[1]), np.float32) < keep) / keep
         *inputs, log_p = _forward(layers, block["features"][batch], kept_units)
         loss -= float(np.sum(sample_weights * is_true * log_p))

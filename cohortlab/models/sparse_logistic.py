@@ -43,7 +43,7 @@ def fit_sparse_logistic(
     max_iterations: int = 1000,
     tolerance: float = 2e-3,
 ) -> LinearModel:
-    """Per class minimise ``loss_weight`` times the balanced log loss plus the absolute coefficients.
+    """Per class minimise ``loss_weight`` times the balanced log loss, plus the L1 norm.
 
     Each class is balanced against the rest on its own, and intercepts are free. A class is done
     when no optimality condition is off by more than ``tolerance``, which puts its objective within
@@ -70,7 +70,9 @@ def _advance(problems: _Problems, blocks: Blocks, side_weights: np.ndarray) -> _
     """Try each class's step in one pass: go on from there if it helped, else halve it."""
     trial = problems.weights + problems.step
     working = _working_lists(trial, problems.urgency)
-    loss, gradient, hessians = blocks.total(_measure, problems.classes, trial, working, side_weights)
+    loss, gradient, hessians = blocks.total(
+        _measure, problems.classes, trial, working, side_weights
+    )
     objective = loss + np.abs(trial[:, :-1]).sum(axis=1)
 
     listed = (np.take_along_axis(values, working, axis=1) for values in (trial, gradient))

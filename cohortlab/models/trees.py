@@ -15,7 +15,7 @@ import numpy as np
 
 from cohortlab.functions.arrays import run_starts
 
-# A node sends a row to ``child`` if its bin of ``feature`` is at most ``cut``, else to the next one.
+# A node sends a row to ``child`` if its bin of ``feature`` is at most ``cut``, else to the next.
 NODE = np.dtype([("feature", "i4"), ("cut", "u1"), ("child", "i4")])
 # A node that has yet to be split or closed.
 BUD = np.dtype([("tree", "i4"), ("depth", "i4"), ("seed", "u8")])
@@ -45,6 +45,14 @@ class Members(NamedTuple):
         return Members(packed >> 4 & 0xFFFFFFFF, packed >> 36, (packed & 15).astype(np.int8))
 
 
+def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The code of each value: how many of its feature's edges it exceeds."""
+    codes = np.zeros(features.shape, np.uint8)
+    for edge in edges.T:
+        codes += features > edge
+    return codes
+
+
 def leaves(count: int) -> np.ndarray:
     """That many nodes without a split."""
     return np.full(count, np.array((LEAF, 0, 0), NODE))
@@ -137,7 +145,9 @@ def best_splits(
     for earlier, later in pairwise(left):
         later += earlier
     left *= weight.astype(left.dtype)
-    layers = [(left[:, :, layer], np.s_[:, :, : layer.stop - layer.start]) for layer in lines.layers]
+    layers = [
+        (left[:, :, layer], np.s_[:, :, : layer.stop - layer.start]) for layer in lines.layers
+    ]
     mass, gain = np.zeros((2, len(left), n_draws, n_nodes), left.dtype)
     for classes, nodes in layers:
         mass[nodes] += classes

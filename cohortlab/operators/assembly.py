@@ -51,7 +51,8 @@ def assemble_matrix(
     # A file's list of wanted columns is never longer than its header, which is a single row.
     wanted = samples.groupBy("file_no").agg(F.expr("sort_array(collect_list(column_no)) AS wanted"))
     wanted_bytes = None if n_samples is None else n_samples * BYTES_PER_WANTED_COLUMN
-    gene_lines = catalogs.data_lines(spread(lines, "file_no", "line_no")).join(F.broadcast(positions), "gene")
+    data_lines = catalogs.data_lines(spread(lines, "file_no", "line_no"))
+    gene_lines = data_lines.join(F.broadcast(positions), "gene")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (run for batch in batches for run in _runs_of_one_file(batch)):

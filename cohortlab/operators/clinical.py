@@ -88,7 +88,8 @@ def sheet_layouts(sheets: DataFrame, project_prefix: str = PROJECT_PREFIX) -> Da
             "patient_column",
             "type_column",
             """CASE WHEN has_header IS NULL THEN 'header'
-                    WHEN coalesce(patient_column, type_column) IS NULL THEN 'patient and type column'
+                    WHEN patient_column IS NULL AND type_column IS NULL
+                        THEN 'patient and type column'
                     WHEN patient_column IS NULL THEN 'patient column'
                     WHEN type_column IS NULL THEN 'type column' END AS lacks""",
         )

@@ -65,8 +65,8 @@ def resolve_cancer_types(
 
 def preset_members(type_catalog: DataFrame) -> DataFrame:
     """The distinct pairs of ``preset`` and ``cancer_type``."""
-    members = type_catalog.select(F.explode("presets"), upper_case("code")).toDF("preset", "cancer_type")
-    return members.where("preset IS NOT NULL").distinct()
+    members = type_catalog.select(F.explode("presets"), upper_case("code"))
+    return members.toDF("preset", "cancer_type").where("preset IS NOT NULL").distinct()
 
 
 def select_cohort(columns: DataFrame, labels: DataFrame, settings: CohortSettings) -> Cohort:

@@ -196,10 +196,9 @@ def _all_classes(counts: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         _with_class_names(_class_totals(counts).groupBy(MODEL).agg(totals), runs)
         .selectExpr("*", "posexplode(class_names) AS (class_idx, class_name)")
-        .selectExpr(
-            *(*MODEL, "class_idx", "class_name"),
-            *(f"zeroifnull(totals[class_idx].{n}) AS {n}" for n in ("support", "correct", "predicted")),
-        )
+        .withColumn("own", F.expr("totals[class_idx]"))
+        .select(*MODEL, "class_idx", "class_name", "own.*")
+        .fillna(0, ["support", "correct", "predicted"])
     )
 
 
@@ -208,7 +207,7 @@ def _as_map(key: str, value: str) -> Column:
 
 
 def _with_class_names(models: DataFrame, runs: DataFrame) -> DataFrame:
-    """These few rows are about to multiply, which Spark cannot foresee when it sizes their tasks."""
+    """These few rows are about to multiply, which Spark cannot foresee when it sizes tasks."""
     named = models.join(runs.select("run_id", "class_names"), "run_id")
     return named.repartition(task_slots(models.sparkSession), *MODEL)
 

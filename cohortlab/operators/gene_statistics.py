@@ -62,7 +62,7 @@ def approximate_medians(matrix: ExpressionMatrix, rank_error: float) -> DataFram
 
 
 def describe_genes(matrix: ExpressionMatrix, n_samples: int) -> DataFrame:
-    """``gene_pos, n_present, mean, variance`` and the exact ``median`` of genes that have values."""
+    """``gene_pos, n_present, mean, variance`` and the exact ``median`` of genes with values."""
     if n_samples <= GATHER_LIMIT:
         everything = np.full((matrix.n_genes, 1), np.finfo(np.float32).max)
         described = F.arrow_udf(_describe, DESCRIPTION_SCHEMA)("parts").alias("described")
@@ -151,7 +151,9 @@ def _gather(matrix: ExpressionMatrix, low: np.ndarray, high: np.ndarray) -> Data
 
 
 def _sorted_values(parts: pa.Array) -> Iterator[np.ndarray]:
-    return (np.sort(np.frombuffer(b"".join(gene.as_py()), np.float32)).astype(float) for gene in parts)
+    return (
+        np.sort(np.frombuffer(b"".join(gene.as_py()), np.float32)).astype(float) for gene in parts
+    )
 
 
 def _describe(parts: pa.Array) -> pa.Array:

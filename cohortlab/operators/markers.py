@@ -129,4 +129,6 @@ def _leading_genes(rows: DataFrame, direction: Column, top_n: int) -> DataFrame:
     )
     usable = F.filter(entries, lambda entry: is_finite(entry.weight) & entry.gene.isNotNull())
     leading = F.posexplode(F.slice(F.sort_array(usable), 1, top_n)).alias("place", "entry")
-    return rows.select("*", leading).selectExpr("*", "place + 1 AS rank", "entry.gene", "entry.weight")
+    return rows.select("*", leading).selectExpr(
+        "*", "place + 1 AS rank", "entry.gene", "entry.weight"
+    )

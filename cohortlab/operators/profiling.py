@@ -99,7 +99,7 @@ def gene_gaps(matrix: ExpressionMatrix, max_missing_fraction: float) -> DataFram
     value = F.col("expr_value")
     type_sizes = matrix.profiles.groupBy("cancer_type").agg(F.count("*").alias("type_size"))
     n_samples = F.lit(matrix.profiles.count())
-    type_fraction = F.col("n_missing") / F.col("type_size")
+    worst_first = F.expr("struct(-n_missing / type_size AS negated_fraction, cancer_type)")
     per_gene = (
         matrix.cells("cancer_type")
         .where(value.isNull() | ~is_finite(value))
@@ -110,7 +110,7 @@ def gene_gaps(matrix: ExpressionMatrix, max_missing_fraction: float) -> DataFram
         .agg(
             F.sum("n_missing").alias("n_missing"),
             F.sum("n_unusable").alias("n_unusable"),
-            F.min(F.when(type_fraction > 0, F.struct(-type_fraction, "cancer_type"))).alias("worst"),
+            F.min(F.when(F.col("n_missing") > 0, worst_first)).alias("worst"),
         )
     )
     return (
@@ -123,7 +123,7 @@ def gene_gaps(matrix: ExpressionMatrix, max_missing_fraction: float) -> DataFram
             F.expr("n_unusable - n_missing AS n_infinite"),
             F.try_divide("n_missing", n_samples).alias("missing_fraction"),
             F.expr("worst.cancer_type AS worst_type"),
-            F.expr("-worst.col1 AS worst_fraction"),
+            F.expr("-worst.negated_fraction AS worst_fraction"),
             (F.try_divide("n_unusable", n_samples) <= max_missing_fraction).alias("passes_filter"),
         )
     )

@@ -32,7 +32,11 @@ def class_sizes(rows: DataFrame) -> dict[str, int]:
 
 
 def take_draw_ranks(
-    rows: DataFrame, id_column: str, sizes: Mapping[str, int], ranges: Sequence[RankRange], seed: int
+    rows: DataFrame,
+    id_column: str,
+    sizes: Mapping[str, int],
+    ranges: Sequence[RankRange],
+    seed: int,
 ) -> DataFrame:
     """The rows whose rank lies in a range ``(cancer_type, first, last)``, counting from 1.
 
@@ -76,7 +80,9 @@ def draw_proportional(
     quotas = proportional_quotas(sizes, size)
     drawn = take_draw_ranks(rows, id_column, sizes, [(c, 1, q) for c, q in quotas.items()], seed)
     table = local_table(rows.sparkSession, quotas.items(), "cancer_type string, quota bigint")
-    return drawn.join(F.broadcast(table), "cancer_type").select(*rows.columns, "class_size", "quota")
+    return drawn.join(F.broadcast(table), "cancer_type").select(
+        *rows.columns, "class_size", "quota"
+    )
 
 
 def draw_equal_quotas(

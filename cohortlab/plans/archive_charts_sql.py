@@ -12,7 +12,8 @@ bars AS (
     FROM classes JOIN best USING (run_id, model_name)
     UNION ALL SELECT run_id, 'confusions', pair_label, error_rate
     FROM ({WORST_CONFUSIONS}) JOIN best USING (run_id, model_name)
-    UNION ALL SELECT run_id, 'forest_genes', gene, importance FROM ({FOREST_GENES}) WHERE rank <= 15)
+    UNION ALL SELECT run_id, 'forest_genes', gene, importance
+    FROM ({FOREST_GENES}) WHERE rank <= 15)
 SELECT run_id, chart,
        row_number() OVER (PARTITION BY run_id, chart ORDER BY value, label NULLS FIRST)::INT
            AS "position",

@@ -89,4 +89,5 @@ def read_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "model_predictions"), read_table(spark, data_dir, "model_runs")
+    predictions = read_table(spark, data_dir, "model_predictions")
+    return predictions, read_table(spark, data_dir, "model_runs")

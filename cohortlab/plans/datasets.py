@@ -29,7 +29,9 @@ def expression_dataset_build(
     rebuild: bool = False,
 ) -> DataFrame:
     """Store the cohort's sample-by-gene matrix unless it is stored, and summarise each sample."""
-    dataset = MatrixCache.at(spark, cache_dir).load(StudyInputs.in_folder(data_dir), settings, rebuild)
+    dataset = MatrixCache.at(spark, cache_dir).load(
+        StudyInputs.in_folder(data_dir), settings, rebuild
+    )
     return profiling.sample_summary(dataset.matrix).select(
         "sample_col", "cancer_type", "n_genes", "n_missing", "n_infinite", "finite_sum", "top_gene"
     )

@@ -25,7 +25,9 @@ def eda_matrix_prepare(
     Reports.at(spark, output_dir).write_all(
         {"eda_preprocessing_report": exploration.report()}, {"exploration_matrix": rows}
     )
-    genes = summarise_features(rows, exploration.preparation, F.expr("max(scaled_value) max_scaled"))
+    genes = summarise_features(
+        rows, exploration.preparation, F.expr("max(scaled_value) max_scaled")
+    )
     return genes.selectExpr(
         *("gene", "rank", "n_missing AS n_filled"),
         *("median", "variance", "mean", "scale", "max_scaled"),
@@ -38,7 +40,9 @@ def eda_pca_map(spark: SparkSession, data_dir: str, cache_dir: str | None = None
     return fit_pca(points, 2).map(points).select(*MAP_COLUMNS, "ratio1", "ratio2")
 
 
-def eda_neighbour_map(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+def eda_neighbour_map(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
     """Place each sample near its 15 most similar ones, with UMAP's forces."""
     return neighbour_map(_explore(spark, data_dir, cache_dir).points, "umap").select(*MAP_COLUMNS)
 

@@ -32,7 +32,8 @@ scaled AS (
 
 
 PANEL_STEPS = """
-grid AS (SELECT *, unnest((SELECT list(gene_pos) FROM panel_genes)) AS gene_pos FROM panel_profiles),
+grid AS (
+    SELECT *, unnest((SELECT list(gene_pos) FROM panel_genes)) AS gene_pos FROM panel_profiles),
 cells AS (
     SELECT sample_col, cancer_type, assayed_at, gene, gene_pos AS gene_order,
            nullif(expr_values[greatest(gene_pos + 1, 0)], 'nan'::FLOAT) AS expr_value,

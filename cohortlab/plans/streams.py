@@ -73,7 +73,8 @@ def stream_sample_scoring(
     if not store.has_scorer():
         store.save_scorer(fit_panel_scorer(spark, data_dir))
     panel = _stream_panel(spark, data_dir)
-    return ScoringStream(spark, state_dir, panel.genes, store.load_scorer()).catch_up(panel.profiles)
+    job = ScoringStream(spark, state_dir, panel.genes, store.load_scorer())
+    return job.catch_up(panel.profiles)
 
 
 def _stream_panel(spark: SparkSession, data_dir: str) -> ExpressionMatrix:

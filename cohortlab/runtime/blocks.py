@@ -111,8 +111,9 @@ class Blocks:
         The parameters are plain numbers and arrays of a model's size, never of the data's.
         """
         shared = self.rdd.context.broadcast(parameters)
+        partials = self.rdd.map(lambda block: measure(block, *shared.value))
         try:
-            return reduce_partials(self.rdd.map(lambda block: measure(block, *shared.value)), combine)
+            return reduce_partials(partials, combine)
         finally:
             shared.destroy()
 

@@ -40,7 +40,7 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def count_tasks(spark: SparkSession, worthwhile: int, necessary: int) -> int:
-    """A task per core as far as that is ``worthwhile``, in as many waves as memory makes ``necessary``."""
+    """Up to one ``worthwhile`` task per core, in as many waves as memory makes ``necessary``."""
     per_wave = max(2, min(worthwhile, task_slots(spark)))
     return per_wave * max(1, math.ceil(necessary / per_wave))
 

@@ -37,7 +37,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_observed(
+    rows: DataFrame, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """A :func:`checkpoint` together with aggregates of its rows, taken while they are written."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())

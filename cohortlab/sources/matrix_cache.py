@@ -108,20 +108,24 @@ class MatrixCache:
         )
         on_written("samples")
         on_written("profiles")
-        version.facts.update(genes=genes, n_available=cohort.n_available, n_samples=cohort.n_samples)
+        version.facts.update(
+            genes=genes, n_available=cohort.n_available, n_samples=cohort.n_samples
+        )
         check_labels(self._read(version, from_cache=False))
 
     def _read(self, version: Version, from_cache: bool) -> Dataset:
         samples = self.spark.read.schema(SAMPLE_SCHEMA).parquet(version.path("samples"))
         profiles = self.spark.read.schema(PROFILE_SCHEMA).parquet(version.path("profiles"))
         cohort = Cohort(samples, version.facts["n_available"], version.facts["n_samples"])
-        return Dataset(cohort, ExpressionMatrix(profiles, tuple(version.facts["genes"])), from_cache)
+        return Dataset(
+            cohort, ExpressionMatrix(profiles, tuple(version.facts["genes"])), from_cache
+        )
 
 
 def with_resolved_types(
     spark: SparkSession, inputs: StudyInputs, settings: CohortSettings
 ) -> CohortSettings:
-    """The settings with a preset name, or codes in any case and order, as a sorted list of codes."""
+    """The settings with their preset name or loosely written codes as sorted upper-case codes."""
     if settings.cancer_types is None:
         return settings
     codes = resolve_cancer_types(settings.cancer_types, inputs.type_catalog(spark))

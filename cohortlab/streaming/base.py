@@ -29,7 +29,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # A job whose state stays small sets this, so as not to keep a state store per shuffle partition.
+    # Jobs with little state set this, so as not to keep a state store per shuffle partition.
     state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -68,7 +68,9 @@ class StreamJob(ABC):
         with self.batches.writing(batch_id) as version:
             self.store(rows, version)
 
-    def stored(self, table: str, schema: str, versions: Sequence[Version] | None = None) -> DataFrame:
+    def stored(
+        self, table: str, schema: str, versions: Sequence[Version] | None = None
+    ) -> DataFrame:
         """One table of the given batches, by default of all finished ones."""
         paths = [v.path(table) for v in (self.batches.all() if versions is None else versions)]
         if not paths:

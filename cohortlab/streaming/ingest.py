@@ -42,7 +42,8 @@ class IngestStream(StreamJob):
 
         lines = spread(rows, "file_no", "line_no")
         if version.facts["headers"] and any(batch.facts["waiting"] for batch in earlier):
-            waiting, new_headers = self._lines("waiting", earlier), self._lines("headers", [version])
+            waiting = self._lines("waiting", earlier)
+            new_headers = self._lines("headers", [version])
             lines = lines.unionByName(_by_file(waiting, new_headers, "left_semi"))
         needed = headers.join(rows.select("file_no").distinct(), "file_no", "left_semi")
         _write(version, "readings", _parse(lines, needed))
@@ -52,7 +53,7 @@ class IngestStream(StreamJob):
         return self.stored("readings", READING_SCHEMA)
 
     def result(self) -> DataFrame:
-        """Per header column the number of its readings and genes, and the sum of the finite ones."""
+        """Per header column its numbers of readings and genes, and the finite readings' sum."""
         batches = self.batches.all()
         readings = self.stored("readings", READING_SCHEMA, batches)
         totals = readings.groupBy(COLUMN_KEY).agg(

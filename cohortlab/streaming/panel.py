@@ -67,6 +67,7 @@ class DailyProfileStream(UpsertJob):
         self.n_genes = len(genes)
 
     def transform(self, source: DataFrame) -> DataFrame:
+        n_genes = F.lit(self.n_genes)
         return (
             source.withColumn("n_missing", count_missing("expr_values"))
             .groupBy(F.to_date("assayed_at").alias("assay_day"))
@@ -74,8 +75,8 @@ class DailyProfileStream(UpsertJob):
                 F.expr("count(*) AS n_samples"),
                 F.expr("bigint(size(collect_set(cancer_type))) AS n_classes"),
                 F.expr("sum(n_missing) AS missing_values"),
-                F.expr(f"try_divide(sum(n_missing), count(*) * {self.n_genes}) AS missing_fraction"),
-                F.expr(f"try_divide(max(n_missing), {self.n_genes}) AS max_sample_missing_fraction"),
+                F.try_divide(F.avg("n_missing"), n_genes).alias("missing_fraction"),
+                F.try_divide(F.max("n_missing"), n_genes).alias("max_sample_missing_fraction"),
             )
         )
 

@@ -56,14 +56,21 @@ def write_awkward_tables(folder, seed=1):
 
 
 def _disguise(dice, barcode):
-    spellings = [barcode.lower(), barcode.replace("-", "_"), f" {barcode}{NBSP}", f"{EM_SPACE}{barcode}"]
+    spellings = [
+        barcode.lower(),
+        barcode.replace("-", "_"),
+        f" {barcode}{NBSP}",
+        f"{EM_SPACE}{barcode}",
+    ]
     return dice.choice([barcode] * 4 + spellings)
 
 
 def _expression_lines(dice):
     for file_no, width in ((1, 60), (2, 150), (4, 30), (7, 1)):
         barcodes = [f"OMXA-00-{dice.randrange(130):04d}-01A-{at}" for at in range(width)]
-        names = [_disguise(dice, barcode) for barcode in barcodes] + (ODD_NAMES if width > 1 else [])
+        names = [
+            _disguise(dice, barcode) for barcode in barcodes
+        ] + (ODD_NAMES if width > 1 else [])
         header = [f'"{name}"' for name in names] if file_no == 4 else names
         lines = ["\t".join(["gene", *header]), ""]
         ids = [f"G{at}|{at}" for at in range(12)] + ODD_IDS + ["HOT"] * 9 + [f"ONLY{file_no}"]
@@ -113,7 +120,12 @@ def _clinical_sheets(dice):
         for sheet_row in range(1, 40):
             barcode = _disguise(dice, f"OMXA-01-{dice.randrange(20):04d}")
             late = barcode if sheet_row > 20 else "note"
-            cells = [late, late if sheet_no == 5 else barcode, dice.choice(["t1", "omxa-T2", None]), "z"]
+            cells = [
+                late,
+                late if sheet_no == 5 else barcode,
+                dice.choice(["t1", "omxa-T2", None]),
+                "z",
+            ]
             yield sheet_no, sheet_row, cells[: dice.choice([4, 4, 4, 2])]
 
 
@@ -121,8 +133,8 @@ def _panel_profiles(dice):
     labels = ["A"] * 21 + ["a"] * 21 + ["A "] * 9 + [""] * 2 + ["ALONE"] + [None] * 6
     for at, label in enumerate(labels):
         twin = dice.randrange(9)
-        values = [dice.gauss(0, 5), 0.1, twin, twin, 99, dice.choice([None, 1.5]), at % 2, 1e30 * at]
-        values += [dice.choice([dice.random()] * 40 + [None, nan, inf, -inf]), 5]
+        values = [dice.gauss(0, 5), 0.1, twin, twin, 99, dice.choice([None, 1.5]), at % 2]
+        values += [1e30 * at, dice.choice([dice.random()] * 40 + [None, nan, inf, -inf]), 5]
         shaped = {3: None, 4: [], 5: values[:3]}.get(at, values)
         moment = dice.choice(MOMENTS)
         yield f"PNL-{at}", label, moment and moment + timedelta(days=at % 2), shaped

@@ -32,7 +32,9 @@ SCHEMAS = {
         scored_at=TIME,
     ),
     "model_weights": dict(run_id=LONG, model_name=TEXT, row_idx=LONG, weights=DOUBLES),
-    "space_points": dict(run_id=LONG, space_name=TEXT, sample_col=TEXT, cancer_type=TEXT, coords=FLOATS),
+    "space_points": dict(
+        run_id=LONG, space_name=TEXT, sample_col=TEXT, cancer_type=TEXT, coords=FLOATS
+    ),
 }
 
 
@@ -52,7 +54,7 @@ def run_sql(sql, data_dir):
 
 
 def assert_same_rows(actual, expected):
-    """Equal columns, types and rows in any order; floating-point values may differ in the last bits."""
+    """Equal columns, types and rows in any order; floats may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
@@ -84,7 +86,9 @@ def matrix_of(spark, values, labels):
     """A matrix from a NumPy array, spread over several partitions."""
     values = np.asarray(values, np.float32)
     rows = zip(sample_names(len(values)), labels, values.tolist())
-    table = local_table(spark, rows, "sample_col string, cancer_type string, expr_values array<float>")
+    table = local_table(
+        spark, rows, "sample_col string, cancer_type string, expr_values array<float>"
+    )
     return ExpressionMatrix(table, tuple(f"G{index}" for index in range(values.shape[1])))
 
 
@@ -93,7 +97,9 @@ def blobs(sizes, width, separation, seed=0):
     random = np.random.default_rng(seed)
     classes = np.repeat(np.arange(len(sizes)), sizes)
     centres = random.normal(0, separation, (len(sizes), width))
-    return centres[classes] + random.normal(size=(len(classes), width)), [f"T{c:02d}" for c in classes]
+    return centres[classes] + random.normal(size=(len(classes), width)), [
+        f"T{c:02d}" for c in classes
+    ]
 
 
 def distances(points):

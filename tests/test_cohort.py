@@ -27,13 +27,17 @@ def test_the_largest_wanted_types_are_chosen_before_the_cap(columns_and_labels):
     settings = CohortSettings(["large", "Medium", "LESSER"], n_top_types=2, max_per_class=3)
     chosen = cohort.select_cohort(*columns_and_labels, settings)
     assert chosen.n_available == {"LARGE": 6, "MEDIUM": 5}
-    assert dict(chosen.samples.groupBy("cancer_type").count().collect()) == {"LARGE": 3, "MEDIUM": 3}
+    assert dict(
+        chosen.samples.groupBy("cancer_type").count().collect()
+    ) == {"LARGE": 3, "MEDIUM": 3}
     outcomes = cohort.audit_exclusions(*columns_and_labels, settings).groupBy("outcome").count()
     assert dict(outcomes.collect()) == {"kept": 6, "over_cap": 5, "rare_type": 13, "not_primary": 1}
 
 
 @pytest.mark.parametrize(("primary_only", "code"), [(True, "01"), (False, "11")])
-def test_an_earlier_normal_sample_wins_only_without_the_primary_rule(columns_and_labels, primary_only, code):
+def test_an_earlier_normal_sample_wins_only_without_the_primary_rule(
+    columns_and_labels, primary_only, code
+):
     chosen = cohort.select_cohort(*columns_and_labels, CohortSettings(primary_only=primary_only))
     assert chosen.samples.orderBy("column_no").first().sample_type_code == code
     assert chosen.n_samples == chosen.samples.count() == len(TYPES)

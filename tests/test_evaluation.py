@@ -11,12 +11,17 @@ from cohortlab.sources.reports import Reports
 from cohortlab.study.training import STUDY_RUN, run_table
 from tests.helpers import assert_same_rows
 
-SCHEMA = "run_id bigint, model_name string, sample_col string, y_true int, y_pred int, y_proba array<double>"
+SCHEMA = (
+    "run_id bigint, model_name string, sample_col string, y_true int, y_pred int,"
+    " y_proba array<double>"
+)
 
 
 def log_of(spark, y_true, y_pred, scores=None):
     columns = zip(y_true, y_pred, [None] * len(y_true) if scores is None else scores)
-    return local_table(spark, [(STUDY_RUN, "M", str(n), *row) for n, row in enumerate(columns)], SCHEMA)
+    return local_table(
+        spark, [(STUDY_RUN, "M", str(n), *row) for n, row in enumerate(columns)], SCHEMA
+    )
 
 
 def test_a_class_that_is_only_predicted_counts_for_macro_means_alone(spark):
@@ -38,13 +43,22 @@ def test_auc_equals_pair_counting_when_a_curve_spans_many_tasks(spark, transform
     y_true = random.integers(0, 3, 500)
     scores = random.integers(0, 30, (500, 3)) + 8.0 * np.eye(3)[y_true]
     signs = (np.sign(scores[y_true == c, c, None] - scores[y_true != c, c]) for c in range(3))
-    found = roc.roc_auc(log_of(session, y_true, y_true, transform(scores)), run_table(session, list("ABC"), []))
-    assert found.first().roc_auc == pytest.approx(np.mean([(s.mean() + 1) / 2 for s in signs]), abs=1e-12)
+    found = roc.roc_auc(
+        log_of(session, y_true, y_true, transform(scores)), run_table(session, list("ABC"), [])
+    )
+    assert found.first().roc_auc == pytest.approx(
+        np.mean([(s.mean() + 1) / 2 for s in signs]), abs=1e-12
+    )
 
 
 @pytest.mark.parametrize(
     ("clusters", "ari", "nmi"),
-    [([7, 7, 3, 3], 1, 1), ([0, 0, 1, 2], 4 / 7, 0.8), ([0, 1, 0, 1], -0.5, 0), ([5, 5, 5, 5], 0, 0)],
+    [
+        ([7, 7, 3, 3], 1, 1),
+        ([0, 0, 1, 2], 4 / 7, 0.8),
+        ([0, 1, 0, 1], -0.5, 0),
+        ([5, 5, 5, 5], 0, 0),
+    ],
 )
 def test_agreement_of_known_groupings(spark, clusters, ari, nmi):
     cells = log_of(spark, [0, 0, 1, 1], clusters).groupBy(evaluation.CELL).count()
@@ -56,14 +70,21 @@ def test_agreement_of_known_groupings(spark, clusters, ari, nmi):
 def test_exported_reports_read_back_as_the_jobs_deliver_them(spark, awkward_dir, tmp_path):
     for _ in range(2):
         archive_scores.evaluation_report_export(spark, awkward_dir, str(tmp_path))
-    for name in ("confusion_matrices", "classification_reports", "per_class_accuracy", "top_confusion_pairs"):
+    for name in (
+        "confusion_matrices",
+        "classification_reports",
+        "per_class_accuracy",
+        "top_confusion_pairs",
+    ):
         delivered = getattr(archive_scores, name)(spark, awkward_dir)
         exported = Reports(spark, str(tmp_path)).read(name, delivered.schema)
         assert_same_rows(exported.toArrow(), delivered.toArrow())
 
 
 def test_the_feature_set_chart_takes_the_metrics_that_exist(spark):
-    comparison = local_table(spark, [("Few", 2000, 0.5)], "feature_set string, n_features_used int, macro_f1 double")
+    comparison = local_table(
+        spark, [("Few", 2000, 0.5)], "feature_set string, n_features_used int, macro_f1 double"
+    )
     assert charts.feature_set_bars(comparison).collect() == [("Few (2,000 genes)", "macro_f1", 0.5)]
     for needed in ("feature_set", "macro_f1"):
         with pytest.raises(InputError):

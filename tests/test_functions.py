@@ -37,11 +37,19 @@ def test_barcodes_are_decoded(spark):
         None: (None, None, None),
     }
     parts = (identifiers.patient_barcode, identifiers.sample_barcode, identifiers.sample_type_code)
-    assert evaluate(spark, expected, "string", *(part("x") for part in parts)) == [*expected.values()]
+    assert evaluate(
+        spark, expected, "string", *(part("x") for part in parts)
+    ) == [*expected.values()]
 
 
 def test_gene_ids_lose_quotes_number_and_one_version(spark):
-    expected = {'" AB1.3|52 "': "AB1", "AB1.2.3": "AB1.2", "AB.1X|7": "AB.1X", "ab |1": "ab ", '"': '"'}
+    expected = {
+        '" AB1.3|52 "': "AB1",
+        "AB1.2.3": "AB1.2",
+        "AB.1X|7": "AB.1X",
+        "ab |1": "ab ",
+        '"': '"',
+    }
     assert evaluate(spark, expected, "string", identifiers.gene_symbol("x")) == [*expected.values()]
 
 
@@ -54,7 +62,9 @@ def test_cancer_types_lose_the_project_prefix_but_not_their_padding(spark):
 def test_parsing_and_validation_agree_on_what_a_reading_is(spark):
     fields, values, unreadable = map(list, zip(*FIELDS))
     assert evaluate(spark, fields, "string", readings.line_readings("x")[0]) == values
-    np.testing.assert_array_equal(readings.parse_readings(pa.array(fields)), np.array(values, float))
+    np.testing.assert_array_equal(
+        readings.parse_readings(pa.array(fields)), np.array(values, float)
+    )
     lines = [f"gene\t{field}\t1\t{field}" for field in fields]
     counts = evaluate(spark, lines, "string", readings.count_unreadable(F.col("x")))
     assert counts == [2 * flag for flag in unreadable]

@@ -15,7 +15,9 @@ from tests.helpers import write_table
 
 def contents(dataset):
     profiles = dataset.matrix.profiles.select("sample_col", "cancer_type", "expr_values")
-    return dataset.matrix.genes, sorted(dataset.cohort.samples.collect()), sorted(profiles.collect())
+    return dataset.matrix.genes, sorted(
+        dataset.cohort.samples.collect()
+    ), sorted(profiles.collect())
 
 
 def failing_halfway(assemble):
@@ -26,11 +28,15 @@ def failing_halfway(assemble):
     return assemble_and_fail
 
 
-def test_the_cache_serves_only_finished_matrices_of_the_same_inputs(spark, awkward_dir, tmp_path, monkeypatch):
+def test_the_cache_serves_only_finished_matrices_of_the_same_inputs(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     inputs = StudyInputs.in_folder(shutil.copytree(awkward_dir, str(tmp_path / "data")))
     cache = MatrixCache(spark, str(tmp_path / "cache"))
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="lost executor"):
-        patch.setattr(matrix_cache, "assemble_matrix", failing_halfway(matrix_cache.assemble_matrix))
+        patch.setattr(
+            matrix_cache, "assemble_matrix", failing_halfway(matrix_cache.assemble_matrix)
+        )
         cache.load(inputs)
     built = cache.load(inputs)
     assert not built.from_cache
@@ -56,12 +62,16 @@ def test_merged_deliveries_equal_a_fresh_build(spark, awkward_dir, tmp_path, mon
     before = contents(store.read())
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="lost executor"):
-        patch.setattr(matrix_store, "assemble_unlabelled", failing_halfway(matrix_store.assemble_unlabelled))
+        patch.setattr(
+            matrix_store, "assemble_unlabelled", failing_halfway(matrix_store.assemble_unlabelled)
+        )
         store.merge(lines, labels)
     assert contents(store.read()) == before
 
     # The loaded file comes again with made-up lines, which would show if they were parsed.
-    altered = F.when(F.expr("file_no = 4 AND line_no > 0"), "INTRUDER\t1").otherwise(F.col("line_text"))
+    altered = F.when(
+        F.expr("file_no = 4 AND line_no > 0"), "INTRUDER\t1"
+    ).otherwise(F.col("line_text"))
     store.merge(lines.withColumn("line_text", altered), labels)
     assert contents(store.read()) == contents(MatrixCache.at(spark).load(inputs))
     assert contents(store.read(first)) == before

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from cohortlab.errors import InputError
-from cohortlab.models import forest, logistic, network, sparse_logistic, trees
+from cohortlab.models import crown, forest, logistic, network, sparse_logistic, trees
 from cohortlab.models.base import balanced_weights, training_blocks
 from cohortlab.models.scoring import Scorer
 from cohortlab.operators.preparation import ModelData
@@ -43,7 +43,9 @@ def test_the_l2_model_is_where_its_gradient_vanishes(data, blocks, monkeypatch,
     monkeypatch.setattr(logistic, "MAX_HESSIAN_SIDE", hessian_side)
     model = logistic.fit_logistic(blocks, data.train_sizes)
     features, labels = arrays(data.train)
-    errors = (model.probabilities(features) - np.eye(4)[labels]).T * balanced_weights(data.train_sizes)[labels]
+    errors = (
+        model.probabilities(features) - np.eye(4)[labels]
+    ).T * balanced_weights(data.train_sizes)[labels]
     assert np.abs(errors @ features + model.coefficients).max() < 0.01
     assert np.abs(errors.sum(axis=1)).max() < 0.01
 
@@ -61,34 +63,41 @@ def test_two_classes_give_one_vector_with_the_full_penalty(spark):
 
 
 @pytest.mark.parametrize(("working", "entering"), [(384, 96), (5, 2)])
-def test_the_l1_models_meet_their_optimality_conditions(data, blocks, monkeypatch, working, entering):
+def test_the_l1_models_meet_their_optimality_conditions(
+    data, blocks, monkeypatch, working, entering
+):
     monkeypatch.setattr(sparse_logistic, "MAX_WORKING_GENES", working)
     monkeypatch.setattr(sparse_logistic, "ENTERING_GENES", entering)
     model = sparse_logistic.fit_sparse_logistic(blocks, data.train_sizes)
     features, labels = arrays(data.train)
     binary = 1 / (1 + np.exp(-features @ model.coefficients.T - model.intercepts))
     is_member = np.eye(4)[labels]
-    weights = len(labels) / 2 / np.where(is_member, data.train_sizes, len(labels) - data.train_sizes)
+    weights = len(labels) / 2 / np.where(
+        is_member, data.train_sizes, len(labels) - data.train_sizes
+    )
     slope = 0.5 * (weights * (binary - is_member)).T @ features
     used = model.coefficients != 0
     assert used.any(axis=1).all() and not used.all()
     assert np.abs(slope + np.sign(model.coefficients))[used].max() < 0.003
     assert np.abs(slope)[~used].max() < 1.003
-    np.testing.assert_allclose(model.probabilities(features), binary / binary.sum(axis=1, keepdims=True))
+    np.testing.assert_allclose(
+        model.probabilities(features), binary / binary.sum(axis=1, keepdims=True)
+    )
 
 
 def test_a_split_has_the_largest_gini_decrease_of_all_cuts():
     random = np.random.default_rng(1)
-    codes, labels, weight = random.integers(0, 8, (3, 200)), random.integers(0, 3, 200), np.array([1, 2, 5])
+    codes, labels = random.integers(0, 8, (3, 200)), random.integers(0, 3, 200)
+    weight = np.array([1, 2, 5])
 
     def impurity(rows):
         mass = np.bincount(labels[rows], minlength=3) * weight
         return mass.sum() - (mass**2).sum() / max(mass.sum(), 1)
 
-    decrease = {
-        (feature, cut): impurity(...) - impurity(codes[feature] <= cut) - impurity(codes[feature] > cut)
-        for feature, cut in np.ndindex(3, 8)
-    }
+    decrease = {}
+    for feature, cut in np.ndindex(3, 8):
+        goes_left = codes[feature] <= cut
+        decrease[feature, cut] = impurity(...) - impurity(goes_left) - impurity(~goes_left)
     counts = np.stack([np.eye(8)[column].T @ np.eye(3)[labels] for column in codes], axis=1)
     lines = trees.Lines.of(np.bincount(labels)[None])
     (split,), (gain,) = trees.best_splits(counts, np.arange(3)[:, None], lines, weight)
@@ -104,8 +113,9 @@ def test_the_forest_is_the_same_however_its_work_is_divided(data, blocks, monkey
     assert len(np.unique(expected[::9], axis=0)) == 1
     assert (expected.argmax(axis=1) == labels).mean() > 0.8
 
-    for name, limit in {"GROVE_ROWS": 15, "MIN_ROWS_PER_COPY": 1, "TREES_PER_PASS": 8}.items():
-        monkeypatch.setattr(forest, name, limit)
+    monkeypatch.setattr(forest, "GROVE_ROWS", 15)
+    monkeypatch.setattr(forest, "MIN_ROWS_PER_COPY", 1)
+    monkeypatch.setattr(crown, "TREES_PER_PASS", 8)
     with_crown = forest.fit_forest(data.train.repartition(3), blocks, 4, settings)
     assert len(with_crown.crown.nodes) > 10 * len(in_groves.crown.nodes)
     np.testing.assert_array_equal(arrays(with_crown.score(data.rows), "y_proba")[0], expected)
@@ -119,17 +129,23 @@ def test_the_network_gradient_matches_finite_differences():
     kept_units = (random.random((9, 6)) < 0.75) / 0.75
 
     def loss(flat):
-        return -(network._forward(network._layers(flat, sizes), features, kept_units)[-1] * is_true).sum()
+        return -(
+            network._forward(network._layers(flat, sizes), features, kept_units)[-1] * is_true
+        ).sum()
 
     layers = network._layers(weights, sizes)
     *inputs, log_p = network._forward(layers, features, kept_units)
-    expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    expected = [
+        (loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))
+    ]
     gradient = network._backward(layers, inputs, np.exp(log_p) - is_true, kept_units)
     np.testing.assert_allclose(gradient, expected, atol=1e-7)
 
 
 def test_the_network_stops_early_and_keeps_its_best_epoch(data, blocks):
-    model = network.fit_network(blocks, data.train_sizes, NetworkSettings(learning_rate=0.01, patience=3))
+    model = network.fit_network(
+        blocks, data.train_sizes, NetworkSettings(learning_rate=0.01, patience=3)
+    )
     losses = [epoch.val_loss for epoch in model.history]
     assert len(losses) == model.kept_epoch + 3 and np.argmin(losses) + 1 == model.kept_epoch
     probabilities, labels = arrays(model.score(data.train.where("is_validation")), "y_proba")
@@ -138,15 +154,21 @@ def test_the_network_stops_early_and_keeps_its_best_epoch(data, blocks):
     assert loss == pytest.approx(min(losses), rel=1e-4)
 
 
-def test_a_stored_scorer_predicts_like_the_fitted_one_in_any_gene_order(spark, data, blocks, tmp_path):
+def test_a_stored_scorer_predicts_like_the_fitted_one_in_any_gene_order(
+    spark, data, blocks, tmp_path
+):
     store = ModelStore.at(spark, str(tmp_path))
     with pytest.raises(InputError, match="holds no model"):
         store.load_scorer()
-    fitted = Scorer(data.preparation, data.class_names, logistic.fit_logistic(blocks, data.train_sizes))
+    fitted = Scorer(
+        data.preparation, data.class_names, logistic.fit_logistic(blocks, data.train_sizes)
+    )
     store.save_scorer(fitted)
     reordered = data.matrix.select_genes(["UNKNOWN", *reversed(data.matrix.genes)])
     loaded = store.load_scorer()
-    assert sorted(loaded.predict(reordered).collect()) == sorted(fitted.predict(data.matrix).collect())
+    assert sorted(loaded.predict(reordered).collect()) == sorted(
+        fitted.predict(data.matrix).collect()
+    )
     assert loaded.predict(data.matrix.select_genes(data.matrix.genes[2:])).first().n_filled == 2
 
 
@@ -155,7 +177,9 @@ def test_no_model_is_fitted_without_usable_genes(spark):
         training_blocks(ModelData.prepare(matrix_of(spark, np.ones((6, 2)), "AAABBB")))
 
 
-@pytest.mark.parametrize("job", [panel_models.logistic_l2_predictions, panel_models.random_forest_predictions])
+@pytest.mark.parametrize(
+    "job", [panel_models.logistic_l2_predictions, panel_models.random_forest_predictions]
+)
 def test_panel_models_type_most_held_out_samples(spark, medium_dir, tmp_path, job):
     predictions = job(spark, medium_dir, str(tmp_path)).toPandas()
     is_right = predictions.predicted_type == predictions.cancer_type
@@ -167,7 +191,8 @@ def test_panel_models_type_most_held_out_samples(spark, medium_dir, tmp_path, jo
 
 
 def test_the_sparse_panel_models_use_some_genes_of_each_class_to_good_effect(spark, small_dir):
-    used = panel_models.logistic_l1_coefficients(spark, small_dir).toPandas().groupby("cancer_type").nonzero
+    coefficients = panel_models.logistic_l1_coefficients(spark, small_dir).toPandas()
+    used = coefficients.groupby("cancer_type").nonzero
     assert used.any().all() and not used.all().any()
     predictions = panel_models.logistic_l1_predictions(spark, small_dir).toPandas()
     assert (predictions.predicted_type == predictions.cancer_type).mean() >= 0.6
@@ -193,18 +218,24 @@ def test_markers_and_importances_point_at_genes_that_differ_between_classes(spar
 def test_the_panel_network_learns_a_latent_space_that_separates_classes(spark, small_dir):
     history = panel_models.mlp_training_history(spark, small_dir).toPandas()
     (kept,) = history[history.kept].itertuples()
-    assert kept.val_accuracy >= 0.5 and list(history.epoch) == [*range(1, min(kept.epoch + 15, 120) + 1)]
+    assert kept.val_accuracy >= 0.5 and list(history.epoch) == [
+        *range(1, min(kept.epoch + 15, 120) + 1)
+    ]
 
     table = panel_models.mlp_latent_features(spark, small_dir).toPandas()
     latent, test = np.stack(table.latent), table[table.subset == "test"]
     assert latent.shape == (200, 64) and latent.min() >= 0
     means = table[table.subset == "train"].groupby("cancer_type").latent
     means = means.apply(lambda lists: np.stack(lists).mean(axis=0))
-    nearest = np.linalg.norm(np.stack(test.latent)[:, None] - np.stack(means), axis=2).argmin(axis=1)
+    nearest = np.linalg.norm(
+        np.stack(test.latent)[:, None] - np.stack(means), axis=2
+    ).argmin(axis=1)
     assert (means.index[nearest] == test.cancer_type).mean() >= 0.6
 
 
 def test_undiagnosed_samples_are_all_scored_and_written(spark, awkward_dir, tmp_path):
-    predictions = panel_models.unlabelled_sample_scoring(spark, awkward_dir, str(tmp_path)).toPandas()
+    predictions = panel_models.unlabelled_sample_scoring(
+        spark, awkward_dir, str(tmp_path)
+    ).toPandas()
     assert len(predictions) == len(read_report(tmp_path / "predictions")) == 6
     assert predictions.probability.between(0.25, 1).all()

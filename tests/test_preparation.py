@@ -53,8 +53,12 @@ def test_test_values_never_reach_the_parameters(spark):
     assert train.shape == (40, 4)
     np.testing.assert_allclose([train.mean(axis=0), train.std(axis=0) - 1], 0, atol=1e-12)
 
-    values[[int(row.sample_col[1:]) for row in data.test.collect()]] = [1e9, np.nan, 0, 0, np.inf, 0]
-    changed = ModelData.prepare(matrix_of(spark, values, labels), PreparationSettings(top_n_genes=4))
+    values[
+        [int(row.sample_col[1:]) for row in data.test.collect()]
+    ] = [1e9, np.nan, 0, 0, np.inf, 0]
+    changed = ModelData.prepare(
+        matrix_of(spark, values, labels), PreparationSettings(top_n_genes=4)
+    )
     assert changed.preparation.parameters.collect() == data.preparation.parameters.collect()
     assert np.isfinite(features_of(changed.test)).all()
     assert data.top(2).feature_names == data.feature_names[:2]

@@ -25,7 +25,9 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_large(spark):
     rows = session.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lookup = session.range(0, 9000, 2).selectExpr("id AS key", "id + 1 AS found")
     joined = joins.attach(rows, lookup, ["key"], salt_by=["id"], how="left", lookup_bytes=1 << 40)
-    assert sorted(joined.collect(), key=str) == sorted(rows.join(lookup, "key", "left").collect(), key=str)
+    assert sorted(joined.collect(), key=str) == sorted(
+        rows.join(lookup, "key", "left").collect(), key=str
+    )
     largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < 9000 / 5
 
@@ -37,7 +39,9 @@ def test_blocks_sum_in_a_tree_and_survive_the_loss_of_their_cache(spark, monkeyp
     with blocks.Blocks.of(rows, 60, 2) as cached:
         assert cached.n_blocks == 12
         for _ in range(2):
-            (sums,) = cached.total(lambda block, factor: (factor * block["features"].sum(axis=0),), 2)
+            (sums,) = cached.total(
+                lambda block, factor: (factor * block["features"].sum(axis=0),), 2
+            )
             np.testing.assert_array_equal(sums, [120, 3540])
             cached.rdd.unpersist(blocking=True)
 

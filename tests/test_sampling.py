@@ -25,9 +25,13 @@ def skewed(spark):
 
 def test_a_known_cohort_gets_its_known_test_sizes():
     # Class sizes of a cohort of 8,459 samples, and the places of each class in its test set.
-    sizes = [408, 1000, 304, 449, 184, 520, 533, 290, 515, 371, 515, 501, 304, 178, 179, 497, 259, 415, 505, 532]
-    places = [82, 200, 61, 90, 37, 104, 107, 58, 103, 74, 103, 100, 61, 35, 36, 99, 52, 83, 101, 106]
-    assert list(allocate({f"T{n:02d}": size for n, size in enumerate(sizes)}, 0.2).values()) == places
+    sizes = [408, 1000, 304, 449, 184, 520, 533, 290, 515, 371]
+    sizes += [515, 501, 304, 178, 179, 497, 259, 415, 505, 532]
+    places = [82, 200, 61, 90, 37, 104, 107, 58, 103, 74]
+    places += [103, 100, 61, 35, 36, 99, 52, 83, 101, 106]
+    assert list(
+        allocate({f"T{n:02d}": size for n, size in enumerate(sizes)}, 0.2).values()
+    ) == places
 
 
 @given(class_sizes, st.integers(0, 100))
@@ -56,7 +60,9 @@ def test_spare_and_excess_places_follow_the_tie_rules():
 def test_bucketed_ranks_are_those_of_a_plain_sort(skewed, monkeypatch):
     monkeypatch.setattr(sampling, "BUCKET_ROWS", 10)
     seen, expected = Counter(), set()
-    for name, label in sorted(skewed.collect(), key=lambda r: hashlib.md5(f"7:{r[0]}".encode()).digest()):
+    for name, label in sorted(
+        skewed.collect(), key=lambda r: hashlib.md5(f"7:{r[0]}".encode()).digest()
+    ):
         seen[label] += 1
         if seen[label] <= 300:
             expected.add((name, seen[label]))
@@ -70,7 +76,9 @@ def test_with_more_classes_than_places_each_class_gives_one(skewed, draw):
     assert len(counts) == 701 and set(counts.values()) == {1}
 
 
-@pytest.mark.parametrize("draw", [sampling.draw_equal_quotas, sampling.draw_proportional, sampling.cap_per_class])
+@pytest.mark.parametrize(
+    "draw", [sampling.draw_equal_quotas, sampling.draw_proportional, sampling.cap_per_class]
+)
 def test_a_size_below_one_is_refused(skewed, draw):
     with pytest.raises(SettingsError):
         draw(skewed, "sample_col", 0)
@@ -88,8 +96,12 @@ def test_a_value_sample_is_exact_in_size_repeatable_and_even(spark):
     matrix = matrix_of(spark, values, ["A"] * len(values))
     drawn = np.sort(profiling.sample_values(matrix, 20_000).toPandas().expr_value)
     reordered = matrix.with_profiles(matrix.profiles.repartition(3))
-    np.testing.assert_array_equal(np.sort(profiling.sample_values(reordered, 20_000).toPandas().expr_value), drawn)
+    np.testing.assert_array_equal(
+        np.sort(profiling.sample_values(reordered, 20_000).toPandas().expr_value), drawn
+    )
     finite = values[np.isfinite(values)]
     assert len(set(drawn)) == 20_000 and np.isin(drawn, finite).all()
-    assert np.abs(np.searchsorted(finite, drawn) / len(finite) - np.linspace(0, 1, 20_000)).max() < 0.01
+    assert np.abs(
+        np.searchsorted(finite, drawn) / len(finite) - np.linspace(0, 1, 20_000)
+    ).max() < 0.01
     assert profiling.sample_values(matrix, 50_000).count() == len(finite)

@@ -31,7 +31,8 @@ def write_workbook(path, rows_xml):
             '<Relationship Id="b" Target="worksheets/sheet2.xml"/></Relationships>'
         ),
         "xl/sharedStrings.xml": (
-            '<sst xmlns="main"><si><t>patient</t></si><si><r><t>ty</t></r><r><t>pe</t></r></si></sst>'
+            '<sst xmlns="main"><si><t>patient</t></si>'
+            '<si><r><t>ty</t></r><r><t>pe</t></r></si></sst>'
         ),
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="main">{rows_xml}</worksheet>',
     }
@@ -70,12 +71,19 @@ def test_a_matrix_is_built_from_text_files_alone(spark, tmp_path):
 
 
 def test_a_clinical_file_may_name_its_columns_freely(spark, tmp_path):
-    rows = ["os.time\tcase no.\t cohort ", "1\tOMXA-01-AAAA\tomxa-x", "2\tomxa_01_aaaa\ty", "3\t\tz"]
+    rows = [
+        "os.time\tcase no.\t cohort ",
+        "1\tOMXA-01-AAAA\tomxa-x",
+        "2\tomxa_01_aaaa\ty",
+        "3\t\tz",
+    ]
     (tmp_path / "labels.tsv").write_text("\n".join(rows))
     assert labels_in(spark, tmp_path / "labels.tsv") == {"OMXA-01-AAAA": "X"}
 
 
-@pytest.mark.parametrize(("header", "lacks"), [("name,type", "patient"), ("patient,kind", "cancer type")])
+@pytest.mark.parametrize(
+    ("header", "lacks"), [("name,type", "patient"), ("patient,kind", "cancer type")]
+)
 def test_a_clinical_file_without_a_needed_column_is_refused(spark, tmp_path, header, lacks):
     (tmp_path / "labels.csv").write_text(f"{header}\nsomeone,x\n")
     with pytest.raises(InputError, match=f"no {lacks} column"):
@@ -100,9 +108,19 @@ def test_workbooks_are_decoded(spark, tmp_path):
 
 
 def test_a_report_reads_back_as_written_and_replaces_only_itself(spark, tmp_path):
-    texts = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash", "A \N{RIGHTWARDS ARROW} B"]
+    texts = [
+        None,
+        "",
+        " padded ",
+        'a "b", c',
+        "two\nlines",
+        "back\\slash",
+        "A \N{RIGHTWARDS ARROW} B",
+    ]
     rows = [(n, text, None if n == 1 else 0.1 + 0.2 * n) for n, text in enumerate(texts)]
-    report, reports = local_table(spark, rows, "n int, text string, x double"), Reports(spark, str(tmp_path))
+    report, reports = local_table(
+        spark, rows, "n int, text string, x double"
+    ), Reports(spark, str(tmp_path))
     (tmp_path / "notes.txt").write_text("kept")
     for _ in range(2):
         assert reports.write_counted("example", report) == len(rows)
@@ -136,7 +154,11 @@ def test_the_demo_raises_one_block_of_genes_per_class(spark):
     assert dataset.cohort.cancer_types == ["CANCER_02", "CANCER_03", "VELM"]
     table = dataset.matrix.profiles.toPandas()
     assert table.sample_col.nunique() == dataset.cohort.n_samples == 600
-    for name, block in {"VELM": range(50), "CANCER_02": range(30, 80), "CANCER_03": range(60, 100)}.items():
+    for name, block in {
+        "VELM": range(50),
+        "CANCER_02": range(30, 80),
+        "CANCER_03": range(60, 100),
+    }.items():
         values = np.stack(table.expr_values[table.cancer_type == name])
         assert np.flatnonzero(values.mean(axis=0) > 1).tolist() == list(block)
         assert values.std(axis=0).mean() == pytest.approx(1, abs=0.03)

@@ -16,7 +16,11 @@ from tests.helpers import assert_same_rows, run_sql
 
 CASES = [
     (streams.stream_expression_ingest, "expression_lines", streams_sql.READINGS_PER_COLUMN),
-    (streams.stream_clinical_label_merge, "clinical_records", streams_sql.LABELS_WITH_RECORD_COUNTS),
+    (
+        streams.stream_clinical_label_merge,
+        "clinical_records",
+        streams_sql.LABELS_WITH_RECORD_COUNTS,
+    ),
     (streams.stream_gene_statistics, "panel_profiles", streams_sql.GENE_STATISTICS),
     (streams.stream_daily_profile, "panel_profiles", streams_sql.DAILY_PROFILE),
     (streams.stream_confusion_counts, "model_predictions", streams_sql.NONZERO_CONFUSION_CELLS),
@@ -28,9 +32,13 @@ def deliveries(source_dir, data_dir, table, count):
     data_dir.mkdir()
     for static in ("panel_genes.parquet", "model_runs.parquet"):
         shutil.copyfile(Path(source_dir) / static, data_dir / static)
-    rows, folder = pq.read_table(Path(source_dir) / f"{table}.parquet"), data_dir / f"{table}.parquet"
+    rows, folder = pq.read_table(
+        Path(source_dir) / f"{table}.parquet"
+    ), data_dir / f"{table}.parquet"
     folder.mkdir()
-    for number, part in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), count)):
+    for number, part in enumerate(
+        np.array_split(np.random.default_rng(0).permutation(len(rows)), count)
+    ):
         pq.write_table(rows.take(part), folder / f"part-{number}.parquet")
         yield number
 
@@ -45,13 +53,17 @@ def stop_once(monkeypatch, job, *arguments, after_publishing):
                 raise InterruptedError
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="InterruptedError"
+    ):
         patch.setattr(base.StreamJob, "apply_batch", apply_and_stop)
         job(*arguments)
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), CASES, ids=[job.__name__ for job, *_ in CASES])
-def test_the_table_is_right_after_every_batch_and_stop(spark, awkward_dir, tmp_path, monkeypatch, job, table, sql):
+def test_the_table_is_right_after_every_batch_and_stop(
+    spark, awkward_dir, tmp_path, monkeypatch, job, table, sql
+):
     monkeypatch.setattr(base, "BATCHES_PER_SNAPSHOT", 2)
     arguments = (spark, str(tmp_path / "data"), str(tmp_path / "state"))
     for number in deliveries(awkward_dir, tmp_path / "data", table, 4):
@@ -66,7 +78,9 @@ def test_arriving_samples_are_scored_once_by_one_model(spark, small_dir, tmp_pat
         if number == 1:
             stop_once(monkeypatch, streams.stream_sample_scoring, *arguments, after_publishing=True)
         streamed = streams.stream_sample_scoring(*arguments)
-    at_once = ModelStore.at(spark, arguments[2]).load_scorer().predict(panel.read_panel(spark, small_dir))
+    at_once = ModelStore.at(spark, arguments[2]).load_scorer().predict(
+        panel.read_panel(spark, small_dir)
+    )
     at_once = at_once.selectExpr("*", "predicted_type <> cancer_type AS disagrees")
     assert_same_rows(streamed.toArrow(), at_once.toArrow())
 

@@ -59,10 +59,13 @@ def test_all_reports_describe_one_cohort_and_one_set_of_models(ranking, report):
 
 def test_the_model_jobs_agree_with_the_whole_study(spark, small_dir, ranking, report):
     classical = study.classical_model_comparison(spark, small_dir).toPandas().set_index("model")
-    pd.testing.assert_frame_equal(classical.drop(columns="rank"), ranking.drop(index="MLP", columns="rank"))
+    pd.testing.assert_frame_equal(
+        classical.drop(columns="rank"), ranking.drop(index="MLP", columns="rank")
+    )
 
     errors = study.best_model_error_report(spark, small_dir).toPandas()
-    assert set(errors.model) == {classical.index[0]} and errors.n_samples.sum() == classical.n_test.iloc[0]
+    assert set(errors.model) == {classical.index[0]}
+    assert errors.n_samples.sum() == classical.n_test.iloc[0]
     pairs = report(f"top_confusion_pairs_{classical.index[0]}")
     assert list(errors.dropna().sort_values("pair_rank").true_class) == list(pairs.true_class)
 
@@ -80,7 +83,9 @@ def test_the_three_marker_lists_overlap(spark, small_dir, report):
 
 def test_any_named_gene_sets_can_be_compared(spark, small_dir, tmp_path):
     settings = StudySettings(feature_sets=[FeatureSet("Three", 3), FeatureSet("Every one", None)])
-    sets = study.feature_set_size_comparison(spark, small_dir, str(tmp_path), settings=settings).toPandas()
+    sets = study.feature_set_size_comparison(
+        spark, small_dir, str(tmp_path), settings=settings
+    ).toPandas()
     assert list(sets.requested_top_n_genes) == ["all", "3"]
     assert list(sets.n_features_used) == [sets.n_usable_genes[0], 3] and sets.accuracy[0] >= 0.6
     written = read_report(tmp_path / "feature_set_size_comparison_logreg")
@@ -108,7 +113,9 @@ def test_the_latent_space_shows_the_cancer_types(spark, small_dir):
     assert covariance[0, 0] >= covariance[1, 1] and covariance[0, 1] == pytest.approx(0, abs=1e-9)
 
     clusterings = study.clustering_space_comparison(spark, small_dir).toPandas()
-    assert dict(zip(clusterings.space_name, clusterings.n_dims)) == {"Expression PCA(20)": 20, "MLP latent": 64}
+    assert dict(
+        zip(clusterings.space_name, clusterings.n_dims)
+    ) == {"Expression PCA(20)": 20, "MLP latent": 64}
     assert (clusterings.nmi >= 0.7).all() and clusterings.silhouette.between(0, 1).all()
 
 
@@ -130,16 +137,24 @@ def test_the_demo_runs_with_all_optional_stages_off(tmp_path):
     sizes = ["--classes", "4", "--samples-per-class", "30", "--genes", "150"]
     options = ["--map-method", "pca", "--skip", *cli.OPTIONAL_STAGES]
     assert cli.main(["demo", "--output", str(tmp_path), *sizes, *options]) == 0
-    accuracy = {row["model"]: float(row["accuracy"]) for row in read_report(tmp_path / "all_model_metrics")}
+    accuracy = {
+        row["model"]: float(row["accuracy"]) for row in read_report(tmp_path / "all_model_metrics")
+    }
     assert accuracy == {"LogReg_L2": 1.0, "Dummy_majority": 0.25}
-    assert not [folder for folder in tmp_path.iterdir() if folder.name.startswith(("mlp", "feature_set"))]
+    assert not [
+        folder for folder in tmp_path.iterdir() if folder.name.startswith(("mlp", "feature_set"))
+    ]
 
 
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_runs_jobs_and_explains_bad_input(small_dir, tmp_path, capsys):
-    assert cli.main(["job", "cohort_class_counts", "--data", small_dir, "--output", str(tmp_path)]) == 0
+    assert cli.main(
+        ["job", "cohort_class_counts", "--data", small_dir, "--output", str(tmp_path)]
+    ) == 0
     result = pd.read_parquet(tmp_path / "cohort_class_counts_result")
-    assert sorted(result.cancer_type) == [row["cancer_type"] for row in read_report(tmp_path / "class_counts")]
+    assert sorted(result.cancer_type) == [
+        row["cancer_type"] for row in read_report(tmp_path / "class_counts")
+    ]
     absent = ["--expression", str(tmp_path / "none.tsv"), "--clinical", str(tmp_path / "none.csv")]
     assert cli.main(["study", "--output", str(tmp_path), *absent]) == 2
     assert "There is no input at" in capsys.readouterr().err
