@@ -37,11 +37,12 @@ def normalise_register(register: DataFrame, project_prefix: str = PROJECT_PREFIX
     register = register.toDF(*(n if n == "row_no" else f"_{at}" for at, n in enumerate(names)))
     type_at = _position_of(names, TYPE_COLUMNS)
     patient_at = _position_of(names, PATIENT_COLUMNS)
-    if patient_at is None:
-        patient_at = _probe_register(register, project_prefix)
+    if patient_at is None and type_at is not None:
+        # Types may carry the project prefix too, and must not pass for barcodes.
+        patient_at = _probe_register(register.withColumn(f"_{type_at}", F.lit("")), project_prefix)
     for role, position, known in (
-        ("patient", patient_at, PATIENT_COLUMNS),
         ("cancer type", type_at, TYPE_COLUMNS),
+        ("patient", patient_at, PATIENT_COLUMNS),
     ):
         if position is None:
             raise InputError(

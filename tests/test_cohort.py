@@ -5,6 +5,7 @@ import pytest
 from cohortlab.errors import InputError, SettingsError
 from cohortlab.operators import catalogs, cohort
 from cohortlab.operators.assembly import load_columns
+from cohortlab.operators.sampling import class_sizes
 from cohortlab.plans import cohorts, intake
 from cohortlab.runtime.bounded import local_table
 from cohortlab.settings import CohortSettings
@@ -27,9 +28,7 @@ def test_the_largest_wanted_types_are_chosen_before_the_cap(columns_and_labels):
     settings = CohortSettings(["large", "Medium", "LESSER"], n_top_types=2, max_per_class=3)
     chosen = cohort.select_cohort(*columns_and_labels, settings)
     assert chosen.n_available == {"LARGE": 6, "MEDIUM": 5}
-    assert dict(
-        chosen.samples.groupBy("cancer_type").count().collect()
-    ) == {"LARGE": 3, "MEDIUM": 3}
+    assert class_sizes(chosen.samples) == {"LARGE": 3, "MEDIUM": 3}
     outcomes = cohort.audit_exclusions(*columns_and_labels, settings).groupBy("outcome").count()
     assert dict(outcomes.collect()) == {"kept": 6, "over_cap": 5, "rare_type": 13, "not_primary": 1}
 

@@ -37,9 +37,8 @@ def test_barcodes_are_decoded(spark):
         None: (None, None, None),
     }
     parts = (identifiers.patient_barcode, identifiers.sample_barcode, identifiers.sample_type_code)
-    assert evaluate(
-        spark, expected, "string", *(part("x") for part in parts)
-    ) == [*expected.values()]
+    decoded = evaluate(spark, expected, "string", *(part("x") for part in parts))
+    assert decoded == [*expected.values()]
 
 
 def test_gene_ids_lose_quotes_number_and_one_version(spark):

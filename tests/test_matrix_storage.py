@@ -69,9 +69,7 @@ def test_merged_deliveries_equal_a_fresh_build(spark, awkward_dir, tmp_path, mon
     assert contents(store.read()) == before
 
     # The loaded file comes again with made-up lines, which would show if they were parsed.
-    altered = F.when(
-        F.expr("file_no = 4 AND line_no > 0"), "INTRUDER\t1"
-    ).otherwise(F.col("line_text"))
+    altered = F.expr("if(file_no = 4 AND line_no > 0, 'INTRUDER\t1', line_text)")
     store.merge(lines.withColumn("line_text", altered), labels)
     assert contents(store.read()) == contents(MatrixCache.at(spark).load(inputs))
     assert contents(store.read(first)) == before

@@ -43,9 +43,8 @@ def test_the_l2_model_is_where_its_gradient_vanishes(data, blocks, monkeypatch,
     monkeypatch.setattr(logistic, "MAX_HESSIAN_SIDE", hessian_side)
     model = logistic.fit_logistic(blocks, data.train_sizes)
     features, labels = arrays(data.train)
-    errors = (
-        model.probabilities(features) - np.eye(4)[labels]
-    ).T * balanced_weights(data.train_sizes)[labels]
+    weights = balanced_weights(data.train_sizes)[labels]
+    errors = (model.probabilities(features) - np.eye(4)[labels]).T * weights
     assert np.abs(errors @ features + model.coefficients).max() < 0.01
     assert np.abs(errors.sum(axis=1)).max() < 0.01
 
@@ -129,9 +128,8 @@ def test_the_network_gradient_matches_finite_differences():
     kept_units = (random.random((9, 6)) < 0.75) / 0.75
 
     def loss(flat):
-        return -(
-            network._forward(network._layers(flat, sizes), features, kept_units)[-1] * is_true
-        ).sum()
+        *_, log_p = network._forward(network._layers(flat, sizes), features, kept_units)
+        return -(log_p * is_true).sum()
 
     layers = network._layers(weights, sizes)
     *inputs, log_p = network._forward(layers, features, kept_units)
@@ -227,9 +225,8 @@ def test_the_panel_network_learns_a_latent_space_that_separates_classes(spark, s
     assert latent.shape == (200, 64) and latent.min() >= 0
     means = table[table.subset == "train"].groupby("cancer_type").latent
     means = means.apply(lambda lists: np.stack(lists).mean(axis=0))
-    nearest = np.linalg.norm(
-        np.stack(test.latent)[:, None] - np.stack(means), axis=2
-    ).argmin(axis=1)
+    offsets = np.stack(test.latent)[:, None] - np.stack(means)
+    nearest = np.linalg.norm(offsets, axis=2).argmin(axis=1)
     assert (means.index[nearest] == test.cancer_type).mean() >= 0.6
 
 

@@ -29,9 +29,8 @@ def test_a_known_cohort_gets_its_known_test_sizes():
     sizes += [515, 501, 304, 178, 179, 497, 259, 415, 505, 532]
     places = [82, 200, 61, 90, 37, 104, 107, 58, 103, 74]
     places += [103, 100, 61, 35, 36, 99, 52, 83, 101, 106]
-    assert list(
-        allocate({f"T{n:02d}": size for n, size in enumerate(sizes)}, 0.2).values()
-    ) == places
+    named = {f"T{number:02d}": size for number, size in enumerate(sizes)}
+    assert list(allocate(named, 0.2).values()) == places
 
 
 @given(class_sizes, st.integers(0, 100))
@@ -101,7 +100,6 @@ def test_a_value_sample_is_exact_in_size_repeatable_and_even(spark):
     )
     finite = values[np.isfinite(values)]
     assert len(set(drawn)) == 20_000 and np.isin(drawn, finite).all()
-    assert np.abs(
-        np.searchsorted(finite, drawn) / len(finite) - np.linspace(0, 1, 20_000)
-    ).max() < 0.01
+    share_below = np.searchsorted(finite, drawn) / len(finite)
+    assert np.abs(share_below - np.linspace(0, 1, 20_000)).max() < 0.01
     assert profiling.sample_values(matrix, 50_000).count() == len(finite)

@@ -85,7 +85,7 @@ def test_a_clinical_file_may_name_its_columns_freely(spark, tmp_path):
     ("header", "lacks"), [("name,type", "patient"), ("patient,kind", "cancer type")]
 )
 def test_a_clinical_file_without_a_needed_column_is_refused(spark, tmp_path, header, lacks):
-    (tmp_path / "labels.csv").write_text(f"{header}\nsomeone,x\n")
+    (tmp_path / "labels.csv").write_text(f"{header}\nsomeone,OMXA-VELM\n")
     with pytest.raises(InputError, match=f"no {lacks} column"):
         labels_in(spark, tmp_path / "labels.csv")
 

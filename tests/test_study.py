@@ -113,9 +113,8 @@ def test_the_latent_space_shows_the_cancer_types(spark, small_dir):
     assert covariance[0, 0] >= covariance[1, 1] and covariance[0, 1] == pytest.approx(0, abs=1e-9)
 
     clusterings = study.clustering_space_comparison(spark, small_dir).toPandas()
-    assert dict(
-        zip(clusterings.space_name, clusterings.n_dims)
-    ) == {"Expression PCA(20)": 20, "MLP latent": 64}
+    dimensions = dict(zip(clusterings.space_name, clusterings.n_dims))
+    assert dimensions == {"Expression PCA(20)": 20, "MLP latent": 64}
     assert (clusterings.nmi >= 0.7).all() and clusterings.silhouette.between(0, 1).all()
 
 
@@ -148,9 +147,8 @@ def test_the_demo_runs_with_all_optional_stages_off(tmp_path):
 
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_runs_jobs_and_explains_bad_input(small_dir, tmp_path, capsys):
-    assert cli.main(
-        ["job", "cohort_class_counts", "--data", small_dir, "--output", str(tmp_path)]
-    ) == 0
+    folders = ["--data", small_dir, "--output", str(tmp_path)]
+    assert cli.main(["job", "cohort_class_counts", *folders]) == 0
     result = pd.read_parquet(tmp_path / "cohort_class_counts_result")
     assert sorted(result.cancer_type) == [
         row["cancer_type"] for row in read_report(tmp_path / "class_counts")
