@@ -24,8 +24,9 @@ from cohortlab.settings import (
     StudySettings,
 )
 from cohortlab.sources.demo import demo_dataset
-from cohortlab.sources.inputs import StudyInputs, read_type_catalog
+from cohortlab.sources.inputs import StudyInputs
 from cohortlab.sources.reports import Reports
+from cohortlab.sources.type_catalog import read_type_catalog, standard_codes
 from cohortlab.study.runner import analyse, run_study
 
 OPTIONAL_STAGES = ("l1", "forest", "network", "feature-sets")
@@ -137,9 +138,8 @@ def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _run_demo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = _settings(options, CohortSettings())
     sizes = (options.classes, options.samples_per_class, options.genes)
-    dataset = demo_dataset(spark, *sizes, seed=options.seed)
-    reports = Reports(spark, options.output)
-    return analyse(dataset, read_type_catalog(spark, None), reports, settings)
+    dataset = demo_dataset(spark, *sizes, standard_codes(), options.seed)
+    return analyse(dataset, read_type_catalog(spark), Reports(spark, options.output), settings)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

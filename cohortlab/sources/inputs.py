@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.errors import require_columns
 from cohortlab.operators import clinical
-from cohortlab.runtime.bounded import local_table
 from cohortlab.sources.delimited import read_clinical_files, read_expression_files
 from cohortlab.sources.tables import table_path
+from cohortlab.sources.type_catalog import read_type_catalog
 from cohortlab.sources.workbooks import read_workbooks
 
-CANCER_TYPES_SCHEMA = "code string, full_name string, presets array<string>"
-
 
 @dataclass(frozen=True)
 class StudyInputs:
@@ -22,7 +20,7 @@ class StudyInputs:
 
     ``expression`` is a Parquet table of lines, or tab-separated files, plain or gzip.
     ``clinical`` is a Parquet register, or ``.csv``, ``.tsv`` or ``.xlsx`` files.
-    ``cancer_types`` is the optional Parquet table of full names and presets.
+    ``cancer_types`` is a Parquet table of full names and presets, if the standard one will not do.
     """
 
     expression: str
@@ -57,10 +55,5 @@ class StudyInputs:
         return read_type_catalog(spark, self.cancer_types)
 
 
-def read_type_catalog(spark: SparkSession, path: str | None) -> DataFrame:
-    """The known cancer types; empty if the study has no such table."""
-    return spark.read.parquet(path) if path else local_table(spark, [], CANCER_TYPES_SCHEMA)
-
-
 def _has_suffix(path: str, suffix: str) -> bool:
     return path.lower().rstrip("/").removesuffix(".gz").endswith(suffix)

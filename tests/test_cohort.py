@@ -10,6 +10,7 @@ from cohortlab.plans import cohorts, intake
 from cohortlab.runtime.bounded import local_table
 from cohortlab.settings import CohortSettings
 from cohortlab.sources.tables import read_table
+from cohortlab.sources.type_catalog import read_type_catalog
 from tests.helpers import read_report
 
 TYPES = ["HUGE"] * 9 + ["LARGE"] * 6 + ["MEDIUM"] * 5 + ["LESSER"] * 4
@@ -54,6 +55,13 @@ def test_presets_are_found_in_any_spelling_or_listed_in_the_refusal(spark, awkwa
         cohorts.cohort_preset_capped(spark, awkward_dir, "7")
 
 
+def test_the_standard_presets_are_nested_and_as_large_as_their_names(spark):
+    catalog = read_type_catalog(spark)
+    presets = [set(cohort.resolve_cancer_types(name, catalog)) for name in ("5", "10", "20", "all")]
+    assert [len(codes) for codes in presets] == [5, 10, 20, 33]
+    assert presets[0] < presets[1] < presets[2] < presets[3]
+
+
 def test_the_cohort_names_its_types_and_reports_skipped_files(spark, awkward_dir, tmp_path):
     samples = cohorts.cohort_sample_table(spark, awkward_dir, str(tmp_path))
     types = sorted({row.cancer_type for row in samples.collect()})
