@@ -37,7 +37,7 @@ class Points:
     width: int
 
     def as_space(self, name: str = "") -> DataFrame:
-        return self.rows.withColumn("space", F.lit(name))
+        return self.rows.withColumn("space", single_space(name))
 
 
 class Squares(NamedTuple):
@@ -59,6 +59,11 @@ class Squares(NamedTuple):
         return np.divmod(np.flatnonzero(may_be_within), self.values.shape[1])
 
 
+def single_space(name: str = "") -> Column:
+    """The same ``space`` for all points. Spark would fold a literal out of every join key."""
+    return F.concat(F.lit(name), F.substring("sample_col", 1, 0)).alias("space")
+
+
 def stored_spaces(space_points: DataFrame) -> DataFrame:
     """The archived points that have only finite coordinates; a space is a run and a space name."""
     return space_points.where(all_finite("coords")).select(

@@ -79,6 +79,7 @@ def gene_catalog(lines: DataFrame) -> DataFrame:
             "*", "first.file_no", f"first.line_no div {LINES_PER_STRETCH} AS stretch"
         )
     )
+    # This window sees one row for each stretch that brings new genes, which few do.
     n_before = F.sum("count").over(Window.orderBy(stretch)) - F.col("count")
     offsets = genes.groupBy(stretch).count().select(*stretch, n_before.alias("n_before"))
     place = F.row_number().over(Window.partitionBy(stretch).orderBy("first"))

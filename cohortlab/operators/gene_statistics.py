@@ -45,9 +45,10 @@ def gene_moments(matrix: ExpressionMatrix) -> DataFrame:
 
 def rank_by_variance(genes: DataFrame, top_n: int) -> DataFrame:
     """The ``top_n`` rows by ``variance`` with their ``rank``; nulls last, ties by ``gene_pos``."""
-    order = [significant_digits("variance").desc_nulls_last(), F.col("gene_pos")]
-    leading = genes.orderBy(order).limit(top_n)
-    return leading.withColumn("rank", F.row_number().over(Window.orderBy(order)))
+    order = [F.desc_nulls_last("sort_key"), F.col("gene_pos")]
+    ordered = genes.withColumn("sort_key", significant_digits("variance")).orderBy(order)
+    rank = F.row_number().over(Window.orderBy(order))
+    return ordered.limit(top_n).withColumn("rank", rank).drop("sort_key")
 
 
 def approximate_medians(matrix: ExpressionMatrix, rank_error: float) -> DataFrame:

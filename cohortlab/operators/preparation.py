@@ -47,15 +47,15 @@ class Preparation:
         Infinite cells count as missing.
         """
         n = matrix.profiles.count() if n_samples is None else n_samples
-        described = pin(describe_genes(matrix, n), MAX_GENES, "genes")
-        floor = "NULL" if settings.min_variance is None else f"{settings.min_variance}D"
-        genes = _with_filled_moments(matrix.gene_table().join(described, "gene_pos", "left"), n)
-        genes = genes.selectExpr(
-            "*",
-            f"""CASE WHEN median IS NULL OR missing_fraction > {settings.max_missing_fraction}D
-                     THEN 'too_missing' WHEN variance <= {floor} THEN 'constant' ELSE 'usable'
-                END AS status""",
-        ).selectExpr(
+        described = F.broadcast(describe_genes(matrix, n))
+        filled = _with_filled_moments(matrix.gene_table().join(described, "gene_pos", "left"), n)
+        too_missing = F.col("missing_fraction") > settings.max_missing_fraction
+        status = (
+            F.when(F.col("median").isNull() | too_missing, "too_missing")
+            .when(F.col("variance") <= F.lit(settings.min_variance), "constant")
+            .otherwise("usable")
+        )
+        genes = filled.withColumn("status", status).selectExpr(
             *("gene_pos", "gene", "status", "n_missing", "missing_fraction"),
             *(f"if(status = 'usable', {name}, NULL) AS {name}" for name in FITTED_VALUES),
         )

@@ -15,10 +15,11 @@ from cohortlab.runtime.session import spread
 
 def file_status(lines: DataFrame) -> DataFrame:
     """Per file its ``status``: ``ok``, ``no_header`` or ``not_a_matrix``."""
-    width = F.when(F.col("line_no") == 0, count_tabs("line_text"))
+    headers = lines.where("line_no = 0").select("file_no", count_tabs("line_text").alias("width"))
     return (
-        lines.groupBy("file_no")
-        .agg(F.max(width).alias("width"))
+        lines.select("file_no")
+        .distinct()
+        .join(headers, "file_no", "left")
         .selectExpr(
             "file_no",
             """CASE WHEN width IS NULL THEN 'no_header'
