@@ -45,6 +45,11 @@ class LinearModel:
     intercepts: np.ndarray
     one_vs_rest: bool = False
 
+    @property
+    def layers(self) -> list[np.ndarray]:
+        """The weights as those of a network with a single layer."""
+        return [np.vstack([self.coefficients.T, self.intercepts])]
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         margins = features @ self.coefficients.T + self.intercepts
         if self.one_vs_rest:

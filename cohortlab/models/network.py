@@ -45,11 +45,16 @@ class Network:
     history: tuple[Epoch, ...]
     kept_epoch: int
 
+    @property
+    def layers(self) -> list[np.ndarray]:
+        """Per layer a matrix with a column for each unit, whose last row holds the biases."""
+        return _layers(self.weights, self.sizes)
+
     def latent(self, features: np.ndarray) -> np.ndarray:
-        return _forward(_layers(self.weights, self.sizes), features)[-2]
+        return _forward(self.layers, features)[-2]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return np.exp(_forward(_layers(self.weights, self.sizes), features)[-1])
+        return np.exp(_forward(self.layers, features)[-1])
 
     def score(self, rows: DataFrame) -> DataFrame:
         y_proba = map_vectors("features", self.probabilities)

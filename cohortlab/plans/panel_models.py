@@ -100,9 +100,15 @@ def random_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("gene", "importance", "rank", in_top.alias("in_top"))
 
 
-def mlp_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the network and return its learning curve, with the kept epoch marked."""
-    return fit_model(prepare_panel(spark, data_dir), NETWORK_MODEL).history_table(spark)
+def mlp_training_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train the network, store its best epoch's weights, and return its learning curve."""
+    data = prepare_panel(spark, data_dir)
+    network = fit_model(data, NETWORK_MODEL)
+    scorer = Scorer(data.preparation, data.class_names, network)
+    ModelStore.at(spark, output_dir).save_scorer(scorer)
+    return network.history_table(spark)
 
 
 def mlp_latent_features(spark: SparkSession, data_dir: str) -> DataFrame:

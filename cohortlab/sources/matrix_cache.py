@@ -7,6 +7,7 @@ import json
 import logging
 import posixpath
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,8 @@ class MatrixCache:
         entry = VersionedFolder(self.spark, posixpath.join(self.root, self._key(inputs, settings)))
         if not rebuild and (stored := entry.latest()):
             return self._read(stored, from_cache=True)
-        with entry.writing() as version:
+        # If another job publishes the entry first, the matrix built here is as good as that one.
+        with suppress(FileExistsError), entry.writing() as version:
             self._build(version, inputs, settings, on_written)
         return self._read(version, from_cache=False)
 

@@ -18,7 +18,6 @@ from cohortlab.runtime.bounded import local_table
 from cohortlab.sources.versions import Version, VersionedFolder
 
 BATCHES_PER_SNAPSHOT = 16
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -29,8 +28,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Jobs with little state set this, so as not to keep a state store per shuffle partition.
-    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -40,20 +37,14 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with an ``interval`` keep looking for more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.progress_folder)
             .foreachBatch(self.apply_batch)
             .trigger(**trigger)
+            .start()
         )
-        # A stream copies the session's settings when it starts.
-        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or configured)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result so far."""

@@ -23,7 +23,6 @@ from cohortlab.streaming.base import StreamJob, UpsertJob
 class GeneStatisticsStream(UpsertJob):
     """Each gene's gaps, mean and variance. The state is a handful of numbers per gene."""
 
-    state_partitions = 4
     keys = ("gene_pos",)
     schema = "gene_pos int, n_present bigint, n_missing bigint, mean double, variance double"
 
@@ -55,7 +54,6 @@ class GeneStatisticsStream(UpsertJob):
 class DailyProfileStream(UpsertJob):
     """Samples, classes and gaps per assay day. The state is one small row per day."""
 
-    state_partitions = 4
     keys = ("assay_day",)
     schema = (
         "assay_day date, n_samples bigint, n_classes bigint, missing_values bigint,"

@@ -1,11 +1,13 @@
 """The matrix cache and the growing matrix store, including stops halfway."""
 
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortlab.runtime.session import concurrently
 from cohortlab.sources import matrix_cache, matrix_store
 from cohortlab.sources.inputs import StudyInputs
 from cohortlab.sources.matrix_cache import MatrixCache
@@ -53,6 +55,12 @@ def test_the_cache_serves_only_finished_matrices_of_the_same_inputs(
     assert cache.load(inputs).cohort.cancer_types == ["NEW"]
 
 
+def test_two_jobs_may_build_the_same_entry_at_once(spark, awkward_dir, tmp_path):
+    load = partial(MatrixCache(spark, str(tmp_path)).load, StudyInputs.in_folder(awkward_dir))
+    first, second = concurrently(spark, load, load)
+    assert contents(first) == contents(second) and load().from_cache
+
+
 def test_merged_deliveries_equal_a_fresh_build(spark, awkward_dir, tmp_path, monkeypatch):
     inputs, store = StudyInputs.in_folder(awkward_dir), MatrixStore(spark, str(tmp_path))
     lines, labels = inputs.lines(spark), inputs.labels(spark, "OMXA-")

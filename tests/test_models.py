@@ -1,5 +1,7 @@
 """Each model against the conditions that define it, and against held-out samples."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -152,15 +154,19 @@ def test_the_network_stops_early_and_keeps_its_best_epoch(data, blocks):
     assert loss == pytest.approx(min(losses), rel=1e-4)
 
 
-def test_a_stored_scorer_predicts_like_the_fitted_one_in_any_gene_order(
-    spark, data, blocks, tmp_path
-):
+@pytest.mark.parametrize(
+    "fit",
+    [
+        logistic.fit_logistic,
+        sparse_logistic.fit_sparse_logistic,
+        partial(network.fit_network, settings=NetworkSettings(max_epochs=3)),
+    ],
+)
+def test_a_stored_scorer_predicts_alike_in_any_gene_order(spark, data, blocks, tmp_path, fit):
     store = ModelStore.at(spark, str(tmp_path))
     with pytest.raises(InputError, match="holds no model"):
         store.load_scorer()
-    fitted = Scorer(
-        data.preparation, data.class_names, logistic.fit_logistic(blocks, data.train_sizes)
-    )
+    fitted = Scorer(data.preparation, data.class_names, fit(blocks, data.train_sizes))
     store.save_scorer(fitted)
     reordered = data.matrix.select_genes(["UNKNOWN", *reversed(data.matrix.genes)])
     loaded = store.load_scorer()
