@@ -43,18 +43,25 @@ STANDARD_TYPES = {
     "UVM": "Uveal melanoma",
 }
 
-# The presets "5", "10" and "20" are the first so many of these types.
-PRESET_TYPES = (
-    "BRCA KIRC COAD LUAD PRAD STAD LIHC THCA HNSC UCEC"
-    " BLCA LUSC KIRP CESC ESCA PAAD SARC SKCM OV LGG"
-).split()
-
-PRESET_SIZES = {"5": 5, "10": 10, "20": 20, "33": 33, "all": 33}
+# The named sets of types; each extends the one before.
+FIVE_TYPES = ("BRCA", "KIRC", "COAD", "LUAD", "PRAD")
+TEN_TYPES = (*FIVE_TYPES, "STAD", "LIHC", "THCA", "HNSC", "UCEC")
+TWENTY_TYPES = (
+    *TEN_TYPES,
+    *("BLCA", "LUSC", "KIRP", "CESC", "ESCA", "PAAD", "SARC", "SKCM", "OV", "LGG"),
+)
+PRESETS = {
+    "5": FIVE_TYPES,
+    "10": TEN_TYPES,
+    "20": TWENTY_TYPES,
+    "33": tuple(STANDARD_TYPES),
+    "all": tuple(STANDARD_TYPES),
+}
 
 
 def standard_codes() -> list[str]:
     """All standard codes, those of the smaller presets first."""
-    return list(dict.fromkeys([*PRESET_TYPES, *STANDARD_TYPES]))
+    return list(dict.fromkeys([*TWENTY_TYPES, *STANDARD_TYPES]))
 
 
 def read_type_catalog(spark: SparkSession, path: str | None = None) -> DataFrame:
@@ -62,7 +69,7 @@ def read_type_catalog(spark: SparkSession, path: str | None = None) -> DataFrame
     if path is not None:
         return spark.read.parquet(path)
     rows = [
-        (code, STANDARD_TYPES[code], [name for name, size in PRESET_SIZES.items() if place < size])
-        for place, code in enumerate(standard_codes())
+        (code, full_name, [preset for preset, codes in PRESETS.items() if code in codes])
+        for code, full_name in STANDARD_TYPES.items()
     ]
     return local_table(spark, rows, "code string, full_name string, presets array<string>")
