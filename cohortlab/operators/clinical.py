@@ -34,7 +34,8 @@ def normalise_register(register: DataFrame, project_prefix: str = PROJECT_PREFIX
     """Every register row that names a patient, with barcode and type normalised."""
     names = [name.strip(WHITE_SPACE) for name in register.columns]
     # Delivered names may repeat or hold dots, so columns are addressed by position.
-    register = register.toDF(*(n if n == "row_no" else f"_{at}" for at, n in enumerate(names)))
+    aliases = (name if name == "row_no" else f"_{at}" for at, name in enumerate(register.columns))
+    register = register.toDF(*aliases)
     type_at = _position_of(names, TYPE_COLUMNS)
     patient_at = _position_of(names, PATIENT_COLUMNS)
     if patient_at is None and type_at is not None:

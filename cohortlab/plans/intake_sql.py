@@ -71,8 +71,9 @@ readings AS (
     FROM line_fields WHERE column_no BETWEEN 1 AND n_columns),
 mean_readings AS (
     SELECT file_no, column_no, gene,
-           nullif((sum(reading::DOUBLE) / count(reading))::FLOAT, 'nan'::FLOAT) AS expr_value
-    FROM readings WHERE reading IS NOT NULL GROUP BY ALL)"""
+           (sum(reading::DOUBLE) / count(reading))::FLOAT AS mean_reading,
+           if(isnan(mean_reading), NULL, mean_reading) AS expr_value
+    FROM readings WHERE reading IS NOT NULL GROUP BY file_no, column_no, gene)"""
 
 REQUEST_STEPS = f"""{FILE_STEPS},
 first_columns AS (

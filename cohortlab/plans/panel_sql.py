@@ -36,7 +36,8 @@ grid AS (
     SELECT *, unnest((SELECT list(gene_pos) FROM panel_genes)) AS gene_pos FROM panel_profiles),
 cells AS (
     SELECT sample_col, cancer_type, assayed_at, gene, gene_pos AS gene_order,
-           nullif(expr_values[greatest(gene_pos + 1, 0)], 'nan'::FLOAT) AS expr_value,
+           expr_values[greatest(gene_pos + 1, 0)] AS element,
+           if(isnan(element), NULL, element) AS expr_value,
            CASE WHEN isfinite(expr_value) THEN expr_value::DOUBLE END AS finite_value
     FROM grid JOIN panel_genes USING (gene_pos)),
 per_sample AS (

@@ -27,11 +27,16 @@ def read_expression_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def read_clinical_files(spark: SparkSession, pattern: str, separator: str) -> DataFrame:
-    """Read clinical tables with equal headers as text columns, plus ``row_no`` across all files."""
-    rows = spark.read.csv(pattern, sep=separator, header=True, escape='"', enforceSchema=False)
-    names = [f"column_{position}" for position in range(len(rows.columns))]
-    numbered = _number_rows(rows.toDF(*names)).select(*names, "row_in_all")
-    return numbered.toDF(*rows.columns, "row_no")
+    """Read clinical tables with equal headers as text columns, plus ``row_no`` across all files.
+
+    Quoted remarks may span lines, so each file is read by one task. The order of the rows is what
+    counts, and it replaces a ``row_no`` that the files may bring along.
+    """
+    options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+    rows = spark.read.csv(pattern, sep=separator, **options)
+    aliases = {f"column_{position}": name for position, name in enumerate(rows.columns)}
+    kept = (F.col(alias).alias(name) for alias, name in aliases.items() if name.lower() != "row_no")
+    return _number_rows(rows.toDF(*aliases)).select(*kept, F.col("row_in_all").alias("row_no"))
 
 
 def _number_rows(scan: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def _panel_profiles(dice):
         twin = dice.randrange(9)
         values = [dice.gauss(0, 5), 0.1, twin, twin, 99, dice.choice([None, 1.5]), at % 2]
         values += [1e30 * at, dice.choice([dice.random()] * 40 + [None, nan, inf, -inf]), 5]
-        shaped = {3: None, 4: [], 5: values[:3]}.get(at, values)
+        shaped = {3: None, 4: [], 5: values[:3], 6: [nan, inf, -inf, -inf]}.get(at, values)
         moment = dice.choice(MOMENTS)
         yield f"PNL-{at}", label, moment and moment + timedelta(days=at % 2), shaped
 

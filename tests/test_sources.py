@@ -70,6 +70,12 @@ def test_a_matrix_is_built_from_text_files_alone(spark, tmp_path):
     assert values == {"X": [1.5, None], "Y": [None, 4.0]}
 
 
+def test_the_order_of_a_clinical_file_outranks_its_own_row_numbers(spark, tmp_path):
+    rows = ["row_no,remark,patient,type", '9,"two\nlines",OMXA-01-AAAA,x', "1,,OMXA-01-AAAA,y"]
+    (tmp_path / "labels.csv.gz").write_bytes(gzip.compress("\r\n".join(rows).encode()))
+    assert labels_in(spark, tmp_path / "labels.csv.gz") == {"OMXA-01-AAAA": "X"}
+
+
 def test_a_clinical_file_may_name_its_columns_freely(spark, tmp_path):
     rows = [
         "os.time\tcase no.\t cohort ",

@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from cohortlab.errors import InputError
 from cohortlab.plans import panel, streams, streams_sql
 from cohortlab.sources.model_store import ModelStore
+from cohortlab.sources.tables import stream_table
 from cohortlab.streaming import base
+from cohortlab.streaming.labels import LabelStream
 from tests.helpers import assert_same_rows, run_sql
 
 CASES = [
@@ -39,7 +41,8 @@ def deliveries(source_dir, data_dir, table, count):
     for number, part in enumerate(
         np.array_split(np.random.default_rng(0).permutation(len(rows)), count)
     ):
-        pq.write_table(rows.take(part), folder / f"part-{number}.parquet")
+        pq.write_table(rows.take(part), data_dir / "arriving")
+        (data_dir / "arriving").rename(folder / f"part-{number}.parquet")
         yield number
 
 
@@ -88,3 +91,17 @@ def test_arriving_samples_are_scored_once_by_one_model(spark, small_dir, tmp_pat
 def test_a_stream_on_an_absent_table_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="no input at"):
         streams.stream_clinical_label_merge(spark, str(tmp_path))
+
+
+def test_a_running_stream_can_be_read_between_batches(spark, awkward_dir, tmp_path):
+    data_dir, job = tmp_path / "data", LabelStream(spark, str(tmp_path / "state"))
+    parts = deliveries(awkward_dir, data_dir, "clinical_records", 3)
+    next(parts)
+    query = job.start(stream_table(spark, str(data_dir), "clinical_records"), "100 milliseconds")
+    try:
+        for _ in parts:
+            query.processAllAvailable()
+            expected = run_sql(streams_sql.LABELS_WITH_RECORD_COUNTS, data_dir)
+            assert_same_rows(job.result().toArrow(), expected)
+    finally:
+        query.stop()
