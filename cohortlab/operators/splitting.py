@@ -80,6 +80,10 @@ class Split:
             "cancer_type string, class_idx int, n_train bigint, n_test bigint, class_weight double",
         )
 
+    def left_out(self) -> DataFrame:
+        """The cancer types that are too small to split."""
+        return local_table(self.samples.sparkSession, zip(self.too_small), "cancer_type string")
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``class_idx``, ``subset`` (train, test or unused) and ``is_validation``."""
         key = draw_key("sample_col", self.seed)

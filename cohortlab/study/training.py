@@ -41,8 +41,8 @@ def count_gaps(dataset: Dataset) -> tuple[int, float | None]:
     return n_gaps, n_gaps / n_cells if n_cells else None
 
 
-def preparation_report(dataset: Dataset, data: ModelData) -> DataFrame:
-    """What preparation started from and what it left."""
+def preparation_reports(dataset: Dataset, data: ModelData) -> dict[str, DataFrame]:
+    """What preparation started from and what it left, and which classes take part."""
     n_gaps, gap_share = count_gaps(dataset)
     items = {
         "original_genes": dataset.matrix.n_genes,
@@ -53,7 +53,11 @@ def preparation_report(dataset: Dataset, data: ModelData) -> DataFrame:
         "train_remaining_missing_values": count_remaining_gaps(data.train),
         "test_remaining_missing_values": count_remaining_gaps(data.test),
     }
-    return item_table(data.rows.sparkSession, items)
+    return {
+        "model_preprocessing_report": item_table(data.matrix.spark, items),
+        "classes": data.split.classes().coalesce(1),
+        "classes_too_small": data.split.left_out().coalesce(1),
+    }
 
 
 def classical_models(settings: StudySettings) -> list[str]:

@@ -86,7 +86,7 @@ def test_a_size_below_one_is_refused(skewed, draw):
 def test_classes_too_small_to_split_are_reported(spark, caplog):
     split = Split.of(matrix_of(spark, np.zeros((4, 1)), ["A", "A", "RARE", None]).profiles)
     assert (split.class_names, split.too_small) == (["A"], ("RARE",))
-    assert "RARE" in caplog.text
+    assert "RARE" in caplog.text and split.left_out().collect() == [("RARE",)]
 
 
 def test_a_value_sample_is_exact_in_size_repeatable_and_even(spark):

@@ -10,6 +10,7 @@ from cohortlab import cli
 from cohortlab.errors import SettingsError
 from cohortlab.plans import exploration, profiles, study
 from cohortlab.settings import CohortSettings, FeatureSet, StudySettings
+from cohortlab.sources.model_store import ModelStore
 from tests.helpers import purity, read_report
 
 
@@ -74,6 +75,17 @@ def test_the_model_jobs_agree_with_the_whole_study(spark, small_dir, ranking, re
     assert accuracy == pytest.approx(ranking.accuracy["MLP"])
 
 
+def test_prepared_matrices_are_stored_with_their_classes_and_parameters(spark, small_dir, tmp_path):
+    genes = study.model_data_prepare(spark, small_dir, str(tmp_path)).orderBy("rank").toPandas()
+    train, test = (pd.read_parquet(tmp_path / f"{part}_matrix") for part in ("train", "test"))
+    np.testing.assert_allclose(np.stack(train.features).std(axis=0), 1)
+    np.testing.assert_allclose(np.abs(np.stack(test.features)).mean(axis=0), genes.test_mean_abs)
+    classes = [row["cancer_type"] for row in read_report(tmp_path / "classes")]
+    assert [classes[index] for index in train.class_idx] == list(train.cancer_type)
+    assert read_report(tmp_path / "classes_too_small") == []
+    assert ModelStore.at(spark, str(tmp_path)).load_preparation().feature_names == list(genes.gene)
+
+
 def test_the_three_marker_lists_overlap(spark, small_dir, report):
     markers = study.marker_gene_report(spark, small_dir).toPandas()
     assert list(markers.gene) == list(report("overlapping_top_genes").gene)
