@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import decontamination, packing, simhash, substring_dedup, url_filter
+from cohortlab.llm.language_id import LanguageIdentifier
+from cohortlab.llm.language_model import fit_and_score
+from cohortlab.llm.nearest import nearest_neighbours
+from cohortlab.llm.quality import QualityModel
 from cohortlab.llm.texts import utf8
+from cohortlab.llm.token_ledger import TokenLedger, count_tokens
+from cohortlab.llm.tokenizing import vocabulary_path
 from cohortlab.runtime.session import spread
+from cohortlab.runtime.workspace import new_folder
 from cohortlab.sources.tables import read_table
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
 BLOCKED_URLS = ("net/", "example.com/de/")
+GOOD_QUALITY_FROM = 0.3
+QUERY_ID_STEP = 100
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +38,28 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with a fifth of the labels held out to judge the scores."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
+    model = QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_QUALITY_FROM).cast("int").alias("predicted")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "n_passages", "key_passage"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, verbatim or with other values."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return decontamination.flag_contaminated(read_documents(spark, data_dir), benchmark)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the ten nearest to every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -43,12 +69,43 @@ def packed_pieces(
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def token_totals(
+    spark: SparkSession,
+    data_dir: str,
+    ledger_dir: str | None = None,
+    batch_id: str = "first-load",
+    tokenizer_paths: tuple[str, ...] = (),
+) -> DataFrame:
+    """Bring the token totals by source, language and tokenizer up to date with the documents.
+
+    Given the ledger of an earlier run and a new batch id, only the differences are booked.
+    """
+    tokenizers = {Path(path).stem: path for path in tokenizer_paths or [vocabulary_path()]}
+    ledger = TokenLedger(spark, ledger_dir or new_folder(spark, "token-ledger"))
+    ledger.synchronise(batch_id, count_tokens(read_documents(spark, data_dir), tokenizers))
+    return ledger.totals()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log probability, under a model that a seventh of them never met."""
+    held_out = _in_fold(2, of=7)
+    _, scores = fit_and_score(read_documents(spark, data_dir), learn=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest list entry that fits its URL."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS).drop("url")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a quarter of them held out to judge the model."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
+    guesses = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut 50-word passages of earlier documents from every text, and digest what remains."""
 
@@ -60,3 +117,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substring_dedup.remove_repeats(read_documents(spark, data_dir))
     digest = digest_of_words("text").alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split that any other tool can repeat from the id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold

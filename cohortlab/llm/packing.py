@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from cohortlab.errors import InputError, SettingsError
 from cohortlab.llm import tokenizing
 from cohortlab.llm.staging import stage
-from cohortlab.llm.texts import borders_of, joined_bytes, ranges, rebatch
+from cohortlab.llm.texts import binary_rows, joined_bytes, ranges, rebatch
 
 WINDOW = 2048
 SHARD_PIECES = 1 << 13
@@ -165,9 +165,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, window: int)
     owners = np.repeat(np.arange(len(sizes)), n_pieces)
     starts = ranges(np.zeros_like(n_pieces), n_pieces) * window
     lengths = np.minimum(sizes[owners] - starts, window)
-    buffers = [None, pa.py_buffer(borders_of(lengths) * ID_BYTES), pa.py_buffer(ids)]
-    payload = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
     return pa.record_batch(
-        [doc_ids.take(owners), starts, lengths, sizes[owners], payload],
+        [doc_ids.take(owners), starts, lengths, sizes[owners], binary_rows(ids, lengths)],
         ["doc_id", "start", "length", "doc_tokens", "ids"],
     )

@@ -12,8 +12,6 @@ import pyarrow.compute as pc
 
 from cohortlab.functions.arrays import run_starts
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 
 def stretches(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive rows of about ``max_bytes`` of text. A text is never divided."""
@@ -30,7 +28,7 @@ def rebatch(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
-    """Each text's bytes; null is empty. ``bytes.split`` cuts them into ``WORD_PATTERN`` words."""
+    """Each text's bytes; null is empty. ``bytes.split`` cuts them at ASCII white space."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
@@ -42,6 +40,12 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
 
 
+def binary_rows(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of consecutive segments of an array, one row each."""
+    buffers = [None, pa.py_buffer(borders_of(lengths) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
 def borders_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive segments of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
