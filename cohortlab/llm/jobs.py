@@ -116,7 +116,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cut = substring_dedup.remove_repeats(read_documents(spark, data_dir))
     digest = digest_of_words("text").alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def _in_fold(fold: int, of: int) -> Column:
