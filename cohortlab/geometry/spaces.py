@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.functions.arrays import to_matrix
+from cohortlab.functions.arrays import run_starts, to_matrix
 from cohortlab.functions.numbers import all_finite
 from cohortlab.runtime.joins import attach, row_bytes
 from cohortlab.runtime.session import count_tasks
 from cohortlab.runtime.workspace import checkpoint, checkpoint_observed
 
-QUERY_TILE = 2048
-TARGET_TILE = 16384
+# Tiles are square, which moves the fewest rows. Their side is a quarter of a group, within limits.
+MIN_TILE = 2048
+MAX_TILE = 16384
 ROWS_PER_TASK = 1 << 18
 DISTANCES_AT_ONCE = 1 << 21
 PAIRS_AT_ONCE = 1024
@@ -93,14 +94,16 @@ def compare_tiles(
     compare: Comparison,
     kept: Sequence[str],
     added: str,
-    target_tile_rows: int | None = None,
+    whole_targets: bool = False,
 ) -> DataFrame:
     """Let every query meet the targets of its group, one pair of tiles at a time.
 
     ``compare`` reduces two tiles to a few findings per query. It returns the query row of each
     finding and the ``added`` columns, which are joined to that row's ``group`` and ``kept``
-    columns. No task holds more than two tiles, and pairs of points never become rows.
+    columns. No task holds more than two tiles, and pairs of points never become rows. With
+    ``whole_targets``, which is for the centres of a model, a group's targets form a single tile.
     """
+    side = f"least(greatest(n_queries / 4, n_targets / 4, {MIN_TILE}), {MAX_TILE})"
     sides = queries.selectExpr(*group, "true AS asks").union(targets.selectExpr(*group, "false"))
     grid, size = checkpoint_observed(
         sides.groupBy(*group)
@@ -108,8 +111,8 @@ def compare_tiles(
         .where("n_queries > 0 AND n_targets > 0")
         .selectExpr(
             "*",
-            f"ceil(n_queries / {QUERY_TILE}) AS query_tiles",
-            f"ceil(n_targets / {target_tile_rows or TARGET_TILE}) AS target_tiles",
+            f"ceil(n_queries / {side}) AS query_tiles",
+            f"if({whole_targets}, 1, ceil(n_targets / {side})) AS target_tiles",
         ),
         bytes=F.sum(row_bytes(*group, "n_queries", "n_targets")),
         rows=F.expr("sum(n_queries * target_tiles + n_targets * query_tiles)"),
@@ -149,6 +152,15 @@ def compare_tiles(
     return pairs.applyInArrow(meet, schema)
 
 
+def list_per_query(query: np.ndarray, name: str, **fields) -> tuple[np.ndarray, dict]:
+    """Findings that are sorted by query, as one list of structs for each query that has any."""
+    first = run_starts(query)
+    offsets = np.append(first, len(query)).astype(np.int32)
+    columns = [column.combine_chunks() for column in pa.table(fields).columns]
+    entries = pa.StructArray.from_arrays(columns, list(fields))
+    return query[first], {name: pa.ListArray.from_arrays(offsets, entries)}
+
+
 def coordinates(queries: pa.Table, targets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ``features`` of two tiles as matrices of one width."""
     matrices = [to_matrix(tile["features"]) for tile in (queries, targets)]
@@ -177,6 +189,12 @@ def squared_distances(
         yield Squares(rows, left[rows] @ right.T, relative_error, margin)
 
 
+def nearest_rows(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The position of each query's nearest target."""
+    parts = squared_distances(queries, targets)
+    return np.concatenate([squares.values.argmin(axis=1) for squares in parts])
+
+
 def exact_squares(
     first: np.ndarray, first_rows: np.ndarray, second: np.ndarray, second_rows: np.ndarray
 ) -> np.ndarray:

@@ -1,198 +1,97 @@
 """A random forest of fully grown trees, with classes balanced in every bootstrap sample.
 
-Below the crown, nodes are packed into groves. Each grove's rows are shuffled to one task, which
-finishes its subtrees. The groves grow with the data and so stay a DataFrame; scoring shuffles rows
-to them in the same way. The scheme follows Panda et al., "PLANET", VLDB 2009.
+Trees are grown in groves. Spark draws a pool of train samples for each grove, of a size that the
+settings bound, and shuffles only those; a task grows the grove's trees on bootstrap samples of its
+pool, with splits on the real values. Neither a task, the shuffle nor the model grows with the data,
+and scoring sends the groves to the rows.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import ragged_lists, run_starts, to_lists, to_matrix
-from cohortlab.models import trees
-from cohortlab.models.base import row_key
-from cohortlab.models.crown import Crown
-from cohortlab.models.trees import GAIN, Members
-from cohortlab.runtime.blocks import Blocks
-from cohortlab.runtime.bounded import MAX_GENES, collect_bounded, local_table
-from cohortlab.runtime.session import task_slots
+from cohortlab.functions.arrays import array_literal, map_vectors, to_matrix
+from cohortlab.functions.numbers import uniform_hash
+from cohortlab.models.trees import Pool, Tree
+from cohortlab.runtime.blocks import packed
 from cohortlab.runtime.workspace import checkpoint
 from cohortlab.settings import DEFAULT_SEED, ForestSettings
 
-# What one task may hold: rows, their binned cells, and their memberships in the grove's nodes.
-GROVE_ROWS = 1 << 20
-GROVE_CELLS = 1 << 26
-GROVE_MEMBERS = 1 << 22
-
-MIN_ROWS_PER_COPY = 1 << 15
-GROVE_SCHEMA = "grove int, subtrees binary, gains array<struct<tree int, feature int, gain double>>"
-ROUTE_SCHEMA = "grove int, codes binary, buds array<int>, counts array<tinyint>"
+TREES_PER_GROVE = 25
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A crown whose ``tips`` continue in ``groves``. Grove 0 holds the tips that are leaves."""
+    """Each grove's trees as a broadcast, and per feature its summed share of each tree's gain."""
 
-    crown: Crown
-    tips: list[np.ndarray]
-    groves: DataFrame
-    n_train: int
+    groves: list[Broadcast]
+    gain_shares: np.ndarray
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Average the leaves' class shares. Votes are whole numbers, so they add up exactly."""
-        n_trees, n_classes = self.crown.class_weights.shape
-
-        def in_every_tree(batch: pa.RecordBatch) -> Members:
-            row, root = np.indices((len(batch), n_trees)).reshape(2, -1)
-            return Members(row, root, np.ones_like(row))
-
-        # Many more rows than the forest was grown on are dealt out to several copies of each grove.
-        n_copies = max(1, math.ceil(rows.count() / max(self.n_train, MIN_ROWS_PER_COPY)))
-        copy_numbers = f"explode(sequence(0, {n_copies - 1})) AS copy"
-        routed = _route(rows, "sample_col string", self.crown, self.tips, in_every_tree)
-        routed = routed.withColumn("copy", F.pmod(F.hash("sample_col"), F.lit(n_copies)))
-        sums = ", ".join(f"sum(votes[{class_idx}])" for class_idx in range(n_classes))
-        shares = "aggregate(votes, 0L, (a, b) -> a + b, total -> transform(votes, v -> v / total))"
-        probabilities = (
-            self.groves.selectExpr("grove", "subtrees", copy_numbers)
-            .unionByName(routed, allowMissingColumns=True)
-            .repartitionById(n_copies * len(self.tips), F.col("grove") * n_copies + F.col("copy"))
-            .sortWithinPartitions(F.col("subtrees").isNull())
-            .mapInArrow(lambda b: _vote(b, n_classes), "sample_col string, votes array<bigint>")
-            .groupBy("sample_col")
-            .agg(F.expr(f"array({sums}) AS votes"))
-            .selectExpr("sample_col", f"{shares} AS y_proba")
-        )
-        return rows.drop("features").join(probabilities, "sample_col")
+        """Average the leaves' class shares. The rows stay where they are."""
+        groves = self.groves
+
+        def probabilities(features: np.ndarray) -> np.ndarray:
+            features = features.astype(np.float32)
+            trees = [Tree(*parts) for grove in groves for parts in grove.value]
+            return sum(tree.probabilities(features) for tree in trees) / len(trees)
+
+        return rows.withColumn("y_proba", map_vectors("features", probabilities)).drop("features")
 
     def importances(self) -> np.ndarray:
         """Per feature its share of a tree's impurity decrease, averaged over trees that split."""
-        gains = self.groves.selectExpr("inline(gains)").where("gain > 0")
-        per_tree = gains.groupBy("tree").agg(F.sum("gain").alias("tree_gain"))
-        by_feature = gains.join(F.broadcast(per_tree), "tree").groupBy("feature")
-        shares = by_feature.agg(F.expr("sum(gain / tree_gain)"))
-        importances = np.zeros(len(self.crown.edges))
-        for feature, share in collect_bounded(shares, MAX_GENES, "genes"):
-            importances[feature] = share
-        return importances / (importances.sum() or 1)
+        return self.gain_shares / (self.gain_shares.sum() or 1)
 
 
 def fit_forest(
     train: DataFrame,
-    blocks: Blocks,
-    n_classes: int,
+    class_sizes: np.ndarray,
     settings: ForestSettings = ForestSettings(),
     seed: int = DEFAULT_SEED,
 ) -> Forest:
-    """Grow a forest on rows of ``sample_col, class_idx, features``, given also as blocks."""
-    max_rows = min(GROVE_ROWS, max(GROVE_CELLS // blocks.width, 1))
-    crown = Crown.of_roots(blocks, n_classes, settings, seed)
-    crown.split_until(max_rows, blocks, settings)
-    # Many trees can share a grove if there are no more than a task's worth of rows to share.
-    affordable = GROVE_MEMBERS if blocks.n_rows <= max_rows else max_rows
-    per_core = math.ceil(crown.totals[: settings.n_trees].sum() / task_slots(train.sparkSession))
-    tips = crown.tips_by_grove(max_rows, min(affordable, per_core))
-    groves = checkpoint(_grow_groves(train, crown, tips, settings))
-    return Forest(crown, tips, groves, blocks.n_rows)
-
-
-def _grow_groves(
-    train: DataFrame, crown: Crown, tips: list[np.ndarray], settings: ForestSettings
+    """Grow a forest on ``sample_col, class_idx, features``; it is the same on any cluster."""
+
+    def grow(rows: pa.Table) -> pa.Table:
+        rows, first = rows.sort_by("sample_col"), rows["grove"][0].as_py() * TREES_PER_GROVE
+        features = to_matrix(rows["features"], dtype=np.float32)
+        pool = Pool(features, rows["class_idx"].to_numpy(), len(class_sizes))
+        numbers = range(first, min(first + TREES_PER_GROVE, settings.n_trees))
+        grown = [pool.grow(np.random.default_rng([seed, n]), settings.max_depth) for n in numbers]
+        shares = sum(gains / (gains.sum() or 1) for _, gains in grown)
+        return packed(([tuple(tree) for tree, _ in grown], shares))
+
+    n_groves = math.ceil(settings.n_trees / TREES_PER_GROVE)
+    pools = draw_pools(train, class_sizes, n_groves, settings.max_tree_samples, seed)
+    by_grove = pools.repartitionById(n_groves, "grove").groupBy("grove")
+    groves, gain_shares = [], 0
+    for row in checkpoint(by_grove.applyInArrow(grow, "content binary")).toLocalIterator():
+        trees, shares = pickle.loads(row.content)
+        groves.append(train.sparkSession.sparkContext.broadcast(trees))
+        gain_shares += shares
+    return Forest(groves, gain_shares)
+
+
+def draw_pools(
+    train: DataFrame, class_sizes: np.ndarray, n_groves: int, pool_size: int, seed: int
 ) -> DataFrame:
-    spark, tree_seeds, class_weights = train.sparkSession, crown.tree_seeds, crown.class_weights
-
-    def drawn(batch: pa.RecordBatch) -> Members:
-        return trees.bootstrap(batch["key"].to_numpy(), tree_seeds, np.arange(len(tree_seeds)))
-
-    def grow(rows: pa.Table, plan: pa.Table) -> pa.Table:
-        buds = np.frombuffer(plan["buds"][0].as_py(), trees.BUD)
-        codes, members = _unpack(pa.concat_batches(rows.to_batches()))
-        labels, limits = rows["class_idx"].to_numpy(), (settings.n_bins, settings.max_depth)
-        grown = trees.grow(buds, codes.T.copy(), labels, members, class_weights, *limits)
-        return _grove_row(plan["grove"][0].as_py(), *grown)
-
-    def by_grove(side: DataFrame) -> GroupedData:
-        return side.where("grove > 0").repartitionById(len(tips), "grove").groupBy("grove")
-
-    routed = _route(train, "class_idx int", crown, tips, drawn)
-    buds = (crown.buds[nodes].tobytes() for nodes in tips)
-    plans = local_table(spark, enumerate(buds), "grove int, buds binary")
-    grown = by_grove(routed).cogroup(by_grove(plans)).applyInArrow(grow, GROVE_SCHEMA)
-    leaves = _grove_row(0, trees.leaves(len(tips[0])), crown.votes(tips[0]), crown.gains)
-    return grown.unionByName(spark.createDataFrame(leaves, GROVE_SCHEMA))
-
-
-def _route(
-    rows: DataFrame,
-    carried: str,
-    crown: Crown,
-    tips: list[np.ndarray],
-    at_roots: Callable[[pa.RecordBatch], Members],
-) -> DataFrame:
-    """Send rows down the crown: one record per row and grove, listing the buds that it reaches."""
-    grove, slot = np.zeros(len(crown.nodes), np.int64), np.zeros(len(crown.nodes), np.int32)
-    for number, nodes in enumerate(tips):
-        grove[nodes], slot[nodes] = number, np.arange(len(nodes))
-    shared = rows.sparkSession.sparkContext.broadcast((crown.edges, crown.nodes, grove, slot))
-    name = carried.split()[0]
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges, nodes, grove, slot = shared.value
-        for batch in batches:
-            codes = trees.to_bins(to_matrix(batch["features"], dtype=np.float32), edges)
-            members = at_roots(batch)
-            members = members._replace(node=trees.descend(nodes, codes, members.row, members.node))
-            row, tip, count = members.only(np.argsort(grove[members.node], kind="stable"))
-            first = run_starts(grove[tip] * len(batch) + row)
-            lengths = np.diff(first, append=len(row))
-            records = {
-                "grove": grove[tip[first]].astype(np.int32),
-                "codes": pa.array(map(bytes, codes), pa.binary()).take(row[first]),
-                "buds": ragged_lists(slot[tip], lengths),
-                "counts": ragged_lists(count.astype(np.int8), lengths),
-            }
-            yield pa.record_batch(records | {name: batch[name].take(row[first])})
-
-    return rows.select("features", name, row_key()).mapInArrow(route, f"{ROUTE_SCHEMA}, {carried}")
-
-
-def _unpack(records: pa.RecordBatch) -> tuple[np.ndarray, Members]:
-    codes = np.frombuffer(b"".join(records["codes"].to_numpy(zero_copy_only=False)), np.uint8)
-    row = np.repeat(np.arange(len(records)), records["buds"].value_lengths().to_numpy())
-    node, count = (records[name].flatten().to_numpy() for name in ("buds", "counts"))
-    return codes.reshape(len(records), -1), Members(row, node.astype(np.int64), count)
-
-
-def _grove_row(number: int, nodes: np.ndarray, votes: np.ndarray, gains: np.ndarray) -> pa.Table:
-    per_split = pa.table({name: np.ascontiguousarray(gains[name]) for name in GAIN.names})
-    summed = per_split.group_by(["tree", "feature"], use_threads=False).aggregate([("gain", "sum")])
-    entries = pa.StructArray.from_arrays([c.combine_chunks() for c in summed.columns], GAIN.names)
-    return pa.table(
-        {
-            "grove": pa.array([number], pa.int32()),
-            "subtrees": [pickle.dumps((nodes, votes))],
-            "gains": pa.ListArray.from_arrays([0, len(entries)], entries),
-        }
+    """For each ``grove`` its own random pool of about ``pool_size`` rows, or all if there are fewer.
+
+    Trees weigh all classes alike, so the places are shared equally and only large classes are
+    thinned. A rare class is in every pool with all its rows.
+    """
+    ascending = np.sort(class_sizes)
+    equal_shares = (pool_size - ascending.cumsum() + ascending) / np.arange(len(ascending), 0, -1)
+    rates = array_literal(equal_shares.max() / np.maximum(class_sizes, 1), "double")
+    return (
+        train.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(n_groves - 1))))
+        .where(uniform_hash(seed, "grove", "sample_col") < F.get(rates, "class_idx"))
+        .select("grove", "sample_col", "class_idx", F.col("features").cast("array<float>"))
     )
-
-
-def _vote(batches: Iterator[pa.RecordBatch], n_classes: int) -> Iterator[pa.RecordBatch]:
-    """Score a partition whose first record is a grove and whose others are rows routed to it."""
-    nodes = votes = None
-    for batch in batches:
-        if nodes is None:
-            (nodes, votes), batch = pickle.loads(batch["subtrees"][0].as_py()), batch.slice(1)
-        if len(batch):
-            codes, members = _unpack(batch)
-            leaf = trees.descend(nodes, codes, members.row, members.node)
-            cast = trees.count_votes(votes, members.row, leaf, (len(batch), n_classes))
-            yield pa.record_batch({"sample_col": batch["sample_col"], "votes": to_lists(cast)})

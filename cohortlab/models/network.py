@@ -2,7 +2,9 @@
 
 An epoch is one pass. Every block starts from the shared weights and takes Adam steps through its
 own fit samples; the blocks' changes are averaged and applied with momentum, which makes up for the
-fewer steps that each block takes. The same pass validates the weights of the epoch before.
+fewer steps that each block takes. Adam's moments are averaged too and carried into the next epoch.
+The same pass validates the weights of the epoch before. Blocks follow from the samples' names and
+number, so the result does not depend on the cluster.
 """
 
 from __future__ import annotations
@@ -82,25 +84,27 @@ def fit_network(
     sizes = (blocks.width, settings.hidden_units, settings.latent_units, len(class_sizes))
     class_weights = balanced_weights(class_sizes).astype(np.float32)
 
-    def run_pass(block: Block, weights: np.ndarray, epoch: int) -> tuple:
+    def run_pass(block: Block, weights: np.ndarray, epoch: int, *adam: np.ndarray) -> tuple:
         random = np.random.default_rng([seed, epoch, abs(int(block["key"][0]))])
-        trained = _train(block, weights, sizes, class_weights, settings, random)
+        trained = _train(block, weights, adam, sizes, class_weights, settings, random)
         return *trained, _validate(block, _layers(weights, sizes), class_weights)
 
     weights = _initial_weights(sizes, seed)
     velocity = np.zeros_like(weights)
-    change, (train_loss, fit_mass), validation = blocks.total(run_pass, weights, 1)
+    adam = [np.float32(0)] * 3
+    change, *adam, (train_loss, fit_mass), validation = blocks.total(run_pass, weights, 1, *adam)
     if not fit_mass or not validation.any():
         raise InputError("The network needs both samples to fit on and samples to validate on.")
 
     history: list[Epoch] = []
     best, best_weights = None, weights
     for number in range(1, settings.max_epochs + 1):
-        step = change / np.float32(fit_mass)
+        step, *adam = (total / np.float32(fit_mass) for total in (change, *adam))
         velocity = EPOCH_MOMENTUM * velocity + step
         weights = weights + step + EPOCH_MOMENTUM * velocity
         mean_train_loss = train_loss / fit_mass
-        change, (train_loss, fit_mass), validation = blocks.total(run_pass, weights, number + 1)
+        totals = blocks.total(run_pass, weights, number + 1, *adam)
+        change, *adam, (train_loss, fit_mass), validation = totals
         val_loss, val_mass, n_correct, n_validated = validation
         epoch = Epoch(number, mean_train_loss, val_loss / val_mass, n_correct / n_validated)
         history.append(epoch)
@@ -150,20 +154,26 @@ def _backward(
 def _train(
     block: Block,
     start: np.ndarray,
+    adam: tuple,
     sizes: tuple[int, ...],
     class_weights: np.ndarray,
     settings: NetworkSettings,
     random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The block's change of weights times its sample weight, and its loss and sample weight."""
+) -> tuple:
+    """Go on from ``adam``, its two moments and its number of steps, through the block's fit rows.
+
+    Returns the change of weights and the new ``adam``, each times the block's sample weight, and
+    then its loss and that weight.
+    """
     order = random.permutation(np.flatnonzero(~block["is_validation"]))
-    weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
+    weights, count = start.copy(), round(adam[2])
+    mean, square = (np.zeros_like(start) + moment for moment in adam[:2])
     layers, keep = _layers(weights, sizes), np.float32(1 - settings.dropout)
     mean_decay, square_decay = ADAM_DECAYS
     loss = mass = 0.0
     n_batches = -(-len(order) // settings.batch_size)
-    for count in range(1, n_batches + 1):
-        batch = order[count - 1 :: n_batches]
+    for batch_no in range(n_batches):
+        batch, count = order[batch_no::n_batches], count + 1
         labels = block["class_idx"][batch]
         sample_weights = class_weights[labels, None]
         is_true = labels[:, None] == np.arange(sizes[-1])
@@ -173,12 +183,13 @@ def _train(
         mass += float(sample_weights.sum())
 
         error = (np.exp(log_p) - is_true) * sample_weights / sample_weights.sum()
-        # Errors this small teach nothing, and their squares would be slow subnormal numbers.
+        # Smaller errors, and moments that decay towards zero, would be slow subnormal numbers.
         gradient = _backward(layers, inputs, error * (np.abs(error) > 1e-12), kept_units)
+        gradient += np.float32(1e-15)
         mean += (gradient - mean) * ((1 - mean_decay) / (1 - mean_decay**count))
         square += (gradient * gradient - square) * ((1 - square_decay) / (1 - square_decay**count))
         weights -= settings.learning_rate * mean / (np.sqrt(square) + ADAM_EPSILON)
-    return (weights - start) * mass, np.array([loss, mass])
+    return *(part * mass for part in (weights - start, mean, square, count)), np.array([loss, mass])
 
 
 def _validate(block: Block, layers: list[np.ndarray], class_weights: np.ndarray) -> np.ndarray:

@@ -1,259 +1,132 @@
-"""Decision trees on binned features: the arithmetic that the forest's tasks do.
-
-Many nodes are handled at once as flat arrays. All randomness comes from hashes of a node's seed,
-and all sums over rows are whole numbers, so a tree does not depend on how its rows are partitioned.
-"""
+"""One decision tree with exact splits, grown level by level on the rows that a task holds."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from cohortlab.functions.arrays import run_starts
 
-# A node sends a row to ``child`` if its bin of ``feature`` is at most ``cut``, else to the next.
-NODE = np.dtype([("feature", "i4"), ("cut", "u1"), ("child", "i4")])
-# A node that has yet to be split or closed.
-BUD = np.dtype([("tree", "i4"), ("depth", "i4"), ("seed", "u8")])
-# A leaf's share of one class, in units of 1 / VOTES_PER_TREE.
-VOTE = np.dtype([("node", "i4"), ("class_idx", "i4"), ("votes", "i4")])
-GAIN = np.dtype([("tree", "i4"), ("feature", "i4"), ("gain", "f8")])
-
 LEAF = -1
-GROUP_CELLS = 1 << 18
-VOTES_PER_TREE = 1 << 30
-POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-
-
-class Members(NamedTuple):
-    """Which row lies in which node, and how often the tree's bootstrap sample holds it."""
-
-    row: np.ndarray
-    node: np.ndarray
-    count: np.ndarray
-
-    def only(self, keep: np.ndarray) -> Members:
-        return Members(*(values[keep] for values in self))
-
-    def by_node(self) -> Members:
-        """Sorted by node and row, as one packed number each; that is far faster than an argsort."""
-        packed = np.sort(self.node << 36 | self.row << 4 | self.count)
-        return Members(packed >> 4 & 0xFFFFFFFF, packed >> 36, (packed & 15).astype(np.int8))
-
-
-def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The code of each value: how many of its feature's edges it exceeds."""
-    codes = np.zeros(features.shape, np.uint8)
-    for edge in edges.T:
-        codes += features > edge
-    return codes
-
-
-def leaves(count: int) -> np.ndarray:
-    """That many nodes without a split."""
-    return np.full(count, np.array((LEAF, 0, 0), NODE))
-
 
-def is_open(buds: np.ndarray, totals: np.ndarray, max_depth: int) -> np.ndarray:
-    """Which nodes may be split, given their members by class."""
-    return ((totals > 0).sum(axis=1) > 1) & (buds["depth"] < max_depth)
 
+class Tree(NamedTuple):
+    """A node sends a row to ``child`` if its ``feature`` is at most ``cut``, else to the next node.
 
-def mix(seeds: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """New well-spread seeds from old ones, by the SplitMix64 finaliser."""
-    mixed = seeds + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
-    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
-    return mixed ^ (mixed >> 31)
-
-
-def bootstrap(keys: np.ndarray, tree_seeds: np.ndarray, trees: np.ndarray) -> Members:
-    """The rows of the trees' bootstrap samples, at the roots, which are numbered like the trees.
-
-    Each row is drawn a Poisson(1) number of times, which needs no knowledge of the other rows.
+    A leaf's ``child`` is its row of ``shares``. The first rows are those of the pure leaves.
     """
-    lots = (mix(tree_seeds[trees], keys[:, None]) >> 11) / (1 << 53)
-    row, column = np.nonzero(lots > POISSON_CDF[0])
-    return Members(row, trees[column], np.searchsorted(POISSON_CDF, lots[row, column]))
-
-
-def descend(nodes: np.ndarray, codes: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches from its node."""
-    feature, cut, child = (np.ascontiguousarray(nodes[name]) for name in NODE.names)
-    node, moving = node.copy(), np.arange(len(node))
-    while len(moving := moving[feature[node[moving]] != LEAF]):
-        at = node[moving]
-        node[moving] = child[at] + (codes[row[moving], feature[at]] > cut[at])
-    return node
-
 
-def candidates(buds: np.ndarray, n_features: int) -> np.ndarray:
-    """The features that the nodes may split on: one row per draw, a square root's worth of rows."""
-    draws = np.arange(2, 2 + max(1, round(math.sqrt(n_features))))
-    return (mix(buds["seed"], draws[:, None]) % n_features).astype(np.int64)
-
-
-class Lines(NamedTuple):
-    """The classes that occur in some nodes; a line is one class of one node.
-
-    Lines come in layers: the first class of every node, then the second of every node that has
-    one, and so on. Nodes with more classes come first, so that a sum over a node's classes is a
-    sum of array slices.
+    feature: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+    shares: np.ndarray
+
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        node, moving = np.zeros(len(features), np.int64), np.arange(len(features))
+        while len(moving := moving[self.feature[node[moving]] != LEAF]):
+            at = node[moving]
+            node[moving] = self.child[at] + (features[moving, self.feature[at]] > self.cut[at])
+        return self.shares[self.child[node]]
+
+
+class Pool:
+    """The rows that some trees draw from, with each feature's values ranked once for all trees."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> None:
+        self.features, self.n_classes = features, n_classes
+        self.labels = labels.astype(np.min_scalar_type(n_classes))
+        self.ranks = np.empty(features.shape[::-1], np.min_scalar_type(len(features)))
+        for ranks, values in zip(self.ranks, features.T):
+            ranks[:] = np.unique(values, return_inverse=True)[1]
+
+    def grow(self, random: np.random.Generator, max_depth: int) -> tuple[Tree, np.ndarray]:
+        """A tree on a bootstrap sample with equal class totals, and each feature's Gini decrease."""
+        n_rows, width = self.features.shape
+        rows, draws = np.unique(random.integers(n_rows, size=n_rows), return_counts=True)
+        weights = np.zeros(n_rows)
+        weights[rows] = draws / np.bincount(self.labels[rows], draws)[self.labels[rows]]
+        node, gains = np.zeros_like(rows), np.zeros(width)
+        levels, shares, n_nodes = [], [np.eye(self.n_classes)], 0
+        while len(rows):
+            totals = np.zeros((node.max() + 1, self.n_classes))
+            np.add.at(totals.reshape(-1), node * self.n_classes + self.labels[rows], weights[rows])
+            is_mixed = np.count_nonzero(totals, axis=1) > 1
+            to_split = is_mixed[node] & (len(levels) < max_depth)
+            feature, cut, gain = self._split(rows[to_split], node[to_split], weights, totals, random)
+            is_split, n_nodes = feature != LEAF, n_nodes + len(totals)
+            np.add.at(gains, feature[is_split], gain[is_split])
+
+            left, impure = 2 * np.cumsum(is_split) - 2, is_mixed & ~is_split
+            child = np.where(is_split, n_nodes + left, totals.argmax(axis=1)).astype(np.int32)
+            child[impure] = sum(map(len, shares)) + np.arange(impure.sum())
+            shares.append(totals[impure] / totals[impure].sum(axis=1, keepdims=True))
+            levels.append((feature, cut, child))
+            rows, node = rows[is_split[node]], node[is_split[node]]
+            node = left[node] + (self.features[rows, feature[node]] > cut[node])
+        return Tree(*map(np.concatenate, zip(*levels)), np.vstack(shares)), gains
+
+    def _split(
+        self,
+        rows: np.ndarray,
+        node: np.ndarray,
+        weights: np.ndarray,
+        totals: np.ndarray,
+        random: np.random.Generator,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's feature, cut and gain, from a square root's worth of its shuffled features.
+
+        A node in which all of those are constant goes on to the next ones.
+        """
+        n_rows, width = self.features.shape
+        feature, (cut, gain) = np.full(len(totals), LEAF, np.int32), np.zeros((2, len(totals)))
+        shuffled = random.permuted(np.tile(np.arange(width), (len(totals), 1)), axis=1)
+        n_draws = round(math.sqrt(width))
+        for first in range(0, width, n_draws):
+            if not len(rows):
+                break
+            drawn = shuffled[:, first : first + n_draws].T
+            ranks = self.ranks.take(drawn[:, node] * n_rows + rows)
+            # One sort orders the rows by node and then by value, for every drawn feature.
+            keys = np.sort(node << 42 | ranks.astype(np.int64) << 21 | rows)
+            ordered, ranks, owner = keys & (1 << 21) - 1, keys >> 21, keys[0] >> 42
+            decrease = gini_decrease(self.labels.take(ordered), weights.take(ordered), owner, totals)
+            decrease[:, :-1][ranks[:, :-1] == ranks[:, 1:]] = -np.inf
+            best = np.lexsort((-decrease.max(axis=0), owner))[run_starts(owner)]
+            best = best[decrease[:, best].max(axis=0) > -np.inf]
+            draw, at = decrease[:, best].argmax(axis=0), owner[best]
+            feature[at], gain[at] = drawn[draw, at], decrease[draw, best].clip(0)
+            around = self.features[ordered[draw, [best, best + 1]], feature[at]]
+            cut[at] = around.mean(axis=0, dtype=np.float64)
+            rows, node = rows[feature[node] == LEAF], node[feature[node] == LEAF]
+        return feature, cut, gain
+
+
+def gini_decrease(
+    labels: np.ndarray, weights: np.ndarray, node: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """What a cut after each row gains, for several orders of rows that stay grouped by ``node``.
+
+    Only running sums are needed: a row of weight w adds w * (2 * L - w) to the sum of the squared
+    class masses on the left, if L is then the mass of its own class. A node's last row gives -inf.
     """
-
-    node: np.ndarray
-    class_idx: np.ndarray
-    layers: list[slice]
-
-    @classmethod
-    def of(cls, totals: np.ndarray) -> Lines:
-        n_classes = np.count_nonzero(totals, axis=1)
-        order = np.argsort(-n_classes, kind="stable")
-        layer, place = np.nonzero(np.arange(n_classes.max())[:, None] < n_classes[order])
-        present = np.argsort(totals == 0, axis=1, kind="stable")
-        bounds = pairwise([0, *np.bincount(layer).cumsum()])
-        return cls(order[place], present[order[place], layer], [slice(*pair) for pair in bounds])
-
-
-def histograms(
-    codes: np.ndarray, members: Members, line: np.ndarray, shape: tuple, features: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Per draw the members' counts by bin and ``line``. ``codes`` has one row per feature."""
-    flat, counts = codes.ravel(), members.count.astype(np.float64)
-    for column_start in features * codes.shape[1]:
-        cell = column_start.take(members.node)
-        cell += members.row
-        np.multiply(flat.take(cell), shape[1], out=cell, dtype=np.int64)
-        cell += line
-        yield np.bincount(cell, counts, math.prod(shape)).reshape(shape)
-
-
-def best_splits(
-    counts: np.ndarray, features: np.ndarray, lines: Lines, weight: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's split with the largest decrease in weighted Gini impurity, and that decrease.
-
-    ``counts``, by bin, draw and line, is used up. ``weight`` is the class weight of each line. A
-    node that no candidate can split stays a leaf.
-    """
-    n_draws, n_nodes = features.shape
-    left = counts
-    for earlier, later in pairwise(left):
-        later += earlier
-    left *= weight.astype(left.dtype)
-    layers = [
-        (left[:, :, layer], np.s_[:, :, : layer.stop - layer.start]) for layer in lines.layers
-    ]
-    mass, gain = np.zeros((2, len(left), n_draws, n_nodes), left.dtype)
-    for classes, nodes in layers:
-        mass[nodes] += classes
-    left_share = mass / mass[-1]
-    for classes, nodes in layers:
-        surplus = left_share[nodes] * classes[-1]
-        surplus -= classes
-        gain[nodes] += np.square(surplus, out=surplus)
-    balance = mass * (1 - left_share)
-    is_one_sided = balance == 0
-    gain = (gain / (balance + is_one_sided) - is_one_sided).reshape(-1, n_nodes)
-
-    best, place, node = gain.argmax(axis=0), np.arange(n_nodes), lines.node[:n_nodes]
-    first, draw = np.divmod(best, n_draws)
-    # Bins that hold none of the node's rows give the same split; cut in the middle of them.
-    last = (mass[:, draw, place] <= mass[first, draw, place]).sum(axis=0) - 1
-    splits, gains = leaves(n_nodes), np.zeros(n_nodes)
-    gains[node], splits["cut"][node] = gain[best, place], (first + last) // 2
-    splits["feature"][node] = np.where(gains[node] >= 0, features[draw, node], LEAF)
-    return splits, gains
-
-
-def branch(
-    buds: np.ndarray, splits: np.ndarray, gains: np.ndarray, n_nodes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Number the children of the splits from ``n_nodes`` on; give their buds and the gains."""
-    is_split = splits["feature"] != LEAF
-    splits["child"][is_split] = n_nodes + 2 * np.arange(is_split.sum())
-    children = np.repeat(buds[is_split], 2)
-    children["depth"] += 1
-    children["seed"] = mix(children["seed"], np.arange(len(children)) % 2)
-    record = np.rec.fromarrays([buds["tree"], splits["feature"], gains], GAIN)
-    return children, np.asarray(record[is_split])
-
-
-def grow(
-    buds: np.ndarray,
-    codes: np.ndarray,
-    labels: np.ndarray,
-    members: Members,
-    class_weights: np.ndarray,
-    n_bins: int,
-    max_depth: int,
-) -> tuple[np.ndarray, ...]:
-    """Grow the buds into whole subtrees, level by level. Gives their nodes, votes and gains.
-
-    ``codes`` has one row per feature.
-    """
-    n_classes, levels, n_nodes, members = class_weights.shape[1], [], 0, members.by_node()
-    while len(buds):
-        cell = members.node * n_classes + labels.take(members.row)
-        totals = np.bincount(cell, members.count, len(buds) * n_classes).reshape(-1, n_classes)
-        splits, gains = leaves(len(buds)), np.zeros(len(buds))
-        to_split = np.flatnonzero(is_open(buds, totals, max_depth))
-        for group, inside in _in_groups(to_split, members, totals, len(codes), n_bins):
-            lines, features = Lines.of(totals[group]), candidates(buds[group], len(codes))
-            line_of_cell = np.zeros(len(group) * n_classes, np.int64)
-            line_of_cell[lines.node * n_classes + lines.class_idx] = np.arange(len(lines.node))
-            line = line_of_cell.take(inside.node * n_classes + labels.take(inside.row))
-            draws = histograms(codes, inside, line, (n_bins, len(lines.node)), features)
-            counts = np.stack(list(draws), axis=1, dtype=np.float32)
-            weight = class_weights[buds["tree"][group[lines.node]], lines.class_idx]
-            splits[group], gains[group] = best_splits(counts, features, lines, weight)
-
-        is_leaf = splits["feature"] == LEAF
-        votes = leaf_votes(totals * class_weights[buds["tree"]] * is_leaf[:, None], n_nodes)
-        n_nodes += len(buds)
-        buds, gains = branch(buds, splits, gains, n_nodes)
-        levels.append((splits, votes, gains))
-        members = _to_children(members.only(~is_leaf.take(members.node)), splits, codes, n_nodes)
-    return tuple(np.concatenate(parts) for parts in zip(*levels))
-
-
-def _in_groups(
-    nodes: np.ndarray, members: Members, totals: np.ndarray, n_features: int, n_bins: int
-) -> Iterator[tuple[np.ndarray, Members]]:
-    """The nodes in groups whose work fits the processor's cache, each with its members."""
-    first = np.searchsorted(members.node, np.arange(len(totals) + 1))
-    cells = np.count_nonzero(totals[nodes], axis=1) * n_bins * math.isqrt(n_features)
-    load = np.cumsum(cells + 8 * np.diff(first)[nodes]) // GROUP_CELLS
-    for group in np.split(nodes, run_starts(load))[1:]:
-        sizes = first[group + 1] - first[group]
-        node = np.repeat(np.arange(len(group)), sizes)
-        index = np.arange(len(node)) + (first[group + 1] - sizes.cumsum()).take(node)
-        yield group, Members(members.row.take(index), node, members.count.take(index))
-
-
-def _to_children(members: Members, splits: np.ndarray, codes: np.ndarray, n_nodes: int) -> Members:
-    column_start = splits["feature"].astype(np.int64) * codes.shape[1]
-    goes_right = codes.take(column_start.take(members.node) + members.row)
-    goes_right = goes_right > splits["cut"].take(members.node)
-    node = (splits["child"].astype(np.int64) - n_nodes).take(members.node) + goes_right
-    return members._replace(node=node).by_node()
-
-
-def count_votes(votes: np.ndarray, row: np.ndarray, leaf: np.ndarray, shape: tuple) -> np.ndarray:
-    """The votes of the leaves that the rows have reached, by row and class."""
-    first, stop = (np.searchsorted(votes["node"], leaf, side) for side in ("left", "right"))
-    source = np.repeat(np.arange(len(leaf)), stop - first)
-    cast = votes[np.arange(len(source)) + (stop - np.cumsum(stop - first))[source]]
-    sums = np.bincount(row[source] * shape[1] + cast["class_idx"], cast["votes"], math.prod(shape))
-    return sums.reshape(shape).astype(np.int64)
-
-
-def leaf_votes(masses: np.ndarray, first_node: int) -> np.ndarray:
-    """The votes of consecutive nodes, from their weighted members by class."""
-    node, class_idx = np.nonzero(masses)
-    votes = np.rint(masses[node, class_idx] / masses.sum(axis=1)[node] * VOTES_PER_TREE)
-    return np.asarray(np.rec.fromarrays([first_node + node, class_idx, votes], VOTE))
+    n_orders, n_rows = labels.shape
+    own_cell = node * totals.shape[1] + labels
+    present = totals * np.isin(np.arange(len(totals)), node)[:, None]
+    by_class = np.argsort(labels, kind="stable") + n_rows * np.arange(n_orders)[:, None]
+    before_cell = (present.T.cumsum().reshape(present.T.shape) - present.T).T
+    own_left = np.empty_like(weights)
+    own_left.put(by_class, weights.take(by_class).cumsum(axis=1))
+    own_left -= before_cell.take(own_cell)
+
+    def within_node(steps: np.ndarray, per_node: np.ndarray) -> np.ndarray:
+        return steps.cumsum(axis=1) - (per_node.cumsum() - per_node)[node]
+
+    mass, squares = present.sum(axis=1), np.square(present).sum(axis=1)
+    left_mass = within_node(weights, mass)
+    left_squares = within_node(weights * (2 * own_left - weights), squares)
+    products = within_node(weights * totals.take(own_cell), squares)
+    is_last = np.diff(node, append=-1) != 0
+    right = (squares[node] - 2 * products + left_squares) / (mass[node] + is_last - left_mass)
+    return left_squares / left_mass + right - np.where(is_last, np.inf, squares[node] / mass[node])

@@ -5,17 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.errors import InputError
 from cohortlab.functions import identifiers
-from cohortlab.functions.text import TAB, count_tabs, unquote
+from cohortlab.functions.text import TAB, count_tabs, trim_white_space, unquote
 from cohortlab.runtime.bounded import MAX_GENES, collect_bounded
-from cohortlab.runtime.workspace import checkpoint
+from cohortlab.runtime.joins import attach
+from cohortlab.runtime.workspace import checkpoint, checkpoint_observed
 
 COLUMN_KEY = ["file_no", "column_no"]
+BYTES_PER_FILE = 32
 
 # Genes are numbered within stretches of this many lines, so that no task numbers them all.
 LINES_PER_STRETCH = 1 << 20
 
 
+def gene_column_first(lines: DataFrame, name: str) -> DataFrame:
+    """Move the first column of that name to the front of every file, where all jobs expect it."""
+    names = F.transform(F.split("line_text", TAB), lambda field: trim_white_space(unquote(field)))
+    place = F.array_position(names, name).cast("int")
+    file = "file_path" if "file_path" in lines.columns else "file_no"
+    places, found = checkpoint_observed(
+        lines.where("line_no = 0").select("file_no", place.alias("place"), F.expr(f"{file} file")),
+        n_files=F.count("*"),
+        n_lacking=F.expr("count_if(place = 0)"),
+        example=F.expr("min(if(place = 0, file, NULL))"),
+    )
+    if found["n_lacking"]:
+        raise InputError(
+            f"{found['n_lacking']} of {found['n_files']} expression files have no gene column"
+            f" {name!r}, such as file {found['example']}."
+        )
+    moved = f"""concat_ws('{TAB}', ifnull(get(fields, place - 1), ''),
+                          slice(fields, 1, place - 1), slice(fields, place + 1, size(fields)))"""
+    places, size = places.drop("file"), BYTES_PER_FILE * found["n_files"]
+    return (
+        attach(lines, places, ["file_no"], salt_by=["line_no"], how="left", lookup_bytes=size)
+        .withColumn("fields", F.when(F.col("place") > 1, F.split("line_text", TAB)))
+        .withColumn("line_text", F.expr(f"if(place > 1, {moved}, line_text)"))
+        .select(lines.columns)
+    )
+
+
 def header_columns(lines: DataFrame) -> DataFrame:
     """One row per sample column of every header, with its barcode decoded."""
     return (

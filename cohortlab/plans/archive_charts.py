@@ -2,35 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortlab.operators import charts, evaluation
-from cohortlab.plans.archive_markers import forest_top_genes
+from cohortlab.operators import charts
 from cohortlab.plans.archive_scores import read_counts
-from cohortlab.runtime.workspace import checkpoint
-
-RUN = ["run_id"]
+from cohortlab.sources.tables import read_table
 
 
 def archive_chart_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the bars, in drawing order, of the four charts that sum a run up.
-
-    They show the models' macro F1, the best model's recall per class, its worst confusions, and
-    the forest's leading genes.
-    """
+    """Give the bars, in drawing order, of the seven charts that sum each archived run up."""
     counts, runs = read_counts(spark, data_dir)
-    counts = checkpoint(counts)
-    metrics = checkpoint(evaluation.model_metrics(counts))
-    best = counts.join(metrics.where("rank = 1"), evaluation.MODEL, "left_semi")
-    pairs = evaluation.top_confusion_pairs(best, runs)
-    by_chart = {
-        "macro_f1": charts.bars(metrics, RUN, "model_name", "macro_f1"),
-        "class_recall": charts.class_bars(evaluation.classification_reports(best, runs), RUN),
-        "confusions": charts.bars(pairs, RUN, "pair_label", "error_rate"),
-        "forest_genes": charts.gene_bars(forest_top_genes(spark, data_dir), RUN, "importance"),
-    }
-    named = (bars.withColumn("chart", F.lit(chart)) for chart, bars in by_chart.items())
-    return reduce(DataFrame.unionByName, named).select(*RUN, "chart", "position", "label", "value")
+    return charts.run_bars(counts, read_table(spark, data_dir, "model_weights"), runs)

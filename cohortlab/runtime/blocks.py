@@ -20,7 +20,6 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from cohortlab.functions.arrays import to_matrix
-from cohortlab.runtime.session import count_tasks
 from cohortlab.runtime.workspace import checkpoint
 
 Block = dict[str, np.ndarray]
@@ -29,9 +28,15 @@ Block = dict[str, np.ndarray]
 MIN_BLOCK_ROWS = 1 << 10
 MIN_BLOCK_CELLS = 1 << 19
 MAX_BLOCK_CELLS = 1 << 23
+MAX_SMALL_SHARDS = 8
 REDUCE_FAN_IN = 32
 
 
+def count_shards(worthwhile: int, necessary: int) -> int:
+    """Into how many parts a fit divides its rows: by their size alone, so any cluster agrees."""
+    return max(2, min(worthwhile, MAX_SMALL_SHARDS), necessary)
+
+
 def add(left: tuple, right: tuple) -> tuple:
     """Add two tuples of numbers or arrays, position by position."""
     return tuple(a + b for a, b in zip(left, right, strict=True))
@@ -83,7 +88,7 @@ class Blocks:
         """Deal rows of ``sample_col``, ``features`` and numeric columns out to blocks at random."""
         cells = n_rows * width
         worthwhile = math.ceil(max(n_rows / MIN_BLOCK_ROWS, cells / MIN_BLOCK_CELLS))
-        n_blocks = count_tasks(rows.sparkSession, worthwhile, math.ceil(cells / MAX_BLOCK_CELLS))
+        n_blocks = count_shards(worthwhile, math.ceil(cells / MAX_BLOCK_CELLS))
         scalars = [name for name in rows.columns if name not in ("sample_col", "features")]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

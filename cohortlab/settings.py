@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from cohortlab.errors import SettingsError
 
 DEFAULT_SEED = 42
 PROJECT_PREFIX = "OMXA-"
 MAP_METHODS = ("pca", "tsne", "umap")
+DEFAULT_TOP_TYPES = 20
+MAX_TREE_SAMPLES = 1 << 20
+MAX_FOREST_SAMPLES = 1 << 25
 
 
 def require_positive(name: str, value: float | None) -> None:
@@ -37,17 +41,21 @@ class CohortSettings:
     """Which samples form the cohort. The rules apply in the order of the fields.
 
     ``cancer_types`` is the name of a preset, a list of codes, or ``None`` for every type.
+    ``n_top_types`` keeps only the largest: by default 20, unless the types were named.
     ``project_prefix`` starts the barcodes and is deleted from cancer types.
     """
 
     cancer_types: str | Sequence[str] | None = None
     primary_only: bool = True
-    n_top_types: int | None = 20
+    n_top_types: int | Literal["auto"] | None = "auto"
     max_per_class: int | None = None
     seed: int = DEFAULT_SEED
     project_prefix: str = PROJECT_PREFIX
 
     def __post_init__(self) -> None:
+        if self.n_top_types == "auto":
+            limit = DEFAULT_TOP_TYPES if self.cancer_types is None else None
+            object.__setattr__(self, "n_top_types", limit)
         require_positive("n_top_types", self.n_top_types)
         require_positive("max_per_class", self.max_per_class)
 
@@ -80,17 +88,22 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size of the random forest. Splits are sought between ``n_bins`` quantile bins per gene."""
+    """Size of the random forest.
+
+    A tree's bootstrap sample has as many draws as there are train samples, up to about
+    ``max_tree_samples``. Beyond that, the trees learn from differing random parts of the data.
+    """
 
     n_trees: int = 200
     max_depth: int = 30
-    n_bins: int = 32
+    max_tree_samples: int = 10_000
 
     def __post_init__(self) -> None:
         require_positive("n_trees", self.n_trees)
         require_positive("max_depth", self.max_depth)
-        if not 2 <= self.n_bins <= 256:
-            raise SettingsError(f"n_bins must lie between 2 and 256, not {self.n_bins}.")
+        most = min(MAX_TREE_SAMPLES, MAX_FOREST_SAMPLES // self.n_trees)
+        if not 32 <= self.max_tree_samples <= most:
+            raise SettingsError(f"max_tree_samples must lie between 32 and {most:,}.")
 
 
 @dataclass(frozen=True)
@@ -127,10 +140,7 @@ class FeatureSet:
 
 @dataclass(frozen=True)
 class StudySettings:
-    """Everything that shapes a study. ``seed`` serves the models, maps and clusterings.
-
-    ``max_map_samples`` thins the latent neighbour map to a proportional sample of that size.
-    """
+    """Everything that shapes a study. ``seed`` serves the models, maps and clusterings."""
 
     cohort: CohortSettings = CohortSettings()
     preparation: PreparationSettings = PreparationSettings()
@@ -142,7 +152,6 @@ class StudySettings:
         FeatureSet("All usable genes", None),
     )
     map_method: str = "umap"
-    max_map_samples: int | None = None
     run_l1: bool = True
     run_forest: bool = True
     run_network: bool = True
@@ -151,4 +160,3 @@ class StudySettings:
 
     def __post_init__(self) -> None:
         map_method(self.map_method)
-        require_positive("max_map_samples", self.max_map_samples)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.errors import require_columns
-from cohortlab.operators import clinical
+from cohortlab.operators import catalogs, clinical
 from cohortlab.sources.delimited import read_clinical_files, read_expression_files
 from cohortlab.sources.tables import table_path
 from cohortlab.sources.type_catalog import read_type_catalog
@@ -21,11 +21,13 @@ class StudyInputs:
     ``expression`` is a Parquet table of lines, or tab-separated files, plain or gzip.
     ``clinical`` is a Parquet register, or ``.csv``, ``.tsv`` or ``.xlsx`` files.
     ``cancer_types`` is a Parquet table of full names and presets, if the standard one will not do.
+    ``gene_column`` names the expression files' column of gene ids, if that is not the first.
     """
 
     expression: str
     clinical: str
     cancer_types: str | None = None
+    gene_column: str | None = None
 
     @classmethod
     def in_folder(cls, data_dir: str) -> StudyInputs:
@@ -34,11 +36,12 @@ class StudyInputs:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The numbered lines of all expression files."""
-        if not _has_suffix(self.expression, ".parquet"):
-            return read_expression_files(spark, self.expression)
-        lines = spark.read.parquet(self.expression)
-        require_columns(lines, ["file_no", "line_no", "line_text"], "table of expression lines")
-        return lines
+        if _has_suffix(self.expression, ".parquet"):
+            lines = spark.read.parquet(self.expression)
+            require_columns(lines, ["file_no", "line_no", "line_text"], "table of expression lines")
+        else:
+            lines = read_expression_files(spark, self.expression)
+        return catalogs.gene_column_first(lines, self.gene_column) if self.gene_column else lines
 
     def labels(self, spark: SparkSession, project_prefix: str) -> DataFrame:
         """One cancer type per patient."""

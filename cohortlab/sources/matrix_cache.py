@@ -9,6 +9,7 @@ import posixpath
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from cohortlab.sources.versions import Version, VersionedFolder
 log = logging.getLogger(__name__)
 
 # Raise this when the stored layout or a rule for cells changes, so that old entries are not used.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 # Profiles are wide, and a reader holds a whole row group; small groups keep that affordable.
 PROFILE_OPTIONS = {"parquet.block.size": 32 << 20}
@@ -43,6 +44,13 @@ class Dataset:
     matrix: ExpressionMatrix
     from_cache: bool = False
 
+    @cached_property
+    def gaps(self) -> tuple[int, float | None]:
+        """The number and the share of the matrix's cells that models treat as missing."""
+        n_cells = self.cohort.n_samples * self.matrix.n_genes
+        n_gaps = n_cells - self.matrix.finite_cells().count()
+        return n_gaps, n_gaps / n_cells if n_cells else None
+
 
 @dataclass(frozen=True)
 class MatrixCache:
@@ -79,7 +87,7 @@ class MatrixCache:
 
     def _key(self, inputs: StudyInputs, settings: CohortSettings) -> str:
         sources = [files.fingerprint(self.spark, p) for p in (inputs.expression, inputs.clinical)]
-        identity = json.dumps([LAYOUT_VERSION, sources, asdict(settings)], sort_keys=True)
+        identity = json.dumps([LAYOUT_VERSION, sources, inputs.gene_column, asdict(settings)])
         return hashlib.sha256(identity.encode()).hexdigest()[:32]
 
     def _build(

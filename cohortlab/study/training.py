@@ -34,16 +34,9 @@ def prepare_dataset(dataset: Dataset, settings: StudySettings) -> ModelData:
     return ModelData.prepare(dataset.matrix, settings.preparation, settings.split)
 
 
-def count_gaps(dataset: Dataset) -> tuple[int, float | None]:
-    """The number and the share of the matrix's cells that models treat as missing."""
-    n_cells = dataset.cohort.n_samples * dataset.matrix.n_genes
-    n_gaps = n_cells - dataset.matrix.finite_cells().count()
-    return n_gaps, n_gaps / n_cells if n_cells else None
-
-
 def preparation_reports(dataset: Dataset, data: ModelData) -> dict[str, DataFrame]:
     """What preparation started from and what it left, and which classes take part."""
-    n_gaps, gap_share = count_gaps(dataset)
+    n_gaps, gap_share = dataset.gaps
     items = {
         "original_genes": dataset.matrix.n_genes,
         "original_missing_values": n_gaps,
@@ -76,7 +69,7 @@ def fit_models(
             BASELINE_MODEL: lambda: MajorityModel(sizes),
             L2_MODEL: lambda: fit_logistic(blocks, sizes),
             L1_MODEL: lambda: fit_sparse_logistic(blocks, sizes),
-            FOREST_MODEL: lambda: fit_forest(data.train, blocks, len(sizes), settings.forest, seed),
+            FOREST_MODEL: lambda: fit_forest(data.train, sizes, settings.forest, seed),
             NETWORK_MODEL: lambda: fit_network(blocks, sizes, settings.network, seed),
         }
         return dict(zip(names, concurrently(data.matrix.spark, *(fits[name] for name in names))))

@@ -18,13 +18,25 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -45,10 +57,9 @@ def tiny_limits(monkeypatch):
         "operators.gene_statistics.GATHER_LIMIT": 3,
         "operators.gene_statistics.NARROWING_BINS": 4,
         "operators.sampling.BUCKET_ROWS": 2,
-        "geometry.spaces.QUERY_TILE": 16,
-        "geometry.spaces.TARGET_TILE": 12,
-        "geometry.neighbours.SINGLE_CELL_POINTS": 10,
-        "geometry.neighbours.CELL_POINTS": 12,
+        "geometry.spaces.MAX_TILE": 12,
+        "geometry.cells.CELL_POINTS": 4,
+        "geometry.cells.MAX_CHILDREN": 5,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"cohortlab.{name}", value)

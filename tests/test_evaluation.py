@@ -35,10 +35,41 @@ def test_a_class_that_is_only_predicted_counts_for_macro_means_alone(spark):
     assert macro_row.recall == pytest.approx((2 / 3 + 1) / 4)
 
 
+def test_the_metrics_of_a_known_confusion_table_of_twenty_types(spark):
+    # A forest's hits per class, its errors as {true: {predicted: count}}, and its known metrics.
+    hits = [80, 197, 55, 89, 26, 101, 105, 53, 102, 72, 100, 88, 61, 34, 36, 99, 50, 80, 100, 104]
+    errors = {
+        0: {10: 1, 16: 1},
+        1: {2: 1, 5: 1, 16: 1},
+        2: {1: 2, 5: 1, 19: 3},
+        3: {0: 1},
+        4: {5: 1, 17: 10},
+        5: {11: 1, 16: 2},
+        6: {7: 1, 16: 1},
+        7: {0: 1, 6: 4},
+        8: {16: 1},
+        9: {7: 1, 16: 1},
+        10: {0: 2, 11: 1},
+        11: {0: 1, 2: 1, 5: 1, 10: 9},
+        13: {17: 1},
+        16: {1: 1, 17: 1},
+        17: {4: 3},
+        18: {19: 1},
+        19: {1: 1, 16: 1},
+    }
+    known = [0.964539, 0.955114, 0.962652, 0.955114, 0.957724, 0.965556, 0.964539, 0.964268]
+    rows = (errors.get(true, {}) | {true: n_hits} for true, n_hits in enumerate(hits))
+    pairs = [(t, p) for t, row in enumerate(rows) for p, count in row.items() for _ in range(count)]
+    run = run_table(spark, [f"T{n}" for n in range(20)], [])
+    metrics = evaluation.model_metrics(evaluation.confusion_counts(log_of(spark, *zip(*pairs)), run))
+    assert metrics.select(evaluation.METRICS).first() == pytest.approx(known, abs=1e-6)
+
+
 @pytest.mark.parametrize("transform", [np.positive, lambda scores: 1e6 + scores / 1e3])
 def test_auc_equals_pair_counting_when_a_curve_spans_many_tasks(spark, transform):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
     random = np.random.default_rng(0)
     y_true = random.integers(0, 3, 500)
     scores = random.integers(0, 30, (500, 3)) + 8.0 * np.eye(3)[y_true]
@@ -85,7 +116,14 @@ def test_the_feature_set_chart_takes_the_metrics_that_exist(spark):
     comparison = local_table(
         spark, [("Few", 2000, 0.5)], "feature_set string, n_features_used int, macro_f1 double"
     )
-    assert charts.feature_set_bars(comparison).collect() == [("Few (2,000 genes)", "macro_f1", 0.5)]
+    (bar,) = charts.feature_set_bars(comparison).collect()
+    assert bar == ("feature_sets", 0, 1, "Few", "macro_f1", 0.5)
     for needed in ("feature_set", "macro_f1"):
         with pytest.raises(InputError):
             charts.feature_set_bars(comparison.drop(needed))
+
+
+def test_the_learning_curves_are_the_two_losses(spark):
+    schema = "epoch int, train_loss double, val_loss double, val_accuracy double"
+    curves = charts.learning_curves(local_table(spark, [(1, 0.9, 0.8, 0.5)], schema))
+    assert curves.collect() == [(1, "train_loss", 0.9), (1, "val_loss", 0.8)]

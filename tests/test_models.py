@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from cohortlab.errors import InputError
-from cohortlab.models import crown, forest, logistic, network, sparse_logistic, trees
+from cohortlab.models import forest, logistic, network, sparse_logistic
 from cohortlab.models.base import balanced_weights, training_blocks
 from cohortlab.models.scoring import Scorer
 from cohortlab.operators.preparation import ModelData
@@ -86,41 +86,18 @@ def test_the_l1_models_meet_their_optimality_conditions(
     )
 
 
-def test_a_split_has_the_largest_gini_decrease_of_all_cuts():
-    random = np.random.default_rng(1)
-    codes, labels = random.integers(0, 8, (3, 200)), random.integers(0, 3, 200)
-    weight = np.array([1, 2, 5])
-
-    def impurity(rows):
-        mass = np.bincount(labels[rows], minlength=3) * weight
-        return mass.sum() - (mass**2).sum() / max(mass.sum(), 1)
-
-    decrease = {}
-    for feature, cut in np.ndindex(3, 8):
-        goes_left = codes[feature] <= cut
-        decrease[feature, cut] = impurity(...) - impurity(goes_left) - impurity(~goes_left)
-    counts = np.stack([np.eye(8)[column].T @ np.eye(3)[labels] for column in codes], axis=1)
-    lines = trees.Lines.of(np.bincount(labels)[None])
-    (split,), (gain,) = trees.best_splits(counts, np.arange(3)[:, None], lines, weight)
-    assert (split["feature"], split["cut"]) == max(decrease, key=decrease.get)
-    assert gain == pytest.approx(max(decrease.values()))
-
-
-def test_the_forest_is_the_same_however_its_work_is_divided(data, blocks, monkeypatch):
-    settings = ForestSettings(n_trees=12)
-    in_groves = forest.fit_forest(data.train, blocks, 4, settings)
-    expected, labels = arrays(in_groves.score(data.rows), "y_proba")
-    np.testing.assert_allclose(expected.sum(axis=1), 1)
-    assert len(np.unique(expected[::9], axis=0)) == 1
-    assert (expected.argmax(axis=1) == labels).mean() > 0.8
-
-    monkeypatch.setattr(forest, "GROVE_ROWS", 15)
-    monkeypatch.setattr(forest, "MIN_ROWS_PER_COPY", 1)
-    monkeypatch.setattr(crown, "TREES_PER_PASS", 8)
-    with_crown = forest.fit_forest(data.train.repartition(3), blocks, 4, settings)
-    assert len(with_crown.crown.nodes) > 10 * len(in_groves.crown.nodes)
-    np.testing.assert_array_equal(arrays(with_crown.score(data.rows), "y_proba")[0], expected)
-    np.testing.assert_allclose(with_crown.importances(), in_groves.importances())
+def test_the_forest_and_the_network_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def fit(n_cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        train, sizes = data.train.repartition(n_cores), data.train_sizes
+        grown = forest.fit_forest(train, sizes, ForestSettings(n_trees=30, max_tree_samples=500))
+        with training_blocks(data) as blocks:
+            trained = network.fit_network(blocks, sizes, NetworkSettings(max_epochs=4))
+        return arrays(grown.score(data.test), "y_proba")[0], trained.history, trained.kept_epoch
+
+    data = prepared(spark, [3000, 1500, 300])
+    for few, many in zip(fit(2), fit(16)):
+        np.testing.assert_allclose(few, many, rtol=1e-5)
 
 
 def test_the_network_gradient_matches_finite_differences():
