@@ -1,7 +1,8 @@
 """What counts as a reading in an expression file.
 
-A trimmed field is a reading if it is a decimal number, ``inf`` or ``-inf``. It is a declared gap if
-it is empty, ``NA`` or ``NaN``. Anything else is unreadable. Case never matters.
+A trimmed field is a reading if it is a decimal number, ``inf`` or ``infinity``, with or without a
+sign. It is a declared gap if it is empty, ``NA`` or ``NaN``. Anything else is unreadable. Case never
+matters.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arrays import ragged_lists
 from cohortlab.functions.text import TAB, WHITE_SPACE
 
-READING = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?[iI][nN][fF]"
+READING = r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf(?:inity)?))"
 DECLARED_GAP = r"[nN][aA][nN]?"
 
 _WHOLE_READING = rf"\A(?:{READING})\z"
@@ -39,7 +40,7 @@ def line_readings(line: Column | str) -> Column:
 def parse_readings(fields: pa.Array) -> np.ndarray:
     """The readings of a batch of fields as 32-bit floats, with NaN where there is none.
 
-    Spark's own cast is both slower and too lenient: it accepts ``1f``, ``0x1p3`` and ``Infinity``.
+    Spark's own cast is both slower and too lenient: it accepts ``1f`` and ``0x1p3``.
     """
     trimmed = pc.utf8_trim(fields, WHITE_SPACE)
     readable = pc.if_else(pc.match_substring_regex(trimmed, _WHOLE_READING), trimmed, None)

@@ -66,7 +66,7 @@ line_fields AS (
     FROM named_lines),
 readings AS (
     SELECT file_no, column_no, gene, lower({_trimmed("field")}) AS entry,
-           CASE WHEN regexp_full_match(entry, '[-+]?(\d+\.?\d*|\.\d+)(e[-+]?\d+)?|-?inf')
+           CASE WHEN regexp_full_match(entry, '[-+]?((\d+\.?\d*|\.\d+)(e[-+]?\d+)?|inf(inity)?)')
                 THEN try_cast(entry AS FLOAT) END AS reading
     FROM line_fields WHERE column_no BETWEEN 1 AND n_columns),
 mean_readings AS (

@@ -17,7 +17,8 @@ FIELDS = [
     *[("12.5", 12.5, False), ("-3", -3, False), ("+.5", 0.5, False), ("5.", 5, False)],
     *[("1E+2", 100, False), (f" 7{NBSP}", 7, False), ("1e60", inf, False), ("-INF", -inf, False)],
     *[("", None, False), (" ", None, False), (" nA", None, False), ("NaN", None, False)],
-    *[(junk, None, True) for junk in ("+inf", "Infinity", "1,5", "1f", "0x1p3", '"3"', ".", "1 2")],
+    *[("+inf", inf, False), ("Infinity", inf, False), ("-INFINITY", -inf, False)],
+    *[(junk, None, True) for junk in ("infin", "+-inf", "1,5", "1f", "0x1p3", '"3"', ".", "1 2")],
 ]
 
 
