@@ -48,15 +48,14 @@ def assemble_matrix(
     n_genes = len(genes)
     width = max(1, min(MAX_STRIP_COLUMNS, MAX_STRIP_CELLS // max(n_genes, 1)))
     positions = local_table(lines.sparkSession, enumerate(genes), "gene_pos int, gene string")
-    # A file's list of wanted columns is never longer than its header, which is a single row.
-    wanted = samples.groupBy("file_no").agg(F.expr("sort_array(collect_list(column_no)) AS wanted"))
+    wanted = _column_masks(samples)
     wanted_bytes = None if n_samples is None else n_samples * BYTES_PER_WANTED_COLUMN
     data_lines = catalogs.data_lines(spread(lines, "file_no", "line_no"))
     gene_lines = data_lines.join(F.broadcast(positions), "gene")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (run for batch in batches for run in _runs_of_one_file(batch)):
-            yield _cut_tiles(run, width)
+            yield _cut_tiles(*run, width)
 
     def transpose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _merge_strip(batches, n_genes, width)
@@ -97,17 +96,28 @@ def load_columns(lines: DataFrame, names: DataFrame) -> ExpressionMatrix:
     return assemble_unlabelled(lines, resolved, list(catalogs.first_appearances(lines)))
 
 
-def _runs_of_one_file(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive lines of the same file, few enough to parse at once."""
+def _column_masks(samples: DataFrame) -> DataFrame:
+    """Per file its ``wanted`` columns as a bit each, which adds next to nothing to a line."""
+    return (
+        samples.groupBy("file_no", F.expr("column_no div 64 AS word_no"))
+        .agg(F.expr("bit_or(shiftleft(1L, column_no % 64)) AS word"))
+        .groupBy("file_no")
+        .agg(F.expr("flatten(sort_array(collect_list(array(word_no, word)))) AS wanted"))
+    )
+
+
+def _runs_of_one_file(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Consecutive lines of the same file, few enough to parse at once, and its wanted columns."""
     for start, stop in pairwise([*run_starts(batch["file_no"].to_numpy()), len(batch)]):
-        step = max(1, PARSE_CELLS // len(batch["wanted"][start]))
+        word_nos, words = batch["wanted"][start].values.to_numpy().reshape(-1, 2).T
+        word, bit = np.nonzero(words[:, None] >> np.arange(64) & 1)
+        step = max(1, PARSE_CELLS // len(bit))
         for offset in range(start, stop, step):
-            yield batch.slice(offset, min(step, stop - offset))
+            yield batch.slice(offset, min(step, stop - offset)), 64 * word_nos[word] + bit
 
 
-def _cut_tiles(lines: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _cut_tiles(lines: pa.RecordBatch, wanted: np.ndarray, width: int) -> pa.RecordBatch:
     """Per strip the sum and the number of the readings of each gene and wanted column."""
-    wanted = lines["wanted"][0].values.to_numpy()
     fields = pc.split_pattern(lines["line_text"], TAB)
     offsets = fields.offsets.to_numpy()
     index = offsets[:-1, None] + wanted

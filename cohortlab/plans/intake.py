@@ -10,7 +10,7 @@ from cohortlab.operators import catalogs, clinical, validation
 from cohortlab.operators.assembly import assemble_unlabelled
 from cohortlab.runtime.joins import attach
 from cohortlab.runtime.session import concurrently, task_slots
-from cohortlab.runtime.workspace import checkpoint
+from cohortlab.runtime.workspace import checkpoint, checkpoint_observed
 from cohortlab.settings import PROJECT_PREFIX
 from cohortlab.sources.reports import Reports
 from cohortlab.sources.tables import read_table
@@ -91,9 +91,14 @@ def expression_subset_load(
         lookup_bytes=32 * n_refused,
     )
     matrix = assemble_unlabelled(lines, served.drop("request_id").distinct(), genes)
-    profiles = matrix.profiles.select("sample_col", "expr_values")
+    profiles, size = checkpoint_observed(
+        matrix.profiles.select("sample_col", "expr_values"),
+        bytes=F.expr("ifnull(sum(octet_length(sample_col) + 5 * size(expr_values)), 0)"),
+    )
     served = served.repartition(task_slots(spark), "request_id", "sample_col")
-    by_request = attach(served, profiles, ["sample_col"], salt_by=["request_id"])
+    by_request = attach(
+        served, profiles, ["sample_col"], salt_by=["request_id"], lookup_bytes=size["bytes"]
+    )
     cells = matrix.with_profiles(by_request).cells("request_id", "sample_col")
     return matrix.name_genes(cells).select("request_id", "sample_col", "gene", "expr_value")
 

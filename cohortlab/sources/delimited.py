@@ -9,21 +9,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.runtime.joins import attach
+from cohortlab.runtime.session import task_slots
 from cohortlab.runtime.workspace import checkpoint
 
+SPLIT = ["file_path", "file_block_start"]
+LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def read_expression_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read gene-by-sample files as ``file_no, line_no, centre, line_text``.
+    """Read gene-by-sample files as ``file_no, line_no, centre, line_text, file_path``.
 
     Files count from 1 in the order of their paths, line 0 is the header, and the centre is the
     name of the file's folder. Lines stay unsplit: a file may have more columns than a plan can.
+    Only the headers are kept aside, so that asking for them reads no file again.
     """
-    return _number_rows(spark.read.text(pattern)).select(
-        "file_no",
-        F.col("row_in_file").alias("line_no"),
-        F.url_decode(F.expr("replace(split_part(file_path, '/', -2), '+', '%2B')")).alias("centre"),
-        F.col("value").alias("line_text"),
+    scan = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
+    centre = F.url_decode(F.expr("replace(split_part(file_path, '/', -2), '+', '%2B')"))
+    # Behind a generator a filter stays on line_no, so Spark can see that it excludes the headers.
+    lines = _number_rows(scan).select(
+        *("file_no", F.expr("stack(1, row_in_file) AS line_no"), centre.alias("centre")),
+        *(F.rtrim("value", F.lit("\r")).alias("line_text"), "file_path"),
     )
+    return checkpoint(lines.where("line_no = 0")).union(lines.where("line_no > 0"))
 
 
 def read_clinical_files(spark: SparkSession, pattern: str, separator: str) -> DataFrame:
@@ -40,36 +47,30 @@ def read_clinical_files(spark: SparkSession, pattern: str, separator: str) -> Da
 
 
 def _number_rows(scan: DataFrame) -> DataFrame:
-    """Number rows without sorting them, from their place in a split and the splits' sizes.
+    """Number rows without sorting or copying them, from their place in a split and splits' sizes.
 
-    The windows run over one row per split, a list that Spark itself holds to plan the scan. The
-    ids are checkpointed because a second scan may be split differently and give other ids.
+    The windows run over one row per split, a list that Spark itself holds to plan the scan. Later
+    scans must be cut alike. By default Spark cuts by the number of cores, which changes when an
+    executor is lost, so the session is told to keep to the present one; any other cut is an error.
     """
-    split = ["file_path", "file_block_start"]
-    rows = checkpoint(
-        scan.select(
-            "*",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("scan_id"),
-        )
-    )
-    in_order = Window.orderBy(*split)
+    spark = scan.sparkSession
+    spark.conf.set(LEAST_SPLITS, spark.conf.get(LEAST_SPLITS, None) or task_slots(spark))
+    split = (f"_metadata.{name}" for name in SPLIT)
+    rows = scan.select("*", *split, F.monotonically_increasing_id().alias("scan_id"))
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    next_id = F.col("last_id") + 1
     splits = (
-        rows.groupBy(split)
-        .agg(F.max("scan_id").alias("last_id"), F.count("*").alias("n_rows"))
+        rows.groupBy(SPLIT)
+        .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("n_rows"))
         .select(
-            *split,
+            "*",
             F.dense_rank().over(Window.orderBy("file_path")).cast("bigint").alias("file_no"),
-            (F.sum("n_rows").over(in_file) - next_id).alias("shift_in_file"),
-            (F.sum("n_rows").over(in_order) - next_id).alias("shift_in_all"),
+            (F.sum("n_rows").over(in_file) - F.col("n_rows")).alias("before_in_file"),
+            (F.sum("n_rows").over(Window.orderBy(*SPLIT)) - F.col("n_rows")).alias("before_in_all"),
         )
     )
-    return attach(rows, splits, split, salt_by=["scan_id"]).withColumns(
-        {
-            "row_in_file": F.expr("scan_id + shift_in_file"),
-            "row_in_all": F.expr("scan_id + shift_in_all"),
-        }
+    place = F.col("scan_id") - F.col("first_id")
+    changed = F.raise_error("The input files, or the settings that split them, have changed.")
+    place = F.when(place.between(0, F.col("n_rows") - 1), place).otherwise(changed)
+    return attach(rows, splits, SPLIT, salt_by=["scan_id"], how="left").withColumns(
+        {f"row_in_{whole}": place + F.col(f"before_in_{whole}") for whole in ("file", "all")}
     )

@@ -5,6 +5,7 @@ import zipfile
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from cohortlab.errors import InputError, SettingsError
 from cohortlab.runtime.bounded import local_table
@@ -41,7 +42,7 @@ def write_workbook(path, rows_xml):
             archive.writestr(name, content)
 
 
-def test_lines_keep_their_numbers_across_splits_and_gzip(spark, tmp_path):
+def test_lines_keep_their_numbers_across_splits_and_gzip(spark, tmp_path, capsys):
     plain = ["gene\tA", "", *(f"G{n}\t{n}" for n in range(400))]
     packed = ["gene\tB", "G1\t5"]
     folder = tmp_path / "north lab"
@@ -56,7 +57,24 @@ def test_lines_keep_their_numbers_across_splits_and_gzip(spark, tmp_path):
         for file_no, lines in ((1, plain), (2, packed))
         for line_no, text in enumerate(lines)
     ]
-    assert sorted(read_expression_files(session, str(folder)).collect()) == expected
+    lines = read_expression_files(session, str(folder)).drop("file_path")
+    assert sorted(lines.collect()) == expected
+    lines.where("line_no = 0").explain()
+    assert "FileScan" not in capsys.readouterr().out
+
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    with pytest.raises(PySparkException, match="have changed"):
+        lines.select("line_no").collect()
+
+
+def test_the_gene_column_is_found_by_name_in_each_file(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text('A\t"symbol"\tB\n1\tG1\t2\n3\n')
+    (tmp_path / "b.tsv").write_text("symbol\tC\nG2\t4\n")
+    lines = StudyInputs(str(tmp_path), "unused", gene_column="symbol").lines(spark)
+    texts = [row.line_text for row in sorted(lines.collect())]
+    assert texts == ['"symbol"\tA\tB', "G1\t1\t2", "\t3", "symbol\tC", "G2\t4"]
+    with pytest.raises(InputError, match="1 of 2 .* no gene column 'C', such as file .*a.tsv"):
+        StudyInputs(str(tmp_path), "unused", gene_column="C").lines(spark)
 
 
 def test_a_matrix_is_built_from_text_files_alone(spark, tmp_path):
