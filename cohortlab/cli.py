@@ -1,4 +1,4 @@
-"""Run a study, the demo or a single job from the command line."""
+"""Run a study, the demo, a merge or a single job from the command line."""
 
 from __future__ import annotations
 
@@ -9,16 +9,21 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab import plans
 from cohortlab.errors import InputError, SettingsError
+from cohortlab.plans.datasets import merge_delivery
 from cohortlab.runtime.session import build_session
 from cohortlab.settings import (
     DEFAULT_SEED,
     PROJECT_PREFIX,
     CohortSettings,
+    FeatureSet,
+    ForestSettings,
+    NetworkSettings,
     PreparationSettings,
     SplitSettings,
     StudySettings,
@@ -70,27 +75,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--verbose", action="store_true", help="log every report and epoch")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    analysis = argparse.ArgumentParser(add_help=False)
-    analysis.add_argument("--output", required=True, help="folder for the reports")
-    analysis.add_argument("--top-genes", type=_limit, default=2000, metavar="N|all")
-    analysis.add_argument("--map-method", default="umap", help="pca, tsne or umap")
-    analysis.add_argument("--skip", nargs="+", default=[], choices=OPTIONAL_STAGES)
-    analysis.add_argument("--seed", type=int, default=DEFAULT_SEED)
-
-    study = commands.add_parser("study", parents=[analysis], help="run the whole study")
-    study.add_argument("--expression", required=True, help="TSV files, or a Parquet table of lines")
-    study.add_argument("--clinical", required=True, help="Parquet, CSV, TSV or XLSX")
-    study.add_argument("--cancer-types", help="Parquet table of full names and presets")
-    wanted = study.add_mutually_exclusive_group()
-    wanted.add_argument("--preset", help="keep the types of this preset")
-    wanted.add_argument("--types", nargs="+", help="keep these types")
-    study.add_argument("--top-types", type=_limit, default=20, metavar="N|all")
-    study.add_argument("--max-per-class", type=_limit, metavar="N|all")
-    study.add_argument("--project-prefix", default=PROJECT_PREFIX)
+    analysis, delivery = _analysis_options(), _delivery_options()
+    study = commands.add_parser("study", parents=[delivery, analysis], help="run the whole study")
     study.add_argument("--cache", help="folder for the cohort matrix")
     study.add_argument("--rebuild", action="store_true", help="ignore a cached matrix")
     study.set_defaults(run=_run_study)
 
+    merge = commands.add_parser("merge", parents=[delivery], help="add files to a stored matrix")
+    merge.add_argument("--store", required=True, help="folder of the growing matrix")
+    merge.set_defaults(run=_run_merge)
+
     demo = commands.add_parser("demo", parents=[analysis], help="run the study on invented data")
     demo.add_argument("--classes", type=int, default=20)
     demo.add_argument("--samples-per-class", type=int, default=80)
@@ -107,15 +101,86 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _delivery_options() -> argparse.ArgumentParser:
+    delivery = argparse.ArgumentParser(add_help=False)
+    delivery.add_argument("--expression", required=True, help="TSV files, or Parquet lines")
+    delivery.add_argument("--gene-column", help="the column of gene ids, if not the first")
+    delivery.add_argument("--clinical", required=True, help="Parquet, CSV, TSV or XLSX")
+    delivery.add_argument("--cancer-types", help="Parquet table of full names and presets")
+    wanted = delivery.add_mutually_exclusive_group()
+    wanted.add_argument("--preset", help="keep the types of this preset")
+    wanted.add_argument("--types", nargs="+", help="keep these types")
+    delivery.add_argument(
+        "--top-types",
+        type=_limit,
+        default=argparse.SUPPRESS,
+        metavar="N|all",
+        help="keep the largest types: by default 20, or all that were named",
+    )
+    delivery.add_argument("--max-per-class", type=_limit, metavar="N|all")
+    delivery.add_argument("--all-sample-types", action="store_true", help="not only primary tumours")
+    delivery.add_argument("--project-prefix", default=PROJECT_PREFIX)
+    return delivery
+
+
+def _analysis_options() -> argparse.ArgumentParser:
+    usual = StudySettings()
+    analysis = argparse.ArgumentParser(add_help=False)
+    analysis.add_argument("--output", required=True, help="folder for the reports")
+    analysis.add_argument("--test-size", type=float, default=usual.split.test_fraction)
+    analysis.add_argument("--max-missing", type=float, default=usual.preparation.max_missing_fraction)
+    analysis.add_argument("--top-genes", type=_limit, default=2000, metavar="N|all")
+    analysis.add_argument(
+        "--gene-sets", nargs="+", type=_gene_set, default=usual.feature_sets, metavar="NAME=N|all"
+    )
+    analysis.add_argument("--map-method", default=usual.map_method, help="pca, tsne or umap")
+    analysis.add_argument("--skip", nargs="+", default=[], choices=OPTIONAL_STAGES)
+    analysis.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    for title, settings in (("forest", ForestSettings), ("network", NetworkSettings)):
+        group = analysis.add_argument_group(title)
+        for field in fields(settings):
+            option = f"--{field.name.replace('_', '-')}"
+            group.add_argument(option, type=type(field.default), default=field.default)
+    return analysis
+
+
 def _limit(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _gene_set(text: str) -> FeatureSet:
+    name, _, size = text.rpartition("=")
+    return FeatureSet(name or f"{size} genes", _limit(size))
+
+
+def _inputs(options: argparse.Namespace) -> StudyInputs:
+    paths = options.expression, options.clinical, options.cancer_types
+    return StudyInputs(*paths, options.gene_column)
+
+
+def _cohort(options: argparse.Namespace) -> CohortSettings:
+    return CohortSettings(
+        cancer_types=options.preset or options.types,
+        primary_only=not options.all_sample_types,
+        n_top_types=getattr(options, "top_types", "auto"),
+        max_per_class=options.max_per_class,
+        seed=getattr(options, "seed", DEFAULT_SEED),
+        project_prefix=options.project_prefix,
+    )
+
+
 def _settings(options: argparse.Namespace, cohort: CohortSettings) -> StudySettings:
+    forest, network = (
+        settings(*(getattr(options, field.name) for field in fields(settings)))
+        for settings in (ForestSettings, NetworkSettings)
+    )
     return StudySettings(
         cohort=cohort,
-        preparation=PreparationSettings(top_n_genes=options.top_genes),
-        split=SplitSettings(seed=options.seed),
+        preparation=PreparationSettings(options.max_missing, top_n_genes=options.top_genes),
+        split=SplitSettings(options.test_size, seed=options.seed),
+        forest=forest,
+        network=network,
+        feature_sets=options.gene_sets,
         map_method=options.map_method,
         seed=options.seed,
         **{f"run_{stage.replace('-', '_')}": False for stage in options.skip},
@@ -123,18 +188,15 @@ def _settings(options: argparse.Namespace, cohort: CohortSettings) -> StudySetti
 
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    cohort = CohortSettings(
-        cancer_types=options.preset or options.types,
-        n_top_types=options.top_types,
-        max_per_class=options.max_per_class,
-        seed=options.seed,
-        project_prefix=options.project_prefix,
-    )
-    inputs = StudyInputs(options.expression, options.clinical, options.cancer_types)
-    settings = _settings(options, cohort)
+    inputs, settings = _inputs(options), _settings(options, _cohort(options))
     return run_study(spark, inputs, options.output, settings, options.cache, options.rebuild)
 
 
+def _run_merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    changes = merge_delivery(spark, _inputs(options), options.store, _cohort(options))
+    return changes.groupBy("outcome").count()
+
+
 def _run_demo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = _settings(options, CohortSettings())
     sizes = (options.classes, options.samples_per_class, options.genes)
@@ -147,6 +209,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     folders = {
         "output_dir": options.output,
         "cache_dir": f"{options.output}/cache",
+        "store_dir": f"{options.output}/store",
         "state_dir": f"{options.output}/state/{options.name}",
     }
     accepted = {name: path for name, path in folders.items() if name in job.__annotations__}

@@ -183,3 +183,22 @@ def sample_values(matrix: ExpressionMatrix, size: int, seed: int = DEFAULT_SEED)
         .limit(size)
     )
     return matrix.name_genes(drawn).select("sample_col", "gene", "expr_value")
+
+
+def gene_summary(matrix: ExpressionMatrix) -> DataFrame:
+    """Per gene its gaps, the sum of its finite cells, and the first sample of the largest one."""
+    value = F.col("expr_value")
+    finite = F.when(is_finite(value), value.cast("double"))
+    largest = F.min(F.when(finite.isNotNull(), F.struct(0 - finite, "sample_col")))
+    per_gene = (
+        matrix.cells("sample_col")
+        .groupBy("gene_pos")
+        .agg(
+            F.count_if(is_missing(value)).alias("n_missing"),
+            F.count_if(is_infinite(value)).alias("n_infinite"),
+            F.zeroifnull(F.sum(finite)).alias("finite_sum"),
+            largest["sample_col"].alias("top_sample"),
+        )
+    )
+    figures = per_gene.columns[1:]
+    return matrix.name_genes(per_gene).selectExpr("gene", "gene_pos + 1 AS gene_order", *figures)

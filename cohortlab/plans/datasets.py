@@ -13,7 +13,7 @@ from cohortlab.operators.catalogs import COLUMN_KEY
 from cohortlab.runtime.workspace import checkpoint, new_folder
 from cohortlab.settings import CohortSettings
 from cohortlab.sources.inputs import StudyInputs
-from cohortlab.sources.matrix_cache import Dataset, MatrixCache
+from cohortlab.sources.matrix_cache import Dataset, MatrixCache, with_resolved_types
 from cohortlab.sources.matrix_store import MatrixStore
 
 
@@ -59,7 +59,10 @@ def expression_cache_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expression_dataset_merge(
-    spark: SparkSession, data_dir: str, settings: CohortSettings = CohortSettings()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: CohortSettings = CohortSettings(),
 ) -> DataFrame:
     """Load the files in two deliveries and show what the second one changed in the cohort.
 
@@ -69,7 +72,7 @@ def expression_dataset_merge(
     inputs = StudyInputs.in_folder(data_dir)
     lines = inputs.lines(spark)
     labels = checkpoint(inputs.labels(spark, settings.project_prefix))
-    store = MatrixStore(spark, new_folder(spark, "matrix-store"))
+    store = MatrixStore(spark, store_dir or new_folder(spark, "matrix-store"))
     comes_first = F.col("file_no") % 2 == 0
     first_version = store.merge(lines.where(comes_first), labels, settings)
     for _ in range(2):
@@ -77,6 +80,31 @@ def expression_dataset_merge(
     return cohort_changes(store.cohort(first_version).samples, store.read())
 
 
+def load_delivery(
+    spark: SparkSession,
+    inputs: StudyInputs,
+    cache_dir: str | None = None,
+    settings: CohortSettings = CohortSettings(),
+) -> DataFrame:
+    """Store the cohort matrix of some delivered files, and summarise each gene."""
+    return profiling.gene_summary(MatrixCache.at(spark, cache_dir).load(inputs, settings).matrix)
+
+
+def merge_delivery(
+    spark: SparkSession,
+    inputs: StudyInputs,
+    store_dir: str,
+    settings: CohortSettings = CohortSettings(),
+) -> DataFrame:
+    """Merge one delivery into the store in a folder, and show what it changed in the cohort."""
+    store, settings = MatrixStore(spark, store_dir), with_resolved_types(spark, inputs, settings)
+    labels = inputs.labels(spark, settings.project_prefix)
+    number = store.merge(inputs.lines(spark), labels, settings)
+    current = store.read(number)
+    earlier = store.earlier_samples(number - 1) if number > 1 else current.cohort.samples.limit(0)
+    return cohort_changes(earlier, current)
+
+
 def cohort_changes(earlier_samples: DataFrame, current: Dataset) -> DataFrame:
     """The columns that were added, removed or kept, with the current figures of those present."""
     column = [*COLUMN_KEY, "sample_col", "cancer_type"]

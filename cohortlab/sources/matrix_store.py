@@ -4,29 +4,33 @@ A new delivery can change which column stands for a patient and which types are
 column that is outside the cohort today may be in it tomorrow. The store therefore keeps the parsed
 profiles of all columns, and each version adds only the new files' profiles and a new sample table.
 Genes keep the list position at which they were first stored, so old profiles are never rewritten.
+
+A file is known by its ``file_id``: its path if it was read as text, else the number that its table
+gives it. Text files are numbered anew, by path, whenever more arrive, just as a fresh read would.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cohortlab.errors import InputError, SizeLimitError
 from cohortlab.operators import catalogs
 from cohortlab.operators.assembly import PROFILE_SCHEMA, assemble_unlabelled
-from cohortlab.operators.catalogs import COLUMN_KEY
 from cohortlab.operators.cohort import SAMPLE_SCHEMA, Cohort, select_cohort
 from cohortlab.operators.matrix import ExpressionMatrix
-from cohortlab.runtime.bounded import MAX_GENES, local_table
+from cohortlab.runtime.bounded import MAX_GENES, collect_bounded, local_table
 from cohortlab.runtime.joins import attach, broadcast_if_small
 from cohortlab.runtime.session import concurrently
+from cohortlab.runtime.workspace import checkpoint, checkpoint_observed
 from cohortlab.settings import CohortSettings
 from cohortlab.sources.matrix_cache import PROFILE_OPTIONS, Dataset
 from cohortlab.sources.versions import Version, VersionedFolder
 
-HEADER_SCHEMA = "file_no bigint, line_no bigint, line_text string"
-BYTES_PER_MEMBER = 128
+HEADER_SCHEMA = "file_id string, file_no bigint, line_no bigint, line_text string"
+BYTES_PER_MEMBER = 512
 
 
 @dataclass(frozen=True)
@@ -41,22 +45,27 @@ class MatrixStore:
     ) -> int:
         """Load the delivered files that are new, choose the cohort again, and return the version.
 
-        The result equals a fresh build over all files. A ``file_no`` is loaded only once.
+        The result equals a fresh build over all files. A known file is not parsed again, and one
+        that comes back with another header is refused.
         """
-        earlier = self._versions.all()
-        known_headers = self._union(earlier, "headers", HEADER_SCHEMA)
-        loaded = known_headers.select("file_no")
-        new_lines = attach(lines, loaded, ["file_no"], salt_by=["line_no"], how="left_anti")
-        new_headers = new_lines.where("line_no = 0").select(known_headers.columns)
-        genes = earlier[-1].facts["genes"] if earlier else {}
+        by_path = "file_path" in lines.columns
+        latest = self._versions.latest()
+        facts = latest.facts if latest else {"genes": {}, "by_path": by_path}
+        if facts["by_path"] != by_path:
+            raise InputError("A store holds either text files or tables of lines, not both.")
+        lines = lines.withColumn("file_id", F.expr("file_path" if by_path else "string(file_no)"))
+        headers, n_new = _register_files(self._headers(latest), lines, by_path)
 
         with self._versions.writing() as version:
-            version.facts.update(genes=genes, has_files=not new_headers.isEmpty())
-            columns = catalogs.header_columns(known_headers.unionByName(new_headers))
-            steps = [lambda: self._write_cohort(version, select_cohort(columns, labels, settings))]
-            if version.facts["has_files"]:
-                steps.append(lambda: new_headers.write.parquet(version.path("headers")))
-                steps.append(lambda: self._write_profiles(version, new_lines, genes))
+            version.facts.update(facts, has_files=n_new > 0)
+            columns = catalogs.header_columns(headers)
+            steps = [
+                lambda: self._write_cohort(version, select_cohort(columns, labels, settings)),
+                lambda: headers.drop("is_new").write.parquet(version.path("headers")),
+            ]
+            if n_new:
+                new_files = headers.where("is_new").select("file_id", "file_no")
+                steps.append(lambda: self._write_profiles(version, lines, new_files))
             concurrently(self.spark, *steps)
         return version.number
 
@@ -66,14 +75,25 @@ class MatrixStore:
         samples = self.spark.read.schema(SAMPLE_SCHEMA).parquet(version.path("samples"))
         return Cohort(samples, version.facts["n_available"], version.facts["n_samples"])
 
+    def earlier_samples(self, number: int) -> DataFrame:
+        """The samples of a version, under the file numbers of the latest one."""
+        then = self._headers(self._versions.get(number)).select("file_id", "file_no")
+        now = self._headers(self._versions.latest()).selectExpr("file_id", "file_no AS latest_no")
+        samples = self.cohort(number).samples
+        renumbered = attach(samples, then.join(now, "file_id"), ["file_no"], salt_by=["column_no"])
+        return renumbered.withColumn("file_no", F.col("latest_no")).select(samples.columns)
+
     def read(self, number: int | None = None) -> Dataset:
         """The cohort and matrix of a version, by default of the latest."""
         history = self._history(number)
         cohort = self.cohort(history[-1].number)
-        stored = self._union(history, "profiles", PROFILE_SCHEMA).drop("cancer_type")
-        members = cohort.samples.select(*COLUMN_KEY, "cancer_type")
+        paths = [version.path("profiles") for version in history if version.facts["has_files"]]
+        stored = self._read(paths, f"file_id string, {PROFILE_SCHEMA}")
+        files = self._headers(history[-1]).select("file_id", "file_no")
+        members = attach(cohort.samples, files, ["file_no"], salt_by=["column_no"])
+        members = members.select("file_id", "file_no", "column_no", "cancer_type")
         members = broadcast_if_small(members, cohort.n_samples * BYTES_PER_MEMBER)
-        profiles = stored.join(members, COLUMN_KEY)
+        profiles = stored.drop("file_no", "cancer_type").join(members, ["file_id", "column_no"])
         first_seen = history[-1].facts["genes"]
         slots = {gene: slot for slot, gene in enumerate(first_seen)}
         genes = sorted(first_seen, key=first_seen.get)
@@ -89,8 +109,10 @@ class MatrixStore:
             raise InputError(f"The store {self.root} has no version {number or 'yet'}.")
         return history
 
-    def _union(self, versions: list[Version], table: str, schema: str) -> DataFrame:
-        paths = [version.path(table) for version in versions if version.facts["has_files"]]
+    def _headers(self, version: Version | None) -> DataFrame:
+        return self._read([version.path("headers")] if version else [], HEADER_SCHEMA)
+
+    def _read(self, paths: list[str], schema: str) -> DataFrame:
         if not paths:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -99,13 +121,40 @@ class MatrixStore:
         cohort.samples.orderBy("cancer_type", "sample_col").write.parquet(version.path("samples"))
         version.facts.update(n_available=cohort.n_available, n_samples=cohort.n_samples)
 
-    def _write_profiles(self, version: Version, lines: DataFrame, known: dict[str, list]) -> None:
-        """``known`` maps the stored genes, in list order, to their first file and line."""
-        first_seen = dict(known)
-        for gene, place in catalogs.first_appearances(lines).items():
-            first_seen[gene] = min(list(place), first_seen.get(gene, list(place)))
+    def _write_profiles(self, version: Version, lines: DataFrame, files: DataFrame) -> None:
+        """The version's ``genes`` map the stored genes, in list order, to their first appearance."""
+        lines = attach(lines.drop("file_no"), files, ["file_id"], salt_by=["line_no"])
+        first_seen = dict(version.facts["genes"])
+        appearances = catalogs.gene_appearances(lines).select("gene", "first.*")
+        file = "file_id" if version.facts["by_path"] else "file_no"
+        places = appearances.join(files, "file_no").select(file, "line_no", "gene")
+        for *place, gene in sorted(collect_bounded(places, MAX_GENES, "genes")):
+            first_seen[gene] = min(place, first_seen.get(gene, place))
         if len(first_seen) > MAX_GENES:
             raise SizeLimitError(f"Found more than {MAX_GENES:,} genes.")
         matrix = assemble_unlabelled(lines, catalogs.header_columns(lines), list(first_seen))
-        matrix.profiles.write.options(**PROFILE_OPTIONS).parquet(version.path("profiles"))
+        profiles = attach(matrix.profiles, files, ["file_no"], salt_by=["column_no"])
+        profiles.write.options(**PROFILE_OPTIONS).parquet(version.path("profiles"))
         version.facts["genes"] = first_seen
+
+
+def _register_files(known: DataFrame, lines: DataFrame, by_path: bool) -> tuple[DataFrame, int]:
+    """The headers of all files, old and delivered, with ``is_new``; and how many are new."""
+    delivered = lines.where("line_no = 0").selectExpr("file_id", "line_text AS delivered")
+    headers, found = checkpoint_observed(
+        known.join(delivered, "file_id", "full").selectExpr(
+            "file_id",
+            "0L AS line_no",
+            "line_text IS NULL AS is_new",
+            "line_text <> delivered AS differs",
+            "coalesce(line_text, delivered) AS line_text",
+        ),
+        n_new=F.count_if("is_new"),
+        conflict=F.expr("min(if(differs, file_id, NULL))"),
+    )
+    if found["conflict"] is not None:
+        raise InputError(f"File {found['conflict']} is already stored with another header.")
+    # The window runs over one path per file, a list that Spark itself holds to plan a scan.
+    number = F.row_number().over(Window.orderBy("file_id")) if by_path else F.col("file_id")
+    numbers = headers.select("file_id", number.cast("bigint").alias("file_no"))
+    return checkpoint(headers.drop("differs").join(numbers, "file_id")), found["n_new"]

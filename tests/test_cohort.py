@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortlab import cli
 from cohortlab.errors import InputError, SettingsError
 from cohortlab.operators import catalogs, cohort
 from cohortlab.operators.assembly import load_columns
@@ -9,6 +10,8 @@ from cohortlab.operators.sampling import class_sizes
 from cohortlab.plans import cohorts, intake
 from cohortlab.runtime.bounded import local_table
 from cohortlab.settings import CohortSettings
+from cohortlab.sources.inputs import StudyInputs
+from cohortlab.sources.matrix_cache import with_resolved_types
 from cohortlab.sources.tables import read_table
 from cohortlab.sources.type_catalog import read_type_catalog
 from tests.helpers import read_report
@@ -94,3 +97,19 @@ def test_a_request_with_absent_columns_is_refused_with_their_number(spark, awkwa
     with pytest.raises(InputError, match="2 of 3 requested columns"):
         load_columns(lines, names)
     assert load_columns(lines, names.limit(1)).profiles.first().file_no == 1
+
+
+def test_a_preset_keeps_all_its_types_unless_a_limit_is_asked_for(spark, large_dir):
+    def from_command_line(*options):
+        paths = ["--expression", "e", "--clinical", "c", "--output", "o"]
+        return cli._cohort(cli._parser().parse_args(["study", *paths, *options]))
+
+    assert from_command_line("--preset", "33") == CohortSettings("33")
+    assert from_command_line("--preset", "33", "--top-types", "5").n_top_types == 5
+    assert from_command_line().n_top_types == 20
+
+    inputs = StudyInputs.in_folder(large_dir)
+    settings = with_resolved_types(spark, inputs, CohortSettings("33"))
+    columns = catalogs.header_columns(inputs.lines(spark))
+    chosen = cohort.select_cohort(columns, inputs.labels(spark, "OMXA-"), settings)
+    assert (len(chosen.cancer_types), chosen.n_samples) == (29, 882)

@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortlab import cli
+from cohortlab.errors import InputError
+from cohortlab.plans.datasets import merge_delivery
 from cohortlab.runtime.session import concurrently
 from cohortlab.sources import matrix_cache, matrix_store
 from cohortlab.sources.inputs import StudyInputs
@@ -81,3 +84,32 @@ def test_merged_deliveries_equal_a_fresh_build(spark, awkward_dir, tmp_path, mon
     store.merge(lines.withColumn("line_text", altered), labels)
     assert contents(store.read()) == contents(MatrixCache.at(spark).load(inputs))
     assert contents(store.read(first)) == before
+
+
+def test_text_deliveries_are_told_apart_by_their_paths(spark, tmp_path):
+    # The barcodes are made up. The later delivery comes first by path, and displaces a column.
+    files = {
+        "west/values.tsv": "id\tOMXA-01-AAAA-01A\tOMXA-01-BBBB-01A\nG1\t1\t2\nG2\t3\t4\n",
+        "east/values.tsv": "id\tOMXA-01-CCCC-01A\tOMXA-01-BBBB-01B\nG3\t5\t6\nG2\t7\t8\n",
+        "labels/all.csv": "patient,type\n" + "".join(f"OMXA-01-{p * 4},x\n" for p in "ABC"),
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(text)
+    west, east, both, labels, store = (
+        str(tmp_path / name) for name in ("west", "east", "*/*.tsv", "labels/all.csv", "store")
+    )
+    assert cli.main(["merge", "--expression", west, "--clinical", labels, "--store", store]) == 0
+    changes = merge_delivery(spark, StudyInputs(east, labels), store)
+    assert {row.sample_col[8:]: row.outcome for row in changes.collect()} == {
+        "AAAA-01A": "kept",
+        "BBBB-01A": "removed",
+        "BBBB-01B": "added",
+        "CCCC-01A": "added",
+    }
+    fresh = MatrixCache.at(spark).load(StudyInputs(both, labels))
+    assert contents(MatrixStore(spark, store).read()) == contents(fresh)
+
+    (tmp_path / "west/values.tsv").write_text("id\tOMXA-01-DDDD-01A\nG1\t9\n")
+    with pytest.raises(InputError, match="west/values.tsv is already stored with another header"):
+        merge_delivery(spark, StudyInputs(west, labels), store)

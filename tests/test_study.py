@@ -9,7 +9,15 @@ import pytest
 from cohortlab import cli
 from cohortlab.errors import SettingsError
 from cohortlab.plans import exploration, profiles, study
-from cohortlab.settings import CohortSettings, FeatureSet, StudySettings
+from cohortlab.settings import (
+    CohortSettings,
+    FeatureSet,
+    ForestSettings,
+    NetworkSettings,
+    PreparationSettings,
+    SplitSettings,
+    StudySettings,
+)
 from cohortlab.sources.model_store import ModelStore
 from tests.helpers import purity, read_report
 
@@ -93,6 +101,50 @@ def test_the_three_marker_lists_overlap(spark, small_dir, report):
     assert set(markers.gene[markers.in_l2]) == set(report("top_genes_logreg_l2").gene)
 
 
+def test_the_charts_show_the_models_of_the_reports(ranking, report):
+    bars = dict(iter(report("chart_bars").groupby("chart")))
+    f1 = bars["macro_f1"].set_index("label").value
+    np.testing.assert_allclose(f1[ranking.index], ranking.macro_f1)
+    assert f1.is_monotonic_increasing
+    assert bars["classical_macro_f1"].set_index("label").value.equals(f1.drop("MLP"))
+
+    counts, markers = report("class_counts"), report("top_genes_logreg_l2")
+    assert list(bars["class_counts"].value) == list(counts.n_samples)
+    assert sorted(bars["class_recall"].label) == list(counts.cancer_type)
+    genes = bars["class_genes"]
+    assert {*zip(genes.subject, genes.label)} == {*zip(markers.class_name, markers.gene)}
+    assert list(genes.position) == [*range(1, 16)] * len(counts)
+    assert list(bars["feature_sets"].label) == ["accuracy", "balanced_accuracy", "macro_f1"] * 2
+
+
+def test_a_wide_study_compares_two_gene_sets_and_charts_only_what_it_ran(
+    spark, medium_dir, tmp_path
+):
+    settings = StudySettings(run_l1=False, run_forest=False, run_network=False, map_method="pca")
+    bars = study.study_chart_bars(spark, medium_dir, str(tmp_path), settings=settings).toPandas()
+    assert not {"mlp_confusions", "forest_genes"} & set(bars.chart)
+    assert set(bars.label[bars.chart == "macro_f1"]) == {"LogReg_L2", "Dummy_majority"}
+    assert not bars.duplicated(["chart", "chart_no", "position"]).any()
+
+    sets = read_report(tmp_path / "feature_set_size_comparison_logreg")
+    limited, whole = sorted(sets, key=lambda row: row["requested_top_n_genes"])
+    assert 2000 == int(limited["n_features_used"]) < int(whole["n_features_used"])
+    assert float(limited["macro_f1"]) == pytest.approx(bars.value[bars.label == "LogReg_L2"].max())
+    assert min(float(row["accuracy"]) for row in sets) >= 0.6
+
+
+def test_everyday_settings_can_be_given_on_the_command_line():
+    given = "--test-size 0.3 --max-missing 0.1 --dropout 0.5 --n-trees 9 --gene-sets Few=5 all"
+    options = cli._parser().parse_args(["demo", "--output", "unused", *given.split()])
+    assert cli._settings(options, CohortSettings()) == StudySettings(
+        preparation=PreparationSettings(max_missing_fraction=0.1),
+        split=SplitSettings(test_fraction=0.3),
+        forest=ForestSettings(n_trees=9),
+        network=NetworkSettings(dropout=0.5),
+        feature_sets=[FeatureSet("Few", 5), FeatureSet("all genes", None)],
+    )
+
+
 def test_any_named_gene_sets_can_be_compared(spark, small_dir, tmp_path):
     settings = StudySettings(feature_sets=[FeatureSet("Three", 3), FeatureSet("Every one", None)])
     sets = study.feature_set_size_comparison(
