@@ -44,3 +44,9 @@ def test_text_is_read_for_header_lines_only(spark, small_dir, plan_of):
 def test_assigning_a_split_neither_shuffles_nor_reads_values(spark, small_dir, plan_of):
     plan = plan_of(samples.stratified_train_test_split(spark, small_dir))
     assert "hashpartitioning" not in plan and "expr_values" not in plan
+
+
+def test_the_scores_of_the_auc_are_shuffled_once(spark, small_dir, plan_of):
+    plan = plan_of(archive_scores.roc_auc_scores(spark, small_dir))
+    exchanges = [node for node in plan.split("\n\n") if ") Exchange" in node]
+    assert len(exchanges) <= 7 and sum("is_positive" in node for node in exchanges) == 1
