@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_OPTIONS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Give an option of the session a value for the queries that start within the block."""
+    before = spark.conf.get(option)
+    spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(option, before)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the application can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.operators import evaluation
+from cohortlab.runtime.session import configured
 from cohortlab.streaming.base import UpsertJob
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class ConfusionStream(UpsertJob):
     """A retry may come at any time, so the state holds the key of every prediction seen.
 
-    It is partitioned by that key, which spreads a large run evenly; use the RocksDB state store for
-    long logs. Cells meet their runs when they are read, so a run may be registered late.
+    It is partitioned by that key, which spreads a large run evenly, and is kept in RocksDB, off
+    the heap. Cells meet their runs when they are read, so a run may be registered late.
     """
 
     keys = evaluation.CELL
@@ -25,6 +30,10 @@ class ConfusionStream(UpsertJob):
         super().__init__(spark, folder)
         self.runs = runs
 
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with configured(source.sparkSession, STATE_STORE, ROCKSDB):
+            return super().start(source, interval)
+
     def transform(self, source: DataFrame) -> DataFrame:
         return (
             source.where(evaluation.has_positions())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +28,27 @@ class IngestStream(StreamJob):
     """Each batch stores its ``headers``, its ``readings``, and the lines that are ``waiting``.
 
     A line waits if its file's header has not come yet. A header comes exactly once, and the batch
-    that brings it releases the file's waiting lines, so every line is parsed exactly once.
+    that brings it releases the file's waiting lines, so every line is parsed exactly once. That
+    batch also takes over the lines that still wait, and released ones are never read again. Each
+    manifest lists the tables that are still in use, so a batch needs only the one before it.
     """
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select("file_no", "line_no", "line_text")
 
     def store(self, rows: DataFrame, version: Version) -> None:
-        earlier = self.batches.all()
-        _write(version, "headers", rows.where("line_no = 0"))
-        headers = self._lines("headers", [*earlier, version])
-        _write(version, "waiting", _by_file(rows.where("line_no > 0"), headers, "left_anti"))
-
+        latest = self.batches.latest()
+        version.facts.update(latest.facts if latest else {"headers": [], "waiting": []})
+        new_headers, undecided = rows.where("line_no = 0"), rows.where("line_no > 0")
         lines = spread(rows, "file_no", "line_no")
-        if version.facts["headers"] and any(batch.facts["waiting"] for batch in earlier):
-            waiting = self._lines("waiting", earlier)
-            new_headers = self._lines("headers", [version])
+        if _append(version, "headers", new_headers) and version.facts["waiting"]:
+            waiting = self._lines("waiting", version)
             lines = lines.unionByName(_by_file(waiting, new_headers, "left_semi"))
+            undecided, version.facts["waiting"] = undecided.unionByName(waiting), []
+        headers = self._lines("headers", version)
+        _append(version, "waiting", _by_file(undecided, headers, "left_anti"))
         needed = headers.join(rows.select("file_no").distinct(), "file_no", "left_semi")
-        _write(version, "readings", _parse(lines, needed))
+        _parse(lines, needed).write.parquet(version.path("readings"))
 
     def readings(self) -> DataFrame:
         """Every reading stored so far."""
@@ -61,20 +63,24 @@ class IngestStream(StreamJob):
             F.sum(finite_or_null(F.col("reading"))).alias("finite_sum"),
         )
         return (
-            catalogs.header_columns(self._lines("headers", batches))
+            catalogs.header_columns(self._lines("headers", batches[-1] if batches else None))
             .join(totals, COLUMN_KEY, "left")
             .join(_count_genes(readings), COLUMN_KEY, "left")
             .select(*COLUMN_KEY, "sample_col", "n_readings", "n_genes", "finite_sum")
             .fillna(0)
         )
 
-    def _lines(self, table: str, batches: Sequence[Version]) -> DataFrame:
-        return self.stored(table, LINE_SCHEMA, [batch for batch in batches if batch.facts[table]])
+    def _lines(self, table: str, as_of: Version | None) -> DataFrame:
+        folders = as_of.facts[table] if as_of else []
+        paths = [posixpath.join(self.batches.root, folder, table) for folder in folders]
+        return self.spark.read.schema(LINE_SCHEMA).parquet(*paths)
 
 
-def _write(version: Version, table: str, rows: DataFrame) -> None:
-    """Write a table of the batch and note its size, so that later batches can skip empty ones."""
-    version.facts[table] = count_while(lambda out: out.write.parquet(version.path(table)), rows)
+def _append(version: Version, table: str, rows: DataFrame) -> int:
+    """Write a table of the batch, list it as in use unless it is empty, and return its size."""
+    if n_rows := count_while(lambda out: out.write.parquet(version.path(table)), rows):
+        version.facts[table] = [*version.facts[table], posixpath.basename(version.folder)]
+    return n_rows
 
 
 def _by_file(lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:

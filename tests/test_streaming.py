@@ -10,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from cohortlab.errors import InputError
 from cohortlab.plans import panel, streams, streams_sql
+from cohortlab.runtime.bounded import local_table
 from cohortlab.sources.model_store import ModelStore
 from cohortlab.sources.tables import stream_table
 from cohortlab.streaming import base
+from cohortlab.streaming.ingest import LINE_SCHEMA, IngestStream
 from cohortlab.streaming.labels import LabelStream
 from tests.helpers import assert_same_rows, run_sql
 
@@ -105,3 +107,18 @@ def test_a_running_stream_can_be_read_between_batches(spark, awkward_dir, tmp_pa
             assert_same_rows(job.result().toArrow(), expected)
     finally:
         query.stop()
+
+
+def test_released_lines_are_not_read_again(spark, tmp_path):
+    job = IngestStream(spark, str(tmp_path))
+    batches = [[(1, 1, "G\t1"), (2, 1, "G\t2")], [(1, 0, "id\tA")], [(2, 0, "id\tB")]]
+    for batch_id, (rows, n_waiting) in enumerate(zip(batches, (2, 1, 0))):
+        job.apply_batch(local_table(spark, rows, LINE_SCHEMA), batch_id)
+        assert job._lines("waiting", job.batches.latest()).count() == n_waiting
+    assert sorted(job.readings().select("sample_col", "reading").collect()) == [("A", 1), ("B", 2)]
+
+
+def test_the_confusion_stream_keeps_its_state_off_the_heap(spark, awkward_dir, tmp_path):
+    streams.stream_confusion_counts(spark, awkward_dir, str(tmp_path))
+    (first_offsets,) = tmp_path.rglob("offsets/0")
+    assert "RocksDBStateStoreProvider" in first_offsets.read_text()
