@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import array_literal
-from cohortlab.llm.staging import stage
+from cohortlab.functions.arrays import array_literal, scramble
+from cohortlab.llm.staging import scratch_tables
 from cohortlab.llm.texts import (
     Words,
     borders_of,
@@ -27,7 +27,6 @@ from cohortlab.llm.texts import (
     positions_in,
     ranges,
     rebatch,
-    scramble,
     segment_sums,
     stretches,
 )
@@ -75,13 +74,15 @@ class LanguageIdentifier:
     def fit(cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageIdentifier:
         """Learn from the rows that have both ``text`` and ``lang``, counting their whole texts."""
         labelled = docs.select("lang", "text").dropna()
-        sizes = sorted(collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-        words = stage(_count_words(_sample(labelled, sizes, settings)), "language-words")
-        grams = stage(_count_grams(words, settings.longest_gram), "language-grams")
+        per_language = labelled.groupBy("lang").count()
+        sizes = sorted(collect_bounded(per_language, MAX_LANGUAGES, "languages"))
         limit = min(settings.max_features, MAX_MODEL_CELLS // max(len(sizes), 1))
-        short_words = words.where(F.length("feature") <= LONGEST_KNOWN_WORD)
-        known_words, word_scores = _most_frequent(short_words, len(sizes), limit)
-        known_grams, gram_scores = _most_frequent(grams, len(sizes), limit)
+        with scratch_tables(docs.sparkSession) as store:
+            words = store(_count_words(_sample(labelled, sizes, settings)), "language-words")
+            grams = store(_count_grams(words, settings.longest_gram), "language-grams")
+            short_words = words.where(F.length("feature") <= LONGEST_KNOWN_WORD)
+            known_words, word_scores = _most_frequent(short_words, len(sizes), limit)
+            known_grams, gram_scores = _most_frequent(grams, len(sizes), limit)
         n_documents = np.array([n for _, n in sizes], np.float64)
         return cls(
             [language for language, _ in sizes],

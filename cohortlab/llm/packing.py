@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     consecutive, and depend neither on row order nor on the cluster. Repeated rows are all placed,
     columns named like the results are replaced, and a length outside the window is an error.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     n_shards = max(1, math.ceil(pieces.count() / SHARD_PIECES))
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:

@@ -7,7 +7,8 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from cohortlab.llm.texts import joined_bytes, ranges, scramble
+from cohortlab.functions.arrays import scramble
+from cohortlab.llm.texts import joined_bytes, ranges
 
 PASSAGE_BYTES = 384
 PHRASE_BYTES = 24

@@ -17,8 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cohortlab.functions.arrays import run_starts
-from cohortlab.llm.texts import scramble
+from cohortlab.functions.arrays import run_starts, scramble
 
 PAIRINGS_PER_PHASE = 3
 LENGTH_BITS = 6

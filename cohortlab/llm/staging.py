@@ -2,25 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortlab.runtime.session import configured
 from cohortlab.runtime.workspace import new_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Stage = Callable[[DataFrame, str], DataFrame]
+
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute the rows once, as Parquet in the shared folder, and read them from there.
 
     Unlike a checkpoint, the table can be read column by column. It replaces the shuffles that led
     to it, so Spark is asked to free their files at once rather than at some later collection.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    return _write(rows, new_folder(rows.sparkSession, purpose), compression)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`stage` for tables that nothing reads after the block, which removes them again."""
+    written: list[str] = []
+
+    def stage_for_now(rows: DataFrame, purpose: str) -> DataFrame:
+        table = _write(rows, folder := new_folder(spark, purpose))
+        written.append(folder)
+        return table
+
     try:
-        rows.write.parquet(folder)
+        yield stage_for_now
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    with configured(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
+        rows.write.mode("errorifexists").parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import SettingsError
 from cohortlab.llm.recompression import window_anchors
-from cohortlab.llm.staging import stage
+from cohortlab.llm.staging import Stage, scratch_tables, stage
 from cohortlab.llm.texts import borders_of, ranges, rebatch, utf8
 
 WINDOW = 50
@@ -61,7 +61,7 @@ def strip_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A document that loses all its words is dropped; one that never had any stays.
     """
     left = _with_cuts(docs, window).where("cut.n_removed = 0 OR cut.n_removed < cut.n_words")
-    return left.select(F.col("row").withField("text", F.col("cut.text")).alias("row")).select("row.*")
+    return left.withColumn("row", F.col("row").withField("text", F.col("cut.text"))).select("row.*")
 
 
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -69,32 +69,32 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if not 0 < window <= MAX_WINDOW:
         raise SettingsError(f"A window holds between 1 and {MAX_WINDOW:,} words.")
     texts = docs.select(*_document_key(), "text").dropna()
-    spans = stage(_spans(texts, window), "spans")
-
-    anchors = spans.groupBy("anchor").agg(
-        (F.min("doc_id") < F.max("doc_id")).alias("shared"),
-        (F.min("digest") < F.max("digest")).alias("varied"),
-    )
-    shared_anchors = stage(anchors.where("shared").drop("shared"), "shared-anchors")
-    candidates = _with_earliest(stage(spans.join(shared_anchors, "anchor"), "candidate-spans"))
-    candidates = stage(candidates, "judged-spans")
-
-    doubtful = candidates.where("varied AND NOT repeated")
-    windows = _with_earliest(stage(_windows(texts, doubtful, window), "edge-windows"))
-    found = candidates.drop("varied").unionByName(windows)
-    return stage(found.where("repeated").select(*DOCUMENT, "start", "stop"), "repeats")
+    with scratch_tables(docs.sparkSession) as store:
+        spans = store(_spans(texts, window), "spans")
+        anchors = spans.groupBy("anchor").agg(
+            (F.min("doc_id") < F.max("doc_id")).alias("shared"),
+            (F.min("digest") < F.max("digest")).alias("varied"),
+        )
+        shared_anchors = store(anchors.where("shared").drop("shared"), "shared-anchors")
+        candidates = store(spans.join(shared_anchors, "anchor"), "candidate-spans")
+        judged = store(_mark_repeated(candidates, store), "judged-spans")
+
+        doubtful = judged.where("varied AND NOT repeated")
+        windows = store(_windows(texts, doubtful, window), "edge-windows")
+        found = judged.drop("varied").unionByName(_mark_repeated(windows, store))
+        return stage(found.where("repeated").select(*DOCUMENT, "start", "stop"), "repeats")
 
 
 def _document_key() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.hash("text").alias("variant")]
 
 
-def _with_earliest(spans: DataFrame) -> DataFrame:
+def _mark_repeated(spans: DataFrame, store: Stage) -> DataFrame:
     """Add ``repeated``: whether a smaller ``doc_id`` has a span of the same words."""
     extremes = spans.groupBy("anchor", "digest").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     )
-    earliest = stage(extremes.where("earliest < latest").drop("latest"), "earliest")
+    earliest = store(extremes.where("earliest < latest").drop("latest"), "earliest")
     joined = spans.join(earliest, ["anchor", "digest"], "left")
     return joined.withColumn("repeated", F.expr("(earliest < doc_id) IS TRUE")).drop("earliest")
 

@@ -66,13 +66,6 @@ def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of 64-bit values, with the constants of the SplitMix64 generator."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def positions_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     """The position of each value among the known ones, or -1."""
     return pc.index_in(values, known.cast(values.type)).fill_null(-1).to_numpy().astype(np.int64)
