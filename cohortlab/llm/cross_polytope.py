@@ -25,7 +25,7 @@ class CrossPolytope:
 
     @classmethod
     def draw(cls, centre: np.ndarray, n_tables: int, n_buckets: float, seed: int) -> CrossPolytope:
-        """Tables of one whole polytope, and as many more hashes as ``n_buckets`` leaves room for."""
+        """Tables of one whole polytope, and as many more hashes as ``n_buckets`` allows."""
         width = 1 << (len(centre) - 1).bit_length()
         axes = [width]
         while (room := n_buckets / math.prod(2 * n for n in axes)) >= 2:

@@ -135,9 +135,9 @@ def template(words: Column) -> Column:
     wherever it is pasted. A unit is a unit's name or symbol right after a number.
     """
     spaced = F.concat(F.lit(" "), words)
-    number_words = "|".join(NUMBER_WORDS)
+    number_words, units = "|".join(NUMBER_WORDS), "|".join(UNITS)
     numbered = F.regexp_replace(spaced, rf" (?:[0-9]\S*+|(?i:{number_words})(?!\S))", " <number>")
-    measured = F.regexp_replace(numbered, rf"<number> (?i:{'|'.join(UNITS)})s?(?!\S)", "<number> <unit>")
+    measured = F.regexp_replace(numbered, rf"<number> (?i:{units})s?(?!\S)", "<number> <unit>")
     return F.ltrim(F.lower(F.regexp_replace(measured, r" \p{Lu}\p{Ll}\S*+", " <name>")))
 
 

@@ -103,6 +103,5 @@ def _average(partials: pa.Table) -> pa.Table:
 
 def _partial(shard: pa.Scalar, weight: float, steps: float, state: np.ndarray) -> pa.Table:
     flat = to_lists(state.reshape(1, -1).astype(np.float32))
-    return pa.table(
-        {"shard": [shard.as_py()], "weight": [float(weight)], "steps": [float(steps)], "state": flat}
-    )
+    columns = [[shard.as_py()], [float(weight)], [float(steps)], flat]
+    return pa.table(columns, ["shard", "weight", "steps", "state"])

@@ -2,8 +2,8 @@
 
 A known word counts with its log frequency in each language. An unknown word counts with the mean
 log frequency of its longest n-grams that any language is known to have, as in the HeLI method
-(Jauhiainen, Lindén and Jauhiainen, 2016). Spark counts the words and n-grams; the most frequent form
-a model of a bounded size, and prediction is a scan without any shuffle.
+(Jauhiainen, Lindén and Jauhiainen, 2016). Spark counts the words and n-grams; the most frequent
+form a model of a bounded size, and prediction is a scan without any shuffle.
 """
 
 from __future__ import annotations
@@ -71,7 +71,9 @@ class LanguageIdentifier:
     longest_gram: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageIdentifier:
+    def fit(
+        cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()
+    ) -> LanguageIdentifier:
         """Learn from the rows that have both ``text`` and ``lang``, counting their whole texts."""
         labelled = docs.select("lang", "text").dropna()
         per_language = labelled.groupBy("lang").count()

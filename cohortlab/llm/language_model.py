@@ -134,7 +134,7 @@ def _fit_shard(
 def _read_lanes(
     weights: Tensors, class_borders: np.ndarray, window: int, grid: np.ndarray
 ) -> Iterator[tuple[Unrolled, Predicted]]:
-    """Pass over lanes of symbols window by window, each starting in the state that the last left."""
+    """Pass over lanes of symbols window by window, each from the state that the last left."""
     symbols = np.pad(grid.T, ((1, 0), (0, 0)), constant_values=END).copy(order="C")
     state = np.zeros((weights["recurrent"].shape[1], len(grid)), weights["recurrent"].dtype)
     for first in range(0, grid.shape[1], window):

@@ -86,7 +86,7 @@ class Lexicon:
         )
 
     def class_borders(self, n_classes: int) -> np.ndarray:
-        """Cut the symbols into classes of equal summed root mass: frequent ones get small classes."""
+        """Cut the symbols into classes of equal summed root mass, small ones for the frequent."""
         roots = np.sqrt(self.masses)
         classes = np.floor((np.cumsum(roots) - roots) / roots.sum() * n_classes)
         return np.append(run_starts(classes), len(roots))
@@ -98,7 +98,8 @@ class Lexicon:
         log10(n + 1), cover the end and the head's words; all other words are listed in ``tail``.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.head)
-        ending_symbols, log_masses, n_ends = self.ending_symbols, np.log10(self.masses), self.n_texts
+        ending_symbols, n_ends = self.ending_symbols, self.n_texts
+        log_masses = np.log10(self.masses)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rebatch(batches, BATCH_BYTES):
@@ -137,7 +138,8 @@ def _count_words(docs: DataFrame) -> DataFrame:
         for batch in rebatch(batches, BATCH_BYTES):
             words = Words.of(pc.ascii_lower(batch["text"]))
             spelled = pa.concat_arrays([words.distinct, pa.array([""], words.distinct.type)])
-            yield pa.record_batch({"word": spelled, "n": np.append(words.frequencies(), len(batch))})
+            n = np.append(words.frequencies(), len(batch))
+            yield pa.record_batch({"word": spelled, "n": n})
 
     partial_counts = docs.select(_valid_text()).mapInArrow(count, "word string, n long")
     ending = F.crc32(F.right("word", F.lit(ENDING_LETTERS)).cast("binary")) % ENDINGS

@@ -91,7 +91,8 @@ def nearest_neighbours(
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    valid = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    nonzero = F.exists("embedding", lambda x: x != 0)
+    valid = rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
     by_id = valid.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return by_id.agg(F.min("embedding").alias("embedding"))
 
@@ -150,7 +151,7 @@ def _in_buckets(rows: DataFrame, index: CrossPolytope, n_probes: int) -> DataFra
 
 def _search_buckets(entries: DataFrame, visits: DataFrame, width: int, k: int) -> DataFrame:
     """The k best hits of each visit. A crowded bucket is cut into a grid of tiles."""
-    both = entries.selectExpr("bucket", "true AS stored").union(visits.select("bucket", F.lit(False)))
+    both = entries.selectExpr("bucket", "true stored").union(visits.selectExpr("bucket", "false"))
     grids = both.groupBy("bucket").agg(
         F.ceil(F.count_if("stored") / TILE_ROWS).alias("n_rows"),
         F.ceil(F.count_if(~F.col("stored")) / TILE_ROWS).alias("n_columns"),
@@ -181,7 +182,7 @@ def _rerank(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.T
     from the differences, which do not suffer cancellation.
     """
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    asked, stored = to_matrix(queries["embedding"], width), to_matrix(candidates["embedding"], width)
+    asked, stored = (to_matrix(side["embedding"], width) for side in (queries, candidates))
     squares, last = np.vecdot(stored, stored), min(k, len(ids) - 1)
     step, hits = max(1, DISTANCE_CELLS // len(ids)), []
     for first in range(0, len(asked), step):

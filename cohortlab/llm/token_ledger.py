@@ -75,9 +75,9 @@ class TokenLedger:
 
         A row inserts its ``doc_id, tokenizer``, or revises its count, source and language. A null
         ``n_tokens`` deletes it, which does nothing if it is not booked. Of several rows for one key
-        a delete wins, and otherwise the largest count, so repeated rows count once. Null is a source
-        and a language like any other, but rows without a full key are not booked. Other columns are
-        ignored, and an empty batch is committed without any effect.
+        a delete wins, and otherwise the largest count, so repeated rows count once. Null is a
+        source and a language like any other, but rows without a full key are not booked. Other
+        columns are ignored, and an empty batch is committed without any effect.
         """
         if batch_id in self.batches():
             return False

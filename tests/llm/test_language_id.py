@@ -56,7 +56,8 @@ def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
 
 
 def test_a_small_model_of_a_sample_still_knows_a_rare_language(spark):
-    rows = [*(("big", prose(n, 20, "abcdef")) for n in range(300)), ("rare", prose(0, 20, "defghi"))]
+    rows = [("big", prose(n, 20, "abcdef")) for n in range(300)]
+    rows.append(("rare", prose(0, 20, "defghi")))
     settings = LanguageSettings(max_documents=20, max_features=200)
     model = LanguageIdentifier.fit(documents(spark, rows, SCHEMA), settings)
     unseen = documents(spark, [(1, prose(400, 30, "abcdef")), (2, prose(401, 30, "defghi"))])
@@ -65,6 +66,7 @@ def test_a_small_model_of_a_sample_still_knows_a_rare_language(spark):
 
 
 def test_the_job_predicts_held_out_languages(spark, medium_dir):
-    docs = read(medium_dir, "documents").merge(jobs.document_languages(spark, medium_dir).toPandas())
+    guesses = jobs.document_languages(spark, medium_dir).toPandas()
+    docs = read(medium_dir, "documents").merge(guesses, how="left")
     assert docs.held_out.equals(docs.doc_id.map(lambda i: zlib.crc32(b"%d" % i) % 4 == 2))
     assert (docs.lang_pred == docs.lang)[docs.held_out].mean() >= 0.99

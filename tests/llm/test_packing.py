@@ -13,7 +13,8 @@ from cohortlab.errors import InputError
 from cohortlab.llm import jobs, packing, tokenizing
 from tests.llm.corpora import documents, odd_rows, prose, read, with_clashes
 
-PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "a", "'s", "é", "語", "1", "<|endoftext|>"]
+PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c"]
+PARTS += ["a", "'s", "é", "語", "1", "<|endoftext|>"]
 awkward_texts = st.none() | st.text() | st.lists(st.sampled_from(PARTS)).map("".join)
 
 

@@ -25,7 +25,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, data_dir):
     copies = {30: clean[2].upper(), 31: clean[1] + " end"}
     wordless = {40: None, 41: "", 42: "1234 ++"}
     texts = clean | leaking | repeating | copies | wordless
-    rows = [(doc_id, text, None if doc_id == 2 else "xx", None, None) for doc_id, text in texts.items()]
+    rows = [(i, text, None if i == 2 else "xx", None, None) for i, text in texts.items()]
     docs = original = documents(spark, [*rows, rows[2], (None, "abc", None, None, None)], SCHEMA)
 
     expected = [

@@ -2,6 +2,7 @@
 
 import re
 import string
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -31,7 +32,8 @@ def plain_components(nodes, links):
 
 
 def plain_groups(prints, radius=2):
-    close = ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= radius)
+    pairs = combinations(prints, 2)
+    close = ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius)
     return plain_components(prints, close)
 
 

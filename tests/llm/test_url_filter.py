@@ -13,7 +13,7 @@ hosts = st.lists(st.sampled_from(["a", "b", "ab"]), max_size=3).map(".".join)
 paths = st.just("") | st.text("ab/", max_size=4).map("/{}".format)
 
 CASES = [
-    ("http://Shop.EXAMPLE.net/en/A?x=/de/", "shop.example.net", "/en/A", "example.net/en/", "allow"),
+    ("http://M.EXAMPLE.net/en/A?x=/de/", "m.example.net", "/en/A", "example.net/en/", "allow"),
     ("http://example.net/en", "example.net", "/en", "net/", "block"),
     ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
     ("http://example.net?/en/", "example.net", "", None, "allow"),
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("cases", [CASES, []])
 def test_urls_are_judged_as_worked_out_by_hand(spark, cases):
-    pages = documents(spark, [(c[0], 1, 2, 3) for c in cases], "url string, host int, RULE int, n int")
+    pages = documents(spark, [(c[0], 1, 2) for c in cases], "url string, host int, RULE int")
     judged = url_filter.judge_urls(pages, jobs.ALLOWED_URLS, jobs.BLOCKED_URLS)
     assert judged.select("url", "host", "path", "rule", "verdict").collect() == cases
 
