@@ -118,18 +118,18 @@ def _delivery_options() -> argparse.ArgumentParser:
         help="keep the largest types: by default 20, or all that were named",
     )
     delivery.add_argument("--max-per-class", type=_limit, metavar="N|all")
-    delivery.add_argument("--all-sample-types", action="store_true", help="not only primary tumours")
+    delivery.add_argument("--all-sample-types", action="store_true", help="not only primaries")
     delivery.add_argument("--project-prefix", default=PROJECT_PREFIX)
     return delivery
 
 
 def _analysis_options() -> argparse.ArgumentParser:
-    usual = StudySettings()
+    usual, genes = StudySettings(), PreparationSettings()
     analysis = argparse.ArgumentParser(add_help=False)
     analysis.add_argument("--output", required=True, help="folder for the reports")
     analysis.add_argument("--test-size", type=float, default=usual.split.test_fraction)
-    analysis.add_argument("--max-missing", type=float, default=usual.preparation.max_missing_fraction)
-    analysis.add_argument("--top-genes", type=_limit, default=2000, metavar="N|all")
+    analysis.add_argument("--max-missing", type=float, default=genes.max_missing_fraction)
+    analysis.add_argument("--top-genes", type=_limit, default=genes.top_n_genes, metavar="N|all")
     analysis.add_argument(
         "--gene-sets", nargs="+", type=_gene_set, default=usual.feature_sets, metavar="NAME=N|all"
     )

@@ -1,8 +1,8 @@
 """What counts as a reading in an expression file.
 
 A trimmed field is a reading if it is a decimal number, ``inf`` or ``infinity``, with or without a
-sign. It is a declared gap if it is empty, ``NA`` or ``NaN``. Anything else is unreadable. Case never
-matters.
+sign. It is a declared gap if it is empty, ``NA`` or ``NaN``. Anything else is unreadable. Case
+never matters.
 """
 
 from __future__ import annotations

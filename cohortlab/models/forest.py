@@ -82,7 +82,7 @@ def fit_forest(
 def draw_pools(
     train: DataFrame, class_sizes: np.ndarray, n_groves: int, pool_size: int, seed: int
 ) -> DataFrame:
-    """For each ``grove`` its own random pool of about ``pool_size`` rows, or all if there are fewer.
+    """For each ``grove`` a random pool of about ``pool_size`` rows, or all if there are fewer.
 
     Trees weigh all classes alike, so the places are shared equally and only large classes are
     thinned. A rare class is in every pool with all its rows.

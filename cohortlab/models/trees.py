@@ -42,7 +42,7 @@ class Pool:
             ranks[:] = np.unique(values, return_inverse=True)[1]
 
     def grow(self, random: np.random.Generator, max_depth: int) -> tuple[Tree, np.ndarray]:
-        """A tree on a bootstrap sample with equal class totals, and each feature's Gini decrease."""
+        """A tree on a bootstrap sample with equal class totals, and each feature's gain."""
         n_rows, width = self.features.shape
         rows, draws = np.unique(random.integers(n_rows, size=n_rows), return_counts=True)
         weights = np.zeros(n_rows)
@@ -53,8 +53,8 @@ class Pool:
             totals = np.zeros((node.max() + 1, self.n_classes))
             np.add.at(totals.reshape(-1), node * self.n_classes + self.labels[rows], weights[rows])
             is_mixed = np.count_nonzero(totals, axis=1) > 1
-            to_split = is_mixed[node] & (len(levels) < max_depth)
-            feature, cut, gain = self._split(rows[to_split], node[to_split], weights, totals, random)
+            inside = is_mixed[node] & (len(levels) < max_depth)
+            feature, cut, gain = self._split(rows[inside], node[inside], weights, totals, random)
             is_split, n_nodes = feature != LEAF, n_nodes + len(totals)
             np.add.at(gains, feature[is_split], gain[is_split])
 
@@ -91,7 +91,7 @@ class Pool:
             # One sort orders the rows by node and then by value, for every drawn feature.
             keys = np.sort(node << 42 | ranks.astype(np.int64) << 21 | rows)
             ordered, ranks, owner = keys & (1 << 21) - 1, keys >> 21, keys[0] >> 42
-            decrease = gini_decrease(self.labels.take(ordered), weights.take(ordered), owner, totals)
+            decrease = gini_decrease(self.labels[ordered], weights[ordered], owner, totals)
             decrease[:, :-1][ranks[:, :-1] == ranks[:, 1:]] = -np.inf
             best = np.lexsort((-decrease.max(axis=0), owner))[run_starts(owner)]
             best = best[decrease[:, best].max(axis=0) > -np.inf]

@@ -122,7 +122,7 @@ class MatrixStore:
         version.facts.update(n_available=cohort.n_available, n_samples=cohort.n_samples)
 
     def _write_profiles(self, version: Version, lines: DataFrame, files: DataFrame) -> None:
-        """The version's ``genes`` map the stored genes, in list order, to their first appearance."""
+        """The fact ``genes`` maps the stored genes, in list order, to their first appearance."""
         lines = attach(lines.drop("file_no"), files, ["file_id"], salt_by=["line_no"])
         first_seen = dict(version.facts["genes"])
         appearances = catalogs.gene_appearances(lines).select("gene", "first.*")

@@ -61,7 +61,8 @@ def test_the_metrics_of_a_known_confusion_table_of_twenty_types(spark):
     rows = (errors.get(true, {}) | {true: n_hits} for true, n_hits in enumerate(hits))
     pairs = [(t, p) for t, row in enumerate(rows) for p, count in row.items() for _ in range(count)]
     run = run_table(spark, [f"T{n}" for n in range(20)], [])
-    metrics = evaluation.model_metrics(evaluation.confusion_counts(log_of(spark, *zip(*pairs)), run))
+    counts = evaluation.confusion_counts(log_of(spark, *zip(*pairs)), run)
+    metrics = evaluation.model_metrics(counts)
     assert metrics.select(evaluation.METRICS).first() == pytest.approx(known, abs=1e-6)
 
 

@@ -4,7 +4,14 @@ from math import inf, nan
 
 import pytest
 
-from cohortlab.plans import archive_charts, archive_markers, archive_scores, cohorts, panel, profiles
+from cohortlab.plans import (
+    archive_charts,
+    archive_markers,
+    archive_scores,
+    cohorts,
+    panel,
+    profiles,
+)
 from tests.helpers import write_table
 
 PATIENTS = [f"OMXA-01-000{n}" for n in range(5)]
