@@ -25,6 +25,8 @@ Links = tuple[np.ndarray, np.ndarray]
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links ``a, b`` to ``node, component_id``: the smallest node that each can reach."""
+    # A task that is run again may connect the same nodes by other links, so one set is fixed here.
+    links = checkpoint(links)
     levels: list[DataFrame] = []
     while True:
         stars = checkpoint(_stars(links, seed=len(levels)))
