@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from cohortlab.errors import SizeLimitError
 from cohortlab.llm import jobs, jobs_sql, url_filter
+from cohortlab.llm.__main__ import main
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, run_sql
 
@@ -53,6 +54,7 @@ def test_lists_too_large_to_broadcast_are_refused(monkeypatch):
         url_filter.build_trie(["a.example"], ["b.example"])
 
 
-def test_the_job_matches_its_sql(spark, medium_dir):
-    found = jobs.url_verdicts(spark, medium_dir).toArrow()
+def test_the_job_runs_from_the_command_line_and_matches_its_sql(spark, medium_dir, tmp_path):
+    main(["url_verdicts", "--data", medium_dir, "--output", str(tmp_path / "verdicts")])
+    found = spark.read.parquet(str(tmp_path / "verdicts")).toArrow()
     assert_same_rows(found, run_sql(jobs_sql.URL_VERDICTS, medium_dir))
