@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import array_literal, scramble
+from cohortlab.llm.heads import leading_rows
 from cohortlab.llm.staging import scratch_tables
 from cohortlab.llm.texts import (
     Words,
@@ -239,7 +240,7 @@ def _most_frequent(counts: DataFrame, n_languages: int, limit: int) -> tuple[pa.
     features = counts.groupBy("feature").agg(
         F.max(share).alias("top"), F.collect_list(F.struct("language", share)).alias("shares")
     )
-    kept = features.orderBy(F.desc("top"), "feature").limit(limit).toArrow()
+    kept = leading_rows(features, F.col("top"), "feature", limit).toArrow()
     lists = kept["shares"].combine_chunks()
     languages, shares = (field.to_numpy() for field in lists.flatten().flatten())
     table = np.full((len(lists), n_languages), 0.5 / totals.max(initial=1))

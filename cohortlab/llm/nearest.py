@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortlab.errors import SettingsError
 from cohortlab.functions.arrays import to_lists, to_matrix
 from cohortlab.llm.cross_polytope import CrossPolytope
+from cohortlab.llm.heads import random_rows
 from cohortlab.runtime.joins import attach
 from cohortlab.runtime.workspace import checkpoint, checkpoint_observed
 
@@ -107,8 +108,7 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, settings: SearchSettings) -> pa.Table:
-    draw = F.xxhash64("vec_id", F.lit(settings.seed))
-    return rows.orderBy(draw).limit(settings.sample_size).toArrow()
+    return random_rows(rows, "vec_id", settings.sample_size, settings.seed).toArrow()
 
 
 def _probes_needed(

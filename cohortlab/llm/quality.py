@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.descent import Adam, Tensors, sigmoid, sweep
+from cohortlab.llm.heads import random_rows
 from cohortlab.llm.passages import N_FEATURES, describe_passages
 from cohortlab.llm.texts import borders_of, ranges, rebatch
 from cohortlab.runtime.joins import broadcast_if_small
@@ -59,8 +60,8 @@ class QualityModel:
         counts as often as it occurs. Without any example, the model scores everything 0.5.
         """
         usable = labels.select("doc_id", "quality").dropna().where("quality IN (0, 1)")
-        drawn = usable.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed)))
-        chosen = drawn.orderBy("draw", "quality").limit(settings.max_documents)
+        chosen = random_rows(usable, "doc_id", settings.max_documents, settings.seed)
+        chosen = chosen.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed)))
         chosen = broadcast_if_small(chosen, settings.max_documents * LABEL_ROW_BYTES)
         examples, size = checkpoint_observed(
             docs.select("doc_id", "text").join(chosen, "doc_id"),
