@@ -26,4 +26,5 @@ bars(run_id, chart, chart_no, subject, label, value) AS (
 SELECT run_id, chart, chart_no, row_number() OVER ascending::INT AS "position",
        subject, label, value
 FROM bars
-WINDOW ascending AS (PARTITION BY run_id, chart, chart_no ORDER BY value, label NULLS FIRST)"""
+WINDOW ascending AS (
+    PARTITION BY run_id, chart, chart_no ORDER BY round(value, 12), label NULLS FIRST)"""
