@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn, Schmidt, 2015).
 
-A hash turns a unit vector by a pseudo-rotation, three rounds of random signs and a fast Hadamard
+A hash turns a unit vector by a pseudo-rotation, three times random signs and a fast Hadamard
 transform, and names the signed axis that is then nearest. A table's bucket joins several hashes.
 """
 

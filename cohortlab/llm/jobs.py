@@ -39,7 +39,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality, with a fifth of the labels held out to judge the scores."""
+    """Score every document's quality, with a fifth of the labels held out to test the scores."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
     model = QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_QUALITY_FROM).cast("int").alias("predicted")
@@ -100,7 +100,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language, with a quarter of them held out to judge the model."""
+    """Predict every document's language, with a quarter of them held out to test the model."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
     guesses = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
