@@ -69,13 +69,17 @@ def _curvature_basis(blocks: Blocks, n_classes: int) -> np.ndarray:
     if blocks.width <= room:
         return np.eye(blocks.width + 1)
     (class_sums,) = blocks.total(
-        lambda block: (block["features"].T @ np.eye(n_classes)[block["class_idx"]],)
+        lambda block: (block["features"].T @ _indicators(block["class_idx"], n_classes),)
     )
     basis = np.pad(np.linalg.svd(class_sums, full_matrices=False).U[:, :room], (0, 1))
     basis[-1, -1] = 1
     return basis
 
 
+def _indicators(labels: np.ndarray, n_classes: int) -> np.ndarray:
+    return (labels[:, None] == np.arange(n_classes)).astype(np.float64)
+
+
 def _measure(
     block: Block, weights: np.ndarray, class_weights: np.ndarray, basis: np.ndarray
 ) -> tuple:
@@ -86,7 +90,7 @@ def _measure(
     log_p = log_softmax(margins)
     p = np.exp(log_p)
     loss = -sample_weights @ log_p[np.arange(len(labels)), labels]
-    gradient = (((p - np.eye(len(class_weights))[labels]).T * sample_weights) @ design).T
+    gradient = (((p - _indicators(labels, len(class_weights))).T * sample_weights) @ design).T
 
     outside = np.einsum("ij,ij->i", design, design) - np.einsum("ij,ij->i", inside, inside)
     inside, p = inside.astype(np.float32), np.ascontiguousarray(p.T)
