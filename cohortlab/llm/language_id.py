@@ -75,7 +75,7 @@ class LanguageIdentifier:
     def fit(
         cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()
     ) -> LanguageIdentifier:
-        """Learn from the rows that have both ``text`` and ``lang``, counting their whole texts."""
+        """Learn from the rows that have both ``text`` and ``lang``; exact copies count once."""
         labelled = docs.select("lang", "text").dropna()
         per_language = labelled.groupBy("lang").count()
         sizes = sorted(collect_bounded(per_language, MAX_LANGUAGES, "languages"))
@@ -190,12 +190,12 @@ def _gram_keys(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
 
 
 def _sample(labelled: DataFrame, sizes: list, settings: LanguageSettings) -> DataFrame:
-    """The texts to learn from, with the number of their language."""
+    """The texts to learn from, with the number of their language. Copies are drawn as one."""
     rates = [(lang, k, (settings.max_documents or n) / n) for k, (lang, n) in enumerate(sizes)]
     table = local_table(labelled.sparkSession, rates, "lang string, language int, rate double")
     draw = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(1 << 52)) / (1 << 52)
     drawn = labelled.join(F.broadcast(table), "lang").where(draw < F.col("rate"))
-    return drawn.select("language", F.make_valid_utf8("text").alias("text"))
+    return drawn.select("language", F.make_valid_utf8("text").alias("text")).distinct()
 
 
 def _count_words(texts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.llm.corpora import documents, odd_rows, prose, read
 SCHEMA = "lang string, text string"
 TRAINING = [
     ("aa", "Kala kala, moko! 12 ñuñu"),
-    ("bb", "tiri tiri siti kalat"),
+    *[("bb", "tiri tiri siti kalat")] * 3,
     (None, "kala " * 9),
     ("aa", None),
 ]
