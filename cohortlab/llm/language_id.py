@@ -77,7 +77,7 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from the rows that have both ``text`` and ``lang``; exact copies count once."""
         labelled = docs.select("lang", "text").dropna()
-        per_language = labelled.groupBy("lang").count()
+        per_language = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
         sizes = sorted(collect_bounded(per_language, MAX_LANGUAGES, "languages"))
         limit = min(settings.max_features, MAX_MODEL_CELLS // max(len(sizes), 1))
         with scratch_tables(docs.sparkSession) as store:
