@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import SettingsError
 from cohortlab.functions.arrays import run_starts
+from cohortlab.llm.heads import leading_rows
 from cohortlab.llm.recurrent import END
 from cohortlab.llm.staging import stage
 from cohortlab.llm.texts import Words, binary_rows, borders_of, positions_in, rebatch, segment_sums
@@ -64,7 +65,7 @@ class Lexicon:
         for ending, *totals in sums.agg(F.sum("n"), F.count("*")).collect():
             n[ending], distinct[ending] = totals
         short = counts.where(F.octet_length("word").between(1, LONGEST_HEAD_WORD))
-        head = short.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+        head = leading_rows(short, F.col("n"), "word", HEAD_WORDS).toArrow()
 
         own = head[:n_word_symbols]
         own_masses = own["n"].to_numpy() + 1
