@@ -12,6 +12,7 @@ and then broadcast, the corpus is scanned once and only matching windows are shu
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,21 +72,7 @@ def find_contamination(
     one, rows without an id take no part, and other columns are ignored. An empty table on either
     side gives no rows.
     """
-    index, size = checkpoint_observed(
-        _item_windows(benchmark, rules),
-        n_bytes=F.sum(F.octet_length("item_words") + F.octet_length("kinds") + INDEX_ROW_BYTES),
-        widths=F.collect_set("width"),
-    )
-    widths = sorted(size["widths"] or [rules.window])
-    texts = _templates(docs.select("doc_id", "text").dropna())
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))))
-    hits = attach(
-        windows.select("doc_id", "key", "position", "words"),
-        index,
-        ["key"],
-        salt_by=["doc_id"],
-        lookup_bytes=size["n_bytes"] or 0,
-    )
+    hits = matching_windows(docs, benchmark, rules)
     found = _covered_tokens(hits).groupBy("doc_id", "item_id", "item_tokens", "token")
     per_item = (
         found.agg(F.max("verbatim").alias("verbatim"))
@@ -128,6 +115,28 @@ def drop_contaminated(
     return attach(rows, leaking, ["doc_id"], salt_by=["doc_id"], how="anti").select("row.*")
 
 
+def matching_windows(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
+    """Each window of a document beside the items' windows of the same template.
+
+    All tables of numbers and lists of names share a few templates. Those are joined by their words
+    as well, so that such windows never meet as all pairs.
+    """
+    index, size = checkpoint_observed(
+        _item_windows(benchmark, rules),
+        n_bytes=F.sum(F.octet_length("item_words") + F.octet_length("kinds") + INDEX_ROW_BYTES),
+        widths=F.collect_set("width"),
+    )
+    look_up = partial(attach, salt_by=["doc_id"], lookup_bytes=size["n_bytes"] or 0)
+    widths = sorted(size["widths"] or [rules.window])
+    texts = _templates(docs.select("doc_id", "text").dropna())
+    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))))
+    item_templates = index.select("key", "mostly_slots").distinct()
+    known = look_up(windows.select("doc_id", "key", "position", "words"), item_templates, ["key"])
+    return look_up(_worded(known, "words"), _worded(index, "item_words"), ["key", "wording"])
+
+
 def template(words: Column) -> Column:
     """Tokens that are joined by spaces, in lower case and with a placeholder for each slot.
 
@@ -178,9 +187,16 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
             F.array_join(F.slice("template", "position", "width"), " ").alias("kinds"),
         )
         .distinct()
+        .withColumn("mostly_slots", 2 * F.regexp_count("kinds", F.lit("<")) > F.col("width"))
     )
 
 
+def _worded(windows: DataFrame, words: str) -> DataFrame:
+    """Replace ``mostly_slots`` by ``wording``: a hash of the words where they have to be equal."""
+    wording = F.when(F.col("mostly_slots"), F.xxhash64(words)).otherwise(0)
+    return windows.withColumn("wording", wording).drop("mostly_slots")
+
+
 def _covered_tokens(hits: DataFrame) -> DataFrame:
     """The item's token positions under windows that match verbatim or with consistent slots.
 

@@ -59,6 +59,16 @@ def test_items_are_found_only_with_consistent_slots(spark, monkeypatch, broadcas
     assert (flags[0].contaminated, flags[0].n_items, flags[0].coverage) == (True, 1, 1)
 
 
+def test_tables_of_numbers_do_not_meet_as_all_pairs(spark):
+    def numbers(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    items = documents(spark, [(k, numbers(100 * k, 20)) for k in range(300)], ITEM_SCHEMA)
+    docs = documents(spark, [(1, numbers(10**6, 20_000)), (2, numbers(690, 40))])
+    hits = decontamination.matching_windows(docs, items).groupBy("doc_id", "item_id").count()
+    assert hits.collect() == [(2, 7, 13)]
+
+
 def test_clean_rows_stay_with_all_their_columns(spark):
     docs = documents(spark, [(1, ORIGINAL), (2, None), (3, "fine"), (3, "fine"), (None, "fine")])
     kept = decontamination.drop_contaminated(docs, documents(spark, ITEMS, ITEM_SCHEMA))
