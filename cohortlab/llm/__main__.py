@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from cohortlab.llm import jobs
@@ -21,6 +22,16 @@ JOBS = (
     jobs.packed_pieces,
 )
 
+# The jobs' own parameters, each of which becomes an option.
+PARAMETER_HELP = {
+    "allow": "entries such as example.net/en/ that let a URL pass",
+    "block": "entries that reject a URL",
+    "ledger_dir": "ledger to bring up to date; by default a new one",
+    "batch_id": "name of this update; one that the ledger knows is not booked again",
+    "tokenizer_paths": "one tokenizer file for each version to count with",
+    "tokenizer_path": "tokenizer file",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cohortlab.llm", description=__doc__)
@@ -29,9 +40,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0])
         command.add_argument("--data", required=True, help="folder of Parquet tables")
         command.add_argument("--output", required=True, help="new folder for the result")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                nargs="*" if isinstance(parameter.default, tuple) else None,
+                default=parameter.default,
+                help=PARAMETER_HELP[parameter.name],
+            )
         command.set_defaults(job=job)
-    options = parser.parse_args(arguments)
-    options.job(build_session(), options.data).write.parquet(options.output)
+    options = vars(parser.parse_args(arguments))
+    job, data_dir, output = (options.pop(name) for name in ("job", "data", "output"))
+    job(build_session(), data_dir, **options).write.parquet(output)
 
 
 if __name__ == "__main__":

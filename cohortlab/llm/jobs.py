@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,7 +75,7 @@ def token_totals(
     data_dir: str,
     ledger_dir: str | None = None,
     batch_id: str = "first-load",
-    tokenizer_paths: tuple[str, ...] = (),
+    tokenizer_paths: Sequence[str] = (),
 ) -> DataFrame:
     """Bring the token totals by source, language and tokenizer up to date with the documents.
 
@@ -93,10 +94,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    allow: Sequence[str] = ALLOWED_URLS,
+    block: Sequence[str] = BLOCKED_URLS,
+) -> DataFrame:
     """Allow or block every page by the longest list entry that fits its URL."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return url_filter.judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS).drop("url")
+    return url_filter.judge_urls(pages, allow, block).drop("url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
