@@ -52,6 +52,8 @@ def test_lines_keep_their_numbers_across_splits_and_gzip(spark, tmp_path, capsys
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
+    # Otherwise many cores cut the file finer than either size, and the splits never change.
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
     expected = [
         (file_no, line_no, "north lab", text)
         for file_no, lines in ((1, plain), (2, packed))
