@@ -21,7 +21,10 @@ from cohortlab.errors import SettingsError
 from cohortlab.runtime.joins import attach
 from cohortlab.runtime.workspace import checkpoint_observed
 
-INDEX_ROW_BYTES = 64
+INDEX_ROW_BYTES = 128
+
+# With fewer fixed words, an item's whole template fits any table of numbers or list of names.
+MIN_FIXED_WORDS = 2
 
 # A token is a number with its separators, or a run of letters. Punctuation is ignored.
 TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
@@ -48,7 +51,9 @@ class MatchRules:
     Matching windows of ``window`` tokens must cover ``enough_tokens`` of the item's tokens, or the
     share ``enough_share`` of them. An item below the window's length must match whole, and one of
     fewer than ``shortest_item`` tokens is too common a phrase to be evidence. A window in which
-    over half the tokens are slots counts only if it matches word for word.
+    over half the tokens are slots counts if it matches word for word, or as part of a matching
+    stretch of the template that holds half a window of fixed words or is the whole item. Only an
+    item with fewer than ``MIN_FIXED_WORDS`` fixed words is not found with other values.
     """
 
     window: int = 8
@@ -120,8 +125,9 @@ def matching_windows(
 ) -> DataFrame:
     """Each window of a document beside the items' windows of the same template.
 
-    All tables of numbers and lists of names share a few templates. Those are joined by their words
-    as well, so that such windows never meet as all pairs.
+    All tables of numbers and lists of names share a few templates. Those are joined by a
+    ``context`` as well, a longer stretch of the template or else their words, so that such windows
+    never meet as all pairs.
     """
     index, size = checkpoint_observed(
         _item_windows(benchmark, rules),
@@ -130,11 +136,10 @@ def matching_windows(
     )
     look_up = partial(attach, salt_by=["doc_id"], lookup_bytes=size["n_bytes"] or 0)
     widths = sorted(size["widths"] or [rules.window])
-    texts = _templates(docs.select("doc_id", "text").dropna())
+    texts = _templates(docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).dropna())
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))))
-    item_templates = index.select("key", "mostly_slots").distinct()
-    known = look_up(windows.select("doc_id", "key", "position", "words"), item_templates, ["key"])
-    return look_up(_worded(known, "words"), _worded(index, "item_words"), ["key", "wording"])
+    known = look_up(windows.drop("tokens", "template"), _probes_by_key(index), ["key"])
+    return look_up(_in_context(known), index.drop("anchor_key", "probe"), ["key", "context"])
 
 
 def template(words: Column) -> Column:
@@ -171,14 +176,37 @@ def _windows(templates: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of each item; also without name slots, for copies that lost their capitals."""
+    """The windows of each item; also without name slots, for copies that lost their capitals.
+
+    A window has a row for each ``context`` in which it counts. Its ``probe`` tells where to look,
+    from a window with the ``anchor_key``: the window lies at ``offset``, and the context is the
+    ``span`` windows from ``lead`` on.
+    """
     spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
     items = _templates(benchmark.select("item_id", "text").dropna().select("item_id", spellings))
     sized = items.withColumn("width", F.least(F.size("tokens"), F.lit(rules.window)))
+    places = F.sequence(F.lit(1), F.size("tokens"))
+    searched = sized.where(F.col("width") >= rules.shortest_item).withColumns(
+        {
+            "keys": F.transform(places, lambda at: F.xxhash64(F.slice("template", at, "width"))),
+            "fixed": F.filter(places, lambda at: ~F.element_at("template", at).startswith("<")),
+        }
+    )
+    probe = F.struct(
+        (F.col("position") - F.col("anchor")).alias("offset"),
+        (F.col("start") - F.col("anchor")).alias("lead"),
+        "span",
+        "by_words",
+    )
     return (
-        _windows(sized.where(F.col("width") >= rules.shortest_item))
+        _windows(searched)
+        .select("*", F.inline(_stretches(rules)))
+        .withColumn("probe", probe)
         .select(
             "key",
+            _context(F.col("start")).alias("context"),
+            F.element_at("keys", F.col("anchor")).alias("anchor_key"),
+            "probe",
             "item_id",
             "width",
             F.size("tokens").alias("item_tokens"),
@@ -187,14 +215,83 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
             F.array_join(F.slice("template", "position", "width"), " ").alias("kinds"),
         )
         .distinct()
-        .withColumn("mostly_slots", 2 * F.regexp_count("kinds", F.lit("<")) > F.col("width"))
     )
 
 
-def _worded(windows: DataFrame, words: str) -> DataFrame:
-    """Replace ``mostly_slots`` by ``wording``: a hash of the words where they have to be equal."""
-    wording = F.when(F.col("mostly_slots"), F.xxhash64(words)).otherwise(0)
-    return windows.withColumn("wording", wording).drop("mostly_slots")
+def _stretches(rules: MatchRules) -> Column:
+    """The stretches of an item, as ``span`` windows from ``start``, that identify one window.
+
+    A window with enough fixed words stands alone. Any other is known by its words, and by each
+    shortest extension to the left, the right or both that holds enough of them; failing that, by
+    the whole item. A stretch's ``anchor`` is its window with the most fixed words.
+    """
+    position, width, n_fixed = F.col("position"), F.col("width"), F.size("fixed")
+    enough = (rules.window + 1) // 2
+    before = F.size(F.filter("fixed", lambda at: at < position))
+    through = F.size(F.filter("fixed", lambda at: at < position + width))
+    mostly_slots = through - before < enough
+
+    def stretch(start: Column, last: Column, anchor: Column, by_words: Column) -> Column:
+        fields = {"start": start, "span": last - start + 1, "anchor": anchor, "by_words": by_words}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def anchored(start: Column, last: Column, fixed: Column) -> Column:
+        def rated(word: Column) -> Column:
+            first = F.least(word, last)
+            held = F.filter(fixed, lambda at: at.between(first, first + width - 1))
+            return F.struct(F.size(held).alias("n_fixed"), first.alias("first"))
+
+        return stretch(start, last, F.array_max(F.transform(fixed, rated))["first"], F.lit(False))
+
+    def extension(skipped: Column) -> Column:
+        fixed = F.slice("fixed", skipped + 1, enough)
+        last = F.greatest(position, F.array_max(fixed) - width + 1)
+        return anchored(F.least(position, F.array_min(fixed)), last, fixed)
+
+    skips = F.sequence(F.greatest(through - enough, F.lit(0)), F.least(before, n_fixed - enough))
+    whole = anchored(F.lit(1), F.size("tokens") - width + 1, F.col("fixed"))
+    longer = F.when(n_fixed >= enough, F.transform(skips, extension)).otherwise(F.array(whole))
+    alone = F.array(stretch(position, position, position, mostly_slots))
+    extendable = mostly_slots & (n_fixed >= MIN_FIXED_WORDS)
+    return F.when(extendable, F.concat(alone, longer)).otherwise(alone)
+
+
+def _context(start: Column) -> Column:
+    """A hash of a window's words, or of its stretch of ``keys`` and its place in that stretch."""
+    probe = F.col("probe")
+    stretch = F.xxhash64(F.slice("keys", start, probe["span"]), probe["offset"] - probe["lead"])
+    return F.when(probe["by_words"], F.xxhash64("words")).otherwise(stretch)
+
+
+def _probes_by_key(index: DataFrame) -> DataFrame:
+    """Every ``key`` of the items' windows, with the ``probes`` that it anchors."""
+    anchors = index.select(F.col("anchor_key").alias("key"), "probe")
+    keys = anchors.unionByName(index.select("key"), allowMissingColumns=True)
+    return keys.groupBy("key").agg(F.collect_set("probe").alias("probes"))
+
+
+def _in_context(known: DataFrame) -> DataFrame:
+    """The windows that the probes point to, each with the ``context`` that its text gives it.
+
+    All windows of a matching stretch are known from the items, so the text is not needed again.
+    """
+    window = F.struct("position", "key", "words", "probes")
+    texts = known.groupBy("doc_id", "digest", "width").agg(
+        F.sort_array(F.collect_set(window)).alias("windows")
+    )
+    probes = (
+        texts.withColumn("keys", F.col("windows.key"))
+        .select("*", F.posexplode("windows.probes").alias("anchor", "probes"))
+        .withColumn("probe", F.explode("probes"))
+    )
+    first, steps = F.col("anchor") + F.col("probe.lead"), F.col("probe.span") - 1
+    distance = F.get("windows", first + steps)["position"] - F.get("windows", first)["position"]
+    return (
+        probes.where(distance == steps)
+        .withColumn("found", F.get("windows", F.col("anchor") + F.col("probe.offset")))
+        .select("*", "found.key", "found.position", "found.words")
+        .select("doc_id", "key", _context(first + 1).alias("context"), "position", "words")
+    )
 
 
 def _covered_tokens(hits: DataFrame) -> DataFrame:
@@ -202,7 +299,8 @@ def _covered_tokens(hits: DataFrame) -> DataFrame:
 
     An alignment is the set of windows with one offset between document and item, so it is no larger
     than the item. It is consistent if each of the item's values has one replacement throughout, and
-    no two names or units have the same.
+    no two names or units have the same. Windows that are evidence on their own are judged among
+    themselves, so that a table with unrelated values does not hide the sentences around it.
     """
     fillings = F.arrays_zip(
         F.split("kinds", " ").alias("kind"),
@@ -215,16 +313,23 @@ def _covered_tokens(hits: DataFrame) -> DataFrame:
             "verbatim": F.col("words") == F.col("item_words"),
             "shift": F.col("position") - F.col("item_position"),
         }
-    ).where("verbatim OR 2 * size(slots) <= width")
+    ).withColumn("alone", F.expr("verbatim OR 2 * size(slots) <= width"))
+    own_slots = F.when(F.col("alone"), F.col("slots"))
     alignments = judged.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
-        F.collect_set(F.struct("item_position", "width", "verbatim")).alias("windows"),
+        _consistent(F.collect_set("slots")).alias("all_consistent"),
+        _consistent(F.collect_set(own_slots)).alias("alone_consistent"),
+        F.collect_set(F.struct("item_position", "width", "verbatim", "alone")).alias("windows"),
     )
-    labels = F.filter("slots", lambda slot: slot["kind"] != "<number>")
-    consistent = _each_once(F.col("slots"), "old") & _each_once(labels, "new")
-    windows = alignments.withColumn("consistent", consistent).select("*", F.inline("windows"))
+    windows = alignments.select("*", F.inline("windows"))
     tokens = F.explode(F.expr("sequence(item_position, item_position + width - 1)"))
-    return windows.where("verbatim OR consistent").withColumn("token", tokens)
+    counted = windows.where("verbatim OR all_consistent OR (alone AND alone_consistent)")
+    return counted.withColumn("token", tokens)
+
+
+def _consistent(slots_by_window: Column) -> Column:
+    slots = F.array_distinct(F.flatten(slots_by_window))
+    labels = F.filter(slots, lambda slot: slot["kind"] != "<number>")
+    return _each_once(slots, "old") & _each_once(labels, "new")
 
 
 def _each_once(slots: Column, side: str) -> Column:

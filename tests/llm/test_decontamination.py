@@ -41,6 +41,10 @@ TEXTS = {
 }
 
 
+def numbers(first, count):
+    return " ".join(map(str, range(first, first + count)))
+
+
 def test_numbers_names_and_units_become_typed_placeholders(spark):
     words = F.lit("Mia walks 3.5 KM in Two hours of one day to USA km")
     (found,) = spark.range(1).select(decontamination.template(words)).first()
@@ -59,10 +63,52 @@ def test_items_are_found_only_with_consistent_slots(spark, monkeypatch, broadcas
     assert (flags[0].contaminated, flags[0].n_items, flags[0].coverage) == (True, 1, 1)
 
 
-def test_tables_of_numbers_do_not_meet_as_all_pairs(spark):
-    def numbers(first, count):
-        return " ".join(map(str, range(first, first + count)))
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_items_dense_in_slots_are_found_with_other_values(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("cohortlab.runtime.joins.BROADCAST_BYTES", broadcast_bytes)
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?".format
+    debt = "{} owes {} {} dollars, {} {} euros and {} {} cents".format
+    median = "find the median of {} please".format
+    shelves = "if {} has {} red books and {} blue ones, which shelf fits: {}".format
+    items = [
+        race("Tom", 5, 20, "Anna", 8, 30),
+        debt("Tom", "Anna", 5, "Mia", 6, "Anna", 7),
+        median(numbers(100, 60)),
+        shelves("Tom", 3, 4, "20 21 22 23 24 25 9 9"),
+    ]
+    copy = race("Ben", 6, 25, "Eva", 9, 40)
+    cases = [
+        (copy, (0, 17)),
+        (f"{prose(1, 50)} {copy} {prose(2, 50)}", (0, 17)),
+        (copy.removesuffix(" Who is faster?"), (0, 14)),
+        (copy.removeprefix("Ben runs 6 km "), (0, 13)),
+        (race("Ben", 6, 25, "Ben", 9, 40), None),
+        (copy.replace("runs", "swims"), None),
+        (copy.replace("Eva", f"{prose(3, 20)} Eva"), None),
+        (debt("Ben", "Eva", 1, "Zoë", 2, "Eva", 3), (1, 12)),
+        (debt("Ben", "Eva", 1, "Zoë", 2, "Kim", 3), None),
+        (median(numbers(500, 60)), (2, 65)),
+        (numbers(500, 60), None),
+        (shelves("Ben", 5, 6, numbers(70, 8)), (3, 17)),
+    ]
+    docs = documents(spark, [*enumerate(text for text, _ in cases), (0, copy), (0, copy[:40])])
+    benchmark = documents(spark, list(enumerate(items)), ITEM_SCHEMA)
+    rows = decontamination.find_contamination(docs, benchmark).collect()
+    found = {row.doc_id: (row.item_id, row.n_matched) for row in rows}
+    assert found == {doc_id: match for doc_id, (_, match) in enumerate(cases) if match}
+    assert all(row.reparameterised for row in rows)
+
+
+def test_a_table_meets_only_the_items_with_its_wording(spark):
+    topics = ["x" * length for length in range(1, 51)]
+    texts = [f"sum up all {topic} {numbers(100, 20)}" for topic in topics]
+    items = documents(spark, list(enumerate(texts)), ITEM_SCHEMA)
+    docs = documents(spark, [(1, f"sum up all {topics[7]} {numbers(10**6, 20_000)}")])
+    hits = decontamination.matching_windows(docs, items).groupBy("doc_id", "item_id").count()
+    assert hits.collect() == [(1, 7, 17)]
 
+
+def test_tables_of_numbers_do_not_meet_as_all_pairs(spark):
     items = documents(spark, [(k, numbers(100 * k, 20)) for k in range(300)], ITEM_SCHEMA)
     docs = documents(spark, [(1, numbers(10**6, 20_000)), (2, numbers(690, 40))])
     hits = decontamination.matching_windows(docs, items).groupBy("doc_id", "item_id").count()
