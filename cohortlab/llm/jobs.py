@@ -19,7 +19,7 @@ from cohortlab.llm.texts import utf8
 from cohortlab.llm.token_ledger import TokenLedger, count_tokens
 from cohortlab.llm.tokenizing import vocabulary_path
 from cohortlab.runtime.session import spread
-from cohortlab.runtime.workspace import new_folder
+from cohortlab.runtime.workspace import checkpoint, new_folder
 from cohortlab.sources.tables import read_table
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
@@ -87,6 +87,29 @@ def token_totals(
     return ledger.totals()
 
 
+def token_totals_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach the totals of :func:`token_totals` by inserts, revisions, deletes and a replay.
+
+    Each document is counted once, and its id gives it a history: it is right from the start, is
+    revised from a shorter draft without a language, is withdrawn and restored, or arrives late.
+    """
+    tokenizers = {Path(vocabulary_path()).stem: vocabulary_path()}
+    counts = checkpoint(count_tokens(read_documents(spark, data_dir), tokenizers))
+    revised, withdrawn, late = (_in_fold(fold, of=4) for fold in range(3))
+    draft = {"n_tokens": F.expr("n_tokens DIV 2"), "lang": F.lit(None).cast("string")}
+    drafts = counts.where(revised).withColumns(draft)
+    deletes = counts.where(withdrawn).withColumn("n_tokens", F.lit(None).cast("long"))
+
+    ledger = TokenLedger(spark, new_folder(spark, "token-ledger"))
+    ledger.commit("first-load", counts.where(~revised & ~late).unionByName(drafts))
+    ledger.commit("revisions", counts.where(revised))
+    ledger.commit("withdrawals", deletes)
+    ledger.commit("arrivals", counts.where(withdrawn | late))
+    # The replay comes last, where booking it again would take the restored documents away.
+    ledger.commit("withdrawals", deletes)
+    return ledger.totals()
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its log probability, under a model that a seventh of them never met."""
     held_out = _in_fold(2, of=7)

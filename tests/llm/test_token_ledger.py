@@ -81,3 +81,20 @@ def test_the_job_equals_a_direct_count(spark, small_dir):
     groups = docs.text.map(counter(vocabulary_path())).groupby([docs.source, docs.lang])
     expected = {(*key, "byte_bpe_50k", len(counts), counts.sum()) for key, counts in groups}
     assert set(jobs.token_totals(spark, small_dir).collect()) == expected
+
+
+def test_a_history_of_changes_ends_at_the_totals_of_one_load(spark, small_dir, monkeypatch):
+    steps, commit = [], TokenLedger.commit
+
+    def watched(ledger, batch_id, changes):
+        booked = commit(ledger, batch_id, changes)
+        steps.append((booked, *ledger.totals().agg(F.sum("n_docs"), F.sum("n_tokens")).first()))
+        return booked
+
+    monkeypatch.setattr(TokenLedger, "commit", watched)
+    totals = jobs.token_totals_from_changes(spark, small_dir).collect()
+    assert set(totals) == set(jobs.token_totals(spark, small_dir).collect())
+    booked, n_docs, n_tokens = zip(*steps)
+    assert booked == (True, True, True, True, False)
+    assert n_docs[2] < n_docs[0] == n_docs[1] < n_docs[3] == n_docs[4]
+    assert n_tokens[0] < n_tokens[1] > n_tokens[2]
