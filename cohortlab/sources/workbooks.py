@@ -1,4 +1,4 @@
-"""Clinical spreadsheets in the Office Open XML format, decoded by one task per workbook."""
+"""Clinical spreadsheets in the Office Open XML format, unzipped by tasks and decoded by Spark."""
 
 from __future__ import annotations
 
@@ -10,13 +10,21 @@ from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.runtime.joins import attach
+from cohortlab.runtime.session import task_slots
+from cohortlab.runtime.workspace import checkpoint
 
 ROWS_PER_BATCH = 10_000
-_ROWS = pa.schema({"sheet_no": pa.int64(), "sheet_row": pa.int64(), "cells": pa.list_(pa.string())})
+_RECORDS = pa.schema(
+    {"sheet_no": pa.int64(), "tag": pa.string(), "record_no": pa.int64(), "xml": pa.string()}
+)
+_RECORD_SCHEMA = "sheet_no bigint, tag string, record_no bigint, xml string"
+_STRING = "struct<t: string, r: array<struct<t: string>>>"
+_ROW = f"c array<struct<_r: string, _t: string, v: string, is: {_STRING}>>"
+_XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
 
 
 def read_workbooks(spark: SparkSession, pattern: str) -> DataFrame:
@@ -27,33 +35,59 @@ def read_workbooks(spark: SparkSession, pattern: str) -> DataFrame:
     workbooks = spark.read.format("binaryFile").load(pattern)
     numbers = workbooks.select("path", F.row_number().over(Window.orderBy("path")).alias("number"))
     numbered = attach(workbooks, numbers, ["path"], salt_by=["path"]).select("number", "content")
-    return numbered.mapInArrow(_decode, "sheet_no bigint, sheet_row bigint, cells array<string>")
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unzipped = numbered.mapInArrow(_unzip, _RECORD_SCHEMA)
+    records = checkpoint(unzipped.repartition(task_slots(spark), "sheet_no", "record_no"))
+    return _sheet_rows(_cells(records))
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    """The ``cell_no``, ``address`` and ``value`` of each stored cell of each row."""
+    strings = records.where("tag = 'si'").select(
+        "sheet_no",
+        F.col("record_no").alias("string_no"),
+        _text(F.from_xml("xml", _STRING, _XML_OPTIONS)).alias("shared"),
+    )
+    cell = F.posexplode(F.from_xml("xml", _ROW, _XML_OPTIONS)["c"]).alias("cell_no", "cell")
+    index = F.when(F.expr("cell._t = 's' AND cell.v != ''"), F.col("cell.v").cast("bigint"))
+    cells = records.where("tag = 'row'").select("sheet_no", "record_no", cell)
+    cells = cells.withColumn("string_no", index)
+    shared = F.coalesce("shared", F.raise_error("A workbook cell names a missing shared string."))
+    own = F.when(F.col("cell.is").isNull(), F.col("cell.v")).otherwise(_text(F.col("cell.is")))
+    value = F.nullif(F.when(F.col("string_no").isNull(), own).otherwise(shared), F.lit(""))
+    joined = attach(cells, strings, ["sheet_no", "string_no"], salt_by=["record_no"], how="left")
+    return joined.select(
+        "sheet_no", "record_no", "cell_no", F.col("cell._r").alias("address"), value.alias("value")
+    )
+
+
+def _sheet_rows(cells: DataFrame) -> DataFrame:
+    """The rows with content, numbered, with a null for each column that the addresses skip."""
+    row = Window.partitionBy("sheet_no", "record_no").orderBy("cell_no")
+    skipped = _column_index(F.col("address")) - F.col("cell_no")
+    skipped_before = F.max(skipped).over(row.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.array_repeat(F.lit(None).cast("string"), skipped - F.greatest(skipped_before, F.lit(0)))
+    in_order = F.sort_array(F.collect_list(F.struct("cell_no", "padded")))
+    position = F.row_number().over(Window.partitionBy("sheet_no").orderBy("record_no")) - 1
+    return (
+        cells.withColumn("padded", F.concat(gap, F.array("value")))
+        .groupBy("sheet_no", "record_no")
+        .agg(F.flatten(in_order["padded"]).alias("cells"), F.count("value").alias("n_values"))
+        .where("n_values > 0")
+        .select("sheet_no", position.cast("bigint").alias("sheet_row"), "cells")
+    )
+
+
+def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The XML of each shared string and of each row of the first sheet, numbered by kind."""
     for workbook in (row for batch in batches for row in batch.to_pylist()):
         with zipfile.ZipFile(io.BytesIO(workbook["content"])) as archive:
-            rows = (
-                {"sheet_no": workbook["number"], "sheet_row": position, "cells": cells}
-                for position, cells in enumerate(filter(any, _sheet_rows(archive)))
-            )
-            for chunk in batched(rows, ROWS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(chunk, _ROWS)
-
-
-def _sheet_rows(archive: zipfile.ZipFile) -> Iterator[list[str | None]]:
-    shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
-    for row in _elements(archive, _first_sheet(archive), "row"):
-        cells: list[str | None] = []
-        for cell in row.iterfind("{*}c"):
-            cells.extend([None] * (_column_index(cell.get("r", "")) - len(cells)))
-            value = cell.findtext("{*}v")
-            if cell.get("t") == "s" and value:
-                value = shared[int(value)]
-            elif (inline := cell.find("{*}is")) is not None:
-                value = _text(inline)
-            cells.append(value or None)
-        yield cells
+            for tag, part in {"si": "xl/sharedStrings.xml", "row": _first_sheet(archive)}.items():
+                records = (
+                    {"sheet_no": workbook["number"], "tag": tag, "record_no": number, "xml": xml}
+                    for number, xml in enumerate(map(_plain_xml, _elements(archive, part, tag)))
+                )
+                for chunk in batched(records, ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(chunk, _RECORDS)
 
 
 def _first_sheet(archive: zipfile.ZipFile) -> str:
@@ -75,12 +109,18 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _text(item: ElementTree.Element) -> str:
-    return "".join(t.text or "" for path in ("{*}t", "{*}r/{*}t") for t in item.iterfind(path))
+def _plain_xml(record: ElementTree.Element) -> str:
+    """The element without namespaces, whose prefixes differ from one writer to the next."""
+    for element in record.iter():
+        element.tag = element.tag.rpartition("}")[2]
+        element.attrib = {name: value for name, value in element.items() if "}" not in name}
+    return ElementTree.tostring(record, encoding="unicode").strip().replace("\r", "&#13;")
+
+
+def _text(item: Column) -> Column:
+    return F.concat_ws("", item["t"], item["r"]["t"])
 
 
-def _column_index(address: str) -> int:
-    index = 0
-    for letter in filter(str.isalpha, address):
-        index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+def _column_index(address: Column) -> Column:
+    letters = F.regexp_extract_all(F.coalesce(address, F.lit("")), F.lit("[A-Z]"), 0)
+    return F.aggregate(letters, F.lit(0), lambda n, c: n * 26 + F.ascii(c) - ord("A") + 1) - 1

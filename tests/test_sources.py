@@ -133,6 +133,26 @@ def test_workbooks_are_decoded(spark, tmp_path):
         labels_in(spark, tmp_path / "*.xlsx")
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_spark_decodes_every_kind_of_cell(spark, tmp_path, capsys, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("cohortlab.runtime.joins.BROADCAST_BYTES", broadcast_bytes)
+    write_workbook(
+        tmp_path / "site.xlsx",
+        '<row><c r="A1"/><c t="s"><v/></c></row>'
+        '<row>\n <c r="B2" t="s">\n <v>1</v>\n </c>\n <c><f t="shared">A1</f><v>007</v></c>'
+        '<c r="AB2"><v>1E3</v></c><c r="AC2"/></row>'
+        '<row><c><is><r><rPr><b/></rPr><t xml:space="preserve"> a &amp;</t></r><r><t> </t></r>'
+        "<r><t>b&#13;\né </t></r><rPh><t>hint</t></rPh></is></c><c><v>null</v></c></row>",
+    )
+    rows = read_workbooks(spark, str(tmp_path))
+    assert sorted(rows.collect()) == [
+        (1, 0, [None, "type", "007", *[None] * 24, "1E3", None]),
+        (1, 1, [" a & b\r\né ", "null"]),
+    ]
+    rows.explain()
+    assert "from_xml" in capsys.readouterr().out
+
+
 def test_a_report_reads_back_as_written_and_replaces_only_itself(spark, tmp_path):
     texts = [
         None,
