@@ -86,6 +86,17 @@ def test_the_l1_models_meet_their_optimality_conditions(
     )
 
 
+def test_l1_models_that_outgrow_the_short_list_converge_in_few_passes(
+    data, blocks, monkeypatch, caplog
+):
+    expected = sparse_logistic.fit_sparse_logistic(blocks, data.train_sizes)
+    monkeypatch.setattr(sparse_logistic, "MAX_WORKING_GENES", 2)
+    monkeypatch.setattr(sparse_logistic, "ENTERING_GENES", 2)
+    model = sparse_logistic.fit_sparse_logistic(blocks, data.train_sizes, max_iterations=20)
+    assert "not converged" not in caplog.text
+    np.testing.assert_allclose(model.coefficients, expected.coefficients, atol=5e-3)
+
+
 def test_the_forest_and_the_network_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
     def fit(n_cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
