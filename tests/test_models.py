@@ -51,6 +51,15 @@ def test_the_l2_model_is_where_its_gradient_vanishes(data, blocks, monkeypatch,
     assert np.abs(errors.sum(axis=1)).max() < 0.01
 
 
+def test_lean_passes_over_many_blocks_reach_the_same_l2_model(data, blocks, monkeypatch):
+    expected = logistic.fit_logistic(blocks, data.train_sizes)
+    monkeypatch.setattr("cohortlab.runtime.blocks.MAX_COLLECTED_SUMS", 1)
+    monkeypatch.setattr(logistic, "MAX_HESSIAN_SIDE", 20)
+    monkeypatch.setattr(logistic, "SETTLING_PASSES", 3)
+    model = logistic.fit_logistic(blocks, data.train_sizes)
+    np.testing.assert_allclose(model.coefficients, expected.coefficients, atol=5e-3)
+
+
 def test_two_classes_give_one_vector_with_the_full_penalty(spark):
     data = prepared(spark, [80, 20])
     with training_blocks(data) as blocks:

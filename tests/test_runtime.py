@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from cohortlab.errors import SettingsError, SizeLimitError
@@ -46,6 +47,20 @@ def test_blocks_sum_in_a_tree_and_survive_the_loss_of_their_cache(spark, monkeyp
             cached.rdd.unpersist(blocking=True)
 
 
+def test_only_the_total_of_many_blocks_leaves_the_executors(spark, monkeypatch):
+    def counted(rdd, collect=RDD.collect):
+        received.extend(values := collect(rdd))
+        return values
+
+    received = []
+    monkeypatch.setattr(blocks, "MAX_BLOCK_CELLS", 6)
+    monkeypatch.setattr(RDD, "collect", counted)
+    rows = spark.range(60).selectExpr("string(id) AS sample_col", "array(1D, id) AS features")
+    with blocks.Blocks.of(rows, 60, 2) as cached:
+        (sums,) = cached.total(lambda block: (block["features"].sum(axis=0),))
+    assert sums.tolist() == [60, 1770] and len(received) == 1
+
+
 def test_working_files_go_to_the_configured_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
