@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import map_vectors
+from cohortlab.operators.gene_statistics import describe_genes
 from cohortlab.operators.preparation import ModelData
 from cohortlab.runtime.session import BATCH_BYTES_OPTION, use_small_batches
 from tests.helpers import blobs, matrix_of
@@ -30,3 +31,12 @@ def test_a_batch_size_that_the_user_chose_is_kept(session):
     session.conf.set(BATCH_BYTES_OPTION, "32m")
     use_small_batches(session)
     assert largest_batch_bytes(session) == 8e6
+
+
+def test_medians_are_exact_although_they_are_gathered_in_small_batches(session):
+    values, labels = blobs([3000], 200, separation=1)
+    matrix = matrix_of(session, values, labels)
+    described = describe_genes(matrix.with_profiles(matrix.profiles.coalesce(1)), 3000).toPandas()
+    expected = np.median(values.astype(np.float32).astype(float), axis=0)
+    np.testing.assert_array_equal(described.sort_values("gene_pos")["median"], expected)
+    assert largest_batch_bytes(session) < 2e6
