@@ -61,6 +61,20 @@ def test_only_the_total_of_many_blocks_leaves_the_executors(spark, monkeypatch):
     assert sums.tolist() == [60, 1770] and len(received) == 1
 
 
+def test_a_large_block_is_measured_in_small_pieces_and_can_be_had_whole(spark):
+    def describe(block):
+        return [(block["features"].nbytes, block["id"].tolist(), block["features"][:, -1].tolist())]
+
+    rows = spark.range(6000).selectExpr(
+        "id", "string(id) AS sample_col", "array_repeat(float(id), 2000) AS features"
+    )
+    with blocks.Blocks.of(rows, 6000, 2000) as cached:
+        sizes, ids, values = zip(*cached.total(describe, combine=lambda a, b: a + b))
+        assert max(sizes) < 5e6 and ids == values and sorted(sum(ids, [])) == [*range(6000)]
+        _, _, joined = zip(*cached.whole().total(describe, combine=lambda a, b: a + b))
+        assert len(joined) == cached.n_blocks and sum(joined, []) == sum(ids, [])
+
+
 def test_working_files_go_to_the_configured_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
