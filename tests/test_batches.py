@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import map_vectors
+from cohortlab.operators.assembly import assemble_unlabelled
 from cohortlab.operators.gene_statistics import describe_genes
 from cohortlab.operators.preparation import ModelData
 from cohortlab.runtime.session import BATCH_BYTES_OPTION, use_small_batches
@@ -40,3 +41,12 @@ def test_medians_are_exact_although_they_are_gathered_in_small_batches(session):
     expected = np.median(values.astype(np.float32).astype(float), axis=0)
     np.testing.assert_array_equal(described.sort_values("gene_pos")["median"], expected)
     assert largest_batch_bytes(session) < 2e6
+
+
+def test_one_column_of_a_wide_file_is_parsed_in_small_batches(session):
+    lines = session.range(1, 41).selectExpr(
+        "1L AS file_no", "id AS line_no", "'A|1' || repeat('\\t' || id, 50000) AS line_text"
+    )
+    column = session.sql("SELECT 1L AS file_no, 49999 AS column_no, 'S' AS sample_col")
+    assert assemble_unlabelled(lines, column, ["A"]).profiles.first().expr_values == [20.5]
+    assert largest_batch_bytes(session) < 2e6
