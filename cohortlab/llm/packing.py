@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 from cohortlab.errors import InputError, SettingsError
 from cohortlab.llm import tokenizing
 from cohortlab.llm.staging import stage
-from cohortlab.llm.texts import binary_rows, joined_bytes, ranges, rebatch
+from cohortlab.llm.texts import binary_rows, joined_bytes, ranges, rebatch, release_memory
 
 WINDOW = 2048
 SHARD_PIECES = 1 << 13
+PIECES_PER_BATCH = 256
 SEQUENCE_IDS_PER_SHARD = 1 << 24
 ID_BYTES = 4
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -49,6 +50,8 @@ def cut_documents(
             ids, lengths = encoder.encode(batch["text"])
             ended = np.insert(ids, np.cumsum(lengths), end_id)
             yield _pieces(batch["doc_id"], ended, lengths + 1, window)
+        del encoder
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)
@@ -65,13 +68,17 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     n_shards = max(1, math.ceil(pieces.count() / SHARD_PIECES))
 
-    def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    def place(shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
         rows = pa.Table.from_struct_array(shard["piece"]).sort_by(order)
         sequences, offsets = best_fit(rows["length"].to_pylist(), window)
-        sequence_ids = pa.array(sequences + key[0].as_py() * SEQUENCE_IDS_PER_SHARD)
+        sequence_ids = pa.array(sequences + shard["shard"][0].as_py() * SEQUENCE_IDS_PER_SHARD)
         return rows.append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
 
+    def pack(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from place(pa.Table.from_batches(shard)).to_batches(PIECES_PER_BATCH)
+        release_memory()
+
     # Pieces without an id have nothing else in common, and must not meet in one shard.
     identity = F.coalesce("doc_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     shard = F.pmod(F.xxhash64(identity, "start"), F.lit(n_shards))

@@ -27,6 +27,12 @@ def rebatch(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """Each text's bytes; null is empty. ``bytes.split`` cuts them at ASCII white space."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

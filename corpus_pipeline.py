@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and is written as Parquet before the next one reads it,
 so a lost executor never repeats more than the running stage. All but the last keep the documents'
 columns. Cheap rejections come first, and whole copies go before repeated passages are sought.
+The stages share the executors and their Python workers, so texts travel in small batches.
 """
 
 from __future__ import annotations
@@ -13,22 +14,25 @@ from pyspark.sql import functions as F
 from cohortlab.llm import decontamination, packing, simhash, substring_dedup
 from cohortlab.llm.language_id import LanguageIdentifier
 from cohortlab.llm.staging import stage
-from cohortlab.runtime.session import spread
+from cohortlab.runtime.session import spread, use_small_batches
 from cohortlab.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without letters, and texts in none of the labelled languages."""
+    use_small_batches(spark)
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of SimHash fingerprints within two bits."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 50-word passages of earlier documents; drop what has no word left; update ``n_chars``."""
+    use_small_batches(spark)
     cut = substring_dedup.strip_repeats(docs, window=50)
     if "n_chars" not in docs.columns:
         return cut
@@ -42,6 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give each piece with its ``ids`` a place in a sequence of 2,048 tokens."""
+    use_small_batches(spark)
     return packing.pack_pieces(packing.cut_documents(docs))
 
 

@@ -48,3 +48,17 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, data_dir):
 def test_an_empty_corpus_gives_no_pieces(spark, data_dir):
     documents(spark, [], SCHEMA).write.parquet(str(data_dir / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(data_dir)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["language_id", "simhash_near_dedup", "substring_dedup", "packing"]
+)
+def test_a_stage_sends_its_texts_to_python_in_small_batches(spark, data_dir, name):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    docs = documents(session, [(1, prose(1, 60), "xx", None, None)], SCHEMA)
+    assert dict(corpus_pipeline.STAGES)[name](session, docs, str(data_dir)).count() == 1
+    texts = session.range(0, 2000, 1, 1).selectExpr("repeat('word ', 1000) || id AS text")
+    assert max(texts.mapInArrow(sizes, "size long").collect()).size < 2e6
