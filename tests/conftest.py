@@ -1,9 +1,11 @@
 """The shared Spark session and the data folders."""
 
 import os
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 
 from cohortlab.runtime.session import build_session
 from tests.awkward_tables import write_awkward_tables
@@ -63,3 +65,16 @@ def tiny_limits(monkeypatch):
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"cohortlab.{name}", value)
+
+
+@pytest.fixture
+def fetched(monkeypatch):
+    """The size in bytes of each RDD that is collected during the test."""
+
+    def counted(rdd, collect=RDD.collect):
+        sizes.append(len(pickle.dumps(values := collect(rdd))))
+        return values
+
+    sizes = []
+    monkeypatch.setattr(RDD, "collect", counted)
+    return sizes

@@ -5,7 +5,8 @@ from functools import reduce
 
 import numpy as np
 
-from cohortlab.runtime.blocks import add
+from cohortlab.runtime.blocks import Blocks, add
+from cohortlab.runtime.bounded import local_table
 
 
 def skewed_profiles(n_rows, width, n_classes):
@@ -19,6 +20,13 @@ def skewed_profiles(n_rows, width, n_classes):
     return ((values - values.mean(axis=0)) / values.std(axis=0)).astype(np.float32), labels
 
 
+def blocks_of(spark, features, labels):
+    """The rows as blocks on the executors."""
+    rows = zip(map(str, range(len(labels))), features.tolist(), labels.tolist())
+    table = local_table(spark, rows, "sample_col string, features array<float>, class_idx int")
+    return Blocks.of(table, *features.shape)
+
+
 class CountingBlocks:
     """Runs the passes of a fit in this process, noting their number and their largest shuffle."""
 
