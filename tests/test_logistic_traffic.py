@@ -51,3 +51,19 @@ def test_a_moved_fit_survives_the_loss_of_its_caches_and_leaves_none(spark, fit,
     monkeypatch.setattr(RDD, "collect", forgetful)
     np.testing.assert_allclose(fit(max_iterations=3).layers, expected.layers, atol=1e-9)
     assert caches().keys() <= others
+
+
+def test_a_moved_fit_measures_several_blocks_per_task_and_gets_the_same_bits(spark, monkeypatch):
+    context, (features, labels) = spark.sparkContext, skewed_profiles(600, 10, 3)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_CELLS", features.size / (3 * context.defaultParallelism))
+    monkeypatch.setattr(blocks, "PIECE_CELLS", 100)
+    with blocks_of(spark, features, labels) as cached:
+        expected = logistic.fit_logistic(cached, np.bincount(labels), max_iterations=2)
+        monkeypatch.setattr(blocks, "MAX_FETCHED_BYTES", 0)
+        model = logistic.fit_logistic(cached, np.bincount(labels), max_iterations=2)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    last_pass = tracker.getJobInfo(max(tracker.getJobIdsForGroup()))
+    widest = max(tracker.getStageInfo(stage).numTasks for stage in last_pass.stageIds)
+    assert widest == context.defaultParallelism < cached.n_blocks
+    np.testing.assert_array_equal(model.layers, expected.layers)
