@@ -1,11 +1,33 @@
 """With few genes a pass sums up a whole Hessian; only the first few of them are fetched."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 
 from cohortlab.models.logistic import fit_logistic
 from cohortlab.runtime import blocks
 from tests.tall_data import blocks_of, skewed_profiles
 
+MOVED_FIT = """
+import sys
+sys.path.insert(0, sys.argv[1])
+import numpy as np
+from cohortlab.models.logistic import fit_logistic
+from cohortlab.runtime import blocks, session
+from tests.tall_data import blocks_of, skewed_profiles
+
+spark = session.build_session("local[2]", {"spark.checkpoint.dir": sys.argv[2]})
+features, labels = skewed_profiles(100, 5, 3)
+with blocks_of(spark, features, labels) as cached:
+    expected = fit_logistic(cached, np.bincount(labels), max_iterations=2)
+    blocks.MAX_FETCHED_BYTES = 1
+    model = fit_logistic(cached, np.bincount(labels), max_iterations=2)
+np.testing.assert_allclose(model.layers, expected.layers, atol=1e-9)
+"""
+
 
 def test_a_narrow_fit_stops_fetching_hessians_and_ends_at_the_same_model(
     spark, fetched, monkeypatch, caplog
@@ -20,3 +42,12 @@ def test_a_narrow_fit_stops_fetching_hessians_and_ends_at_the_same_model(
     np.testing.assert_allclose(model.layers, expected.layers, atol=1e-9)
     assert n_passes > 5 and sum(fetched) < 1.5 * one_pass
     assert "has not converged" not in caplog.text
+
+
+def test_a_fit_can_move_to_executors_that_lack_the_package(tmp_path):
+    command = [sys.executable, "-c", MOVED_FIT, Path(__file__).parents[1], tmp_path]
+    bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    run = subprocess.run(
+        command, cwd=tmp_path, env=bare, capture_output=True, text=True, timeout=300, check=False
+    )
+    assert run.returncode == 0, run.stderr
